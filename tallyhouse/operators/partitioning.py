@@ -1,0 +1,20 @@
+"""Choices about parallelism that Spark cannot make from byte counts alone."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session uses after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def use_all_cores(scan: DataFrame, order: str) -> DataFrame:
+    """Split a scan that has fewer partitions than there are cores into ranges of ``order``.
+
+    One large Parquet row group would otherwise be encoded and written by a single task. An input
+    that already occupies the cluster is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() * 2 > cores:
+        return scan
+    return scan.repartitionByRange(cores, order)
