@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lines import is_cancellation, is_sale, line_date
-from tallyhouse.functions.money import TOTAL_AMOUNT, line_value, or_zero, percent, total
+from tallyhouse.functions.lines import is_cancellation, is_sale, line_date, line_revenue
+from tallyhouse.functions.money import TOTAL_AMOUNT, or_zero, percent, total
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -48,14 +49,14 @@ def net_revenue_by_month(lines: DataFrame) -> DataFrame:
         & (F.col("price") > 0)
     )
     postings = lines.where(is_sale() | is_credit).select(
-        line_date().alias("day"),
+        line_date().alias("invoice_date"),
         is_cancellation().alias("is_credit"),
-        F.abs(line_value(F.col("quantity"), F.col("price"))).alias("value"),
+        F.abs(line_revenue()).alias("value"),
     )
     gross, cancelled = F.col("gross_revenue"), F.col("cancelled_value")
     return (
-        postings.dropna(subset="day")
-        .groupBy(F.year("day").alias("year"), F.month("day").alias("month_number"))
+        only_dated(postings)
+        .groupBy(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month_number"))
         .agg(
             or_zero(total(F.when(~F.col("is_credit"), F.col("value")))).alias("gross_revenue"),
             or_zero(total(F.when(F.col("is_credit"), F.col("value")))).alias("cancelled_value"),

@@ -2,78 +2,50 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import constant
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
+from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
 SLICERS = ("year", "country", "category_bucket", "customer_segment")
 
-# Null in these means that the sale has no date or product. A null country is a real value.
-_NULL_IS_NO_VALUE = ("year", "category_bucket")
+_SUBSETS = [
+    ",".join(subset) or "all"
+    for size in range(len(SLICERS) + 1)
+    for subset in combinations(SLICERS, size)
+]
 
 
-def _filters_covering(cell: Column) -> Column:
-    """The cross-filters, one per subset of slicers, under which a fully specified cell shows."""
-    subsets = [subset for size in range(len(SLICERS) + 1) for subset in combinations(SLICERS, size)]
-
-    def shows(subset: Column) -> Column:
-        unknown = F.array_compact(F.array(*(F.when(cell[s].isNull(), s) for s in _NULL_IS_NO_VALUE)))
-        return ~F.arrays_overlap(subset, unknown)
-
-    def cross_filter(subset: Column) -> Column:
-        name = F.when(F.size(subset) == 0, "all").otherwise(F.array_join(subset, ","))
-        values = (F.when(F.array_contains(subset, s), cell[s]).alias(s) for s in SLICERS)
-        return F.struct(name.alias("grouped_by"), *values)
-
-    return F.transform(F.filter(constant(subsets, "array<array<string>>"), shows), cross_filter)
-
-
-def _distinct_per_filter(orders: DataFrame, member: str, name: str) -> DataFrame:
-    """Partial counts of the distinct members (invoices or customers) under each cross-filter.
+def dashboard_cube(star: Star) -> DataFrame:
+    """Revenue and exact distinct orders and customers for all 16 subsets of the slicers.
 
-    A plain cube would shuffle every member once per subset of slicers. Here each is shuffled once
-    to find the cells it touches, which are at most the cube's own, and members that touch the
-    same cells are expanded together.
+    ``grouped_by`` names a row's subset. A sale without a date or product is missing only from the
+    subsets with year or category, whereas a null country is a value like any other.
     """
-    footprints = (
-        orders.groupBy(member)
-        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-        .groupBy("cells")
-        .agg(F.count("*").alias(name))
-    )
-    covering = F.array_distinct(F.flatten(F.transform("cells", _filters_covering)))
-    return footprints.select(F.inline(covering), name)
-
-
-def dashboard_cube(star: Star) -> DataFrame:
-    """Revenue and exact distinct orders and customers for all 16 subsets of the slicers."""
-    categories = materialize(star.products("category_bucket"))
     facts = star.facts().select(
         "invoice", "customer_key", "product_key", F.year("date_key").alias("year"), "revenue"
     )
-    parts = (
-        lookup(facts, categories, ["product_key"])
-        .groupBy("invoice", "customer_key", "year", "category_bucket")
-        .agg(total("revenue").alias("revenue"))
-    )
-    orders = materialize(
-        star.describe(parts, "country", "customer_segment", hot_keys=True).select(
-            "invoice", "customer_key", F.struct(*SLICERS).alias("cell"), "revenue"
-        )
+    products, customers = concurrently(
+        facts.sparkSession,
+        lambda: materialize(star.products("category_bucket")),
+        lambda: materialize(star.customers("country", "customer_segment")),
     )
-    revenue = (
-        orders.groupBy("cell")
+    order_parts = (
+        lookup(facts, products, ["product_key"])
+        .groupBy("invoice", "customer_key", "year", "category_bucket")
         .agg(total("revenue").alias("revenue"))
-        .select(F.inline(_filters_covering(F.col("cell"))), "revenue")
     )
+    parts = lookup(materialize(order_parts), customers, ["customer_key"], "inner")
+    cells = parts.groupBy(*SLICERS).agg(total("revenue").alias("revenue"))
     return (
-        revenue.unionByName(_distinct_per_filter(orders, "invoice", "orders"), True)
-        .unionByName(_distinct_per_filter(orders, "customer_key", "customers"), True)
+        _under_each_filter(cells)
+        .unionByName(_distinct_counts(parts, "invoice", "orders"), allowMissingColumns=True)
+        .unionByName(_distinct_counts(parts, "customer_key", "customers"), allowMissingColumns=True)
         .groupBy("grouped_by", *SLICERS)
         .agg(
             total("revenue").alias("revenue"),
@@ -81,3 +53,36 @@ def dashboard_cube(star: Star) -> DataFrame:
             F.sum("customers").alias("customers"),
         )
     )
+
+
+def _under_each_filter(cells: DataFrame) -> DataFrame:
+    """Repeat each row for every subset under which it shows, with the other slicers null."""
+    chosen = {name: F.find_in_set(F.lit(name), "grouped_by") > 0 for name in SLICERS}
+    rows = cells.withColumn("grouped_by", F.explode(constant(_SUBSETS, "array<string>")))
+    for name in ("year", "category_bucket"):
+        rows = rows.where(~chosen[name] | F.col(name).isNotNull())
+    return rows.withColumns({name: F.when(chosen[name], F.col(name)) for name in SLICERS})
+
+
+def _distinct_counts(parts: DataFrame, member: str, name: str) -> DataFrame:
+    """Counts of distinct members, invoices or customers, that add up to each cross-filter's.
+
+    A plain cube would shuffle every member 16 times. Here it is shuffled twice, under its category
+    and under any category, to find its *footprint*: the few combinations of the other slicers in
+    which it occurs. Members with equal footprints are then expanded together.
+    """
+    by_category = F.col("by_category")
+    footprint = F.sort_array(F.collect_set(F.struct("year", "country", "customer_segment")))
+    footprints = (
+        parts.withColumn("by_category", F.explode(F.array(F.lit(True), F.lit(False))))
+        .groupBy(member, by_category, F.when(by_category, F.col("category_bucket")).alias("category_bucket"))
+        .agg(footprint.alias("footprint"))
+        .groupBy(by_category, "category_bucket", "footprint")
+        .agg(F.count("*").alias(name))
+    )
+    return (
+        _under_each_filter(footprints.select("*", F.inline("footprint")))
+        .where(by_category == F.col("grouped_by").contains("category_bucket"))
+        .distinct()
+        .select("grouped_by", *SLICERS, name)
+    )

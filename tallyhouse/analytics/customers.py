@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_index
 from tallyhouse.functions.money import percent, total
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.operators.ranking import most_frequent
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For each month's first-time buyers: how many buy in each later month, and for how much."""
     active = (
-        sales.dropna(subset="invoice_date")
+        only_dated(sales)
         .groupBy("customer_id", F.trunc("invoice_date", "month").alias("month"))
         .agg(total("revenue").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -40,7 +41,7 @@ def customer_country_history(sales: DataFrame) -> DataFrame:
     current version.
     """
     days = (
-        sales.dropna(subset=["invoice_date", "country"])
+        only_dated(sales.dropna(subset="country"))
         .groupBy("customer_id", F.col("invoice_date").alias("valid_from"), "country")
         .agg(F.count("*").alias("lines"))
         .groupBy("customer_id", "valid_from")

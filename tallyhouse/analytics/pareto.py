@@ -62,19 +62,21 @@ def with_abc_class(
 
 def abc_analysis(star: Star, a: float = 80, b: float = 95, limit: int | None = 50) -> DataFrame:
     """The Pareto ranking, best earner first. Shares cover all products, whatever the limit."""
-    ranking = (
-        with_abc_class(star.product_revenue("stock_code", "description"), a=a, b=b)
-        .select(
-            "stock_code",
-            "description",
-            F.col("revenue").alias("total_revenue"),
-            "pct_of_total",
-            "cumulative_pct",
-            "abc_class",
-        )
-        .orderBy(F.desc("total_revenue"), "stock_code")
+    products = materialize(star.product_revenue("stock_code", "description"))
+    levels = revenue_levels(products, a=a, b=b)
+    order = [F.desc("revenue"), "stock_code"]
+    if limit is None:
+        ranking = lookup(products, materialize(levels), ["revenue"])
+    else:
+        ranking = products.orderBy(*order).limit(limit).join(levels, "revenue", "left")
+    return ranking.orderBy(*order).select(
+        "stock_code",
+        "description",
+        F.col("revenue").alias("total_revenue"),
+        "pct_of_total",
+        "cumulative_pct",
+        "abc_class",
     )
-    return ranking if limit is None else ranking.limit(limit)
 
 
 def abc_summary(star: Star, a: float = 80, b: float = 95) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import total
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.operators.dimensions import HIGH_VALUE, LOW_VALUE, MID_VALUE
 from tallyhouse.operators.star import Star
 from tallyhouse.sources.scratch import materialize
@@ -80,7 +81,7 @@ def approx_frequent_products(
         F.lit(tracked),
     )
     return (
-        sales.dropna(subset=["invoice_date", "stock_code"])
+        only_dated(sales.dropna(subset="stock_code"))
         .groupBy(F.year("invoice_date").alias("year"))
         .agg(leaders.alias("leaders"), F.count("*").alias("year_lines"))
         .select("year", F.inline("leaders").alias("stock_code", "approx_lines"), "year_lines")

@@ -20,7 +20,7 @@ MONTH_NAMES = (
     "December",
 )
 
-_ISO_DAY_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
+_ISO_DAY_AND_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -29,7 +29,7 @@ def parse_day(text: Column) -> Column:
 
     The pattern guards the cast, which alone would accept ``2024-3-7`` and ``2024``.
     """
-    return F.when(text.rlike(_ISO_DAY_AND_TIME), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(_ISO_DAY_AND_TIME), text.try_cast("date"))
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import is_cancellation, line_date
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_probability, probability_metrics
-from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.operators.cleaning import clean_sales, only_dated
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
 # A track record counts as much as the shop's average once it has this many purchases.
@@ -25,8 +26,7 @@ def label_purchases(lines: DataFrame, within_days: int = 30) -> DataFrame:
         .agg(F.collect_set(line_date()).alias("cancel_dates"))
     )
     purchases = (
-        clean_sales(lines)
-        .dropna(subset=["stock_code", "invoice_date"])
+        only_dated(clean_sales(lines).dropna(subset="stock_code"))
         .groupBy(*_PARTIES, F.col("invoice_date").alias("sale_date"))
         .agg(F.count("*").alias("lines"), F.max("quantity").alias("units"))
     )
@@ -50,8 +50,11 @@ def predict_cancellations(
     day = F.col("day")
     settled, before_training = day <= -within_days, day <= -within_days - training_days
 
-    training = _with_track_records(purchases.where(settled & ~before_training), purchases.where(before_training))
-    scored = _with_track_records(purchases.where(day.between(1, scored_days)), purchases.where(settled))
+    training, scored = concurrently(
+        lines.sparkSession,
+        lambda: _with_track_records(purchases.where(settled & ~before_training), purchases.where(before_training)),
+        lambda: _with_track_records(purchases.where(day.between(1, scored_days)), purchases.where(settled)),
+    )
     features = [*(F.col(f"{party}_record") for party in _PARTIES), F.log("lines"), F.log("units")]
     risk = fit_probability(training, features, "was_cancelled")
     rows = materialize(scored.select(*_PARTIES, "sale_date", "was_cancelled", risk.alias("risk")))

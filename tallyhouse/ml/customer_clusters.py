@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.literals import constant
 from tallyhouse.functions.money import total
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_kmeans
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.sources.scratch import materialize
 
 MEASURES = ("recency_days", "num_orders", "total_spend")
@@ -16,7 +17,7 @@ MEASURES = ("recency_days", "num_orders", "total_spend")
 def recency_frequency_spend(sales: DataFrame) -> DataFrame:
     """Per customer, over dated sales: days idle at the end of the data, orders and spend."""
     customers = materialize(
-        sales.dropna(subset="invoice_date")
+        only_dated(sales)
         .groupBy("customer_id")
         .agg(
             F.max("invoice_date").alias("last_sale"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_index
 from tallyhouse.functions.literals import constant
 from tallyhouse.ml.fitting import PLACES, Evaluated, evaluated, fit_least_absolute, linear_score
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.sources.scratch import materialize
 
 HISTORY_MONTHS = 12
@@ -27,7 +28,7 @@ def forecast_product_demand(sales: DataFrame, horizon: int = 3, backtests: int =
     if not 1 <= horizon <= HISTORY_MONTHS:
         raise ValueError(f"The horizon must be 1 to {HISTORY_MONTHS} months")
     monthly = materialize(
-        sales.dropna(subset=["stock_code", "invoice_date"])
+        only_dated(sales.dropna(subset="stock_code"))
         .groupBy("stock_code", month_index("invoice_date").alias("month"))
         .agg(F.sum("quantity").alias("units"))
     )
@@ -54,45 +55,55 @@ def forecast_product_demand(sales: DataFrame, horizon: int = 3, backtests: int =
     return evaluated("Demand forecast", rows, errors.first().asDict())
 
 
-def _typical(shares: Column) -> Column:
-    """The squared mean of square roots: like a median, it is barely moved by one bulk order."""
-    return F.pow(F.aggregate(shares, F.lit(0.0), lambda so_far, x: so_far + F.sqrt(x)) / F.size(shares), 2)
+def _typical_share(first: int, last: int) -> Column:
+    """Aggregate: a product's usual share from month ``first`` to ``last``, counted from the origin.
+
+    It is the squared mean of square roots, which like a median is barely moved by one bulk order.
+    """
+    first, last = max(first, -HISTORY_MONTHS), min(last, -1)
+    roots = F.when(F.col("offset").between(first, last), F.col("root_share")).otherwise(0.0)
+    return F.pow(F.sum(roots) / (last - first + 1), 2)
 
 
 def _examples(monthly: DataFrame, shop_units: dict[int, int], origins: list[int], horizon: int) -> DataFrame:
     """One row per product, forecast ``origin`` and target ``month``, described by the year before."""
-    origin, ahead, month = F.col("origin"), F.col("ahead"), F.col("month")
-    shop = constant(shop_units, "map<string,double>").cast("map<int,double>")
-    past_months = F.sequence(origin - HISTORY_MONTHS, origin - 1)
-
-    def units_in(some_month: Column) -> Column:
-        return F.coalesce(F.try_element_at("units", some_month), F.lit(0))
+    origin, offset, units = F.col("origin"), F.col("offset"), F.col("units")
 
-    def shop_units_in(some_month: Column) -> Column:
-        return F.try_element_at(shop, some_month)
+    def target(ahead: int) -> Column:
+        year_ago = ahead - HISTORY_MONTHS
+        return F.struct(
+            (origin + ahead).alias("month"),
+            F.sum(F.when(offset == ahead, units).otherwise(0)).alias("actual_qty"),
+            _typical_share(year_ago - 1, year_ago + 1).alias("season_level"),
+        )
 
-    series = (
-        monthly.withColumn("origin", F.explode(constant(origins, "array<int>")))
-        .where(month.between(origin - HISTORY_MONTHS, origin + horizon - 1))
-        .groupBy("stock_code", "origin")
+    shares = (
+        monthly.withColumn("root_share", F.sqrt(units / _by_month(shop_units)))
+        .withColumn("origin", F.explode(constant(origins, "array<int>")))
+        .withColumn("offset", F.col("month") - origin)
+        .where(offset.between(-HISTORY_MONTHS, horizon - 1))
+        .groupBy("stock_code", origin)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("units"),
-            (F.sum(F.when(month < origin, F.col("units"))) / HISTORY_MONTHS).alias("baseline_qty"),
+            (F.sum(F.when(offset < 0, units)) / HISTORY_MONTHS).alias("baseline_qty"),
+            _typical_share(-HISTORY_MONTHS, -1).alias("year_level"),
+            _typical_share(-3, -1).alias("quarter_level"),
+            F.array(*map(target, range(horizon))).alias("targets"),
         )
         .dropna(subset="baseline_qty")
-        .withColumn("shares", F.transform(past_months, lambda m: units_in(m) / F.coalesce(shop_units_in(m), F.lit(1))))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-    )
-    # The shop is expected to sell what it did a year earlier, or else in its last trading month.
-    last_traded = F.try_element_at(F.array_compact(F.transform(past_months, shop_units_in)), F.lit(-1))
-    expected = F.coalesce(shop_units_in(origin + ahead - HISTORY_MONTHS), last_traded)
-    same_season = F.filter("shares", lambda _, index: F.abs(index - ahead) <= 1)
-    spans = F.col("shares"), F.slice("shares", -3, 3), same_season
-    return series.select(
-        "stock_code",
-        "origin",
-        (origin + ahead).alias("month"),
-        units_in(origin + ahead).alias("actual_qty"),
-        "baseline_qty",
-        *((_typical(shares) * expected).alias(name) for name, shares in zip(LEVELS, spans)),
+        .select("*", F.inline("targets"))
+        .drop("targets")
     )
+    expected = {
+        month: _expected_units(shop_units, start, month) for start in origins for month in range(start, start + horizon)
+    }
+    return shares.withColumns({name: F.col(name) * _by_month(expected) for name in LEVELS})
+
+
+def _expected_units(shop_units: dict[int, int], origin: int, month: int) -> int:
+    """The shop should sell what it did a year earlier, or else in its last month before the origin."""
+    last_traded = max((past for past in shop_units if past < origin), default=None)
+    return shop_units.get(month - HISTORY_MONTHS) or shop_units.get(last_traded, 0)
+
+
+def _by_month(values: dict[int, int]) -> Column:
+    return constant(values, "map<string,double>").cast("map<int,double>")[F.col("month")]

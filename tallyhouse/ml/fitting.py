@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +56,8 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
     rows, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    model = LogisticRegression(regParam=1 / rows, maxIter=50).fit(training)
+    # With few features, this solver needs far fewer passes over the data than L-BFGS does.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1 / rows, tol=1e-2).fit(training)
     log_odds = linear_score(features, model.coefficients.toArray()) + model.intercept
     return F.round(1 / (1 + F.exp(-log_odds)), PLACES)
 

@@ -5,19 +5,21 @@ short list of closest companions, so scoring grows with the number of purchases;
 factorisation would grow with customers times products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.baskets import products_bought_together
 from tallyhouse.ml.fitting import Evaluated, evaluated
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.partitioning import shuffle_partitions
 from tallyhouse.operators.ranking import number_rows, top_per_group
+from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # Orders added to a product's own when judging its companions, so that rare ones claim less.
 _DOUBT = 10
 _RANKS_PER_ROW = 10_000
+_PURCHASE = ["customer_id", "stock_code"]
 
 
 def recommend_products(
@@ -34,43 +36,45 @@ def recommend_products(
     ``is_hit`` marks a suggestion bought in the test days. The metrics count the hits of the model
     and of suggesting the most widely bought products alone.
     """
-    dated = materialize(sales.select("invoice", "customer_id", "stock_code", "invoice_date").dropna())
-    age = F.datediff(dated.agg(F.max("invoice_date")).scalar(), "invoice_date") - test_days
-    dated = dated.withColumn("age", age)
+    spark = sales.sparkSession
+    coded = sales.select("invoice", "customer_id", "stock_code", "invoice_date").dropna(subset="stock_code")
+    dated = materialize(only_dated(coded))
+    latest = dated.agg(F.max("invoice_date")).scalar()
+    dated = dated.withColumn("age", F.datediff(latest, "invoice_date") - test_days)
     training = dated.where("age >= 0")
-    later = dated.where("age < 0").select("customer_id", "stock_code", F.lit(True).alias("is_hit")).distinct()
+    later = dated.where("age < 0").select(*_PURCHASE, F.lit(True).alias("is_hit")).distinct()
 
-    purchases = materialize(
-        training.groupBy("customer_id", "stock_code").agg(F.pow(0.5, F.min("age") / half_life_days).alias("recency"))
-    )
-    buyers = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"), F.avg("recency").alias("freshness"))
-    products, catalogue = number_rows(buyers, [F.desc("buyers"), "stock_code"], "popularity")
-
-    popular = materialize(_most_popular_unbought(purchases, products, catalogue, count))
-    model = materialize(_companions(training, products, companions, min_orders))
-    suggestions = _best_unbought(purchases, model, popular, count)
+    def by_popularity() -> tuple[DataFrame, DataFrame, DataFrame]:
+        recency = F.pow(0.5, F.min("age") / half_life_days)
+        purchases = materialize(training.groupBy(*_PURCHASE).agg(recency.alias("recency")))
+        buyers = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"), F.avg("recency").alias("freshness"))
+        products, catalogue = number_rows(buyers, [F.desc("buyers"), "stock_code"], "popularity")
+        return purchases, products, materialize(_most_popular_unbought(purchases, products, catalogue, count))
 
     def graded(rows: DataFrame) -> DataFrame:
-        with_hits = rows.join(later, ["customer_id", "stock_code"], "left").fillna(False, ["is_hit"])
+        with_hits = rows.join(later, _PURCHASE, "left").fillna(False, ["is_hit"])
         return with_hits.select("customer_id", "position", "stock_code", "is_hit")
 
-    rows = materialize(graded(suggestions))
-    hits = {"hits": rows.where("is_hit").count(), "popularity_hits": graded(popular).where("is_hit").count()}
-    return evaluated("Recommendations", rows, hits)
+    (purchases, products, popular), pairs = concurrently(
+        spark, by_popularity, lambda: materialize(products_bought_together(training, min_orders))
+    )
+    model = materialize(_companions(pairs, products, companions))
+    rows = materialize(graded(_best_unbought(purchases, model, popular, count)))
+    hits = concurrently(spark, rows.where("is_hit").count, graded(popular).where("is_hit").count)
+    return evaluated("Recommendations", rows, dict(zip(["hits", "popularity_hits"], hits)))
 
 
-def _companions(training: DataFrame, products: DataFrame, companions: int, min_orders: int) -> DataFrame:
+def _companions(pairs: DataFrame, products: DataFrame, companions: int) -> DataFrame:
     """Per product, those most likely to be in its orders, discounted if they have stopped selling."""
 
-    def direction(given: str, then: str):
-        confidence = F.col("pair_orders") / (F.col(f"orders_{given}") + _DOUBT)
+    def direction(given: str, then: str) -> Column:
         return F.struct(
-            F.col(f"code_{given}").alias("given"), F.col(f"code_{then}").alias("stock_code"), confidence.alias("confidence")
+            F.col(f"code_{given}").alias("given"),
+            F.col(f"code_{then}").alias("stock_code"),
+            (F.col("pair_orders") / (F.col(f"orders_{given}") + _DOUBT)).alias("confidence"),
         )
 
-    rules = products_bought_together(training, min_orders).select(
-        F.inline(F.array(direction("a", "b"), direction("b", "a")))
-    )
+    rules = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
     scored = lookup(rules, products.select("stock_code", "freshness"), ["stock_code"], "inner").withColumn(
         "strength", F.round(F.col("confidence") * F.col("freshness"), 9)
     )
@@ -95,7 +99,7 @@ def _most_popular_unbought(purchases: DataFrame, products: DataFrame, catalogue:
         .select("customer_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("popularity"))
     )
     unbought = lookup(ranks, products.select("popularity", "stock_code"), ["popularity"], "inner").join(
-        purchases, ["customer_id", "stock_code"], "left_anti"
+        purchases, _PURCHASE, "left_anti"
     )
     return top_per_group(unbought, ["customer_id"], ["popularity"], count).drop("popularity")
 

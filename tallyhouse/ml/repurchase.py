@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import constant
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_probability, probability_metrics
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.sources.scratch import materialize
 
 
@@ -14,7 +15,7 @@ def predict_repurchase(sales: DataFrame, days: int = 90, training_periods: int =
     The model learns from the same question asked ``training_periods`` times further back, each
     time of a period that ends by the cutoff. Sales after the cutoff only grade it.
     """
-    visits = materialize(sales.select("customer_id", "invoice_date").dropna().distinct())
+    visits = materialize(only_dated(sales).select("customer_id", "invoice_date").distinct())
     latest = visits.agg(F.max("invoice_date")).scalar()
     periods = constant(list(range(training_periods + 1)), "array<int>")
 

@@ -39,6 +39,16 @@ def clean_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return derive_line_measures(filter_valid_sales(lines)).select(*keep, *SALES_COLUMNS)
 
 
+def only_dated(sales: DataFrame) -> DataFrame:
+    """The sales that have a date.
+
+    Spark would push a plain filter below the parsing of the date, and so parse every date twice.
+    No filter on the date, this one or a later one, can move below a generator.
+    """
+    day = F.col("invoice_date")
+    return sales.withColumn("invoice_date", F.explode(F.when(day.isNotNull(), F.array(day))))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``clean_sales`` drops, each with all its ``reasons``."""
     reasons = F.array(*(F.when(broken, reason) for reason, broken in rule_breaches().items()))

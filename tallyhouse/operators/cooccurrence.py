@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.partitioning import shuffle_partitions
+from tallyhouse.operators.joins import join_method, lookup
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # A basket with more items than this is oversized. The value affects speed, never results.
@@ -53,9 +53,8 @@ def frequent_pairs(members: DataFrame, min_count: int, block_size: int = BLOCK_S
     remaining = oversized.drop("size").join(
         sat_out.select("item", F.explode("sat_out").alias("basket")), ["basket", "item"], "left_anti"
     )
-    taking_part = sized.where(F.col("size").isNull()).unionByName(
-        lookup(remaining, materialize(_sizes(remaining)), ["basket"])
-    )
+    ordinary = sized.where(F.col("size").isNull())
+    taking_part = ordinary.unionByName(remaining.join(_sizes(remaining), "basket"))
     blocks = F.coalesce(F.ceil(F.col("size") / block_size).cast("int"), F.lit(1))
     meetings = _meetings(taking_part.withColumn("blocks", blocks))
 
@@ -84,7 +83,7 @@ def _meetings(members: DataFrame) -> DataFrame:
     def block_of(item: str) -> Column:
         return F.pmod(F.hash(item), F.col("blocks"))
 
-    cells = materialize(
+    cells = (
         members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns(
             {"low": F.least(block_of("item"), "other"), "high": F.greatest(block_of("item"), "other")}
@@ -106,8 +105,9 @@ def _meetings(members: DataFrame) -> DataFrame:
 
 def _candidates(counted: DataFrame, sat_out: DataFrame, min_count: int) -> DataFrame:
     """Pairs that may be frequent, with the ``unchecked`` baskets that either item sat out."""
+    join = join_method(sat_out)
     for side in "ab":
-        counted = lookup(counted, sat_out.toDF(side, f"sat_out_{side}"), [side])
+        counted = join(counted, sat_out.toDF(side, f"sat_out_{side}"), [side], "left")
     lengths = (F.coalesce(F.array_size(f"sat_out_{side}"), F.lit(0)) for side in "ab")
     return counted.where(F.col("together") + F.least(*lengths) >= min_count).select(
         "a", "b", "together", F.array_union("sat_out_a", "sat_out_b").alias("unchecked")
@@ -116,8 +116,9 @@ def _candidates(counted: DataFrame, sat_out: DataFrame, min_count: int) -> DataF
 
 def _probe(candidates: DataFrame, oversized: DataFrame) -> DataFrame:
     """The unchecked baskets that turn out to hold both items of a pair."""
+    contents = oversized.select("basket", "item")
+    join = join_method(contents)
     probes = candidates.select(F.explode("unchecked").alias("basket"), "a", "b")
     for side in "ab":
-        contents = oversized.select("basket", F.col("item").alias(side))
-        probes = lookup(probes, contents, ["basket", side], "left_semi")
+        probes = join(probes, contents.toDF("basket", side), ["basket", side], "left_semi")
     return probes

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_attributes
 from tallyhouse.functions.money import total
 from tallyhouse.operators.categories import DEFAULT_RULES, Rule, categorize_products
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import assign_surrogate_keys, assign_tiles, most_frequent
 from tallyhouse.schemas import FACT_COLUMNS
@@ -25,7 +26,7 @@ LOW_VALUE = "Low Value"
 
 def build_dim_date(sales: DataFrame) -> DataFrame:
     """One row per day on which something was sold. Days without trade are not filled in."""
-    days = sales.select(F.col("invoice_date").alias("date_key")).dropna().distinct()
+    days = only_dated(sales).select(F.col("invoice_date").alias("date_key")).distinct()
     return days.withColumns(calendar_attributes(F.col("date_key")))
 
 

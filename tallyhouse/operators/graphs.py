@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.operators.joins import Join, fits_broadcast, join_method, lookup
 from tallyhouse.sources.scratch import materialize, temporary_folder, write_and_reopen
 
 # A node's links are stored in rows of about this many, so a hub is spread over many tasks.
@@ -29,22 +29,24 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = write_and_reopen(spark, edges.distinct(), folder.path_of(f"step_{step}"))
             if _forms_stars(edges):
                 return materialize(edges.toDF("node", "component"))
-            edges = _small_star(edges) if step % 2 == 0 else _large_star(edges)
+            # Neither step adds edges, so one measurement bounds the tables that both join.
+            join = join_method(edges)
+            edges = _large_star(materialize(_small_star(edges, join)), join)
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("child").agg(F.min("parent").alias("smallest")))
+    return edges.groupBy("child").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Move every child up to its parent's smallest parent."""
-    above = lookup(edges, _smallest_parents(edges).toDF("parent", "smallest"), ["parent"])
+    above = join(edges, _smallest_parents(edges).toDF("parent", "smallest"), ["parent"], "left")
     return above.select("child", F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Keep only each child's smallest parent, and hang its other parents under that one."""
-    joined = lookup(edges, _smallest_parents(edges), ["child"])
+    joined = join(edges, _smallest_parents(edges), ["child"], "inner")
     moved = F.coalesce(F.nullif("parent", "smallest"), "child")
     return joined.select(moved.alias("child"), F.col("smallest").alias("parent"))
 

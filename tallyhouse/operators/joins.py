@@ -1,16 +1,18 @@
 """Joins of line-sized tables that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from tallyhouse.operators.partitioning import shuffle_partitions
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against ``BROADCAST_BYTES``. False if the session turned broadcasts off."""
@@ -23,6 +25,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def join_method(table: DataFrame) -> Join:
+    """The join to use with this table, or with any table that is known to be no larger."""
+    return _broadcast_join if fits_broadcast(table) else salted_join
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a table with few rows per key.
 
@@ -30,9 +37,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     reads it, so pass a stored or materialized one. ``how`` is ``left``, ``inner``, ``left_semi``
     or ``left_anti``.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return join_method(table)(rows, table, on, how)
+
+
+def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(table), list(on), how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

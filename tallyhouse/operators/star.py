@@ -18,6 +18,7 @@ from tallyhouse.functions.dates import calendar_attributes
 from tallyhouse.functions.money import total
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.categories import DEFAULT_RULES, Rule, categorize_products
+from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import FACT_COLUMNS, STAR_TABLES
 from tallyhouse.session import concurrently
@@ -54,8 +55,7 @@ class Star(ABC):
 
     def dated_facts(self, years: Years = None) -> DataFrame:
         """The facts that have a date, with its ``year`` and ``month_number``."""
-        dated = self.facts().dropna(subset="date_key") if years is None else self.facts(years)
-        return self.describe(dated, "year", "month_number")
+        return self.describe(self.facts(years), "year", "month_number")
 
     def product_revenue(self, *attributes: str) -> DataFrame:
         """Attributes and lifetime ``revenue`` of every product that has a stock code."""
@@ -155,10 +155,12 @@ class VirtualStar(Star):
     rules: Sequence[Rule] = DEFAULT_RULES
 
     def facts(self, years: Years = None) -> DataFrame:
-        facts = self.sales.withColumnsRenamed(
-            {"invoice_date": "date_key", "stock_code": "product_key", "customer_id": "customer_key"}
-        ).select(*FACT_COLUMNS)
-        return facts if years is None else facts.where(F.year("date_key").isin(list(years)))
+        facts = _as_facts(self.sales) if years is None else self.dated_facts(years)
+        return facts.select(*FACT_COLUMNS)
+
+    def dated_facts(self, years: Years = None) -> DataFrame:
+        facts = self.describe(_as_facts(only_dated(self.sales)), "year", "month_number")
+        return facts if years is None else facts.where(F.col("year").isin(list(years)))
 
     def products(self, *attributes: str) -> DataFrame:
         return self.product_revenue(*attributes).drop("revenue")
@@ -195,6 +197,11 @@ class VirtualStar(Star):
         return super()._link(rows, key, attributes, hot_keys)
 
 
+def _as_facts(sales: DataFrame) -> DataFrame:
+    keys = {"invoice_date": "date_key", "stock_code": "product_key", "customer_id": "customer_key"}
+    return sales.withColumnsRenamed(keys).select(*FACT_COLUMNS)
+
+
 def slice_sales(star: Star, attributes: Sequence[str], years: Years = None) -> DataFrame:
     """Drill down: the single sales of the chosen years, with only the attributes asked for."""
     return star.describe(star.facts(years), *attributes, hot_keys=True).select(

@@ -17,7 +17,6 @@ from tallyhouse.functions.dates import month_id
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.categories import DEFAULT_RULES, Rule
 from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.operators.partitioning import use_all_cores
 from tallyhouse.operators.star import SALE_YEAR, VirtualStar
 from tallyhouse.session import concurrently
 from tallyhouse.sources.exports import ENCODING, Exports, read_exports
@@ -76,14 +75,14 @@ def store_exports(change: Change, exports: Exports) -> None:
 
 def store_lines(change: Change, lines: DataFrame) -> None:
     """Replace staging with raw lines that are already in a table."""
-    lines = use_all_cores(lines.select(*schemas.LINE_COLUMNS), "invoice_date")
-    change.replace(schemas.STAGING, lines)
+    change.replace(schemas.STAGING, lines.select(*schemas.LINE_COLUMNS))
     change.drop(schemas.DELIVERED_LINES)
 
 
 def store_sales(change: Change, lines: DataFrame) -> None:
     """Replace the cleaned sales, split by month so that later corrections rewrite little."""
-    change.replace(schemas.SALES, sales_rows(use_all_cores(lines, "invoice_date")), SALE_MONTH)
+    # Late bookings would otherwise make every task write a small file into many months.
+    change.replace(schemas.SALES, sales_rows(lines).hint("rebalance", SALE_MONTH), SALE_MONTH)
     change.drop(schemas.RESTATEMENT_LOG)
 
 
