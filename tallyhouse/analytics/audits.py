@@ -4,14 +4,14 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import line_revenue, rule_breaches
 from tallyhouse.functions.literals import constant
-from tallyhouse.functions.money import TOTAL_AMOUNT, or_zero, total
+from tallyhouse.functions.money import TOTAL_AMOUNT, line_total, or_zero, total
 from tallyhouse.operators.cleaning import filter_valid_sales
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.star import StoredStar
 from tallyhouse.schemas import LINE_COLUMNS, SALES, STAGING
 from tallyhouse.sources.scratch import materialize
@@ -84,7 +84,7 @@ def staging_profile(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     padded = F.col("column_name").isin(text_columns) & ((value == "") | (F.trim(value) != value))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("rows")).otherwise(0)
 
     return (
@@ -142,49 +142,38 @@ def relationship_audit(relationships: Iterable[Relationship]) -> DataFrame:
 
     Both sides are counted per key rather than joined, so hot and repeated keys cost nothing extra.
     """
+    return _stack(map(_audit_relationship, relationships))
 
-    def audit(link: Relationship) -> DataFrame:
-        def keys(table: DataFrame, is_fact: bool) -> DataFrame:
-            return table.select(F.col(link.key).alias("key"), F.lit(is_fact).alias("is_fact"))
-
-        def fact_rows(condition):
-            return F.coalesce(F.sum(F.when(condition, F.col("facts"))), F.lit(0))
-
-        has_key, members = F.col("key").isNotNull(), F.col("members")
-        return (
-            keys(link.facts, True)
-            .union(keys(link.dimension, False))
-            .groupBy("key")
-            .agg(F.count_if("is_fact").alias("facts"), F.count_if(~F.col("is_fact")).alias("members"))
-            .agg(
-                F.lit(link.name).alias("relationship"),
-                F.count_if(has_key & (members > 1)).alias("duplicate_keys"),
-                fact_rows(~has_key).alias("null_keys"),
-                fact_rows(has_key & (members == 0)).alias("orphan_rows"),
-            )
-        )
 
-    return _stack(map(audit, relationships))
+def _audit_relationship(link: Relationship) -> DataFrame:
+    def keys(table: DataFrame, is_fact: bool) -> DataFrame:
+        return table.select(F.col(link.key).alias("key"), F.lit(is_fact).alias("is_fact"))
 
+    def fact_rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("facts"))), F.lit(0))
 
-def revenue_reconciliation(sales: DataFrame, star: StoredStar) -> DataFrame:
-    """Why dashboard totals differ: what each layer and each dimension link keeps of the sales."""
-    linked = star.fact_sales.select("date_key", "product_key", "customer_key", "revenue")
-    for link in star_relationships(star):
-        members = link.dimension.select(link.key, F.lit(True).alias(link.name))
-        linked = lookup(linked, members, [link.key])
-
-    def measure(rows: DataFrame, scopes: dict) -> DataFrame:
-        figures = (
-            F.struct(
-                F.lit(scope).alias("scope"),
-                F.count_if(covered).alias("line_count"),
-                or_zero(total(F.when(covered, F.col("revenue")))).alias("revenue"),
-            )
-            for scope, covered in scopes.items()
+    has_key, members = F.col("key").isNotNull(), F.col("members")
+    return (
+        keys(link.facts, is_fact=True)
+        .union(keys(link.dimension, is_fact=False))
+        .groupBy("key")
+        .agg(F.count_if("is_fact").alias("facts"), F.count_if(~F.col("is_fact")).alias("members"))
+        .agg(
+            F.lit(link.name).alias("relationship"),
+            F.count_if(has_key & (members > 1)).alias("duplicate_keys"),
+            fact_rows(~has_key).alias("null_keys"),
+            fact_rows(has_key & (members == 0)).alias("orphan_rows"),
         )
-        return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    )
+
 
+def revenue_reconciliation(sales: DataFrame, star: StoredStar) -> DataFrame:
+    """Why dashboard totals differ: what each layer and each dimension link keeps of the sales."""
+    reached = {
+        link.key: link.dimension.select(link.key, F.lit(True).alias(link.name))
+        for link in star_relationships(star)
+    }
+    linked = lookup_each(star.fact_sales.select(*reached, "revenue"), reached)
     links = {
         "fact": F.lit(True),
         "with_customer": F.col("customer"),
@@ -192,11 +181,26 @@ def revenue_reconciliation(sales: DataFrame, star: StoredStar) -> DataFrame:
         "with_date": F.col("date"),
         "with_product_and_date": F.col("product") & F.col("date"),
     }
-    scopes = materialize(measure(sales, {"ods": F.lit(True)}).union(measure(linked, links)))
-    cleaned = scopes.where(F.col("scope") == "ods").select(F.struct("line_count", "revenue")).scalar()
+    scopes = materialize(_measure(sales, {"ods": F.lit(True)}).union(_measure(linked, links)))
+    whole = scopes.where(F.col("scope") == "ods").select(F.struct("line_count", "revenue")).scalar()
     return scopes.withColumns(
         {
-            "lost_lines": cleaned["line_count"] - F.col("line_count"),
-            "lost_revenue": (cleaned["revenue"] - F.col("revenue")).cast(TOTAL_AMOUNT),
+            "lost_lines": whole["line_count"] - F.col("line_count"),
+            "lost_revenue": (whole["revenue"] - F.col("revenue")).cast(TOTAL_AMOUNT),
         }
     )
+
+
+def _measure(lines: DataFrame, scopes: Mapping[str, Column]) -> DataFrame:
+    """The number and revenue of the lines that each scope covers, from one pass."""
+    covered_revenue = {scope: F.when(covers, F.col("revenue")) for scope, covers in scopes.items()}
+    figures = (
+        F.struct(
+            F.lit(scope).alias("scope"),
+            F.count_if(covers).alias("line_count"),
+            or_zero(line_total(scope)).alias("revenue"),
+        )
+        for scope, covers in scopes.items()
+    )
+    measured = lines.withColumns(covered_revenue).agg(F.array(*figures).alias("figures"))
+    return measured.select(F.inline("figures"))

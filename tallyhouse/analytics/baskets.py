@@ -1,39 +1,32 @@
 """What is ordered together. A basket is the set of stock codes sold on one invoice."""
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cooccurrence import BLOCK_SIZE, frequent_pairs
+from tallyhouse.operators.cleaning import only_coded
+from tallyhouse.operators.cooccurrence import (
+    BLOCK_SIZE,
+    Baskets,
+    find_oversized,
+    frequent_pairs,
+    pack_baskets,
+)
 from tallyhouse.operators.graphs import weighted_pagerank
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_method, lookup, lookup_each
+from tallyhouse.operators.ranking import assign_surrogate_keys
+from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
 
-def _contents(sales: DataFrame) -> DataFrame:
-    return materialize(sales.select(F.col("invoice").alias("basket"), "stock_code").dropna().distinct())
+class _Orders(NamedTuple):
+    """``products`` gives the ``item`` that stands for each ``stock_code`` in the ``baskets``."""
 
-
-def _with_item_ids(counted: DataFrame) -> DataFrame:
-    """Give each row an integer ``item``, rarest first. The checkpoint fixes the numbers."""
-    return materialize(counted.orderBy("num_orders").withColumn("item", F.monotonically_increasing_id()))
-
-
-def _frequent_products(contents: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:
-    """The products in at least ``min_orders`` baskets, and the baskets reduced to those."""
-    orders = contents.groupBy("stock_code").agg(F.count("*").alias("num_orders"))
-    products = _with_item_ids(orders.where(F.col("num_orders") >= min_orders))
-    members = lookup(contents, products.select("stock_code", "item"), ["stock_code"], "inner")
-    return products, materialize(members.select("basket", "item"))
-
-
-def _describe_pairs(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of ``items`` for both sides of each pair, suffixed ``_a`` and ``_b``."""
-    for side in "ab":
-        names = [side, *(f"{column}_{side}" for column in columns)]
-        pairs = lookup(pairs, items.select("item", *columns).toDF(*names), [side], "inner")
-    return pairs
+    products: DataFrame
+    baskets: Baskets
+    invoices: DataFrame
 
 
 def products_bought_together(
@@ -43,23 +36,27 @@ def products_bought_together(
 
     ``lift`` is how much more often they meet than they would by chance.
     """
-    contents = _contents(sales)
-    products, members = _frequent_products(contents, min_orders)
-    pairs = frequent_pairs(members, min_orders, block_size).counts
-    sides = [
-        F.struct(F.col(f"stock_code_{side}").alias("code"), F.col(f"num_orders_{side}").alias("orders"))
-        for side in "ab"
-    ]
-    first, second = F.least(*sides), F.greatest(*sides)
-    baskets = contents.agg(F.count_distinct("basket").cast("double")).scalar()
-    by_chance = F.col("num_orders_a").cast("double") * F.col("num_orders_b")
-    return _describe_pairs(pairs, products, "stock_code", "num_orders").select(
+
+    def product(side: str) -> Column:
+        code, orders = F.col(f"stock_code_{side}"), F.col(f"count_{side}")
+        return F.struct(code.alias("code"), orders.alias("orders"))
+
+    products, baskets, invoices = _read_orders(sales, min_orders, block_size)
+    pairs, counted, basket_count = concurrently(
+        sales.sparkSession,
+        lambda: frequent_pairs(baskets, min_orders, block_size).counts,
+        lambda: materialize(products.join(baskets.item_counts(), "item")),
+        invoices.count,
+    )
+    first, second = F.least(*map(product, "ab")), F.greatest(*map(product, "ab"))
+    by_chance = F.col("count_a").cast("double") * F.col("count_b")
+    return _describe_pairs(pairs, counted, "stock_code", "count").select(
         first["code"].alias("code_a"),
         second["code"].alias("code_b"),
         F.col("together").alias("pair_orders"),
         first["orders"].alias("orders_a"),
         second["orders"].alias("orders_b"),
-        (F.col("together") * baskets / by_chance).alias("lift"),
+        (F.col("together") * float(basket_count) / by_chance).alias("lift"),
     )
 
 
@@ -74,23 +71,24 @@ def frequent_itemsets(
     """
     if max_size < 2:
         raise ValueError("A set of products has at least two")
-    products, members = _frequent_products(_contents(sales), min_orders)
+    products, baskets, _ = _read_orders(sales, min_orders, block_size)
     sets = products.select("item", F.array("stock_code").alias("stock_codes"))
     found = []
     for size in range(2, max_size + 1):
-        pairs = frequent_pairs(members, min_orders, block_size)
-        codes = F.sort_array(F.array_union("stock_codes_a", "stock_codes_b"))
-        sets = _with_item_ids(
-            _describe_pairs(pairs.counts, sets, "stock_codes").select(
-                "a", "b", codes.alias("stock_codes"), F.col("together").alias("num_orders")
-            )
+        pairs = frequent_pairs(baskets, min_orders, block_size)
+        sets = _describe_pairs(pairs.counts, sets, "stock_codes").select(
+            "a",
+            "b",
+            F.sort_array(F.array_union("stock_codes_a", "stock_codes_b")).alias("stock_codes"),
+            F.col("together").alias("num_orders"),
         )
-        found.append(sets.select("stock_codes", F.lit(size).alias("set_size"), "num_orders"))
         if size < max_size:
-            # Sets that grew from the same set ``a`` in the same basket form a basket of their own.
-            holding = lookup(pairs.meetings, sets.select("a", "b", "item"), ["a", "b"], "inner")
-            basket = F.concat_ws(":", "a", "basket").alias("basket")
-            members = materialize(holding.select(basket, "item"))
+            sets = assign_surrogate_keys(sets, [F.desc("num_orders"), "a", "b"], "item")
+            members = _members_of_sets(pairs.stripes, sets)
+            # Baskets only shrink from one size to the next.
+            large = None if baskets.oversized is None else find_oversized(members, block_size)
+            baskets = pack_baskets(members, large)
+        found.append(sets.select("stock_codes", F.lit(size).alias("set_size"), "num_orders"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -101,7 +99,43 @@ def copurchase_rank(
 
     A low earner with a high score anchors other sales, and should not be dropped lightly.
     """
-    products, members = _frequent_products(_contents(sales), min_orders)
-    links = frequent_pairs(members, min_orders).counts.withColumnRenamed("together", "weight")
+    products, baskets, _ = _read_orders(sales, min_orders, BLOCK_SIZE)
+    links = frequent_pairs(baskets, min_orders).counts.withColumnRenamed("together", "weight")
     ranks = weighted_pagerank(links, iterations, damping).withColumnRenamed("node", "item")
     return products.join(ranks, "item").select("stock_code", "neighbours", "link_weight", "score")
+
+
+def _read_orders(sales: DataFrame, min_orders: int, block_size: int) -> _Orders:
+    """Every invoice as a basket, without the products that have too few lines to be frequent."""
+    lines = only_coded(sales).select(F.col("invoice").alias("basket"), "stock_code")
+    common = lines.groupBy("stock_code").count().where(F.col("count") >= min_orders)
+    ranked, large = concurrently(
+        sales.sparkSession,
+        lambda: assign_surrogate_keys(common, [F.desc("count"), "stock_code"], "item"),
+        lambda: find_oversized(lines, block_size),
+    )
+    products = ranked.select("stock_code", "item")
+    baskets = pack_baskets(lookup(lines, products, ["stock_code"]).drop("stock_code"), large)
+    invoices = baskets.whole.select("basket")
+    if large is not None:
+        invoices = invoices.union(large.select("basket"))
+    return _Orders(products, baskets, invoices)
+
+
+def _describe_pairs(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of ``items`` for both sides of each pair, suffixed ``_a`` and ``_b``."""
+    sides = {
+        side: items.select("item", *columns).toDF(side, *(f"{name}_{side}" for name in columns))
+        for side in "ab"
+    }
+    return lookup_each(pairs, sides, "inner")
+
+
+def _members_of_sets(stripes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that grew from the same ``a`` in the same basket, as a basket of their own."""
+    pairs = sets.select("a", "b", "item")
+    join = join_method(pairs)
+    useful = join(stripes, pairs.select("a").distinct(), ["a"], "left_semi")
+    meetings = useful.select("basket", "a", F.explode("partners").alias("b"))
+    held = join(meetings, pairs, ["a", "b"], "inner")
+    return held.select(F.concat_ws(":", "a", "basket").alias("basket"), "item")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import calendar_columns
 from tallyhouse.functions.lines import is_cancellation, is_sale, line_date, line_revenue
-from tallyhouse.functions.money import TOTAL_AMOUNT, or_zero, percent, total
-from tallyhouse.operators.cleaning import only_dated
+from tallyhouse.functions.money import TOTAL_AMOUNT, line_total, or_zero, percent
+from tallyhouse.operators.cleaning import only_coded, only_dated
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -24,7 +25,7 @@ def cancellation_rates(lines: DataFrame, *by: str) -> DataFrame:
 def cancellation_by_product(lines: DataFrame, min_lines: int = 10, limit: int = 30) -> DataFrame:
     """The stock codes, by raw description, whose lines are cancelled most often."""
     return (
-        cancellation_rates(lines.dropna(subset="stock_code"), "stock_code", "description")
+        cancellation_rates(only_coded(lines), "stock_code", "description")
         .where(F.col("total_lines") >= min_lines)
         .orderBy(F.desc("cancellation_rate_pct"), "stock_code", "description")
         .limit(limit)
@@ -50,16 +51,17 @@ def net_revenue_by_month(lines: DataFrame) -> DataFrame:
     )
     postings = lines.where(is_sale() | is_credit).select(
         line_date().alias("invoice_date"),
-        is_cancellation().alias("is_credit"),
-        F.abs(line_revenue()).alias("value"),
+        F.when(~is_cancellation(), line_revenue()).alias("sale"),
+        F.when(is_cancellation(), F.abs(line_revenue())).alias("credit"),
     )
     gross, cancelled = F.col("gross_revenue"), F.col("cancelled_value")
     return (
         only_dated(postings)
-        .groupBy(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month_number"))
+        .withColumns(calendar_columns("invoice_date", ["year", "month_number"]))
+        .groupBy("year", "month_number")
         .agg(
-            or_zero(total(F.when(~F.col("is_credit"), F.col("value")))).alias("gross_revenue"),
-            or_zero(total(F.when(F.col("is_credit"), F.col("value")))).alias("cancelled_value"),
+            or_zero(line_total("sale")).alias("gross_revenue"),
+            or_zero(line_total("credit")).alias("cancelled_value"),
         )
         .withColumn("net_revenue", (gross - cancelled).cast(TOTAL_AMOUNT))
         .orderBy("year", "month_number")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.text import product_name
 from tallyhouse.operators.categories import Rule, match_rule_sets, rule_list
+from tallyhouse.operators.cleaning import only_coded
 from tallyhouse.operators.dimensions import product_tallies
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
@@ -22,7 +23,7 @@ def product_families(sales: DataFrame) -> DataFrame:
     families with one link per code rather than one per pair.
     """
     names = materialize(
-        product_tallies(sales.dropna(subset="stock_code")).select(
+        product_tallies(only_coded(sales)).select(
             "stock_code", product_name("description").alias("name"), "revenue"
         )
     )

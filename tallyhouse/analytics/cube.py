@@ -1,24 +1,25 @@
-"""The dashboard's cards, precomputed for every cross-filter of its four slicers."""
+"""The dashboard's cards, precomputed for every cross-filter of its four slicers.
 
-from itertools import combinations
+A plain cube with two distinct counts would copy every sale 48 times before its shuffle. Here
+orders and customers are first turned into counts that add up, and only those are copied.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import constant
-from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.money import line_total, total
+from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.star import Star
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
 SLICERS = ("year", "country", "category_bucket", "customer_segment")
 
-_SUBSETS = [
-    ",".join(subset) or "all"
-    for size in range(len(SLICERS) + 1)
-    for subset in combinations(SLICERS, size)
-]
+# The slicers that follow from a sale's customer, and those of the sale itself, which it can lack.
+_OF_CUSTOMER = ("country", "customer_segment")
+_OF_SALE = ("year", "category_bucket")
 
 
 def dashboard_cube(star: Star) -> DataFrame:
@@ -33,20 +34,18 @@ def dashboard_cube(star: Star) -> DataFrame:
     products, customers = concurrently(
         facts.sparkSession,
         lambda: materialize(star.products("category_bucket")),
-        lambda: materialize(star.customers("country", "customer_segment")),
+        lambda: materialize(star.customers(*_OF_CUSTOMER)),
     )
-    order_parts = (
-        lookup(facts, products, ["product_key"])
-        .groupBy("invoice", "customer_key", "year", "category_bucket")
-        .agg(total("revenue").alias("revenue"))
+    parts = materialize(
+        lookup_each(facts, {"product_key": products, "customer_key": customers})
+        .groupBy("invoice", "customer_key", *SLICERS)
+        .agg(line_total("revenue").alias("revenue"))
     )
-    parts = lookup(materialize(order_parts), customers, ["customer_key"], "inner")
-    cells = parts.groupBy(*SLICERS).agg(total("revenue").alias("revenue"))
+    subset = F.concat_ws(",", *(F.when(F.col(f"by_{name}"), name) for name in SLICERS))
     return (
-        _under_each_filter(cells)
-        .unionByName(_distinct_counts(parts, "invoice", "orders"), allowMissingColumns=True)
-        .unionByName(_distinct_counts(parts, "customer_key", "customers"), allowMissingColumns=True)
-        .groupBy("grouped_by", *SLICERS)
+        _customers_and_revenue(parts)
+        .unionByName(_orders(parts), allowMissingColumns=True)
+        .groupBy(F.when(subset != "", subset).otherwise("all").alias("grouped_by"), *SLICERS)
         .agg(
             total("revenue").alias("revenue"),
             F.sum("orders").alias("orders"),
@@ -55,34 +54,62 @@ def dashboard_cube(star: Star) -> DataFrame:
     )
 
 
-def _under_each_filter(cells: DataFrame) -> DataFrame:
-    """Repeat each row for every subset under which it shows, with the other slicers null."""
-    chosen = {name: F.find_in_set(F.lit(name), "grouped_by") > 0 for name in SLICERS}
-    rows = cells.withColumn("grouped_by", F.explode(constant(_SUBSETS, "array<string>")))
-    for name in ("year", "category_bucket"):
-        rows = rows.where(~chosen[name] | F.col(name).isNotNull())
-    return rows.withColumns({name: F.when(chosen[name], F.col(name)) for name in SLICERS})
+def _switches(slicers: Sequence[str]) -> list[str]:
+    return [f"by_{name}" for name in slicers]
+
+
+def _on_and_off(rows: DataFrame, slicers: Sequence[str]) -> DataFrame:
+    """Repeat each row with each slicer switched on, unless the sale lacks it, and off as null."""
+    for name, switch in zip(slicers, _switches(slicers)):
+        rows = rows.withColumn(switch, F.explode(F.lit([True, False])))
+        rows = rows.withColumn(name, F.when(F.col(switch), F.col(name)))
+        if name in _OF_SALE:
+            rows = rows.where(F.col(switch) == F.col(name).isNotNull())
+    return rows
+
+
+def _customers_and_revenue(parts: DataFrame) -> DataFrame:
+    """A customer has one country and one segment, so distinct counts add up across those two."""
+    revenue = total("revenue").alias("revenue")
+    cell = [*SLICERS, *_switches(_OF_SALE)]
+    cells = (
+        _on_and_off(parts.groupBy("customer_key", *SLICERS).agg(revenue), _OF_SALE)
+        .groupBy("customer_key", *cell)
+        .agg(revenue)
+        .groupBy(*cell)
+        .agg(revenue, F.count("*").alias("customers"))
+    )
+    return _on_and_off(cells, _OF_CUSTOMER)
 
 
-def _distinct_counts(parts: DataFrame, member: str, name: str) -> DataFrame:
-    """Counts of distinct members, invoices or customers, that add up to each cross-filter's.
+def _orders(parts: DataFrame) -> DataFrame:
+    """Nearly every invoice has one year, country and segment, so such invoices add up too.
 
-    A plain cube would shuffle every member 16 times. Here it is shuffled twice, under its category
-    and under any category, to find its *footprint*: the few combinations of the other slicers in
-    which it occurs. Members with equal footprints are then expanded together.
+    Where categories are not told apart, each counts only in its first. The few invoice numbers
+    that were reused keep their identity, to be counted once under every filter. The window sees an
+    invoice at most once per cell of the cube, however many lines it has.
     """
-    by_category = F.col("by_category")
-    footprint = F.sort_array(F.collect_set(F.struct("year", "country", "customer_segment")))
-    footprints = (
-        parts.withColumn("by_category", F.explode(F.array(F.lit(True), F.lit(False))))
-        .groupBy(member, by_category, F.when(by_category, F.col("category_bucket")).alias("category_bucket"))
-        .agg(footprint.alias("footprint"))
-        .groupBy(by_category, "category_bucket", "footprint")
-        .agg(F.count("*").alias(name))
+    place = F.struct("year", *_OF_CUSTOMER)
+    in_order = Window.partitionBy("invoice").orderBy("year", *_OF_CUSTOMER, "category_bucket")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_reused = F.first(place).over(whole) != F.last(place).over(whole)
+    cells = (
+        parts.select("invoice", *SLICERS)
+        .distinct()
+        .select(
+            *SLICERS,
+            F.when(is_reused, F.col("invoice")).alias("reused"),
+            (F.row_number().over(in_order) == 1).alias("is_first"),
+        )
+        .groupBy("reused", *SLICERS)
+        .agg(F.count("*").alias("invoices"), F.count_if("is_first").alias("first_invoices"))
+    )
+    counted = F.when(F.col("by_category_bucket"), F.col("invoices")).otherwise(
+        F.col("first_invoices")
     )
     return (
-        _under_each_filter(footprints.select("*", F.inline("footprint")))
-        .where(by_category == F.col("grouped_by").contains("category_bucket"))
-        .distinct()
-        .select("grouped_by", *SLICERS, name)
+        _on_and_off(cells, SLICERS)
+        .groupBy("reused", *SLICERS, *_switches(SLICERS))
+        .agg(F.when(F.col("reused").isNull(), F.sum(counted)).otherwise(1).alias("orders"))
+        .drop("reused")
     )

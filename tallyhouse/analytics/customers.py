@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_index
-from tallyhouse.functions.money import percent, total
+from tallyhouse.functions.money import line_total, percent, total
 from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.operators.ranking import most_frequent
 
@@ -14,7 +14,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     active = (
         only_dated(sales)
         .groupBy("customer_id", F.trunc("invoice_date", "month").alias("month"))
-        .agg(total("revenue").alias("revenue"))
+        .agg(line_total("revenue").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     months_since = (month_index("month") - month_index("cohort_month")).alias("months_since")
@@ -41,7 +41,7 @@ def customer_country_history(sales: DataFrame) -> DataFrame:
     current version.
     """
     days = (
-        only_dated(sales.dropna(subset="country"))
+        only_dated(sales.where(F.col("country").isNotNull()))
         .groupBy("customer_id", F.col("invoice_date").alias("valid_from"), "country")
         .agg(F.count("*").alias("lines"))
         .groupBy("customer_id", "valid_from")

@@ -8,98 +8,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MONTH_NAMES, month_name
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import line_total, total
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.star import Star, Years
 
 
-def _revenue() -> Column:
-    return total("revenue").alias("revenue")
-
-
-def _customers() -> Column:
-    return F.count("*").alias("num_customers")
-
-
-def _lifetime(members: DataFrame, attribute: str, *measures: Column) -> DataFrame:
-    """Revenue per attribute value, highest first, from one row per product or customer."""
-    totals = members.groupBy(attribute).agg(_revenue(), *measures)
-    return totals.orderBy(F.desc("revenue"), attribute)
-
-
-def _yearly(star: Star, key: str, attribute: str, years: Years, *measures: Column) -> DataFrame:
-    """Revenue per year and attribute value. Attributes are the lifetime ones in every year."""
-    members = star.dated_facts(years).groupBy("year", key).agg(_revenue())
-    return star.describe(members, attribute).groupBy("year", attribute).agg(_revenue(), *measures)
-
-
-def _yearly_top(star: Star, key: str, attribute: str, n: int, years: Years) -> DataFrame:
-    order = [F.desc("revenue"), attribute]
-    leaders = top_per_group(_yearly(star, key, attribute, years), ["year"], order, n)
-    return leaders.orderBy("year", "position").drop("position")
-
-
 def kpi_totals(star: Star) -> DataFrame:
     """One row: gross revenue, distinct orders and distinct customers."""
-    return star.facts().agg(
-        total("revenue").alias("total_revenue"),
-        F.count_distinct("invoice").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
-    )
+    cards = star.revenue_by("invoice", "customer_key").agg(*_cards())
+    return cards.toDF("total_revenue", "total_orders", "total_customers")
 
 
 def kpis_by_year(star: Star, years: Years = None) -> DataFrame:
     """The cards of each year. Orders and customers are distinct, so years do not add up."""
-    orders = star.dated_facts(years).groupBy("year", "invoice", "customer_key").agg(_revenue())
-    return (
-        orders.groupBy("year")
-        .agg(
-            _revenue(),
-            F.count_distinct("invoice").alias("orders"),
-            F.count_distinct("customer_key").alias("customers"),
-        )
-        .orderBy("year")
-    )
+    orders = star.yearly_revenue_by("invoice", "customer_key", years=years)
+    return orders.groupBy("year").agg(*_cards()).orderBy("year")
 
 
 def slicer_cards(star: Star) -> DataFrame:
-    """The cards for every choice of the year slicer: ``all``, which always exists, and each year."""
+    """The cards for each choice of the year slicer: every year, and ``all`` even without sales."""
     orders = (
         star.facts()
-        .groupBy(F.year("date_key").cast("string").alias("year"), "invoice", "customer_key")
-        .agg(F.count("*").alias("fact_rows"), _revenue())
-        .withColumn("slicer", F.explode(F.array_compact(F.array(F.lit("all"), "year"))))
-    )
-    no_sales = orders.sparkSession.range(1).select(
-        F.lit("all").alias("slicer"), F.lit(0).alias("fact_rows")
+        .groupBy(F.year("date_key").alias("year"), "invoice", "customer_key")
+        .agg(F.count("*").alias("fact_rows"), line_total("revenue").alias("revenue"))
     )
+    no_sales = orders.sparkSession.range(1).select(F.lit(0).alias("fact_rows"))
+    choices = F.array(F.lit("all"), F.col("year").cast("string"))
     return (
         orders.unionByName(no_sales, allowMissingColumns=True)
+        .withColumn("slicer", F.explode(choices))
+        .dropna(subset="slicer")
         .groupBy("slicer")
-        .agg(
-            F.sum("fact_rows").alias("fact_rows"),
-            _revenue(),
-            F.count_distinct("invoice").alias("orders"),
-            F.count_distinct("customer_key").alias("customers"),
-        )
+        .agg(F.sum("fact_rows").alias("fact_rows"), *_cards())
     )
 
 
 def monthly_revenue(star: Star, years: Years = None) -> DataFrame:
     """The revenue trend: every month with a sale, in time order."""
+    name = month_name(F.col("month_number")).alias("month_name")
     return (
-        star.dated_facts(years)
-        .groupBy("year", "month_number")
-        .agg(month_name(F.col("month_number")).alias("month_name"), _revenue())
+        star.yearly_revenue_by("month_number", years=years)
+        .select("year", "month_number", name, "revenue")
         .orderBy("year", "month_number")
     )
 
 
 def seasonality_matrix(star: Star) -> DataFrame:
     """Revenue as a grid of years by months. A month without sales is null, not zero."""
-    grid = monthly_revenue(star).groupBy("year").pivot("month_name", list(MONTH_NAMES))
-    columns = (name[:3].lower() for name in MONTH_NAMES)
-    return grid.agg(total("revenue")).toDF("year", *columns).orderBy("year")
+    months = (
+        total(F.when(F.col("month_number") == number, F.col("revenue"))).alias(name[:3].lower())
+        for number, name in enumerate(MONTH_NAMES, start=1)
+    )
+    return star.yearly_revenue_by("month_number").groupBy("year").agg(*months).orderBy("year")
 
 
 def top_products(star: Star, n: int = 10) -> DataFrame:
@@ -142,3 +102,38 @@ def segment_revenue_by_year(star: Star, years: Years = None) -> DataFrame:
     """Each year's revenue and active customers per lifetime value segment."""
     segments = _yearly(star, "customer_key", "customer_segment", years, _customers())
     return segments.orderBy("year", F.desc("revenue"), "customer_segment")
+
+
+def _revenue() -> Column:
+    return total("revenue").alias("revenue")
+
+
+def _customers() -> Column:
+    return F.count("*").alias("num_customers")
+
+
+def _cards() -> list[Column]:
+    """Aggregates over orders. Two distinct counts triple the rows, so lines are combined first."""
+    return [
+        _revenue(),
+        F.count_distinct("invoice").alias("orders"),
+        F.count_distinct("customer_key").alias("customers"),
+    ]
+
+
+def _lifetime(members: DataFrame, attribute: str, *measures: Column) -> DataFrame:
+    """Revenue per attribute value, highest first, from one row per product or customer."""
+    totals = members.groupBy(attribute).agg(_revenue(), *measures)
+    return totals.orderBy(F.desc("revenue"), attribute)
+
+
+def _yearly(star: Star, key: str, attribute: str, years: Years, *measures: Column) -> DataFrame:
+    """Revenue per year and attribute value. Attributes are the lifetime ones in every year."""
+    members = star.yearly_revenue_by(key, years=years)
+    return star.describe(members, attribute).groupBy("year", attribute).agg(_revenue(), *measures)
+
+
+def _yearly_top(star: Star, key: str, attribute: str, n: int, years: Years) -> DataFrame:
+    order = [F.desc("revenue"), attribute]
+    leaders = top_per_group(_yearly(star, key, attribute, years), ["year"], order, n)
+    return leaders.orderBy("year", "position").drop("position")

@@ -116,12 +116,7 @@ def abc_class_migration(star: Star) -> DataFrame:
 
     Classes are worked out within each year and shown by letter; an unsold product has ``none``.
     """
-    yearly = (
-        star.dated_facts()
-        .dropna(subset="product_key")
-        .groupBy("year", "product_key")
-        .agg(total("revenue").alias("revenue"))
-    )
+    yearly = star.yearly_revenue_by("product_key").where(F.col("product_key").isNotNull())
     current = with_abc_class(yearly, by=["year"]).select(
         "year", "product_key", "revenue", F.substring("abc_class", 1, 1).alias("abc_class")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_value
+from tallyhouse.operators.cleaning import only_coded
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.sources.scratch import materialize
@@ -15,7 +16,7 @@ def median_prices(sales: DataFrame, min_lines: int = 1) -> DataFrame:
     It is read off a running count of each product's distinct prices, so no task has to hold a
     best seller's lines.
     """
-    prices = sales.dropna(subset="stock_code").groupBy("stock_code", "price").count()
+    prices = only_coded(sales).groupBy("stock_code", "price").count()
     twice_through, lines = F.col("running_total") * 2, F.col("group_total")
     holds_middle = (twice_through >= lines) & (twice_through - F.col("count") * 2 < lines)
     return (

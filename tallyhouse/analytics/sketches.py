@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.functions.money import total
-from tallyhouse.operators.cleaning import only_dated
+from tallyhouse.functions.money import line_total, total
+from tallyhouse.operators.cleaning import only_coded, only_dated
 from tallyhouse.operators.dimensions import HIGH_VALUE, LOW_VALUE, MID_VALUE
 from tallyhouse.operators.star import Star
 from tallyhouse.sources.scratch import materialize
@@ -26,7 +26,7 @@ def monthly_kpi_sketches(sales: DataFrame, log2_registers: int = 15) -> DataFram
     return sales.groupBy(
         F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month_number")
     ).agg(
-        total("revenue").alias("revenue"),
+        line_total("revenue").alias("revenue"),
         F.hll_sketch_agg(F.xxhash64("invoice"), log2_registers).alias("orders"),
         F.hll_sketch_agg("customer_id", log2_registers).alias("customers"),
     )
@@ -34,8 +34,9 @@ def monthly_kpi_sketches(sales: DataFrame, log2_registers: int = 15) -> DataFram
 
 def roll_up_kpi_sketches(summaries: DataFrame) -> DataFrame:
     """The cards of every month, every year and ``all``, from monthly summaries alone."""
-    dated = F.array(month_label("year", "month_number"), F.format_string("%04d", "year"), F.lit("all"))
-    periods = F.when(F.col("year").isNotNull(), dated).otherwise(F.array(F.lit("all")))
+    month, year = month_label("year", "month_number"), F.format_string("%04d", "year")
+    is_dated, overall = F.col("year").isNotNull(), F.lit("all")
+    periods = F.when(is_dated, F.array(month, year, overall)).otherwise(F.array(overall))
     return (
         summaries.withColumn("period", F.explode(periods))
         .groupBy("period")
@@ -81,7 +82,7 @@ def approx_frequent_products(
         F.lit(tracked),
     )
     return (
-        only_dated(sales.dropna(subset="stock_code"))
+        only_dated(only_coded(sales))
         .groupBy(F.year("invoice_date").alias("year"))
         .agg(leaders.alias("leaders"), F.count("*").alias("year_lines"))
         .select("year", F.inline("leaders").alias("stock_code", "approx_lines"), "year_lines")
@@ -92,9 +93,9 @@ def approx_frequent_products(
 def approx_order_value_quantiles(
     star: Star, quantiles: Mapping[str, float] = ORDER_VALUE_QUANTILES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Typical and large order values per customer country. An order is an invoice of one customer."""
-    orders = star.facts().groupBy("customer_key", "invoice").agg(total("revenue").alias("value"))
-    estimates = F.percentile_approx("value", list(quantiles.values()), math.ceil(1 / rank_error))
+    """Typical and large order values per country. An order is an invoice of one customer."""
+    orders = star.revenue_by("customer_key", "invoice")
+    estimates = F.percentile_approx("revenue", list(quantiles.values()), math.ceil(1 / rank_error))
     return (
         star.describe(orders, "country", hot_keys=True)
         .groupBy("country")

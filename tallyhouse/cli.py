@@ -71,6 +71,11 @@ def _load(warehouse: Warehouse, options: Options) -> None:
     layers.load(warehouse, options.exports)
 
 
+def _attach(warehouse: Warehouse, options: Options) -> None:
+    """Use a Parquet table of raw lines as staging, without copying it."""
+    layers.attach(warehouse, options.path)
+
+
 def _clean(warehouse: Warehouse, options: Options) -> None:
     """Replace only the cleaned sales, from staging."""
     layers.clean(warehouse)
@@ -123,7 +128,9 @@ def _publish(warehouse: Warehouse, options: Options) -> None:
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
     """Answer one SQL query."""
-    _deliver(sql.query_warehouse(warehouse.snapshot(), options.text, options.args), options.output)
+    tables = warehouse.snapshot().all_tables()
+    rows = sql.query_warehouse(warehouse.spark, tables, options.text, options.args)
+    _deliver(rows, options.output)
 
 
 def _script(warehouse: Warehouse, options: Options) -> None:
@@ -141,7 +148,7 @@ def _tables(warehouse: Warehouse, options: Options) -> None:
     snapshot = warehouse.snapshot()
     if not snapshot.tables:
         raise SystemExit(f"There are no tables at {warehouse.root.path}")
-    counts = table_row_counts({name: snapshot.table(name) for name in snapshot.tables})
+    counts = table_row_counts(snapshot.all_tables())
     counts.orderBy("table_name").show(len(snapshot.tables), truncate=False)
 
 
@@ -175,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, exports=exports)
     for run in (_clean, _resume, _analyse, _tables, _unused):
         command(run)
+    command(_attach, path="Parquet files of raw lines")
     command(_append, path="Parquet files of feed lines")
     command(_restate, path="Parquet files of restatements")
     command(_compact, table="name of the table")

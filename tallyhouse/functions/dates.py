@@ -1,5 +1,7 @@
 """Calendar expressions. None of them depends on the session's time zone or locale."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +64,11 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_start(index: Column) -> Column:
+    """The first day of the month with this ``month_index``."""
+    return F.make_date(F.floor(index / 12), index % 12 + 1, F.lit(1))
+
+
 def months_before(day: Column, months: int) -> Column:
     """The same day of the month, ``months`` earlier; days the month lacks roll forward.
 
@@ -70,14 +77,18 @@ def months_before(day: Column, months: int) -> Column:
     return F.date_add(F.add_months(F.trunc(day, "month"), -months), F.dayofmonth(day) - 1)
 
 
-def calendar_attributes(day: Column) -> dict[str, Column]:
-    """The columns of the calendar dimension, other than its key."""
-    return {
-        "full_date": day,
-        "week_number": monday_week(day),
-        "month_name": month_name(F.month(day)),
-        "month_number": F.month(day),
-        "quarter": F.quarter(day),
-        "year": F.year(day),
-        "is_weekend": (F.weekday(day) >= 5).cast("int"),
-    }
+# How each column of the calendar dimension follows from the name of a date column.
+CALENDAR_ATTRIBUTES: dict[str, Callable[[str], Column]] = {
+    "full_date": F.col,
+    "week_number": monday_week,
+    "month_name": lambda day: month_name(F.month(day)),
+    "month_number": F.month,
+    "quarter": F.quarter,
+    "year": F.year,
+    "is_weekend": lambda day: (F.weekday(day) >= 5).cast("int"),
+}
+
+
+def calendar_columns(day: str, names: Iterable[str] = CALENDAR_ATTRIBUTES) -> dict[str, Column]:
+    """The named columns of the calendar dimension, for the dates in the column ``day``."""
+    return {name: CALENDAR_ATTRIBUTES[name](day) for name in names}

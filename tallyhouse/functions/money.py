@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 LINE_AMOUNT = "decimal(18,2)"
 TOTAL_AMOUNT = "decimal(28,2)"
 
+_BILLION = 10**9
+
 
 def line_value(quantity: Column, price: Column) -> Column:
     """Quantity times price to the penny, halves away from zero; null if it does not fit."""
@@ -17,6 +19,18 @@ def total(amount: Column | str) -> Column:
     return F.sum(amount).cast(TOTAL_AMOUNT)
 
 
+def line_total(name: str) -> Column:
+    """Aggregate: the ``total`` of a column of line amounts, at about half the cost.
+
+    Spark keeps a wide decimal sum as a big integer that it unpacks and packs again for every row.
+    Here the first and the last nine digits of the pence are summed as two plain integers.
+    """
+    pence = f"CAST(`{name}` * 100 AS BIGINT)"
+    billions = f"CAST(sum({pence} DIV {_BILLION}) AS DECIMAL(19, 0))"
+    rest = f"sum({pence} % {_BILLION})"
+    return F.expr(f"({billions} * {_BILLION} + {rest}) * 0.01").cast(TOTAL_AMOUNT)
+
+
 def or_zero(amount: Column | str) -> Column:
     """A total, with 0.00 in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL_AMOUNT)

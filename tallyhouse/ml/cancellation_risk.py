@@ -1,14 +1,17 @@
 """The risk that a purchase is cancelled, from the track records of its product and its customer."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import is_cancellation, line_date
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_probability, probability_metrics
-from tallyhouse.operators.cleaning import clean_sales, only_dated
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.cleaning import clean_sales, only_coded, only_dated
+from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_tables
 
 # A track record counts as much as the shop's average once it has this many purchases.
 PRIOR_PURCHASES = 30
@@ -17,7 +20,7 @@ _PARTIES = ("customer_id", "stock_code")
 
 
 def label_purchases(lines: DataFrame, within_days: int = 30) -> DataFrame:
-    """One row per customer, product and sale date, and whether a cancellation followed in time."""
+    """One row per customer, stock code and sale date, and whether it was cancelled in time."""
     # One array of distinct days per customer and product, so it is bounded by the calendar.
     cancelled = materialize(
         lines.where(is_cancellation())
@@ -26,11 +29,13 @@ def label_purchases(lines: DataFrame, within_days: int = 30) -> DataFrame:
         .agg(F.collect_set(line_date()).alias("cancel_dates"))
     )
     purchases = (
-        only_dated(clean_sales(lines).dropna(subset="stock_code"))
+        only_dated(clean_sales(lines))
         .groupBy(*_PARTIES, F.col("invoice_date").alias("sale_date"))
         .agg(F.count("*").alias("lines"), F.max("quantity").alias("units"))
     )
-    in_time = F.exists("cancel_dates", lambda day: F.datediff(day, "sale_date").between(0, within_days))
+    in_time = F.exists(
+        "cancel_dates", lambda day: F.datediff(day, "sale_date").between(0, within_days)
+    )
     return lookup(purchases, cancelled, _PARTIES).select(
         *purchases.columns, F.coalesce(in_time, F.lit(False)).alias("was_cancelled")
     )
@@ -45,31 +50,46 @@ def predict_cancellations(
     out by then: it is fitted on the last ``training_days`` of them, each described by the track
     records from before that time, so that no example has seen its own outcome.
     """
-    cutoff = F.date_sub(clean_sales(lines).agg(F.max("invoice_date")).scalar(), scored_days + within_days)
-    purchases = materialize(label_purchases(lines, within_days).withColumn("day", F.datediff("sale_date", cutoff)))
-    day = F.col("day")
-    settled, before_training = day <= -within_days, day <= -within_days - training_days
-
-    training, scored = concurrently(
-        lines.sparkSession,
-        lambda: _with_track_records(purchases.where(settled & ~before_training), purchases.where(before_training)),
-        lambda: _with_track_records(purchases.where(day.between(1, scored_days)), purchases.where(settled)),
-    )
-    features = [*(F.col(f"{party}_record") for party in _PARTIES), F.log("lines"), F.log("units")]
-    risk = fit_probability(training, features, "was_cancelled")
-    rows = materialize(scored.select(*_PARTIES, "sale_date", "was_cancelled", risk.alias("risk")))
+    spark = lines.sparkSession
+    with scratch_tables(spark, "cancellation_risk") as store:
+        labelled = store(label_purchases(lines, within_days))
+        (latest,) = labelled.agg(F.max("sale_date")).first()
+        days_after_cutoff = F.datediff("sale_date", F.lit(latest)) + scored_days + within_days
+        to_score = days_after_cutoff.between(1, scored_days)
+        settled = days_after_cutoff <= -within_days
+        before_training = days_after_cutoff <= -within_days - training_days
+
+        describe = partial(_with_track_records, only_coded(labelled))
+        training, scored = concurrently(
+            spark,
+            partial(describe, settled & ~before_training, history=before_training),
+            partial(describe, to_score, history=settled),
+        )
+        records = [F.col(f"{party}_record") for party in _PARTIES]
+        features = [*records, F.log("lines"), F.log("units")]
+        risk = fit_probability(training, features, "was_cancelled").alias("risk")
+        rows = materialize(scored.select(*_PARTIES, "sale_date", "was_cancelled", risk))
     return evaluated("Cancellation risk", rows, probability_metrics(rows, "risk", "was_cancelled"))
 
 
-def _with_track_records(purchases: DataFrame, history: DataFrame) -> DataFrame:
-    """Add, for customer and product, the log of their smoothed cancellation rate over the shop's."""
+def _with_track_records(purchases: DataFrame, chosen: Column, history: Column) -> DataFrame:
+    """The chosen purchases, with how often their customer's and product's were cancelled before.
+
+    A record is the log of that smoothed rate over the whole shop's, so a newcomer's is 0.
+    """
+    records = _track_records(purchases.where(history))
+    described = lookup_each(purchases.where(chosen), records)
+    return described.fillna(0.0, [f"{party}_record" for party in _PARTIES])
+
 
+def _track_records(history: DataFrame) -> Mapping[str, DataFrame]:
     def smoothed_rate(prior_rate: float, prior_weight: int) -> Column:
-        return (F.count_if("was_cancelled") + prior_rate * prior_weight) / (F.count("*") + prior_weight)
+        cancelled = F.count_if("was_cancelled") + prior_rate * prior_weight
+        return cancelled / (F.count("*") + prior_weight)
 
     (shop_rate,) = history.agg(smoothed_rate(0.5, 2)).first()
-    for party in _PARTIES:
-        name = f"{party}_record"
-        records = history.groupBy(party).agg(F.log(smoothed_rate(shop_rate, PRIOR_PURCHASES) / shop_rate).alias(name))
-        purchases = lookup(purchases, materialize(records), [party]).fillna(0.0, [name])
-    return purchases
+    record = F.log(smoothed_rate(shop_rate, PRIOR_PURCHASES) / shop_rate)
+    return {
+        party: materialize(history.groupBy(party).agg(record.alias(f"{party}_record")))
+        for party in _PARTIES
+    }

@@ -1,6 +1,6 @@
 """Product categories learned from buyers' labels, for what the keyword rules miss or misfile."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
@@ -9,42 +9,52 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import words
 from tallyhouse.ml.fitting import Evaluated, evaluated
 from tallyhouse.operators.categories import OTHER
+from tallyhouse.operators.cleaning import only_coded
 from tallyhouse.operators.dimensions import canonical_descriptions
 from tallyhouse.sources.scratch import materialize
 
 # Words are hashed into at most this many features, which bounds the model for any vocabulary.
 MAX_FEATURES = 2**20
 
+_FEATURES_PER_WORD = 16
 
-def learn_product_categories(sales: DataFrame, labels: DataFrame, smoothing: float = 0.1) -> Evaluated:
+
+def learn_product_categories(
+    sales: DataFrame, labels: DataFrame, smoothing: float = 0.1
+) -> Evaluated:
     """Predict every product's category from the words of its description, by naive Bayes.
 
     Labels that are ``held_out`` never reach the model; they measure its ``accuracy``.
     """
+    labels = labels.select("stock_code", F.col("category").alias("label"), "held_out")
     products = materialize(
-        canonical_descriptions(sales.dropna(subset="stock_code"))
-        .join(labels.select("stock_code", F.col("category").alias("label"), "held_out"), "stock_code", "left")
+        canonical_descriptions(only_coded(sales))
+        .join(labels, "stock_code", "left")
         .withColumn("words", words("description"))
     )
     training = products.where(~F.col("held_out"))
-    examples, vocabulary = (
-        training.select(F.explode_outer("words").alias("word"))
-        .agg(F.count("*"), F.approx_count_distinct("word"))
-        .first()
-    )
-    if examples:
-        classes = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(training)
-        features = min(MAX_FEATURES, 2 ** (16 * max(vocabulary, 1)).bit_length())
-        stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-            NaiveBayes(labelCol="class", smoothing=smoothing, probabilityCol="", rawPredictionCol=""),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes.labels),
-        ]
-        predicted = Pipeline(stages=stages).fit(classes.transform(training)).transform(products)
-    else:
+    if training.isEmpty():
         predicted = products.withColumn("predicted_category", F.lit(OTHER))
+    else:
+        predicted = fit_category_model(training, smoothing).transform(products)
 
     rows = predicted.select("stock_code", "description", "label", "held_out", "predicted_category")
     is_right = (F.col("predicted_category") == F.col("label")).cast("double")
-    quality = rows.where("held_out").agg(F.count("*").alias("held_out"), F.avg(is_right).alias("accuracy"))
-    return evaluated("Product categories", rows, quality.first().asDict())
+    tested, accuracy = rows.where("held_out").agg(F.count("*"), F.avg(is_right)).first()
+    return evaluated("Product categories", rows, {"held_out": tested, "accuracy": accuracy})
+
+
+def fit_category_model(training: DataFrame, smoothing: float) -> PipelineModel:
+    """A model from ``words`` to ``predicted_category``, fitted on rows that have a ``label``."""
+    every_word = training.select(F.explode("words").alias("word"))
+    (vocabulary,) = every_word.agg(F.approx_count_distinct("word")).first()
+    features = min(MAX_FEATURES, 2 ** (_FEATURES_PER_WORD * max(vocabulary, 1)).bit_length())
+
+    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
+    classes = indexer.fit(training)
+    stages = [
+        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
+        NaiveBayes(labelCol="class", smoothing=smoothing, probabilityCol="", rawPredictionCol=""),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes.labels),
+    ]
+    return Pipeline(stages=stages).fit(classes.transform(training))

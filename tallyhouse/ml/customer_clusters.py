@@ -2,11 +2,11 @@
 
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import constant
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import line_total
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_kmeans
 from tallyhouse.operators.cleaning import only_dated
 from tallyhouse.sources.scratch import materialize
@@ -22,7 +22,7 @@ def recency_frequency_spend(sales: DataFrame) -> DataFrame:
         .agg(
             F.max("invoice_date").alias("last_sale"),
             F.count_distinct("invoice").alias("num_orders"),
-            total("revenue").alias("total_spend"),
+            line_total("revenue").alias("total_spend"),
         )
     )
     recency = F.datediff(customers.agg(F.max("last_sale")).scalar(), "last_sale")
@@ -38,24 +38,27 @@ def cluster_customers(sales: DataFrame, groups: int = 5, restarts: int = 3) -> E
     customers = recency_frequency_spend(sales)
     size = customers.count()
     if size < 2:
-        return evaluated("Customer clusters", customers.withColumn("cluster_id", F.lit(1)), {"unexplained_share": None})
+        alone = customers.withColumn("cluster_id", F.lit(1))
+        return evaluated("Customer clusters", alone, {"unexplained_share": None})
 
     logs = F.array(*(F.log1p(F.coalesce(name, F.lit(0))) for name in MEASURES))
     points = customers.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points)
     points = materialize(scaler.transform(points).drop("logs"))
 
-    # Equal customers become one weighted point, so that many of them cannot share a starting centre.
+    # Equal customers become one weighted point, so that they cannot supply several first centres.
     distinct = materialize(points.groupBy("features").agg(F.count("*").alias("customers")))
     best = fit_kmeans(distinct, groups, "customers", restarts)
     assigned = best.transform(points)
 
-    by_spend = assigned.groupBy("prediction").agg(F.avg("total_spend").alias("spend")).collect()
-    order = [group.prediction for group in sorted(by_spend, key=lambda group: (group.spend or 0, group.prediction))]
-    cluster_id = F.array_position(constant(order, "array<int>"), F.col("prediction")).cast("int")
+    rows = assigned.select(*customers.columns, _by_mean_spend(assigned).alias("cluster_id"))
     variance = (size - 1) * scaler.std.numNonzeros()
-    return evaluated(
-        "Customer clusters",
-        assigned.select(*customers.columns, cluster_id.alias("cluster_id")),
-        {"unexplained_share": float(best.summary.trainingCost / variance) if variance else None},
-    )
+    unexplained = float(best.summary.trainingCost / variance) if variance else None
+    return evaluated("Customer clusters", rows, {"unexplained_share": unexplained})
+
+
+def _by_mean_spend(assigned: DataFrame) -> Column:
+    """The place of each row's predicted group, from 1 for the group that spends least."""
+    means = assigned.groupBy("prediction").agg(F.avg("total_spend")).collect()
+    order = [group for _, group in sorted((spend or 0, group) for group, spend in means)]
+    return F.array_position(constant(order, "array<int>"), F.col("prediction")).cast("int")

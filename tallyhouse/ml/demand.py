@@ -9,15 +9,20 @@ fitted on earlier quarters.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_index
+from tallyhouse.functions.dates import month_index, month_start
 from tallyhouse.functions.literals import constant
 from tallyhouse.ml.fitting import PLACES, Evaluated, evaluated, fit_least_absolute, linear_score
-from tallyhouse.operators.cleaning import only_dated
+from tallyhouse.operators.cleaning import only_coded, only_dated
 from tallyhouse.sources.scratch import materialize
 
 HISTORY_MONTHS = 12
 LEVELS = ("year_level", "quarter_level", "season_level")
 
+_STARTING_WEIGHTS = (0.3, 0.3, 0.3)
+
+# Units of all products together, by ``month_index``.
+ShopUnits = dict[int, int]
+
 
 def forecast_product_demand(sales: DataFrame, horizon: int = 3, backtests: int = 4) -> Evaluated:
     """Forecast the last ``horizon`` months of the data from the sales before them.
@@ -25,48 +30,50 @@ def forecast_product_demand(sales: DataFrame, horizon: int = 3, backtests: int =
     There is a row for each of those months and each product sold in the year before. The metrics
     are the summed absolute errors of the forecast and of a flat twelve-month mean.
     """
+    rows = _forecast(sales, horizon, backtests, held_out_months=horizon)
+    errors = rows.agg(
+        F.sum(F.abs(F.col("forecast_qty") - F.col("actual_qty"))).alias("forecast_error"),
+        F.sum(F.abs(F.col("baseline_qty") - F.col("actual_qty"))).alias("baseline_error"),
+    )
+    return evaluated("Demand forecast", rows, errors.first().asDict())
+
+
+def forecast_coming_demand(sales: DataFrame, horizon: int = 3, backtests: int = 4) -> DataFrame:
+    """The same forecast for the ``horizon`` months after the data, whose last should be whole."""
+    return _forecast(sales, horizon, backtests, held_out_months=0).drop("actual_qty")
+
+
+def _forecast(sales: DataFrame, horizon: int, backtests: int, held_out_months: int) -> DataFrame:
     if not 1 <= horizon <= HISTORY_MONTHS:
         raise ValueError(f"The horizon must be 1 to {HISTORY_MONTHS} months")
     monthly = materialize(
-        only_dated(sales.dropna(subset="stock_code"))
+        only_dated(only_coded(sales))
         .groupBy("stock_code", month_index("invoice_date").alias("month"))
         .agg(F.sum("quantity").alias("units"))
     )
     shop_units = dict(monthly.groupBy("month").agg(F.sum("units")).collect())
-    first_test = max(shop_units, default=0) - horizon + 1
-    earlier = (first_test - horizon * step for step in range(1, backtests + 1))
-    origins = [origin for origin in earlier if origin - HISTORY_MONTHS >= min(shop_units, default=0)]
-
-    examples = materialize(_examples(monthly, shop_units, [first_test, *origins], horizon))
-    is_test = F.col("origin") == first_test
-    weights = fit_least_absolute(examples.where(~is_test), LEVELS, "actual_qty", start=[0.3] * len(LEVELS))
+    first_month = max(shop_units, default=0) + 1 - held_out_months
+    enough_history = min(shop_units, default=0) + HISTORY_MONTHS
+    earlier = range(first_month - horizon, enough_history - 1, -horizon)[:backtests]
+
+    examples = materialize(_examples(monthly, shop_units, [first_month, *earlier], horizon))
+    is_wanted = F.col("origin") == first_month
+    training = examples.where(~is_wanted)
+    weights = fit_least_absolute(training, LEVELS, "actual_qty", _STARTING_WEIGHTS)
     forecast = F.greatest(linear_score([F.col(name) for name in LEVELS], weights), F.lit(0.0))
-    rows = examples.where(is_test).select(
+    return examples.where(is_wanted).select(
         "stock_code",
-        F.make_date(F.floor(F.col("month") / 12), F.col("month") % 12 + 1, F.lit(1)).alias("month_start"),
+        month_start(F.col("month")).alias("month_start"),
         "actual_qty",
         "baseline_qty",
         F.round(forecast, PLACES).alias("forecast_qty"),
     )
-    errors = rows.agg(
-        F.sum(F.abs(F.col("forecast_qty") - F.col("actual_qty"))).alias("forecast_error"),
-        F.sum(F.abs(F.col("baseline_qty") - F.col("actual_qty"))).alias("baseline_error"),
-    )
-    return evaluated("Demand forecast", rows, errors.first().asDict())
 
 
-def _typical_share(first: int, last: int) -> Column:
-    """Aggregate: a product's usual share from month ``first`` to ``last``, counted from the origin.
-
-    It is the squared mean of square roots, which like a median is barely moved by one bulk order.
-    """
-    first, last = max(first, -HISTORY_MONTHS), min(last, -1)
-    roots = F.when(F.col("offset").between(first, last), F.col("root_share")).otherwise(0.0)
-    return F.pow(F.sum(roots) / (last - first + 1), 2)
-
-
-def _examples(monthly: DataFrame, shop_units: dict[int, int], origins: list[int], horizon: int) -> DataFrame:
-    """One row per product, forecast ``origin`` and target ``month``, described by the year before."""
+def _examples(
+    monthly: DataFrame, shop_units: ShopUnits, origins: list[int], horizon: int
+) -> DataFrame:
+    """One row per product, ``origin`` of a forecast and target ``month``, with the year before."""
     origin, offset, units = F.col("origin"), F.col("offset"), F.col("units")
 
     def target(ahead: int) -> Column:
@@ -94,16 +101,28 @@ def _examples(monthly: DataFrame, shop_units: dict[int, int], origins: list[int]
         .drop("targets")
     )
     expected = {
-        month: _expected_units(shop_units, start, month) for start in origins for month in range(start, start + horizon)
+        month: _expected_units(shop_units, start, month)
+        for start in origins
+        for month in range(start, start + horizon)
     }
     return shares.withColumns({name: F.col(name) * _by_month(expected) for name in LEVELS})
 
 
-def _expected_units(shop_units: dict[int, int], origin: int, month: int) -> int:
-    """The shop should sell what it did a year earlier, or else in its last month before the origin."""
+def _typical_share(first: int, last: int) -> Column:
+    """Aggregate: a product's usual share from month ``first`` to ``last``, counted from the origin.
+
+    It is the squared mean of square roots, which like a median is barely moved by one bulk order.
+    """
+    first, last = max(first, -HISTORY_MONTHS), min(last, -1)
+    roots = F.when(F.col("offset").between(first, last), F.col("root_share")).otherwise(0.0)
+    return F.pow(F.sum(roots) / (last - first + 1), 2)
+
+
+def _expected_units(shop_units: ShopUnits, origin: int, month: int) -> int:
+    """The shop should sell what it did a year earlier, or else in its last month of trade."""
     last_traded = max((past for past in shop_units if past < origin), default=None)
     return shop_units.get(month - HISTORY_MONTHS) or shop_units.get(last_traded, 0)
 
 
-def _by_month(values: dict[int, int]) -> Column:
+def _by_month(values: ShopUnits) -> Column:
     return constant(values, "map<string,double>").cast("map<int,double>")[F.col("month")]

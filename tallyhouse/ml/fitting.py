@@ -22,16 +22,18 @@ log = logging.getLogger(__name__)
 # Predictions are cut to this many places, beyond which they only reflect the order of float sums.
 PLACES = 6
 
+Metrics = dict[str, float | None]
+
 
 @dataclass(frozen=True)
 class Evaluated:
     """A model's output, and figures for its quality. A figure is ``None`` if it is undefined."""
 
     rows: DataFrame
-    metrics: dict[str, float | None]
+    metrics: Metrics
 
 
-def evaluated(model_name: str, rows: DataFrame, metrics: dict[str, float | None]) -> Evaluated:
+def evaluated(model_name: str, rows: DataFrame, metrics: Metrics) -> Evaluated:
     """Log a model's quality and return it with the model's output."""
     log.info("%s: %s", model_name, metrics)
     return Evaluated(rows, metrics)
@@ -48,22 +50,24 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
 
     If the examples do not show both outcomes, the result is their smoothed base rate.
     """
-    training = materialize(
-        examples.select(
-            array_to_vector(F.array(*features)).alias("features"), F.col(outcome).cast("int").alias("label")
-        )
-    )
+    vector, label = array_to_vector(F.array(*features)), F.col(outcome).cast("int")
+    training = materialize(examples.select(vector.alias("features"), label.alias("label")))
     rows, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     # With few features, this solver needs far fewer passes over the data than L-BFGS does.
-    model = GeneralizedLinearRegression(family="binomial", regParam=1 / rows, tol=1e-2).fit(training)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / rows, tol=1e-2)
+    model = regression.fit(training)
     log_odds = linear_score(features, model.coefficients.toArray()) + model.intercept
     return F.round(1 / (1 + F.exp(-log_odds)), PLACES)
 
 
 def fit_least_absolute(
-    examples: DataFrame, features: Sequence[str], target: str, start: Sequence[float], iterations: int = 6
+    examples: DataFrame,
+    features: Sequence[str],
+    target: str,
+    start: Sequence[float],
+    iterations: int = 6,
 ) -> list[float]:
     """Weights that minimise the absolute error, by iteratively reweighted least squares.
 
@@ -71,11 +75,11 @@ def fit_least_absolute(
     towards ``start`` decides whatever the examples leave open.
     """
     inputs = [F.col(name) for name in features]
+    moments = [F.sum(x * y / F.col("error")) for x in inputs for y in (*inputs, F.col(target))]
     weights = prior = np.array(start, dtype=float)
     for _ in range(iterations):
         error = F.greatest(F.abs(F.col(target) - linear_score(inputs, weights)), F.lit(1.0))
-        products = (x * y / F.col("error") for x in inputs for y in (*inputs, F.col(target)))
-        sums = examples.withColumn("error", error).agg(*map(F.sum, products)).first()
+        sums = examples.withColumn("error", error).agg(*moments).first()
         equations = np.array([value or 0.0 for value in sums]).reshape(len(inputs), -1)
         system = equations[:, :-1] + np.eye(len(inputs)), equations[:, -1] + prior
         weights = np.linalg.lstsq(*system, rcond=None)[0]
@@ -92,9 +96,9 @@ def fit_kmeans(points: DataFrame, groups: int, weight: str, restarts: int = 3) -
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
-def probability_metrics(scored: DataFrame, probability: str, outcome: str) -> dict[str, float | None]:
+def probability_metrics(scored: DataFrame, probability: str, outcome: str) -> Metrics:
     """How well probabilities rank (``auc``), and their mean beside the share that came true."""
-    scored = scored.select(F.col(probability).alias("score"), F.col(outcome).cast("double").alias("label"))
+    scored = scored.select(probability, F.col(outcome).cast("double")).toDF("score", "label")
     rows, predicted, observed = scored.agg(F.count("*"), F.avg("score"), F.avg("label")).first()
     ranking = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     return {

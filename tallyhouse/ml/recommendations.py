@@ -1,8 +1,10 @@
 """Products that a customer has not bought yet, from what is ordered with the ones they have.
 
-This is item-to-item collaborative filtering (Sarwar et al., 2001). The model is each product's
-short list of closest companions, so scoring grows with the number of purchases; scoring a matrix
-factorisation would grow with customers times products.
+This is item-to-item collaborative filtering (Sarwar et al., 2001). The model is a table of rules
+from a product to its likely companions, so scoring grows with the number of purchases; scoring a
+matrix factorisation would grow with customers times products.
+
+Inside this module a product is an ``item``: its rank by number of buyers, from 1.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,115 +12,137 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.baskets import products_bought_together
 from tallyhouse.ml.fitting import Evaluated, evaluated
-from tallyhouse.operators.cleaning import only_dated
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.cleaning import only_coded, only_dated
+from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.operators.ranking import number_rows, top_per_group
 from tallyhouse.session import concurrently, shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_tables
 
 # Orders added to a product's own when judging its companions, so that rare ones claim less.
 _DOUBT = 10
-_RANKS_PER_ROW = 10_000
-_PURCHASE = ["customer_id", "stock_code"]
+# Votes are whole numbers of this many parts, so their sums do not depend on the order of adding.
+_VOTE_PARTS = 10**9
+_ITEMS_PER_ROW = 10_000
+_PURCHASE = ["customer_id", "item"]
 
 
 def recommend_products(
     sales: DataFrame,
     count: int = 10,
     test_days: int = 90,
-    companions: int = 10,
     min_orders: int = 5,
+    min_confidence: float = 0.1,
     half_life_days: int = 90,
 ) -> Evaluated:
-    """Suggest ``count`` new products to every customer, learning from all but the last ``test_days``.
+    """Suggest ``count`` new products to each customer, learned without the last ``test_days``.
 
-    Where a customer's purchases point to too few, the most widely bought products fill the list.
-    ``is_hit`` marks a suggestion bought in the test days. The metrics count the hits of the model
-    and of suggesting the most widely bought products alone.
+    A rule needs ``min_orders`` common orders, which must be ``min_confidence`` of the first
+    product's. Where a customer's purchases point to too few products, the most widely bought ones
+    fill the list. ``is_hit`` marks a suggestion that was bought in the test days. The metrics count
+    the hits of the model and of suggesting the most widely bought products alone.
     """
     spark = sales.sparkSession
-    coded = sales.select("invoice", "customer_id", "stock_code", "invoice_date").dropna(subset="stock_code")
-    dated = materialize(only_dated(coded))
-    latest = dated.agg(F.max("invoice_date")).scalar()
-    dated = dated.withColumn("age", F.datediff(latest, "invoice_date") - test_days)
-    training = dated.where("age >= 0")
-    later = dated.where("age < 0").select(*_PURCHASE, F.lit(True).alias("is_hit")).distinct()
-
-    def by_popularity() -> tuple[DataFrame, DataFrame, DataFrame]:
-        recency = F.pow(0.5, F.min("age") / half_life_days)
-        purchases = materialize(training.groupBy(*_PURCHASE).agg(recency.alias("recency")))
-        buyers = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"), F.avg("recency").alias("freshness"))
-        products, catalogue = number_rows(buyers, [F.desc("buyers"), "stock_code"], "popularity")
-        return purchases, products, materialize(_most_popular_unbought(purchases, products, catalogue, count))
-
-    def graded(rows: DataFrame) -> DataFrame:
-        with_hits = rows.join(later, _PURCHASE, "left").fillna(False, ["is_hit"])
-        return with_hits.select("customer_id", "position", "stock_code", "is_hit")
-
-    (purchases, products, popular), pairs = concurrently(
-        spark, by_popularity, lambda: materialize(products_bought_together(training, min_orders))
-    )
-    model = materialize(_companions(pairs, products, companions))
-    rows = materialize(graded(_best_unbought(purchases, model, popular, count)))
-    hits = concurrently(spark, rows.where("is_hit").count, graded(popular).where("is_hit").count)
+    lines = only_coded(sales).select("invoice", "customer_id", "stock_code", "invoice_date")
+    with scratch_tables(spark, "recommendations") as store:
+        dated = store(only_dated(lines))
+        (latest,) = dated.agg(F.max("invoice_date")).first()
+        age = F.datediff(F.lit(latest), "invoice_date") - test_days
+        recency = F.pow(0.5, F.min(F.when(age >= 0, age)) / half_life_days)
+        purchases = dated.groupBy("customer_id", "stock_code").agg(
+            recency.alias("recency"), F.bool_or(age < 0).alias("is_hit")
+        )
+        history, pairs = concurrently(
+            spark,
+            lambda: store(purchases),
+            lambda: products_bought_together(dated.where(age >= 0), min_orders),
+        )
+
+        products, catalogue = _rank_products(history)
+        known = lookup(history, products.select("stock_code", "item"), ["stock_code"], "inner")
+        owned = known.where(F.col("recency").isNotNull()).select(*_PURCHASE, "recency")
+        bought_later = known.where(F.col("recency").isNull()).select(*_PURCHASE, "is_hit")
+        rules, popular = concurrently(
+            spark,
+            lambda: materialize(_rules(pairs, products, min_confidence)),
+            lambda: materialize(_most_popular_unbought(owned, catalogue, count)),
+        )
+
+        best = _best_unbought(owned, rules, popular, count).join(bought_later, _PURCHASE, "left")
+        graded = materialize(best.fillna(False, ["is_hit"]))
+        popular_hits = popular.join(bought_later, _PURCHASE, "left_semi")
+        hits = concurrently(spark, graded.where("is_hit").count, popular_hits.count)
+
+    named = lookup(graded, products.select("item", "stock_code"), ["item"], "inner")
+    rows = named.select("customer_id", "position", "stock_code", "is_hit")
     return evaluated("Recommendations", rows, dict(zip(["hits", "popularity_hits"], hits)))
 
 
-def _companions(pairs: DataFrame, products: DataFrame, companions: int) -> DataFrame:
-    """Per product, those most likely to be in its orders, discounted if they have stopped selling."""
+def _rank_products(history: DataFrame) -> tuple[DataFrame, int]:
+    """Each product sold in training with its ``item``, and how recent its purchases are."""
+    products = (
+        history.groupBy("stock_code")
+        .agg(F.count("recency").alias("buyers"), F.round(F.avg("recency"), 6).alias("freshness"))
+        .where(F.col("buyers") > 0)
+    )
+    return number_rows(products, [F.desc("buyers"), "stock_code"], "item")
+
+
+def _rules(pairs: DataFrame, products: DataFrame, min_confidence: float) -> DataFrame:
+    """Each ``item``'s likely companions, with less ``strength`` if they have stopped selling."""
 
     def direction(given: str, then: str) -> Column:
         return F.struct(
             F.col(f"code_{given}").alias("given"),
-            F.col(f"code_{then}").alias("stock_code"),
+            F.col(f"code_{then}").alias("then"),
             (F.col("pair_orders") / (F.col(f"orders_{given}") + _DOUBT)).alias("confidence"),
         )
 
     rules = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
-    scored = lookup(rules, products.select("stock_code", "freshness"), ["stock_code"], "inner").withColumn(
-        "strength", F.round(F.col("confidence") * F.col("freshness"), 9)
-    )
-    return (
-        top_per_group(scored, ["given"], [F.desc("strength"), "stock_code"], companions)
-        .groupBy(F.col("given").alias("stock_code"))
-        .agg(F.collect_list(F.struct("stock_code", "strength")).alias("companions"))
+    ranked = products.select("stock_code", "item", "freshness")
+    sides = {
+        "given": ranked.drop("freshness").toDF("given", "item"),
+        "then": ranked.toDF("then", "companion", "freshness"),
+    }
+    return lookup_each(rules.where(F.col("confidence") >= min_confidence), sides, "inner").select(
+        "item", "companion", (F.col("confidence") * F.col("freshness")).alias("strength")
     )
 
 
-def _most_popular_unbought(purchases: DataFrame, products: DataFrame, catalogue: int, count: int) -> DataFrame:
+def _most_popular_unbought(owned: DataFrame, catalogue: int, count: int) -> DataFrame:
     """Each customer's ``count`` most widely bought products among those they do not have.
 
-    For a customer with n products these are all within the n + ``count`` most popular ones.
+    For a customer with n products these are within the first n + ``count`` items. If only m of
+    their products are that popular, they are even within the first m + ``count``.
     """
     first, last = F.col("first"), F.col("last")
-    ranks = (
-        purchases.groupBy("customer_id")
-        .agg(F.least(F.count("*") + count, F.lit(catalogue)).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-        .repartition(shuffle_partitions(purchases.sparkSession), "customer_id", "first")
-        .select("customer_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("popularity"))
-    )
-    unbought = lookup(ranks, products.select("popularity", "stock_code"), ["popularity"], "inner").join(
-        purchases, _PURCHASE, "left_anti"
+    sizes = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
+    sized = lookup(owned.select(*_PURCHASE), sizes, ["customer_id"], "inner")
+    in_the_way = materialize(sized.where(F.col("item") <= F.col("products") + count))
+    # A customer who has most of the catalogue is spread over many rows and tasks.
+    ranges = (
+        in_the_way.unionByName(sizes, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(F.least(F.count("item") + count, F.lit(catalogue)).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_ITEMS_PER_ROW))))
+        .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first")
     )
-    return top_per_group(unbought, ["customer_id"], ["popularity"], count).drop("popularity")
+    item = F.explode(F.sequence(first, F.least(first + _ITEMS_PER_ROW - 1, last))).alias("item")
+    unbought = ranges.select("customer_id", item).join(in_the_way, _PURCHASE, "left_anti")
+    return top_per_group(unbought, ["customer_id"], ["item"], count).select(*_PURCHASE)
 
 
-def _best_unbought(purchases: DataFrame, model: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Rank the companions of a customer's purchases, recent ones weighing more, before the fillers."""
-    votes = (
-        lookup(purchases, model, ["stock_code"], "inner")
-        .select("customer_id", "recency", F.inline("companions"))
-        .select("customer_id", "stock_code", (F.col("strength") * F.sqrt("recency")).alias("vote"))
+def _best_unbought(owned: DataFrame, rules: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """Rank the companions of a customer's purchases, recent ones weighing more, then fillers."""
+    vote = F.ceil(F.col("strength") * F.sqrt("recency") * _VOTE_PARTS)
+    votes = lookup(owned, rules, ["item"], "inner").select(
+        "customer_id", F.col("companion").alias("item"), vote.alias("vote")
     )
-    owned = purchases.select("customer_id", "stock_code", F.lit(True).alias("owned"))
     candidates = (
         votes.unionByName(popular, allowMissingColumns=True)
         .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "stock_code")
-        .agg(F.sum("vote").alias("score"), F.min("position").alias("filler"), F.count("owned").alias("owned"))
-        .where("owned = 0")
-        .withColumn("score", F.floor(F.col("score") * 1e9))
+        .groupBy(*_PURCHASE)
+        .agg(F.sum("vote").alias("score"), F.count("recency").alias("times_owned"))
+        .where(F.col("times_owned") == 0)
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("filler"), "stock_code"]
-    return top_per_group(candidates, ["customer_id"], order, count)
+    best = top_per_group(candidates, ["customer_id"], [F.desc_nulls_last("score"), "item"], count)
+    return best.select(*_PURCHASE, "position")

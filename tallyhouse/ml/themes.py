@@ -5,7 +5,6 @@ which rules out colours and sizes. Keywords form a theme if they keep the same c
 and materials that they are described with.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from tallyhouse.functions.money import percent, total
 from tallyhouse.functions.text import words
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_kmeans
 from tallyhouse.operators.categories import OTHER
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.operators.star import Star
 from tallyhouse.sources.scratch import materialize
 
@@ -33,6 +32,8 @@ def discover_product_themes(
     under its most common keyword only. ``unplaced_pct`` is the share of all products with the word
     that are unplaced today, and a theme is named after its best-earning keyword.
     """
+    if themes < 2:
+        raise ValueError("Ask for at least two themes")
     products = materialize(
         star.product_revenue("description", "category_bucket").select(
             "product_key",
@@ -42,53 +43,56 @@ def discover_product_themes(
             F.array_distinct(words("description")).alias("words"),
         )
     )
-    vocabulary = materialize(
-        products.select(F.explode("words").alias("word"), "unplaced")
-        .groupBy("word")
-        .agg(F.count("*").alias("uses"), F.count_if("unplaced").alias("unplaced_uses"))
-        .withColumn("unplaced_pct", percent(F.col("unplaced_uses"), F.col("uses")))
+    catalogue, unplaced = products.agg(F.count("*"), F.count_if("unplaced")).first()
+    vocabulary = materialize(_vocabulary(products))
+    candidates = vocabulary.where(
+        (F.col("unplaced_uses") >= min_products) & (F.col("unplaced_pct") >= min_unplaced_pct)
     )
-    candidates = vocabulary.where((F.col("unplaced_uses") >= min_products) & (F.col("unplaced_pct") >= min_unplaced_pct))
     placed = materialize(_best_keywords(products.where("unplaced"), candidates))
-    catalogue, unplaced = products.agg(F.count("*"), F.count_if("unplaced")).first()
-
     keywords = materialize(
         placed.groupBy("keyword", "unplaced_pct")
-        .agg(F.count("*").alias("products"), total("revenue").alias("revenue"), F.min("description").alias("example"))
+        .agg(
+            F.count("*").alias("products"),
+            total("revenue").alias("revenue"),
+            F.min("description").alias("example"),
+        )
         .where(F.col("products") >= min_products)
         .join(_contexts(placed, vocabulary, catalogue), "keyword")
     )
+
     found, covered = keywords.agg(F.count("*"), F.sum("products")).first()
-    if found > themes > 1:
+    if found > themes:
         grouped = fit_kmeans(keywords, themes, "products").transform(keywords)
     else:
-        grouped = keywords.withColumn("prediction", F.hash("keyword") if themes > 1 else F.lit(0))
+        grouped = keywords.withColumn("prediction", F.col("keyword"))
+    rows = _with_theme_names(grouped.withColumn("group", F.col("prediction").cast("string")))
+    rows = rows.orderBy("theme_id", F.desc("revenue"), "keyword").select(
+        "theme_id", "theme", "keyword", "products", "revenue", "unplaced_pct", "example"
+    )
+    share = (covered or 0) / unplaced if unplaced else None
+    metrics = {"unplaced_products": unplaced, "covered_share": share}
+    return evaluated("Product themes", rows, metrics)
 
-    leader = F.min(F.struct(-F.col("revenue"), "keyword"))["keyword"]
-    summary = grouped.groupBy("prediction").agg(leader.alias("theme"), total("revenue").alias("revenue"))
-    ranked = summary.orderBy(F.desc("revenue"), "theme").take(themes)
-    theme_id = F.array_position(constant([row.prediction for row in ranked], "array<int>"), F.col("prediction"))
-    rows = grouped.withColumn("theme_id", theme_id.cast("int")).select(
-        "theme_id",
-        F.get(constant([row.theme for row in ranked], "array<string>"), F.col("theme_id") - 1).alias("theme"),
-        "keyword",
-        "products",
-        "revenue",
-        "unplaced_pct",
-        "example",
+
+def _vocabulary(products: DataFrame) -> DataFrame:
+    """Each word with the number of products, and of unplaced products, that use it."""
+    return (
+        products.select(F.explode("words").alias("word"), "unplaced")
+        .groupBy("word")
+        .agg(F.count("*").alias("uses"), F.count_if("unplaced").alias("unplaced_uses"))
+        .withColumn("unplaced_pct", percent(F.col("unplaced_uses"), F.col("uses")))
     )
-    metrics = {"unplaced_products": unplaced, "covered_share": (covered or 0) / unplaced if unplaced else None}
-    return evaluated("Product themes", rows.orderBy("theme_id", F.desc("revenue"), "keyword"), metrics)
 
 
 def _best_keywords(unplaced: DataFrame, candidates: DataFrame) -> DataFrame:
     """The products that have a candidate word, each with the most common one as its ``keyword``."""
-    best = F.min(F.struct(-F.col("unplaced_uses"), -F.col("unplaced_pct"), F.col("word").alias("keyword"), "unplaced_pct"))
+    own_words = unplaced.select("product_key", F.explode("words").alias("word"))
+    best = F.min(F.struct(-F.col("unplaced_uses"), -F.col("unplaced_pct"), "word", "unplaced_pct"))
     chosen = (
-        lookup(unplaced.select("product_key", F.explode("words").alias("word")), candidates, ["word"], "inner")
+        lookup(own_words, candidates, ["word"], "inner")
         .groupBy("product_key")
         .agg(best.alias("best"))
-        .select("product_key", "best.keyword", "best.unplaced_pct")
+        .select("product_key", F.col("best.word").alias("keyword"), "best.unplaced_pct")
     )
     return unplaced.join(chosen, "product_key")
 
@@ -96,11 +100,12 @@ def _best_keywords(unplaced: DataFrame, candidates: DataFrame) -> DataFrame:
 def _contexts(placed: DataFrame, vocabulary: DataFrame, catalogue: int) -> DataFrame:
     """A unit vector per keyword: how far each other word's use beside it exceeds chance."""
     sizes = materialize(placed.groupBy("keyword").agg(F.count("*").alias("size")))
-    beside = placed.select("keyword", F.explode("words").alias("word")).groupBy("keyword", "word").count()
+    beside = placed.withColumn("word", F.explode("words")).groupBy("keyword", "word").count()
     expected = F.col("size") * F.col("uses") / catalogue
+    # A word that is mostly used with this keyword is part of its name, and links it to no other.
     surprise = F.when(F.col("count") < F.col("uses") / 2, F.sqrt("count") - F.sqrt(expected))
     slots = (
-        lookup(lookup(beside, vocabulary.select("word", "uses"), ["word"]), sizes, ["keyword"])
+        lookup_each(beside, {"word": vocabulary.select("word", "uses"), "keyword": sizes})
         .groupBy("keyword", F.pmod(F.hash("word"), F.lit(CONTEXT_FEATURES)).alias("slot"))
         .agg(F.sum(F.greatest(surprise, F.lit(0.0))).alias("weight"))
         .groupBy("keyword")
@@ -112,3 +117,16 @@ def _contexts(placed: DataFrame, vocabulary: DataFrame, catalogue: int) -> DataF
     )
     vectors = slots.select("keyword", array_to_vector(dense).alias("context"))
     return Normalizer(inputCol="context", outputCol="features").transform(vectors).drop("context")
+
+
+def _with_theme_names(keywords: DataFrame) -> DataFrame:
+    """Number the few groups by revenue, and name each after its best-earning keyword."""
+    leader = F.min(F.struct(-F.col("revenue"), "keyword"))["keyword"]
+    groups = keywords.groupBy("group").agg(leader.alias("theme"), total("revenue").alias("revenue"))
+    ranked = sorted(groups.collect(), key=lambda row: (-(row.revenue or 0), row.theme))
+    themes = {
+        row.group: {"theme_id": number, "theme": row.theme}
+        for number, row in enumerate(ranked, start=1)
+    }
+    own = constant(themes, "map<string,struct<theme_id:int,theme:string>>")[F.col("group")]
+    return keywords.withColumns({"theme_id": own["theme_id"], "theme": own["theme"]})

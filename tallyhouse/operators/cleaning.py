@@ -39,14 +39,20 @@ def clean_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return derive_line_measures(filter_valid_sales(lines)).select(*keep, *SALES_COLUMNS)
 
 
-def only_dated(sales: DataFrame) -> DataFrame:
-    """The sales that have a date.
+def only_coded(lines: DataFrame) -> DataFrame:
+    """The lines that have a stock code."""
+    return lines.where(F.col("stock_code").isNotNull())
+
+
+def only_dated(sales: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """The sales that have a date, or one in the given ``years``.
 
     Spark would push a plain filter below the parsing of the date, and so parse every date twice.
     No filter on the date, this one or a later one, can move below a generator.
     """
     day = F.col("invoice_date")
-    return sales.withColumn("invoice_date", F.explode(F.when(day.isNotNull(), F.array(day))))
+    wanted = day.isNotNull() if years is None else F.year(day).isin(list(years))
+    return sales.withColumn("invoice_date", F.explode(F.when(wanted, F.array(day))))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

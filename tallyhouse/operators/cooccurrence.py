@@ -1,124 +1,176 @@
 """Exact counts of the pairs of items that share at least ``min_count`` baskets.
 
-Joining baskets to themselves is quadratic in the largest one. Here no task ever pairs up more
-than a bounded block of a basket, and large baskets are mostly not paired up at all:
+Joining baskets to themselves would shuffle a row for every pair, although nearly all pairs are
+rare, and would be quadratic in the largest basket. Three things avoid that:
 
-* Each item *sits out* its ``min_count - 1`` largest oversized baskets. Two items that share
-  ``min_count`` baskets still meet in the smallest of those, so no frequent pair is missed. This
-  is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
-* The baskets sat out are then only probed, for the pairs that met elsewhere and could still reach
-  ``min_count``.
+* An item travels with one array per basket, a *stripe* of the more frequent items beside it (Lin
+  and Dyer, 2010). The task that gets an item's stripes counts them and keeps only frequent pairs.
+* Items are ranked by frequency. Item ``k`` has at most ``1 / k`` of all rows, which tells over how
+  many tasks to spread it without measuring anything.
+* Each item *sits out* its ``min_count - 1`` largest oversized baskets. A frequent pair still meets
+  in another basket, and those sat out are only probed for such pairs. This is the prefix filter of
+  set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
 
 An invoice that lists the whole catalogue thus costs a lookup per candidate pair, and still counts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_method, lookup
+from tallyhouse.operators.joins import PORTIONS_PER_TASK, lookup
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# A basket with more items than this is oversized. The value affects speed, never results.
-BLOCK_SIZE = 128
+# A basket with more rows than this is oversized. The value affects speed, never results.
+BLOCK_SIZE = 2048
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """Sets of items. Items are numbered from 1, the most frequent first.
+
+    ``whole`` has each ordinary ``basket`` with its sorted ``items``. Oversized baskets are never
+    gathered: ``oversized``, if there are any, has a row for each ``basket`` and ``item``.
+    """
+
+    whole: DataFrame
+    oversized: DataFrame | None = None
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the ``count`` of the baskets that hold it."""
+        items = self.whole.select(F.explode("items").alias("item"))
+        if self.oversized is not None:
+            items = items.union(self.oversized.select("item"))
+        return items.groupBy("item").count()
 
 
 @dataclass(frozen=True)
 class FrequentPairs:
-    """``counts`` has ``a``, ``b`` and ``together`` for each frequent pair, with ``a < b``.
+    """``counts`` has ``a``, ``b`` and ``together`` for each frequent pair, with ``a > b``.
 
-    ``meetings`` is a lazy frame of ``basket``, ``a`` and ``b``. It has every basket of every
-    frequent pair exactly once, and some of other pairs.
+    ``stripes`` is a lazy frame of ``basket``, ``a`` and ``partners``. It lists ``b`` once for
+    every basket of every frequent pair, among the partners of other pairs.
     """
 
     counts: DataFrame
-    meetings: DataFrame
+    stripes: DataFrame
 
 
-def frequent_pairs(members: DataFrame, min_count: int, block_size: int = BLOCK_SIZE) -> FrequentPairs:
-    """Find the frequent pairs in a materialized frame of distinct ``basket`` and ``item`` rows."""
-    large = materialize(_sizes(members).where(F.col("size") > block_size))
-    if large.isEmpty():
-        meetings = _meetings(members.withColumn("blocks", F.lit(1)))
-        return FrequentPairs(_count(meetings).where(F.col("together") >= min_count), meetings)
+def find_oversized(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame | None:
+    """Each ``basket`` of over ``block_size`` rows with its ``size``, or ``None`` if none is."""
+    sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > block_size))
+    return None if large.isEmpty() else large
 
-    sized = lookup(members, large, ["basket"])
-    oversized = materialize(sized.dropna(subset="size"))
-    largest = top_per_group(oversized, ["item"], [F.desc("size"), "basket"], min_count - 1)
-    sat_out = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("sat_out")))
 
-    remaining = oversized.drop("size").join(
-        sat_out.select("item", F.explode("sat_out").alias("basket")), ["basket", "item"], "left_anti"
-    )
-    ordinary = sized.where(F.col("size").isNull())
-    taking_part = ordinary.unionByName(remaining.join(_sizes(remaining), "basket"))
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size).cast("int"), F.lit(1))
-    meetings = _meetings(taking_part.withColumn("blocks", blocks))
-
-    candidates = materialize(_candidates(_count(meetings), sat_out, min_count))
-    missed = _probe(candidates, oversized)
-    counts = (
-        candidates.select("a", "b", "together")
-        .unionByName(missed.select("a", "b", F.lit(1).alias("together")))
-        .groupBy("a", "b")
-        .agg(F.sum("together").alias("together"))
-    )
-    return FrequentPairs(counts.where(F.col("together") >= min_count), meetings.unionByName(missed))
+def pack_baskets(members: DataFrame, large: DataFrame | None) -> Baskets:
+    """Gather ``basket`` and ``item`` rows, given their ``find_oversized``.
 
+    Repeated rows count once. A null item adds nothing to its basket.
+    """
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    # A fixed task count, since the work on these baskets is far larger than their bytes.
+    tasks = shuffle_partitions(members.sparkSession)
 
-def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("basket").agg(F.count("*").alias("size"))
+    def gather(rows: DataFrame) -> DataFrame:
+        return materialize(rows.repartition(tasks, "basket").groupBy("basket").agg(items))
 
+    if large is None:
+        return Baskets(gather(members))
+    sized = lookup(members, large, ["basket"])
+    whole, oversized = concurrently(
+        members.sparkSession,
+        lambda: gather(sized.where(F.col("size").isNull())),
+        lambda: materialize(sized.dropna().distinct()),
+    )
+    return Baskets(whole, oversized)
+
+
+def frequent_pairs(baskets: Baskets, min_count: int, block_size: int = BLOCK_SIZE) -> FrequentPairs:
+    """Find the pairs of items that are together in at least ``min_count`` baskets."""
+    is_frequent = F.col("together") >= min_count
+    stripes = _whole_stripes(baskets.whole)
+    if baskets.oversized is None:
+        counts = _count_partners(stripes.withColumn("unseen", F.lit(0)), min_count)
+        return FrequentPairs(materialize(counts.where(is_frequent)), stripes)
+
+    largest = top_per_group(baskets.oversized, ["item"], [F.desc("size"), "basket"], min_count - 1)
+    sat_out = materialize(largest.select("basket", F.col("item").alias("a")))
+    stripes = stripes.unionByName(_block_stripes(baskets.oversized, sat_out, block_size))
+    placeholders = sat_out.withColumns({"partners": F.array(), "unseen": F.lit(1)})
+    candidates = materialize(
+        _count_partners(stripes.withColumn("unseen", F.lit(0)).unionByName(placeholders), min_count)
+    )
 
-def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("a", "b").agg(F.count("*").alias("together"))
+    probes = lookup(candidates.select("a", "b"), sat_out, ["a"], "inner")
+    contents = baskets.oversized.select("basket", F.col("item").alias("b"))
+    missed = materialize(lookup(probes, contents, ["basket", "b"], "left_semi"))
+    counts = _add_up(candidates.unionByName(missed.select("a", "b", F.lit(1).alias("together"))))
+    return FrequentPairs(
+        materialize(counts.where(is_frequent)),
+        stripes.unionByName(missed.select("basket", "a", F.array("b").alias("partners"))),
+    )
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """Pair up items within cells: one block of a basket, or two of its ``blocks`` together."""
+def _whole_stripes(whole: DataFrame) -> DataFrame:
+    return (
+        whole.select("basket", "items", F.posexplode("items").alias("before", "a"))
+        .where(F.col("before") > 0)
+        .select("basket", "a", F.slice("items", 1, F.col("before")).alias("partners"))
+    )
 
-    def block_of(item: str) -> Column:
-        return F.pmod(F.hash(item), F.col("blocks"))
 
-    cells = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns(
-            {"low": F.least(block_of("item"), "other"), "high": F.greatest(block_of("item"), "other")}
-        )
-        # A fixed task count, since the work after this shuffle is far larger than its bytes.
-        .repartition(shuffle_partitions(members.sparkSession), "basket", "low", "high")
-        .groupBy("basket", "blocks", "low", "high")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1)
-    )
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+def _block_stripes(oversized: DataFrame, sat_out: DataFrame, block_size: int) -> DataFrame:
+    """The stripes of oversized baskets, one per block, for the items that do not sit them out."""
+    block_count = F.ceil(F.col("size") / block_size)
+    block = F.pmod(F.hash("item"), block_count).alias("block")
+    blocks = oversized.groupBy("basket", block).agg(F.collect_list("item").alias("items"))
     return (
-        cells.select("*", F.posexplode("items").alias("index", "a"))
-        .withColumn("b", F.explode(later_items))
-        .where((F.col("low") == F.col("high")) | (block_of("a") != block_of("b")))
-        .select("basket", "a", "b")
+        oversized.withColumnRenamed("item", "a")
+        .join(sat_out, ["basket", "a"], "left_anti")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), block_count - 1)))
+        .repartition(shuffle_partitions(oversized.sparkSession), "basket", "block")
+        .join(blocks, ["basket", "block"])
+        .select("basket", "a", F.filter("items", lambda item: item < F.col("a")).alias("partners"))
     )
 
 
-def _candidates(counted: DataFrame, sat_out: DataFrame, min_count: int) -> DataFrame:
-    """Pairs that may be frequent, with the ``unchecked`` baskets that either item sat out."""
-    join = join_method(sat_out)
-    for side in "ab":
-        counted = join(counted, sat_out.toDF(side, f"sat_out_{side}"), [side], "left")
-    lengths = (F.coalesce(F.array_size(f"sat_out_{side}"), F.lit(0)) for side in "ab")
-    return counted.where(F.col("together") + F.least(*lengths) >= min_count).select(
-        "a", "b", "together", F.array_union("sat_out_a", "sat_out_b").alias("unchecked")
+def _count_partners(stripes: DataFrame, min_count: int) -> DataFrame:
+    """Count at least the pairs that can reach ``min_count`` with ``a``'s ``unseen`` baskets."""
+    tasks = shuffle_partitions(stripes.sparkSession)
+    portions = PORTIONS_PER_TASK * tasks
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            items, item_of_row = np.unique(batch["a"].to_numpy(), return_inverse=True)
+            needed = min_count - np.bincount(item_of_row, batch["unseen"].to_numpy())
+            # These items may have more stripes in another batch or task, so they keep every pair.
+            needed[[0, -1]] = 0
+            needed[items < portions] = 0
+
+            width = items[-1]
+            cells = np.repeat(item_of_row * width, batch["partners"].value_lengths().to_numpy())
+            cells += batch["partners"].flatten().to_numpy()
+            cells, together = np.unique(cells, return_counts=True)
+            keep = together >= needed[cells // width]
+            index, partners = np.divmod(cells[keep], width)
+            yield pa.record_batch([items[index], partners, together[keep]], ["a", "b", "together"])
+
+    salt = F.pmod(F.hash("basket"), F.ceil(portions / F.col("a")))
+    return _add_up(
+        stripes.select("a", "partners", "unseen", salt.alias("salt"))
+        .repartition(tasks, "a", "salt")
+        .drop("salt")
+        .sortWithinPartitions("a")
+        .mapInArrow(count, "a bigint, b bigint, together bigint")
     )
 
 
-def _probe(candidates: DataFrame, oversized: DataFrame) -> DataFrame:
-    """The unchecked baskets that turn out to hold both items of a pair."""
-    contents = oversized.select("basket", "item")
-    join = join_method(contents)
-    probes = candidates.select(F.explode("unchecked").alias("basket"), "a", "b")
-    for side in "ab":
-        probes = join(probes, contents.toDF("basket", side), ["basket", side], "left_semi")
-    return probes
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("a", "b").agg(F.sum("together").alias("together"))

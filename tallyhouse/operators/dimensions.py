@@ -6,15 +6,16 @@ a hot key's lines before the shuffle, and tallies of new sales can be added to s
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import calendar_attributes
-from tallyhouse.functions.money import total
+from tallyhouse.functions.dates import calendar_columns
+from tallyhouse.functions.money import line_total, total
 from tallyhouse.operators.categories import DEFAULT_RULES, Rule, categorize_products
 from tallyhouse.operators.cleaning import only_dated
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.ranking import assign_surrogate_keys, assign_tiles, most_frequent
 from tallyhouse.schemas import FACT_COLUMNS
 from tallyhouse.session import concurrently
@@ -27,12 +28,12 @@ LOW_VALUE = "Low Value"
 def build_dim_date(sales: DataFrame) -> DataFrame:
     """One row per day on which something was sold. Days without trade are not filled in."""
     days = only_dated(sales).select(F.col("invoice_date").alias("date_key")).distinct()
-    return days.withColumns(calendar_attributes(F.col("date_key")))
+    return days.withColumns(calendar_columns("date_key"))
 
 
 def _tally(sales: DataFrame, key: str, attribute: str) -> DataFrame:
     return sales.groupBy(key, attribute).agg(
-        F.count("*").alias("lines"), total("revenue").alias("revenue")
+        F.count("*").alias("lines"), line_total("revenue").alias("revenue")
     )
 
 
@@ -46,16 +47,22 @@ def customer_tallies(sales: DataFrame) -> DataFrame:
     return _tally(sales, "customer_id", "country")
 
 
-def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The tallies of two sets of sales together."""
-    keys = [name for name in first.columns if name not in ("lines", "revenue")]
+def add_tallies(*tallies: DataFrame) -> DataFrame:
+    """The tallies of several sets of sales together."""
+    keys = [name for name in tallies[0].columns if name not in ("lines", "revenue")]
     return (
-        first.unionByName(second)
+        reduce(DataFrame.unionByName, tallies)
         .groupBy(*keys)
         .agg(F.sum("lines").alias("lines"), total("revenue").alias("revenue"))
+        .where(F.col("lines") > 0)
     )
 
 
+def negate_tallies(tallies: DataFrame) -> DataFrame:
+    """What to add to other tallies in order to take these sales out of them."""
+    return tallies.withColumns({"lines": -F.col("lines"), "revenue": -F.col("revenue")})
+
+
 def product_profiles(tallies: DataFrame) -> DataFrame:
     """Each stock code, null included, with its most frequent ``description`` and ``revenue``."""
     return tallies.groupBy("stock_code").agg(
@@ -83,7 +90,7 @@ def customer_country(sales: DataFrame) -> DataFrame:
 
 def customer_spend(sales: DataFrame) -> DataFrame:
     """Each customer's lifetime gross revenue, as ``total_spend``."""
-    return sales.groupBy("customer_id").agg(total("revenue").alias("total_spend"))
+    return sales.groupBy("customer_id").agg(line_total("revenue").alias("total_spend"))
 
 
 def segment_customers(spend: DataFrame, tiles: int = 10, high: int = 9, mid: int = 6) -> DataFrame:
@@ -154,7 +161,11 @@ def build_fact_sales(
     sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:
     """Every sale with surrogate keys. A sale without a code or date has a null key there."""
-    keyed = sales.withColumnRenamed("invoice_date", "date_key").drop("description", "country")
-    keyed = lookup(keyed, dim_product.select("stock_code", "product_key"), ["stock_code"])
-    keyed = lookup(keyed, dim_customer.select("customer_id", "customer_key"), ["customer_id"])
-    return keyed.select(*FACT_COLUMNS)
+    keys = {
+        "stock_code": dim_product.select("stock_code", "product_key"),
+        "customer_id": dim_customer.select("customer_id", "customer_key"),
+    }
+    lines = sales.select(
+        F.col("invoice_date").alias("date_key"), *keys, "invoice", "quantity", "price", "revenue"
+    )
+    return lookup_each(lines, keys).select(*FACT_COLUMNS)

@@ -1,16 +1,16 @@
 """Iterative graph algorithms as joins, with lineage cut in the shared folder as they go."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Join, fits_broadcast, join_method, lookup
-from tallyhouse.sources.scratch import materialize, temporary_folder, write_and_reopen
+from tallyhouse.sources.scratch import materialize, scratch_tables
 
 # A node's links are stored in rows of about this many, so a hub is spread over many tasks.
 LINKS_PER_ROW = 2_000
 
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to the smallest node of its ``component``, which itself gets no row.
@@ -18,20 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. This is the alternating large-star and small-star method
     (Kiveris et al., 2014): a chain of any length collapses in about its logarithm of iterations.
     """
-    spark = links.sparkSession
     edges = links.select(
         F.greatest(*links.columns).alias("child"), F.least(*links.columns).alias("parent")
     ).where(F.col("child") != F.col("parent"))
 
-    # Written tables rather than checkpoints, whose size estimates would multiply every iteration.
-    with temporary_folder(spark, "components") as folder:
-        for step in count():
-            edges = write_and_reopen(spark, edges.distinct(), folder.path_of(f"step_{step}"))
-            if _forms_stars(edges):
-                return materialize(edges.toDF("node", "component"))
+    with scratch_tables(links.sparkSession, "components") as store:
+        edges = store(edges.distinct())
+        while not _forms_stars(edges):
             # Neither step adds edges, so one measurement bounds the tables that both join.
             join = join_method(edges)
-            edges = _large_star(materialize(_small_star(edges, join)), join)
+            edges = store(_large_star(materialize(_small_star(edges, join)), join).distinct())
+        return materialize(edges.toDF("node", "component"))
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -53,24 +50,27 @@ def _small_star(edges: DataFrame, join: Join) -> DataFrame:
 
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every child has a single edge, which then leads to the root of its component."""
-    ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
-    return nodes.where("is_child = 1 AND edges > 1").isEmpty()
+    return (
+        edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
+        .groupBy("node")
+        .agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
+        .where("is_child = 1 AND edges > 1")
+        .isEmpty()
+    )
 
 
 def weighted_pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of an undirected graph given as one row of ``a``, ``b`` and ``weight`` per link.
+    """PageRank of an undirected graph, from a materialized ``a``, ``b`` and ``weight`` per link.
 
     Returns each ``node`` with its number of ``neighbours``, total ``link_weight`` and ``score``.
     """
 
-    def arc(node: str, target: str):
+    def arc(node: str, target: str) -> Column:
         return F.struct(F.col(node).alias("node"), F.col(target).alias("target"))
 
-    arcs = materialize(links).select(F.inline(F.array(arc("a", "b"), arc("b", "a"))), "weight")
-    nodes = materialize(
-        arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("link_weight"))
-    )
+    arcs = links.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))), "weight")
+    degrees = F.count("*").alias("neighbours"), F.sum("weight").alias("link_weight")
+    nodes = materialize(arcs.groupBy("node").agg(*degrees))
     size = max(nodes.count(), 1)
     scores_are_small = fits_broadcast(nodes)
 
@@ -100,7 +100,7 @@ def weighted_pagerank(links: DataFrame, iterations: int = 20, damping: float = 0
                 .groupBy(F.col("target").alias("node"))
                 .agg(((1 - damping) / size + damping * received).alias("score"))
             )
-            if done % 5 == 0 or done == iterations:
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
     finally:
         outgoing.unpersist()

@@ -1,16 +1,23 @@
 """Joins of line-sized tables that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A key is hot if it fills more than one of this many portions of an average task.
+PORTIONS_PER_TASK = 4
+
+_BYTES_PER_VALUE = 16
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
@@ -18,11 +25,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against ``BROADCAST_BYTES``. False if the session turned broadcasts off."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = F.lit(16 * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    contents = (
+        F.sum(F.octet_length(F.col(field.name).cast("string")))
+        for field in table.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    )
+    rows, *content_bytes = table.agg(F.count("*"), *contents).first()
+    size = rows * len(table.columns) * _BYTES_PER_VALUE + sum(filter(None, content_bytes))
+    return size <= BROADCAST_BYTES
 
 
 def join_method(table: DataFrame) -> Join:
@@ -40,42 +50,59 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return join_method(table)(rows, table, on, how)
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+    """A ``lookup`` in several tables, each on the column under which it is listed.
+
+    Hot keys are counted on ``rows`` as given, so no join has to run twice.
+    """
+    measurements = (partial(fits_broadcast, table) for table in tables.values())
+    joined = rows
+    for key, is_small in zip(tables, concurrently(rows.sparkSession, *measurements)):
+        join = _broadcast_join if is_small else partial(salted_join, keys_like=rows)
+        joined = join(joined, tables[key], [key], how)
+    return joined
+
+
 def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     return rows.join(F.broadcast(table), list(on), how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over its fair share of the tasks.
 
-    Only the rows of ``table`` that have a hot key are copied, once for each of those tasks.
+    Only the rows of ``table`` that have a hot key are copied, once for each of those tasks. Keys
+    are counted in ``keys_like`` if that is a cheaper source of them than ``rows``.
     """
-    hot = _hot_keys(rows, on)
+    # Equal keys must hash alike on both sides, which they do only if their types are equal.
+    key_types = rows.select(*on).union(table.select(*on)).dtypes
+    key_hash = F.xxhash64(*(F.col(key).cast(data_type) for key, data_type in key_types))
+    hot = _hot_keys((rows if keys_like is None else keys_like).select(key_hash.alias("_key_hash")))
 
     def with_salt_count(frame: DataFrame) -> DataFrame:
-        joined = frame.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_key_hash"), "left")
+        joined = frame.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
         return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key_hash")
 
-    # Equal keys must hash alike on both sides, which they do only if their types are equal.
-    key_types = rows.select(*on).union(table.select(*on)).dtypes
-    same_types = {key: F.col(key).cast(data_type) for key, data_type in key_types}
-
     # The partition number separates identical rows and, unlike rand(), is the same on a retry.
     spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = with_salt_count(rows.withColumns(same_types)).withColumn(
-        "_salt", F.pmod(spread, F.col("_salts"))
-    )
-    copied = with_salt_count(table.withColumns(same_types)).withColumn(
+    salted = with_salt_count(rows).withColumn("_salt", F.pmod(spread, F.col("_salts")))
+    copied = with_salt_count(table).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
     return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that fill over a quarter of an average task, and a salt count for each.
+def _hot_keys(hashes: DataFrame) -> DataFrame:
+    """The hashes of the hot keys, each with the number of portions that it fills.
 
-    Fewer than four keys per shuffle partition can be that large, whatever the size of the data.
+    There are fewer hot keys than portions, whatever the size of the data.
     """
-    portions = 4 * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
+    portions = PORTIONS_PER_TASK * shuffle_partitions(hashes.sparkSession)
+    counts = hashes.groupBy("_key_hash").count()
     salts = F.ceil(F.col("count") * portions / counts.agg(F.sum("count")).scalar())
     return materialize(counts.select("_key_hash", salts.alias("_salts")).where("_salts > 1"))

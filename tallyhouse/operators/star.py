@@ -1,6 +1,6 @@
 """The star schema as reports see it, whether it is stored or derived on the fly.
 
-A report reduces ``facts()`` to the keys it needs and then asks for attributes. Only the dimensions
+A report reduces the facts to the keys it needs and then asks for attributes. Only the dimensions
 that hold them are joined, which matters for totals: a sale without a stock code counts in a report
 by country, and a sale without a date counts in a report by category.
 """
@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import calendar_attributes
-from tallyhouse.functions.money import total
+from tallyhouse.functions.dates import CALENDAR_ATTRIBUTES, calendar_columns
+from tallyhouse.functions.money import line_total, total
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.categories import DEFAULT_RULES, Rule, categorize_products
-from tallyhouse.operators.cleaning import only_dated
-from tallyhouse.operators.joins import lookup
-from tallyhouse.schemas import FACT_COLUMNS, STAR_TABLES
+from tallyhouse.operators.cleaning import only_coded, only_dated
+from tallyhouse.operators.joins import lookup, lookup_each
+from tallyhouse.schemas import FACT_COLUMNS, SALE_YEAR, STAR_TABLES
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Snapshot
@@ -28,9 +29,6 @@ from tallyhouse.sources.warehouse import Snapshot
 PRODUCT_ATTRIBUTES = ("stock_code", "description", "category_bucket")
 CUSTOMER_ATTRIBUTES = ("customer_id", "country", "customer_segment")
 
-# The column by which the stored fact is split.
-SALE_YEAR = "sale_year"
-
 Years = Sequence[int] | None
 
 
@@ -38,8 +36,12 @@ class Star(ABC):
     """Sales facts with a date, a product and a customer key, and the attributes behind the keys."""
 
     @abstractmethod
-    def facts(self, years: Years = None) -> DataFrame:
-        """One row per sale, or only per sale dated in ``years``."""
+    def facts(self) -> DataFrame:
+        """One row per sale."""
+
+    @abstractmethod
+    def dated_facts(self, years: Years = None) -> DataFrame:
+        """The sales that have a date, or one in ``years``, with ``year`` and ``month_number``."""
 
     @abstractmethod
     def products(self, *attributes: str) -> DataFrame:
@@ -49,36 +51,41 @@ class Star(ABC):
     def customers(self, *attributes: str) -> DataFrame:
         """One row per ``customer_key``, with the named attributes."""
 
-    def latest_date(self) -> Column:
-        """The date of the latest sale, as a scalar subquery."""
-        return self.facts().agg(F.max("date_key")).scalar()
+    @abstractmethod
+    def dates(self) -> DataFrame:
+        """The cheapest table that has every sale's ``date_key``."""
 
-    def dated_facts(self, years: Years = None) -> DataFrame:
-        """The facts that have a date, with its ``year`` and ``month_number``."""
-        return self.describe(self.facts(years), "year", "month_number")
+    def revenue_by(self, *keys: str) -> DataFrame:
+        """The ``revenue`` of each combination of some columns of the facts."""
+        return self.facts().groupBy(*keys).agg(line_total("revenue").alias("revenue"))
+
+    def yearly_revenue_by(self, *keys: str, years: Years = None) -> DataFrame:
+        """``revenue_by`` within each ``year``. A key can also be ``month_number``."""
+        facts = self.dated_facts(years)
+        return facts.groupBy("year", *keys).agg(line_total("revenue").alias("revenue"))
 
     def product_revenue(self, *attributes: str) -> DataFrame:
         """Attributes and lifetime ``revenue`` of every product that has a stock code."""
-        revenue = self.facts().groupBy("product_key").agg(total("revenue").alias("revenue"))
-        return self.describe(revenue.dropna(subset="product_key"), *attributes)
+        products = self.revenue_by("product_key").where(F.col("product_key").isNotNull())
+        return self.describe(products, *attributes)
 
     def customer_revenue(self, *attributes: str) -> DataFrame:
         """Attributes and lifetime ``revenue`` of every customer."""
-        revenue = self.facts().groupBy("customer_key").agg(total("revenue").alias("revenue"))
-        return self.describe(revenue, *attributes)
+        return self.describe(self.revenue_by("customer_key"), *attributes)
 
     def describe(self, rows: DataFrame, *attributes: str, hot_keys: bool = False) -> DataFrame:
         """Add attributes to rows that carry the keys. Rows that lack a needed key drop out.
 
         Set ``hot_keys`` unless the rows were aggregated to a few per product or customer.
         """
-        calendar = calendar_attributes(F.col("date_key"))
-        if unknown := set(attributes) - {*calendar, *PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES}:
+        known = {*CALENDAR_ATTRIBUTES, *PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES}
+        if unknown := set(attributes) - known:
             raise ValueError(f"No dimension has the attributes {sorted(unknown)}")
 
         # The calendar holds every date of the fact and follows from its key, so it needs no join.
-        if wanted := {name: calendar[name] for name in attributes if name in calendar}:
-            rows = rows.dropna(subset="date_key").withColumns(wanted)
+        if wanted := [name for name in attributes if name in CALENDAR_ATTRIBUTES]:
+            rows = rows.where(F.col("date_key").isNotNull())
+            rows = rows.withColumns(calendar_columns("date_key", wanted))
         if wanted := [name for name in attributes if name in PRODUCT_ATTRIBUTES]:
             rows = self._link(rows, "product_key", wanted, hot_keys)
         if wanted := [name for name in attributes if name in CUSTOMER_ATTRIBUTES]:
@@ -100,6 +107,7 @@ class StoredStar(Star):
     dim_product: DataFrame
     dim_customer: DataFrame
     fact_sales: DataFrame
+    summaries: Sequence[DataFrame] = ()
 
     @classmethod
     def read(cls, snapshot: Snapshot) -> StoredStar:
@@ -107,14 +115,39 @@ class StoredStar(Star):
         return cls(**{name: snapshot.table(name) for name in STAR_TABLES})
 
     def tables(self) -> dict[str, DataFrame]:
+        """The four tables by name."""
         return {name: getattr(self, name) for name in STAR_TABLES}
 
-    def facts(self, years: Years = None) -> DataFrame:
-        facts = self.fact_sales
-        if years is not None:
-            year = F.col(SALE_YEAR) if SALE_YEAR in facts.columns else F.year("date_key")
-            facts = facts.where(year.isin(list(years)))
-        return facts.select(*FACT_COLUMNS)
+    def flatten(self) -> DataFrame:
+        """Every fact with all attributes. Where it has no date or product, those are null."""
+        by_key = {
+            "date_key": self.dim_date,
+            "customer_key": self.dim_customer,
+            "product_key": self.dim_product,
+        }
+        return lookup_each(self.facts(), by_key)
+
+    def summarized(self, *grains: Sequence[str]) -> StoredStar:
+        """This star with revenue added up once per year and grain, for many reports to share.
+
+        A report that needs no finer keys than one of the grains then does not read the fact.
+        """
+        facts = self.facts().withColumns(calendar_columns("date_key", ["year", "month_number"]))
+        summaries = (
+            facts.groupBy("year", *grain).agg(line_total("revenue").alias("revenue"))
+            for grain in grains
+        )
+        actions = (partial(materialize, summary) for summary in summaries)
+        return replace(self, summaries=concurrently(facts.sparkSession, *actions))
+
+    def facts(self) -> DataFrame:
+        return self.fact_sales.select(*FACT_COLUMNS)
+
+    def dated_facts(self, years: Years = None) -> DataFrame:
+        year = F.col(SALE_YEAR) if SALE_YEAR in self.fact_sales.columns else F.year("date_key")
+        month_number = F.month("date_key").alias("month_number")
+        facts = self.fact_sales.select(*FACT_COLUMNS, year.alias("year"), month_number)
+        return facts.where(_is_in(years))
 
     def products(self, *attributes: str) -> DataFrame:
         return self.dim_product.select("product_key", *attributes)
@@ -122,14 +155,24 @@ class StoredStar(Star):
     def customers(self, *attributes: str) -> DataFrame:
         return self.dim_customer.select("customer_key", *attributes)
 
-    def latest_date(self) -> Column:
-        return self.dim_date.agg(F.max("date_key")).scalar()
+    def dates(self) -> DataFrame:
+        return self.dim_date
 
-    def flatten(self) -> DataFrame:
-        """Every fact with all attributes. Where it has no date or product, those are null."""
-        wide = lookup(self.facts(), self.dim_date, ["date_key"])
-        wide = lookup(wide, self.dim_customer, ["customer_key"])
-        return lookup(wide, self.dim_product, ["product_key"])
+    def revenue_by(self, *keys: str) -> DataFrame:
+        summary = self._summary_with(keys)
+        if summary is None:
+            return super().revenue_by(*keys)
+        return summary.groupBy(*keys).agg(total("revenue").alias("revenue"))
+
+    def yearly_revenue_by(self, *keys: str, years: Years = None) -> DataFrame:
+        summary = self._summary_with(keys)
+        if summary is None:
+            return super().yearly_revenue_by(*keys, years=years)
+        chosen = summary.where(_is_in(years))
+        return chosen.groupBy("year", *keys).agg(total("revenue").alias("revenue"))
+
+    def _summary_with(self, keys: Sequence[str]) -> DataFrame | None:
+        return next((rows for rows in self.summaries if set(keys) <= set(rows.columns)), None)
 
 
 def build_star(sales: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> StoredStar:
@@ -140,7 +183,8 @@ def build_star(sales: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Store
         lambda: dimensions.build_dim_product(sales, rules),
         lambda: dimensions.build_dim_customer(sales),
     )
-    return StoredStar(dates, products, customers, dimensions.build_fact_sales(sales, products, customers))
+    facts = dimensions.build_fact_sales(sales, products, customers)
+    return StoredStar(dates, products, customers, facts)
 
 
 @dataclass(frozen=True)
@@ -154,13 +198,12 @@ class VirtualStar(Star):
     sales: DataFrame
     rules: Sequence[Rule] = DEFAULT_RULES
 
-    def facts(self, years: Years = None) -> DataFrame:
-        facts = _as_facts(self.sales) if years is None else self.dated_facts(years)
-        return facts.select(*FACT_COLUMNS)
+    def facts(self) -> DataFrame:
+        return _as_facts(self.sales)
 
     def dated_facts(self, years: Years = None) -> DataFrame:
-        facts = self.describe(_as_facts(only_dated(self.sales)), "year", "month_number")
-        return facts if years is None else facts.where(F.col("year").isin(list(years)))
+        facts = _as_facts(only_dated(self.sales, years))
+        return facts.withColumns(calendar_columns("date_key", ["year", "month_number"]))
 
     def products(self, *attributes: str) -> DataFrame:
         return self.product_revenue(*attributes).drop("revenue")
@@ -168,10 +211,13 @@ class VirtualStar(Star):
     def customers(self, *attributes: str) -> DataFrame:
         return self.customer_revenue(*attributes).drop("revenue")
 
+    def dates(self) -> DataFrame:
+        return self.facts()
+
     def product_revenue(self, *attributes: str) -> DataFrame:
-        coded = self.sales.dropna(subset="stock_code")
+        coded = only_coded(self.sales)
         if set(attributes) <= {"stock_code"}:
-            products = coded.groupBy("stock_code").agg(total("revenue").alias("revenue"))
+            products = coded.groupBy("stock_code").agg(line_total("revenue").alias("revenue"))
         else:
             products = dimensions.product_profiles(dimensions.product_tallies(coded))
         if "category_bucket" in attributes:
@@ -193,17 +239,22 @@ class VirtualStar(Star):
 
     def _link(self, rows: DataFrame, key: str, attributes: list[str], hot_keys: bool) -> DataFrame:
         if attributes in (["stock_code"], ["customer_id"]):
-            return rows.dropna(subset=key).withColumn(attributes[0], F.col(key))
+            return rows.where(F.col(key).isNotNull()).withColumn(attributes[0], F.col(key))
         return super()._link(rows, key, attributes, hot_keys)
 
 
+def slice_sales(star: Star, attributes: Sequence[str], years: Years = None) -> DataFrame:
+    """Drill down: the single sales of the chosen years, with only the attributes asked for."""
+    facts = star.facts() if years is None else star.dated_facts(years)
+    return star.describe(facts, *attributes, hot_keys=True).select(
+        "date_key", *attributes, "invoice", "quantity", "revenue"
+    )
+
+
 def _as_facts(sales: DataFrame) -> DataFrame:
     keys = {"invoice_date": "date_key", "stock_code": "product_key", "customer_id": "customer_key"}
     return sales.withColumnsRenamed(keys).select(*FACT_COLUMNS)
 
 
-def slice_sales(star: Star, attributes: Sequence[str], years: Years = None) -> DataFrame:
-    """Drill down: the single sales of the chosen years, with only the attributes asked for."""
-    return star.describe(star.facts(years), *attributes, hot_keys=True).select(
-        "date_key", *attributes, "invoice", "quantity", "revenue"
-    )
+def _is_in(years: Years) -> Column:
+    return F.col("year").isNotNull() if years is None else F.col("year").isin(list(years))

@@ -17,16 +17,14 @@ from tallyhouse.functions.dates import month_id
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.categories import DEFAULT_RULES, Rule
 from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.operators.star import SALE_YEAR, VirtualStar
+from tallyhouse.operators.star import VirtualStar
+from tallyhouse.schemas import SALE_MONTH, SALE_YEAR
 from tallyhouse.session import concurrently
 from tallyhouse.sources.exports import ENCODING, Exports, read_exports
-from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
+from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse, in_few_files
 
 log = logging.getLogger(__name__)
 
-# The column by which the stored sales are split.
-SALE_MONTH = "sale_month"
-
 
 class RowCountMismatch(RuntimeError):
     """Staging does not hold exactly the records that the exports have."""
@@ -52,6 +50,11 @@ def fact_rows(tables: Snapshot, sales: DataFrame) -> DataFrame:
     return facts.withColumn(SALE_YEAR, F.year("date_key"))
 
 
+def monthly_summary_rows(sales: DataFrame) -> DataFrame:
+    """Orders, units and revenue per month, as they are stored."""
+    return monthly_seasonality(VirtualStar(sales)).drop("month_name")
+
+
 def report_row_counts(tables: Snapshot, names: Sequence[str]) -> dict[str, int]:
     """Log and return the row counts of stored tables."""
     measured = table_row_counts({name: tables.table(name) for name in names})
@@ -82,7 +85,7 @@ def store_lines(change: Change, lines: DataFrame) -> None:
 def store_sales(change: Change, lines: DataFrame) -> None:
     """Replace the cleaned sales, split by month so that later corrections rewrite little."""
     # Late bookings would otherwise make every task write a small file into many months.
-    change.replace(schemas.SALES, sales_rows(lines).hint("rebalance", SALE_MONTH), SALE_MONTH)
+    change.replace(schemas.SALES, in_few_files(sales_rows(lines), SALE_MONTH), SALE_MONTH)
     change.drop(schemas.RESTATEMENT_LOG)
 
 
@@ -118,11 +121,11 @@ def store_fact(change: Change, sales: DataFrame) -> None:
 
 def store_monthly_summary(change: Change, sales: DataFrame) -> None:
     """Replace the optional monthly summary. Once stored, every other job keeps it current."""
-    summary = monthly_seasonality(VirtualStar(sales)).drop("month_name")
-    change.replace(schemas.MONTHLY_SUMMARY, summary)
+    change.replace(schemas.MONTHLY_SUMMARY, monthly_summary_rows(sales))
 
 
 def remember_rules(change: Change, rules: Sequence[Rule]) -> None:
+    """Keep the keyword rules with the tables, so that later products are sorted alike."""
     change.notes["category_rules"] = [list(rule) for rule in rules]
 
 
@@ -139,10 +142,19 @@ def load(warehouse: Warehouse, path: str, encoding: str = ENCODING) -> Exports:
     return exports
 
 
-def clean(warehouse: Warehouse, lines: DataFrame | None = None) -> dict[str, int]:
-    """Replace the cleaned sales from stored staging, or from ``lines``. Returns the row count."""
+def attach(warehouse: Warehouse, path: str) -> None:
+    """Use a Parquet table of raw lines as staging, where it is."""
+    with warehouse.change() as change:
+        change.attach(schemas.STAGING, path, schemas.INVOICE_LINES)
+        change.drop(schemas.DELIVERED_LINES)
+
+
+def clean(warehouse: Warehouse) -> dict[str, int]:
+    """Replace the cleaned sales from stored staging. Returns the row count."""
     with warehouse.change() as change:
-        store_sales(change, change.table(schemas.STAGING) if lines is None else lines)
+        store_sales(change, change.table(schemas.STAGING))
+        if schemas.MONTHLY_SUMMARY in change:
+            store_monthly_summary(change, change.table(schemas.SALES))
     return report_row_counts(change, [schemas.SALES])
 
 
@@ -154,6 +166,4 @@ def model(
         sales = change.table(schemas.SALES) if sales is None else sales
         store_dimensions(change, sales, rules)
         store_fact(change, sales)
-        if schemas.MONTHLY_SUMMARY in change:
-            store_monthly_summary(change, sales)
     return report_row_counts(change, schemas.STAR_TABLES)

@@ -14,36 +14,17 @@ from tallyhouse.analytics import dashboard
 from tallyhouse.analytics.cancellations import cancellation_summary
 from tallyhouse.analytics.pareto import abc_summary
 from tallyhouse.functions.money import TOTAL_AMOUNT
-from tallyhouse.operators.star import Star, StoredStar
+from tallyhouse.operators.star import StoredStar
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Snapshot
 
 
-def _as_object(row: DataFrame, *names: str) -> DataFrame:
-    return row.toDF(*names).select(F.struct(*names))
-
-
-def _as_list(rows: DataFrame, *order: Column | str) -> DataFrame:
-    entries = F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("row")))
-    return rows.agg(F.sort_array(entries)["row"])
-
-
-def _per_year(rows: str) -> Column:
-    """Split a list by year. Every sales year is a key, even if the list has nothing for it."""
-    years = F.col("yearlyKpis.year")
-
-    def rows_of(year: Column) -> Column:
-        own = F.filter(rows, lambda row: row["year"] == year)
-        return F.transform(own, lambda row: row.dropFields("year"))
-
-    return F.map_from_arrays(years.cast("array<string>"), F.transform(years, rows_of))
-
-
-def report_document(star: Star, staging: DataFrame) -> DataFrame:
+def report_document(star: StoredStar, staging: DataFrame) -> DataFrame:
     """One row with a nested column for each of the document's 14 sections."""
-    by_revenue = -F.col("revenue")
+    star = star.summarized(["product_key"], ["customer_key"], ["month_number"])
+    cancellations, by_revenue = cancellation_summary(staging), -F.col("revenue")
     datasets = {
         "kpi": lambda: _as_object(dashboard.kpi_totals(star), "revenue", "orders", "customers"),
         "monthly": lambda: _as_list(dashboard.monthly_revenue(star)),
@@ -52,7 +33,7 @@ def report_document(star: Star, staging: DataFrame) -> DataFrame:
         "categories": lambda: _as_list(dashboard.category_revenue(star), by_revenue),
         "segments": lambda: _as_list(dashboard.segment_revenue(star), by_revenue),
         "abc": lambda: _as_list(abc_summary(star)),
-        "cancelSummary": lambda: _as_object(cancellation_summary(staging), "total", "cancelled", "rate"),
+        "cancelSummary": lambda: _as_object(cancellations, "total", "cancelled", "rate"),
         "yearlyKpis": lambda: _as_list(dashboard.kpis_by_year(star)),
         "topProductsByYear": lambda: _as_list(dashboard.top_products_by_year(star), by_revenue),
         "countryByYear": lambda: _as_list(dashboard.top_countries_by_year(star), by_revenue),
@@ -64,13 +45,14 @@ def report_document(star: Star, staging: DataFrame) -> DataFrame:
         return materialize(datasets[name]()).scalar().alias(name)
 
     spark = staging.sparkSession
-    sections = spark.range(1).select(*concurrently(spark, *(partial(section, name) for name in datasets)))
-    yearly = {name: _per_year(name) for name in datasets if name.endswith("ByYear")}
-    return sections.withColumns({"monthlyByYear": _per_year("monthly"), **yearly})
+    sections = concurrently(spark, *(partial(section, name) for name in datasets))
+    yearly = {"monthlyByYear": _per_year("monthly")}
+    yearly |= {name: _per_year(name) for name in datasets if name.endswith("ByYear")}
+    return spark.range(1).select(*sections).withColumns(yearly)
 
 
 def write_report(tables: Snapshot, path: str) -> None:
-    """Write the document for a stored warehouse to the file ``path``, in place of an earlier one."""
+    """Write the document of a stored warehouse to the file ``path``, in place of an earlier one."""
     document = report_document(StoredStar.read(tables), tables.table(schemas.STAGING))
     (text,) = document.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()
     folder, name = Folder.holding(tables.spark, path)
@@ -82,6 +64,10 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
     ``year_key`` is ``all`` outside the per-year sections, and ``position`` is 1 outside lists.
     """
+
+    def members(json_object: Column) -> Column:
+        return F.explode(json_object.cast("map<string,variant>"))
+
     content, value = F.col("content"), F.col("value")
     as_list = F.coalesce(content.try_cast("array<variant>"), F.array(content))
     lists = F.when(
@@ -90,10 +76,10 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     is_text = F.schema_of_variant(value) == "STRING"
     return (
         spark.read.text(path, wholetext=True)
-        .select(F.explode(F.parse_json("value").cast("map<string,variant>")).alias("section", "content"))
+        .select(members(F.parse_json("value")).alias("section", "content"))
         .select("section", F.explode(lists).alias("year_key", "rows"))
         .select("section", "year_key", F.posexplode("rows").alias("index", "row"))
-        .select("*", F.explode(F.col("row").cast("map<string,variant>")).alias("field", "value"))
+        .select("*", members(F.col("row")).alias("field", "value"))
         .select(
             "section",
             "year_key",
@@ -103,3 +89,24 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
             F.when(~is_text, value.cast(TOTAL_AMOUNT)).alias("number_value"),
         )
     )
+
+
+def _as_object(row: DataFrame, *names: str) -> DataFrame:
+    return row.toDF(*names).select(F.struct(*names))
+
+
+def _as_list(rows: DataFrame, *order: Column) -> DataFrame:
+    """The rows as one array, sorted by ``order`` and then by their own columns."""
+    entries = F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("row")))
+    return rows.agg(F.sort_array(entries)["row"])
+
+
+def _per_year(rows: str) -> Column:
+    """Split a list by year. Every sales year is a key, even if the list has nothing for it."""
+    years = F.col("yearlyKpis.year")
+
+    def rows_of(year: Column) -> Column:
+        own = F.filter(rows, lambda row: row["year"] == year)
+        return F.transform(own, lambda row: row.dropFields("year"))
+
+    return F.map_from_arrays(years.cast("array<string>"), F.transform(years, rows_of))

@@ -1,4 +1,4 @@
-"""Merging corrected, withdrawn and missed invoices into the stored sales."""
+"""Merging corrected, withdrawn and missed invoices into the stored sales and the star."""
 
 import logging
 
@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.layers import SALE_MONTH, sales_rows
-from tallyhouse.sources.merges import touched_splits
+from tallyhouse.plans.increments import replace_invoices
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Change, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +23,15 @@ def merge_restatements(warehouse: Warehouse, restatements: DataFrame) -> int:
     with warehouse.change() as change:
         new = restatements.select(*schemas.INVOICE_RESTATEMENTS.names).distinct()
         if schemas.RESTATEMENT_LOG in change:
-            logged = change.table(schemas.RESTATEMENT_LOG).select("change_id")
-            new = new.join(logged, "change_id", "left_anti")
+            new = new.join(change.table(schemas.RESTATEMENT_LOG), "change_id", "left_anti")
         new = materialize(new)
         added = new.count()
         if added:
             change.append(schemas.RESTATEMENT_LOG, new)
-            _restate(change, materialize(new.select("invoice").distinct()))
+            invoices = materialize(new.select("invoice").distinct())
+            logged = change.table(schemas.RESTATEMENT_LOG)
+            history = lookup(logged, invoices, ["invoice"], "left_semi")
+            replace_invoices(change, invoices, current_lines(history))
     log.info("Merged %d new restatement rows", added)
     return added
 
@@ -44,12 +45,3 @@ def current_lines(history: DataFrame) -> DataFrame:
         .select("invoice", "latest.revision")
     )
     return lookup(history, latest, ["invoice", "revision"], "left_semi")
-
-
-def _restate(change: Change, invoices: DataFrame) -> None:
-    """Rewrite only the months that hold one of the invoices; other months are just appended to."""
-    history = lookup(change.table(schemas.RESTATEMENT_LOG), invoices, ["invoice"], "left_semi")
-    outdated = lookup(change.table(schemas.SALES), invoices, ["invoice"], "left_semi")
-    months = touched_splits(outdated, SALE_MONTH)
-    kept = lookup(change.table(schemas.SALES, months), invoices, ["invoice"], "left_anti")
-    change.replace_splits(schemas.SALES, kept.unionByName(sales_rows(current_lines(history))), months)

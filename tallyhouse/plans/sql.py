@@ -6,11 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
+from tallyhouse.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +26,11 @@ def _head(pattern: str) -> re.Pattern:
     return re.compile(pattern, re.IGNORECASE | re.DOTALL)
 
 
-_CREATE = _head(r"CREATE (?P<replace>OR REPLACE )?TABLE (?P<keep>IF NOT EXISTS )?<table> AS\b(?P<query>.+)")
+_CREATE = _head(
+    r"CREATE (?P<replace>OR REPLACE )?TABLE (?P<keep>IF NOT EXISTS )?<table> AS\b(?P<query>.+)"
+)
 _INSERT = _head(r"INSERT INTO (?:TABLE )?<table> (?P<query>.+)")
-_DROP = _head(r"DROP TABLE (?:IF EXISTS )?<table>(?: )?")
+_DROP = _head(r"DROP TABLE (?P<optional>IF EXISTS )?<table>(?: )?")
 
 
 class ScriptError(RuntimeError):
@@ -45,23 +47,26 @@ class StatementResult:
     row_count: int | None = None
 
 
-def expose_tables(tables: Snapshot) -> None:
-    """Make every table of a snapshot available to SQL as a temporary view of the same name."""
-    for name in tables.tables:
-        tables.table(name).createOrReplaceTempView(name)
+def expose_tables(tables: Mapping[str, DataFrame]) -> None:
+    """Make tables available to SQL as temporary views of the same names."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
 
 
 def query_warehouse(
-    tables: Snapshot, query: str, args: Mapping[str, Any] | Sequence[Any] | None = None
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    query: str,
+    args: Mapping[str, Any] | Sequence[Any] | None = None,
 ) -> DataFrame:
-    """Run a query over the warehouse's tables.
+    """Run a query over named tables, such as a snapshot's ``all_tables()``.
 
     ``args`` fills ``:name`` or ``?`` markers. They are bound as values and never become SQL text.
     """
     expose_tables(tables)
     if args is not None:
         args = dict(args) if isinstance(args, Mapping) else list(args)
-    return tables.spark.sql(query, args)
+    return spark.sql(query, args)
 
 
 def split_statements(script: str) -> list[str]:
@@ -75,20 +80,22 @@ def run_sql_script(
     """Run the statements of a UTF-8 file in order, and stop at the first that fails.
 
     ``CREATE TABLE name AS``, ``INSERT INTO name`` and ``DROP TABLE name`` change the warehouse,
-    and each change is published before the next statement starts. Anything else is passed to
-    Spark unchanged. ``deliver`` receives each result as soon as it is complete.
+    and each change is published before the next statement starts. Anything else, such as a table
+    name with a database, is passed to Spark unchanged. ``deliver`` receives each statement's result
+    as soon as it is complete.
     """
     folder, name = Folder.holding(warehouse.spark, path)
-    expose_tables(warehouse.snapshot())
+    expose_tables(warehouse.snapshot().all_tables())
     results = []
     for number, statement in enumerate(split_statements(folder.read_text(name)), start=1):
         keyword = re.match(r"\W*(\w*)", statement)[1].upper()
+        label = f"Statement {number} ({keyword}) of {name}"
         try:
             rows = _execute(warehouse, statement)
         except Exception as error:
-            raise ScriptError(f"Statement {number} ({keyword}) of {path} failed: {error}") from error
+            raise ScriptError(f"{label} failed: {error}") from error
         result = StatementResult(number, keyword, rows, None if rows is None else rows.count())
-        log.info("Statement %d (%s): %s", number, keyword, "done" if rows is None else f"{result.row_count} rows")
+        log.info("%s: %s", label, "done" if rows is None else f"{result.row_count} rows")
         results.append(result)
         if deliver:
             deliver(result)
@@ -97,11 +104,15 @@ def run_sql_script(
 
 def _execute(warehouse: Warehouse, statement: str) -> DataFrame | None:
     spark = warehouse.spark
-    with warehouse.change() as change:
-        table = _change_table(change, statement)
-    if table is None:
+    matches = (pattern.fullmatch(statement) for pattern in (_CREATE, _INSERT, _DROP))
+    match = next(filter(None, matches), None)
+    if match is None:
         result = spark.sql(statement)
         return materialize(result) if result.columns else None
+
+    table = match["table"].lower()
+    with warehouse.change() as change:
+        _change_table(change, table, match)
     if table in change:
         change.table(table).createOrReplaceTempView(table)
     else:
@@ -109,21 +120,16 @@ def _execute(warehouse: Warehouse, statement: str) -> DataFrame | None:
     return None
 
 
-def _change_table(change: Change, statement: str) -> str | None:
-    """Carry out a statement if it changes a warehouse table, and return that table's name."""
-    match = _CREATE.fullmatch(statement) or _INSERT.fullmatch(statement) or _DROP.fullmatch(statement)
-    if match is None:
-        return None
-    table = match["table"].lower()
-    if match.re is _CREATE:
-        if table not in change or match["replace"]:
-            change.replace(table, change.spark.sql(match["query"]))
-        elif not match["keep"]:
+def _change_table(change: Change, table: str, statement: re.Match) -> None:
+    if statement.re is _CREATE:
+        if table not in change or statement["replace"]:
+            change.replace(table, change.spark.sql(statement["query"]))
+        elif not statement["keep"]:
             raise ValueError(f"Table {table} already exists")
-    elif table not in change:
-        return None
-    elif match.re is _INSERT:
-        change.append(table, change.spark.sql(match["query"]).toDF(*change.table(table).columns))
-    else:
+    elif statement.re is _INSERT:
+        columns = change.table(table).columns
+        change.append(table, change.spark.sql(statement["query"]).toDF(*columns))
+    elif table in change or statement["optional"]:
         change.drop(table)
-    return table
+    else:
+        raise LookupError(f"There is no table {table} to drop")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import baskets, catalogue, customers
-from tallyhouse.queries._common import TOTAL_SQL, percent_sql, sales_in, sql, upper_sql
+from tallyhouse.queries.shared_sql import TOTAL_SQL, percent_sql, sql, upper_sql
+from tallyhouse.queries.starting_points import sales_in
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,16 +16,17 @@ COHORT_RETENTION_SQL = sql(
     f"""
     SELECT cohort_month, date_diff('month', cohort_month, day)::INT AS months_since, cohort_size,
         count(DISTINCT customer_id) AS active_customers,
-        {percent_sql('active_customers', 'cohort_size')} AS retention_pct, {TOTAL_SQL} AS revenue
+        {percent_sql("active_customers", "cohort_size")} AS retention_pct, {TOTAL_SQL} AS revenue
     FROM sales JOIN cohorts USING (customer_id) WHERE day IS NOT NULL GROUP BY 1, 2, 3""",
     cohorts="""
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
-    FROM (SELECT customer_id, date_trunc('month', min(day))::DATE AS cohort_month FROM sales GROUP BY 1)""",
+    FROM (SELECT customer_id, date_trunc('month', min(day))::DATE AS cohort_month
+          FROM sales GROUP BY 1)""",
 )
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's country as dated versions, to credit revenue to where they were at the time."""
+    """Each customer's country as dated versions, to credit revenue to where they then were."""
     return customers.customer_country_history(sales_in(spark, data_dir))
 
 
@@ -33,11 +35,14 @@ CUSTOMER_COUNTRY_HISTORY_SQL = sql(
     SELECT customer_id, (row_number() OVER own)::INT AS version, country, day AS valid_from,
         lead(day) OVER own AS valid_to, valid_to IS NULL AS is_current
     FROM (SELECT * FROM daily
-          QUALIFY country IS DISTINCT FROM lag(country) OVER (PARTITION BY customer_id ORDER BY day))
+          QUALIFY country
+              IS DISTINCT FROM lag(country) OVER (PARTITION BY customer_id ORDER BY day))
     WINDOW own AS (PARTITION BY customer_id ORDER BY day)""",
     daily="""
-    SELECT customer_id, day, country FROM sales WHERE day IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY customer_id, day ORDER BY count(*) DESC, country) = 1""",
+    SELECT customer_id, day, country FROM sales WHERE day IS NOT NULL AND country IS NOT NULL
+    GROUP BY 1, 2, 3
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_id, day ORDER BY count(*) DESC, country) = 1""",
 )
 
 
@@ -90,13 +95,17 @@ COPURCHASE_RANK_SQL = sql(
     "SELECT nodes.*, score FROM nodes JOIN scores USING (stock_code) WHERE step = 20",
     pairs=_PAIRS_SQL,
     arcs="""
-    SELECT unnest([code_a, code_b]) AS stock_code, unnest([code_b, code_a]) AS target, pair_orders FROM pairs""",
-    nodes="SELECT stock_code, count(*) AS neighbours, sum(pair_orders)::BIGINT AS link_weight FROM arcs GROUP BY 1",
+    SELECT unnest([code_a, code_b]) AS stock_code, unnest([code_b, code_a]) AS target, pair_orders
+    FROM pairs""",
+    nodes="""
+    SELECT stock_code, count(*) AS neighbours, sum(pair_orders)::BIGINT AS link_weight
+    FROM arcs GROUP BY 1""",
     scores="""
     SELECT 0 AS step, stock_code, count(*) OVER () AS n, 1 / n AS score FROM nodes
     UNION ALL
     SELECT step + 1, target, n, 0.15 / n + 0.85 * sum(score * pair_orders / link_weight)
-    FROM scores JOIN nodes USING (stock_code) JOIN arcs USING (stock_code) WHERE step < 20 GROUP BY 1, 2, 3""",
+    FROM scores JOIN nodes USING (stock_code) JOIN arcs USING (stock_code)
+    WHERE step < 20 GROUP BY 1, 2, 3""",
 )
 
 
@@ -109,13 +118,16 @@ PRODUCT_FAMILIES_SQL = sql(
     """
     SELECT stock_code, family_code, count(*) OVER kin AS family_size,
         (sum(total_revenue) OVER kin)::DECIMAL(28,2) AS family_revenue
-    FROM (SELECT stock_code, min(origin) AS family_code FROM reached GROUP BY 1) JOIN products USING (stock_code)
+    FROM (SELECT stock_code, min(origin) AS family_code FROM reached GROUP BY 1)
+    JOIN products USING (stock_code)
     WINDOW kin AS (PARTITION BY family_code)""",
     named=f"""
-    SELECT DISTINCT stock_code, nullif(regexp_replace(trim({upper_sql('description')}, ' '), ' +', ' ', 'g'), '') AS name
+    SELECT DISTINCT stock_code,
+        nullif(regexp_replace(trim({upper_sql("description")}, ' '), ' +', ' ', 'g'), '') AS name
     FROM sales WHERE stock_code IS NOT NULL""",
     reached="""
     SELECT stock_code, stock_code AS origin FROM named
     UNION
-    SELECT other.stock_code, origin FROM reached JOIN named USING (stock_code) JOIN named other USING (name)""",
+    SELECT other.stock_code, origin
+    FROM reached JOIN named USING (stock_code) JOIN named other USING (name)""",
 )

@@ -15,6 +15,7 @@ from tallyhouse.queries import (
     quality,
     streams,
     supply_chain,
+    updates,
     warehouse,
 )
 
@@ -26,6 +27,7 @@ _MODULES = (
     quality,
     behaviour,
     warehouse,
+    updates,
     streams,
     estimates,
 )

@@ -5,20 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import cube, dashboard
 from tallyhouse.functions.dates import MONTH_NAMES
 from tallyhouse.operators.star import Years
-from tallyhouse.queries._common import TOTAL_SQL, categorized_star_in, sql, star_in
+from tallyhouse.queries.shared_sql import TOTAL_SQL, sql
+from tallyhouse.queries.starting_points import categorized_star_in, star_in
 
-_CARDS_SQL = f"{TOTAL_SQL} AS revenue, count(DISTINCT invoice) AS orders, count(DISTINCT customer_id) AS customers"
+_CARDS_SQL = f"""
+    {TOTAL_SQL} AS revenue, count(DISTINCT invoice) AS orders,
+    count(DISTINCT customer_id) AS customers"""
 _HAS_PRODUCT_SQL = "stock_code IS NOT NULL"
 _CUSTOMERS_SQL = ", count(DISTINCT customer_id) AS num_customers"
 
 
-def _ranking_sql(attribute: str, where: str = "true", extra: str = "", top: int | None = None, by_year: bool = False) -> str:
+def _ranking_sql(
+    attribute: str, where: str = "true", extra: str = "", top: int = 0, by_year: bool = False
+) -> str:
     year = "year, " if by_year else ""
     order = f"sum(revenue) DESC, {attribute} NULLS FIRST"
     rank = f"row_number() OVER ({'PARTITION BY year' if by_year else ''} ORDER BY {order})"
     return sql(f"""
         SELECT {year}{attribute}, {TOTAL_SQL} AS revenue{extra}
-        FROM wide WHERE {where} {'AND year IS NOT NULL' if by_year else ''} GROUP BY {year}{attribute}
+        FROM wide WHERE {where} {'AND year IS NOT NULL' if by_year else ''}
+        GROUP BY {year}{attribute}
         {f'QUALIFY {rank} <= {top}' if top else ''} ORDER BY {year}{order}""")
 
 
@@ -27,9 +33,9 @@ def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpi_totals(star_in(spark, data_dir))
 
 
-KPI_TOTALS_SQL = sql(
-    f"SELECT * FROM (SELECT {_CARDS_SQL} FROM sales) AS cards(total_revenue, total_orders, total_customers)"
-)
+KPI_TOTALS_SQL = sql(f"""
+    SELECT * FROM (SELECT {_CARDS_SQL} FROM sales)
+        AS cards(total_revenue, total_orders, total_customers)""")
 
 
 def kpis_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +43,9 @@ def kpis_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpis_by_year(star_in(spark, data_dir))
 
 
-KPIS_BY_YEAR_SQL = sql(f"SELECT year, {_CARDS_SQL} FROM sales JOIN calendar ON date_key = day GROUP BY ALL ORDER BY ALL")
+KPIS_BY_YEAR_SQL = sql(f"""
+    SELECT year, {_CARDS_SQL} FROM sales JOIN calendar ON date_key = day
+    GROUP BY ALL ORDER BY ALL""")
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +58,15 @@ MONTHLY_REVENUE_SQL = sql(f"""
     FROM sales JOIN calendar ON date_key = day GROUP BY ALL ORDER BY ALL""")
 
 
-def monthly_revenue_by_year(spark: SparkSession, data_dir: str, years: Years = (2022, 2024, 2030)) -> DataFrame:
-    """The monthly trend of only the years chosen in the slicer. A year without sales has no rows."""
+def monthly_revenue_by_year(
+    spark: SparkSession, data_dir: str, years: Years = (2022, 2024, 2030)
+) -> DataFrame:
+    """The monthly trend of the years chosen in the slicer. A year without sales has no rows."""
     return dashboard.monthly_revenue(star_in(spark, data_dir), years)
 
 
-MONTHLY_REVENUE_BY_YEAR_SQL = f"SELECT * FROM ({MONTHLY_REVENUE_SQL}) WHERE year IN (2022, 2024, 2030) ORDER BY ALL"
+MONTHLY_REVENUE_BY_YEAR_SQL = f"""
+    SELECT * FROM ({MONTHLY_REVENUE_SQL}) WHERE year IN (2022, 2024, 2030) ORDER BY ALL"""
 
 
 def seasonality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +78,9 @@ _MONTH_COLUMNS_SQL = ", ".join(
     f'(sum(revenue) FILTER (month(day) = {number}))::DECIMAL(28,2) AS "{name[:3].lower()}"'
     for number, name in enumerate(MONTH_NAMES, start=1)
 )
-SEASONALITY_MATRIX_SQL = sql(
-    f"SELECT year(day)::INT AS year, {_MONTH_COLUMNS_SQL} FROM sales WHERE day IS NOT NULL GROUP BY 1 ORDER BY 1"
-)
+SEASONALITY_MATRIX_SQL = sql(f"""
+    SELECT year(day)::INT AS year, {_MONTH_COLUMNS_SQL}
+    FROM sales WHERE day IS NOT NULL GROUP BY 1 ORDER BY 1""")
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:

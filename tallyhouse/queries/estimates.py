@@ -13,7 +13,12 @@ from tallyhouse.ml import (
     themes,
 )
 from tallyhouse.operators import dimensions
-from tallyhouse.queries._common import categorized_star_in, empty_warehouse, sales_in, star_in
+from tallyhouse.queries.starting_points import (
+    categorized_star_in,
+    empty_warehouse,
+    sales_in,
+    star_in,
+)
 from tallyhouse.sources import inputs
 
 
@@ -55,6 +60,11 @@ def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.forecast_product_demand(sales_in(spark, data_dir)).rows
 
 
+def forecast_coming_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units forecast for the three months after the data, to order stock for."""
+    return demand.forecast_coming_demand(sales_in(spark, data_dir))
+
+
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer groups learned from recency, order count and spend."""
     return customer_clusters.cluster_customers(sales_in(spark, data_dir)).rows

@@ -6,8 +6,10 @@ from tallyhouse import schemas
 from tallyhouse.analytics import audits
 from tallyhouse.operators import cleaning
 from tallyhouse.plans import layers
-from tallyhouse.queries._common import LINE_SQL, SALE_SQL, empty_warehouse, sql, unpacked_exports
+from tallyhouse.queries.shared_sql import LINE_SQL, SALE_SQL, sql
+from tallyhouse.queries.starting_points import empty_warehouse, staged_warehouse, unpacked_exports
 from tallyhouse.sources import exports, inputs
+from tallyhouse.sources.archive import archived_file_id
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +28,11 @@ READ_TRANSACTIONS_SQL = LOAD_STAGING_SQL = sql(f"SELECT {LINE_SQL} FROM csv_reco
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each CSV export against what the load stored from it, and count its damaged records."""
+    """Check each CSV export against what was stored from it, and count its damaged records."""
     warehouse = empty_warehouse(spark)
     loaded = layers.load(warehouse, unpacked_exports(spark, data_dir))
     audit = audits.load_audit(loaded.files, warehouse.table(schemas.STAGING))
-    return audit.select(exports.archived_file_id().alias("file_id"), "*").drop("source_file")
+    return audit.select(archived_file_id().alias("file_id"), "*").drop("source_file")
 
 
 LOAD_AUDIT_SQL = sql("""
@@ -66,8 +68,8 @@ DERIVE_LINE_MEASURES_SQL = sql(f"SELECT {SALE_SQL} FROM measured")
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid sales with their date and revenue, and return the stored table."""
-    warehouse = empty_warehouse(spark)
-    layers.clean(warehouse, inputs.invoice_lines(spark, data_dir))
+    warehouse = staged_warehouse(spark, data_dir)
+    layers.clean(warehouse)
     return warehouse.table(schemas.SALES).select(*schemas.SALES_COLUMNS)
 
 
@@ -87,7 +89,9 @@ REASONS_SQL = """
             if(price > 0, NULL, 'bad_price')], lambda reason: reason IS NOT NULL) AS reasons
     FROM measured"""
 
-QUARANTINE_REJECTED_LINES_SQL = sql(f"SELECT {LINE_SQL}, reasons FROM with_reasons WHERE NOT is_sale", with_reasons=REASONS_SQL)
+QUARANTINE_REJECTED_LINES_SQL = sql(
+    f"SELECT {LINE_SQL}, reasons FROM with_reasons WHERE NOT is_sale", with_reasons=REASONS_SQL
+)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +106,7 @@ CLEANING_AUDIT_SQL = sql(
     SELECT metric, count(reasons)
     FROM unnest(['no_invoice', 'cancelled', 'no_customer', 'bad_quantity', 'bad_price',
                  'ods_retail row count']) AS metrics(metric)
-    LEFT JOIN with_reasons ON metric = coalesce(reasons[1], 'ods_retail row count') GROUP BY metric""",
+    LEFT JOIN with_reasons ON metric = coalesce(reasons[1], 'ods_retail row count')
+    GROUP BY metric""",
     with_reasons=REASONS_SQL,
 )

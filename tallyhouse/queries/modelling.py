@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import audits
 from tallyhouse.operators import categories, dimensions, ranking, star
-from tallyhouse.plans import layers
-from tallyhouse.queries._common import empty_warehouse, rules_in, sales_in, sql, star_in, upper_sql
+from tallyhouse.queries.shared_sql import RULE_MATCHES_SQL, sql
+from tallyhouse.queries.starting_points import modelled_warehouse, rules_in, sales_in, star_in
 from tallyhouse.session import concurrently
 from tallyhouse.sources import inputs
 
@@ -38,10 +38,11 @@ def categorize_products(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORIZE_PRODUCTS_SQL = sql(f"""
     SELECT d.rule_set, description, min(rule_id) AS rule_id,
         coalesce(arg_min(category, rule_id), 'Other') AS category_bucket
-    FROM (SELECT description, unnest((SELECT list(DISTINCT rule_set) FROM category_rules)) AS rule_set
+    FROM (SELECT description,
+              unnest((SELECT list(DISTINCT rule_set) FROM category_rules)) AS rule_set
           FROM (SELECT DISTINCT description FROM invoice_lines)) d
     LEFT JOIN category_rules r
-        ON r.rule_set = d.rule_set AND contains({upper_sql('description')}, {upper_sql('keyword')})
+        ON r.rule_set = d.rule_set AND {RULE_MATCHES_SQL}
     GROUP BY d.rule_set, description""")
 
 
@@ -74,7 +75,9 @@ def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.build_dim_product(sales_in(spark, data_dir), rules_in(spark, data_dir))
 
 
-BUILD_DIM_PRODUCT_SQL = sql("SELECT product_key, stock_code, description, category_bucket FROM products")
+BUILD_DIM_PRODUCT_SQL = sql(
+    "SELECT product_key, stock_code, description, category_bucket FROM products"
+)
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,9 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.segment_customers(customer_spend(spark, data_dir))
 
 
-SEGMENT_CUSTOMERS_SQL = sql("SELECT customer_id, total_spend, spend_decile, customer_segment FROM buyers")
+SEGMENT_CUSTOMERS_SQL = sql(
+    "SELECT customer_id, total_spend, spend_decile, customer_segment FROM buyers"
+)
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +111,9 @@ def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.build_dim_customer(sales_in(spark, data_dir))
 
 
-BUILD_DIM_CUSTOMER_SQL = sql("SELECT customer_key, customer_id, country, customer_segment FROM buyers")
+BUILD_DIM_CUSTOMER_SQL = sql(
+    "SELECT customer_key, customer_id, country, customer_segment FROM buyers"
+)
 
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,14 +122,15 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.build_fact_sales(sales, *dimensions.dimension_keys(sales))
 
 
-BUILD_FACT_SALES_SQL = sql("SELECT date_key, product_key, customer_key, invoice, quantity, price, revenue FROM wide")
+BUILD_FACT_SALES_SQL = sql(
+    "SELECT date_key, product_key, customer_key, invoice, quantity, price, revenue FROM wide"
+)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three dimensions and the fact together, and read the star back as one wide table."""
-    warehouse = empty_warehouse(spark)
-    layers.model(warehouse, rules_in(spark, data_dir), sales_in(spark, data_dir))
-    return star.StoredStar.read(warehouse.snapshot()).flatten().select(*_WIDE_COLUMNS)
+    """Store the dimensions and the fact together, and read the star back as one wide table."""
+    tables = modelled_warehouse(spark, data_dir).snapshot()
+    return star.StoredStar.read(tables).flatten().select(*_WIDE_COLUMNS)
 
 
 _WIDE_COLUMNS = (
@@ -155,5 +163,6 @@ def slice_sales(spark: SparkSession, data_dir: str, years: star.Years = (2023, 2
 
 
 SLICE_SALES_SQL = sql("""
-    SELECT date_key, year, month_number, customer_id, country, customer_segment, invoice, quantity, revenue
+    SELECT date_key, year, month_number, customer_id, country, customer_segment,
+        invoice, quantity, revenue
     FROM wide WHERE year IN (2023, 2025)""")

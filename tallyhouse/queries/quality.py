@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import audits, catalogue, pricing
 from tallyhouse.operators.categories import load_rules
 from tallyhouse.operators.star import build_star
-from tallyhouse.queries._common import TOTAL_SQL, sales_in, sql, star_in, upper_sql
+from tallyhouse.queries.shared_sql import RULE_MATCHES_SQL, TOTAL_SQL, sql
+from tallyhouse.queries.starting_points import sales_in, star_in
 from tallyhouse.schemas import LINE_COLUMNS
 from tallyhouse.sources import inputs
 
@@ -19,7 +20,8 @@ STAGING_PROFILE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS null_rows,
         count(DISTINCT {name}) AS distinct_values,
-        (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM invoice_lines GROUP BY {name}))
+        (SELECT coalesce(max(n), 0)
+         FROM (SELECT count({name}) AS n FROM invoice_lines GROUP BY {name}))
             AS top_value_rows,
         count(*) FILTER (regexp_matches({name}::VARCHAR, '^$|^ | $')) AS padded_rows
     FROM invoice_lines"""
@@ -28,14 +30,16 @@ STAGING_PROFILE_SQL = " UNION ALL ".join(
 
 
 def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much exactly repeated lines, which the warehouse keeps, raise each invoice's revenue."""
+    """How far exactly repeated lines, which the warehouse keeps, raise each invoice's revenue."""
     return audits.duplicate_line_audit(inputs.invoice_lines(spark, data_dir))
 
 
 DUPLICATE_LINE_AUDIT_SQL = sql(f"""
-    SELECT invoice, count(*) AS line_count, {TOTAL_SQL} AS revenue, count(*) FILTER (extra) AS extra_lines,
+    SELECT invoice, count(*) AS line_count, {TOTAL_SQL} AS revenue,
+        count(*) FILTER (extra) AS extra_lines,
         (sum(revenue) FILTER (extra))::DECIMAL(28,2) AS extra_revenue
-    FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(LINE_COLUMNS)}) > 1 AS extra FROM sales)
+    FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(LINE_COLUMNS)}) > 1 AS extra
+          FROM sales)
     GROUP BY invoice HAVING bool_or(extra)""")
 
 
@@ -73,8 +77,9 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_OUTLIERS_SQL = sql("""
     SELECT invoice, stock_code, quantity, price, median_price,
         round(quantity::DECIMAL(19,0) * (price - median_price), 2)::DECIMAL(18,2) AS revenue_effect
-    FROM sales JOIN (SELECT stock_code, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price
-                     FROM sales GROUP BY stock_code HAVING count(*) >= 10) USING (stock_code)
+    FROM sales
+    JOIN (SELECT stock_code, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price
+          FROM sales GROUP BY stock_code HAVING count(*) >= 10) USING (stock_code)
     WHERE price > 5 * median_price OR 5 * price < median_price""")
 
 
@@ -91,5 +96,5 @@ CATEGORY_RULE_AUDIT_SQL = sql(f"""
         matched_products > 0 AND decided_products = 0 AS is_hidden
     FROM (SELECT *, rule_id = min(rule_id) OVER (PARTITION BY rule_set, stock_code) AS decides
           FROM category_rules LEFT JOIN products
-              ON stock_code IS NOT NULL AND contains({upper_sql('description')}, {upper_sql('keyword')}))
+              ON stock_code IS NOT NULL AND {RULE_MATCHES_SQL})
     GROUP BY rule_id, rule_set, keyword""")

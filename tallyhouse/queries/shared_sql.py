@@ -1,74 +1,37 @@
-"""The inputs that most queries start from, and their counterparts in DuckDB SQL."""
+"""The warehouse's definitions in DuckDB SQL, from which each query's SQL is put together."""
 
 import re
 from textwrap import dedent
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse.operators.categories import Rule, load_rules
-from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.operators.star import VirtualStar
-from tallyhouse.plans.refresh import refresh
-from tallyhouse.sources import inputs
-from tallyhouse.sources.exports import unpack_archive
-from tallyhouse.sources.scratch import new_location
-from tallyhouse.sources.warehouse import Warehouse
-
-
-def sales_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sales(inputs.invoice_lines(spark, data_dir))
-
-
-def rules_in(spark: SparkSession, data_dir: str) -> list[Rule]:
-    return load_rules(inputs.category_rules(spark, data_dir))
-
-
-def star_in(spark: SparkSession, data_dir: str) -> VirtualStar:
-    """The star for a report that does not show categories, and so needs no rules table."""
-    return VirtualStar(sales_in(spark, data_dir))
-
-
-def categorized_star_in(spark: SparkSession, data_dir: str) -> VirtualStar:
-    return VirtualStar(sales_in(spark, data_dir), rules_in(spark, data_dir))
-
-
-def empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_location(spark, "warehouse"))
-
-
-def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse with all six tables built from the invoice lines."""
-    warehouse = empty_warehouse(spark)
-    refresh(warehouse, inputs.invoice_lines(spark, data_dir), rules_in(spark, data_dir))
-    return warehouse
-
-
-def unpacked_exports(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the archived exports as files."""
-    folder = new_location(spark, "exports")
-    unpack_archive(inputs.invoice_files(spark, data_dir), folder)
-    return folder
-
-
 LINE_SQL = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country"
 SALE_SQL = LINE_SQL.replace("invoice_date", "day AS invoice_date") + ", revenue"
 TOTAL_SQL = "sum(revenue)::DECIMAL(28,2)"
 
+_ISO_DATE_PATTERN = r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?"
+
 
 def percent_sql(part: str, whole: str, places: int = 2) -> str:
     """A half-up percentage in whole pence, since DuckDB divides decimals as floats."""
     part, whole = f"(({part}) * 100)::HUGEINT", f"nullif((({whole}) * 100)::HUGEINT, 0)"
-    return f"(({part} * {10 ** (places + 3)} // {whole} + 5) // 10)::DOUBLE / {10 ** places}"
+    return f"(({part} * {10 ** (places + 3)} // {whole} + 5) // 10)::DOUBLE / {10**places}"
+
+
+def upper_sql(text: str) -> str:
+    """Upper case by Unicode's full rules, which DuckDB does not apply to the sharp s."""
+    return f"upper(replace({text}, 'ß', 'ss'))"
+
+
+RULE_MATCHES_SQL = f"contains({upper_sql('description')}, {upper_sql('keyword')})"
 
 
 def measured_sql(lines: str) -> str:
     """Raw lines with ``cancelled``, ``is_sale``, ``day`` and ``revenue``."""
-    return rf"""
+    return f"""
         SELECT *,
             left(invoice, 1) IN ('C', 'c') AS cancelled,
-            coalesce(NOT cancelled AND customer_id IS NOT NULL AND quantity > 0 AND price > 0, false)
+            (NOT cancelled AND customer_id IS NOT NULL AND quantity > 0 AND price > 0) IS TRUE
                 AS is_sale,
-            CASE WHEN regexp_full_match(invoice_date, '\d{{4}}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?')
+            CASE WHEN regexp_full_match(invoice_date, '{_ISO_DATE_PATTERN}')
                 AND invoice_date >= '0001' THEN try_cast(left(invoice_date, 10) AS DATE) END AS day,
             try_cast(round(quantity::DECIMAL(19,0) * price, 2) AS DECIMAL(18,2)) AS revenue
         FROM {lines}"""
@@ -79,8 +42,7 @@ def products_sql(sales: str) -> str:
     return f"""
         SELECT row_number() OVER (ORDER BY stock_code NULLS FIRST) AS product_key, *,
             coalesce((SELECT arg_min(category, rule_id) FROM category_rules
-                      WHERE rule_set = 'default'
-                        AND contains({upper_sql('description')}, {upper_sql('keyword')})),
+                      WHERE rule_set = 'default' AND {RULE_MATCHES_SQL}),
                      'Other') AS category_bucket
         FROM (SELECT stock_code, description,
                   (sum(sum(revenue)) OVER (PARTITION BY stock_code))::DECIMAL(28,2) AS total_revenue
@@ -103,48 +65,51 @@ def customers_sql(sales: str) -> str:
                   PARTITION BY customer_id ORDER BY count(*) DESC, country NULLS LAST) = 1)"""
 
 
-def upper_sql(text: str) -> str:
-    """Upper case by Unicode's full rules, which DuckDB does not apply to the sharp s."""
-    return f"upper(replace({text}, 'ß', 'ss'))"
-
-
-def _csv_field_sql(header_name: str) -> str:
+def _field(header_name: str) -> str:
     return f"nullif(fields[list_position(column_names, '{header_name}')], '')"
 
 
-def _csv_whole_number_sql(header_name: str) -> str:
-    return rf"try_cast(regexp_extract({_csv_field_sql(header_name)}, '^(-?\d+)(\.0+)?$', 1) AS BIGINT)"
+def _whole_number(header_name: str) -> str:
+    return rf"try_cast(regexp_extract({_field(header_name)}, '^(-?\d+)(\.0+)?$', 1) AS BIGINT)"
+
 
+_ALL_REVENUE = "sum(total_revenue) OVER ()"
 
-# Named subqueries that any statement below can use. Each may build on those before it.
+# Named subqueries that any statement can use. Each may build on those before it.
 SHARED_SQL = {
+    "csv_texts": """
+        SELECT file_id, array_to_string(list_transform(
+            regexp_extract_all(hex(csv_bytes), '..'), lambda b: chr(('0x' || b)::INT)), '') AS text
+        FROM invoice_files""",
     "csv_lines": r"""
         SELECT file_id, number, list_transform(
-                regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-                lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+            regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+            lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
         FROM (SELECT file_id, unnest(found) AS line, generate_subscripts(found, 1) AS number
-              FROM (SELECT file_id, regexp_extract_all(array_to_string(list_transform(
-                        regexp_extract_all(hex(csv_bytes), '..'), lambda b: chr(('0x' || b)::INT)), ''),
-                        '[^\r\n]+') AS found
-                    FROM invoice_files))""",
+              FROM (SELECT file_id, regexp_extract_all(text, '[^\r\n]+') AS found
+                    FROM csv_texts))""",
     "csv_headers": "SELECT file_id, fields AS column_names FROM csv_lines WHERE number = 1",
     "csv_records": rf"""
         SELECT file_id,
-            {_csv_field_sql('Invoice')} AS invoice,
-            {_csv_field_sql('StockCode')} AS stock_code,
-            {_csv_field_sql('Description')} AS description,
-            {_csv_whole_number_sql('Quantity')} AS quantity,
-            {_csv_field_sql('InvoiceDate')} AS invoice_date,
-            try_cast(regexp_extract({_csv_field_sql('Price')}, '^-?\d+(\.\d+)?$') AS DECIMAL(12,4)) AS price,
-            {_csv_whole_number_sql('Customer ID')} AS customer_id,
-            {_csv_field_sql('Country')} AS country,
+            {_field("Invoice")} AS invoice,
+            {_field("StockCode")} AS stock_code,
+            {_field("Description")} AS description,
+            {_whole_number("Quantity")} AS quantity,
+            {_field("InvoiceDate")} AS invoice_date,
+            try_cast(regexp_extract({_field("Price")}, '^-?\d+(\.\d+)?$') AS DECIMAL(12,4))
+                AS price,
+            {_whole_number("Customer ID")} AS customer_id,
+            {_field("Country")} AS country,
             len(fields) <> len(column_names) AS malformed,
-            quantity IS NULL AND {_csv_field_sql('Quantity')} IS NOT NULL
-                OR price IS NULL AND {_csv_field_sql('Price')} IS NOT NULL
-                OR customer_id IS NULL AND {_csv_field_sql('Customer ID')} IS NOT NULL AS bad_number
+            quantity IS NULL AND {_field("Quantity")} IS NOT NULL
+                OR price IS NULL AND {_field("Price")} IS NOT NULL
+                OR customer_id IS NULL AND {_field("Customer ID")} IS NOT NULL AS bad_number
         FROM csv_lines JOIN csv_headers USING (file_id) WHERE number > 1""",
     "csv_measured": measured_sql("csv_records"),
-    "feed": measured_sql("(SELECT DISTINCT *, make_timestamp(epoch_us(posted_at))::DATE AS posted_date FROM invoice_feed)"),
+    "posted": """
+        SELECT DISTINCT *, make_timestamp(epoch_us(posted_at))::DATE AS posted_date
+        FROM invoice_feed""",
+    "feed": measured_sql("posted"),
     "measured": measured_sql("invoice_lines"),
     "sales": "SELECT * FROM measured WHERE is_sale",
     "sales_with_feed": "SELECT * FROM sales UNION ALL BY NAME SELECT * FROM feed WHERE is_sale",
@@ -152,8 +117,9 @@ SHARED_SQL = {
     "buyers": customers_sql("sales"),
     "calendar": """
         SELECT DISTINCT day AS date_key, day AS full_date, strftime(day, '%W')::INT AS week_number,
-            monthname(day) AS month_name, month(day)::INT AS month_number, quarter(day)::INT AS quarter,
-            year(day)::INT AS year, (isodow(day) > 5)::INT AS is_weekend
+            monthname(day) AS month_name, month(day)::INT AS month_number,
+            quarter(day)::INT AS quarter, year(day)::INT AS year,
+            (isodow(day) > 5)::INT AS is_weekend
         FROM sales WHERE day IS NOT NULL""",
     "wide": """
         SELECT s.invoice, s.quantity, s.price, s.revenue, calendar.*,
@@ -164,10 +130,11 @@ SHARED_SQL = {
         JOIN buyers ON buyers.customer_id = s.customer_id""",
     "pareto": f"""
         SELECT stock_code, description, total_revenue,
-            {percent_sql('total_revenue', 'sum(total_revenue) OVER ()')} AS pct_of_total,
-            {percent_sql('sum(total_revenue) OVER best_first', 'sum(total_revenue) OVER ()')} AS cumulative_pct,
+            {percent_sql("total_revenue", _ALL_REVENUE)} AS pct_of_total,
+            {percent_sql("sum(total_revenue) OVER best_first", _ALL_REVENUE)} AS cumulative_pct,
             ['A - Top 80%', 'B - Next 15%', 'C - Bottom 5%'][
-                coalesce(1 + (cumulative_pct > 80)::INT + (cumulative_pct > 95)::INT, 3)] AS abc_class
+                coalesce(1 + (cumulative_pct > 80)::INT + (cumulative_pct > 95)::INT, 3)
+            ] AS abc_class
         FROM products WHERE stock_code IS NOT NULL
         WINDOW best_first AS (ORDER BY total_revenue DESC)""",
     "contents": "SELECT DISTINCT invoice, stock_code FROM sales WHERE stock_code IS NOT NULL",
@@ -175,7 +142,7 @@ SHARED_SQL = {
 
 
 def sql(statement: str, **own: str) -> str:
-    """A complete DuckDB query: ``statement``, the subqueries in ``own``, and the shared ones used."""
+    """A complete query: ``statement``, after the subqueries it uses, shared or in ``own``."""
     subqueries = {**SHARED_SQL, **own}
     used: list[str] = []
     for name in reversed(subqueries):

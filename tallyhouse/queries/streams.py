@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import layers
-from tallyhouse.queries._common import (
-    SALE_SQL,
-    TOTAL_SQL,
-    empty_warehouse,
-    percent_sql,
-    rules_in,
-    sales_in,
-    sql,
-    unpacked_exports,
-)
+from tallyhouse.queries.shared_sql import SALE_SQL, TOTAL_SQL, percent_sql, sql
+from tallyhouse.queries.starting_points import empty_warehouse, rules_in, sales_in, unpacked_exports
 from tallyhouse.sources import inputs
-from tallyhouse.sources.exports import archived_file_id
+from tallyhouse.sources.archive import archived_file_id
 from tallyhouse.streaming import cancellations, ingest, totals
 from tallyhouse.streaming.feed import read_feed
 
@@ -26,7 +18,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV exports into staging and the sales as they land, and total what each one brought."""
+    """Load CSV exports into staging and the sales as they land, and total what each brought."""
     warehouse = empty_warehouse(spark)
     ingest.load_files(warehouse, unpacked_exports(spark, data_dir)).awaitTermination()
     files = ingest.loaded_files(warehouse.snapshot())
@@ -34,7 +26,8 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LOAD_FILES_SQL = sql(f"""
-    SELECT file_id, count(*) AS staged_rows, count(*) FILTER (is_sale) AS sales_rows, {_SALES_TOTAL_SQL} AS revenue
+    SELECT file_id, count(*) AS staged_rows, count(*) FILTER (is_sale) AS sales_rows,
+        {_SALES_TOTAL_SQL} AS revenue
     FROM csv_measured GROUP BY file_id""")
 
 
@@ -45,7 +38,8 @@ def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(ingest.FEED_SALES)
 
 
-STREAM_CLEAN_SALES_SQL = sql(f"SELECT line_id, {SALE_SQL}, (posted_date - day)::INT AS days_late FROM feed WHERE is_sale")
+STREAM_CLEAN_SALES_SQL = sql(f"""
+    SELECT line_id, {SALE_SQL}, (posted_date - day)::INT AS days_late FROM feed WHERE is_sale""")
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +50,8 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DAILY_KPIS_SQL = sql(f"""
-    SELECT day AS sale_date, count(*) AS total_lines, count(*) FILTER (cancelled) AS cancelled_lines,
+    SELECT day AS sale_date, count(*) AS total_lines,
+        count(*) FILTER (cancelled) AS cancelled_lines,
         {_SALES_TOTAL_SQL} AS revenue, count(DISTINCT invoice) FILTER (is_sale) AS orders,
         count(DISTINCT customer_id) FILTER (is_sale) AS customers
     FROM feed GROUP BY day""")
@@ -89,7 +84,8 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CUSTOMER_SPEND_SQL = sql(f"""
     SELECT customer_id, {TOTAL_SQL} AS total_spend,
-        sum(if(line_id IS NULL, 0, revenue))::DECIMAL(28,2) AS feed_spend, max(day) AS last_sale_date
+        sum(if(line_id IS NULL, 0, revenue))::DECIMAL(28,2) AS feed_spend,
+        max(day) AS last_sale_date
     FROM sales_with_feed GROUP BY customer_id""")
 
 
@@ -103,13 +99,13 @@ def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CANCELLATION_ALERTS_SQL = sql(f"""
     SELECT stock_code, posted_date - back::INT AS window_start, count(*) AS total_lines,
         count(*) FILTER (cancelled) AS cancelled_lines,
-        {percent_sql('cancelled_lines', 'total_lines')} AS cancellation_rate_pct
+        {percent_sql("cancelled_lines", "total_lines")} AS cancellation_rate_pct
     FROM (SELECT *, unnest(range(7)) AS back FROM feed WHERE stock_code IS NOT NULL)
     GROUP BY 1, 2 HAVING total_lines >= 10 AND 5 * cancelled_lines >= total_lines""")
 
 
 def stream_cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live cancellations paired with the customer's purchases of the product in the 30 days before."""
+    """Live cancellations paired with the customer's purchases of the product in 30 days before."""
     warehouse = empty_warehouse(spark)
     cancellations.cancellation_matches(_feed(spark, data_dir), warehouse).awaitTermination()
     return warehouse.table(cancellations.MATCHES)
@@ -119,4 +115,5 @@ STREAM_CANCELLATION_MATCHES_SQL = sql("""
     SELECT c.line_id AS cancel_line_id, s.line_id AS sale_line_id, customer_id, stock_code,
         (epoch_us(c.posted_at) - epoch_us(s.posted_at)) // 1000000 AS seconds_after
     FROM feed c JOIN feed s USING (customer_id, stock_code)
-    WHERE c.cancelled AND s.is_sale AND c.posted_at BETWEEN s.posted_at AND s.posted_at + INTERVAL 720 HOUR""")
+    WHERE c.cancelled AND s.is_sale
+        AND c.posted_at BETWEEN s.posted_at AND s.posted_at + INTERVAL 720 HOUR""")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import cancellations, pareto, supply_chain
-from tallyhouse.queries._common import TOTAL_SQL, categorized_star_in, percent_sql, sql, star_in
+from tallyhouse.queries.shared_sql import TOTAL_SQL, percent_sql, sql
+from tallyhouse.queries.starting_points import categorized_star_in, star_in
 from tallyhouse.sources import inputs
 
 _CUTOFF_SQL = """(
-    SELECT (date_trunc('month', max(day)) - INTERVAL 6 MONTH)::DATE + (day(max(day)) - 1)::INT FROM sales)"""
+    SELECT (date_trunc('month', max(day)) - INTERVAL 6 MONTH)::DATE + (day(max(day)) - 1)::INT
+    FROM sales)"""
 _CANCELLED_PCT_SQL = percent_sql("count(*) FILTER (cancelled)", "count(*)")
 
 
@@ -35,7 +37,7 @@ def abc_sku_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ABC_SKU_SHARE_SQL = f"""
-    SELECT *, {percent_sql('sku_count', 'sum(sku_count) OVER ()', 1)} AS pct_of_skus,
+    SELECT *, {percent_sql("sku_count", "sum(sku_count) OVER ()", 1)} AS pct_of_skus,
         (MAP {pareto.ADVICE})[abc_class] AS action
     FROM ({ABC_SUMMARY_SQL})"""
 
@@ -47,7 +49,7 @@ def pareto_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARETO_HEADLINE_SQL = sql(f"""
     SELECT count(*) FILTER (abc_class LIKE 'A%') AS a_sku_count, count(*) AS total_skus,
-        ({percent_sql('a_sku_count', 'total_skus', 0)})::INT AS a_sku_pct
+        ({percent_sql("a_sku_count", "total_skus", 0)})::INT AS a_sku_pct
     FROM pareto HAVING a_sku_count > 0""")
 
 
@@ -58,14 +60,18 @@ def abc_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ABC_CLASS_MIGRATION_SQL = sql(
     """
-    SELECT coalesce(cur.year, prev.year + 1)::INT AS year, coalesce(prev.class, 'none') AS previous_class,
+    SELECT coalesce(cur.year, prev.year + 1)::INT AS year,
+        coalesce(prev.class, 'none') AS previous_class,
         coalesce(cur.class, 'none') AS abc_class, count(*) AS sku_count,
         coalesce(sum(cur.earned), 0)::DECIMAL(28,2) AS revenue
-    FROM yearly cur FULL JOIN yearly prev ON cur.stock_code = prev.stock_code AND cur.year = prev.year + 1
-    WHERE coalesce(cur.year, prev.year + 1) IN (SELECT year FROM yearly INTERSECT SELECT year + 1 FROM yearly)
+    FROM yearly cur
+    FULL JOIN yearly prev ON cur.stock_code = prev.stock_code AND cur.year = prev.year + 1
+    WHERE coalesce(cur.year, prev.year + 1)
+        IN (SELECT year FROM yearly INTERSECT SELECT year + 1 FROM yearly)
     GROUP BY 1, 2, 3""",
     yearly=f"""
-    SELECT *, {percent_sql('sum(earned) OVER (own ORDER BY earned DESC)', 'sum(earned) OVER own')} AS pct,
+    SELECT *, {percent_sql("sum(earned) OVER (own ORDER BY earned DESC)", "sum(earned) OVER own")}
+        AS pct,
         CASE WHEN pct <= 80 THEN 'A' WHEN pct <= 95 THEN 'B' ELSE 'C' END AS class
     FROM (SELECT year(day) AS year, stock_code, sum(revenue) AS earned FROM sales
           WHERE day IS NOT NULL AND stock_code IS NOT NULL GROUP BY ALL)
@@ -119,7 +125,8 @@ CATEGORY_SEASONAL_INDEX_SQL = sql(
     """
     SELECT category_bucket, month(start)::INT AS month_number, avg(units) AS avg_qty,
         avg(units) / any_value(overall) AS seasonal_index,
-        row_number() OVER (PARTITION BY category_bucket ORDER BY avg(units) DESC, month_number) = 1 AS is_peak
+        row_number() OVER (PARTITION BY category_bucket ORDER BY avg(units) DESC, month_number) = 1
+            AS is_peak
     FROM series GROUP BY category_bucket, month_number""",
     sold="""
     SELECT category_bucket, date_trunc('month', date_key) AS start, sum(quantity) AS units
@@ -128,7 +135,8 @@ CATEGORY_SEASONAL_INDEX_SQL = sql(
     SELECT category_bucket, start, coalesce(units, 0) AS units,
         avg(coalesce(units, 0)) OVER (PARTITION BY category_bucket) AS overall
     FROM (SELECT DISTINCT category_bucket,
-              unnest((SELECT generate_series(min(start), max(start), INTERVAL 1 MONTH) FROM sold)) AS start
+              unnest((SELECT generate_series(min(start), max(start), INTERVAL 1 MONTH) FROM sold))
+                  AS start
           FROM sold)
     LEFT JOIN sold USING (category_bucket, start)""",
 )
@@ -144,10 +152,13 @@ DEMAND_VARIABILITY_SQL = sql(
     SELECT stock_code, abc_class, count(*)::INT AS months, count(units)::INT AS active_months,
         avg(coalesce(units, 0)) AS mean_qty, stddev_pop(coalesce(units, 0)) / mean_qty AS variation
     FROM (SELECT stock_code,
-              unnest(generate_series(min(start), (SELECT max(start) FROM sold), INTERVAL 1 MONTH)) AS start
+              unnest(generate_series(min(start), (SELECT max(start) FROM sold), INTERVAL 1 MONTH))
+                  AS start
           FROM sold GROUP BY stock_code)
     LEFT JOIN sold USING (stock_code, start) JOIN pareto USING (stock_code) GROUP BY 1, 2""",
-    sold="SELECT stock_code, date_trunc('month', day) AS start, sum(quantity) AS units FROM sales GROUP BY ALL",
+    sold="""
+    SELECT stock_code, date_trunc('month', day) AS start, sum(quantity) AS units
+    FROM sales GROUP BY ALL""",
 )
 
 
@@ -157,9 +168,10 @@ def country_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTRY_CONCENTRATION_SQL = sql(f"""
-    SELECT country, count(DISTINCT customer_id) AS num_customers, count(DISTINCT invoice) AS num_orders,
+    SELECT country, count(DISTINCT customer_id) AS num_customers,
+        count(DISTINCT invoice) AS num_orders,
         {TOTAL_SQL} AS total_revenue,
-        {percent_sql('total_revenue', 'SELECT sum(revenue) FROM sales')} AS pct_of_total_revenue
+        {percent_sql("total_revenue", "SELECT sum(revenue) FROM sales")} AS pct_of_total_revenue
     FROM wide GROUP BY country ORDER BY total_revenue DESC, country NULLS FIRST LIMIT 20""")
 
 
@@ -171,7 +183,7 @@ def product_country_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 PRODUCT_COUNTRY_DEPENDENCE_SQL = sql(f"""
     SELECT stock_code, total_revenue, count(*) AS num_countries,
         first(country ORDER BY earned DESC, country NULLS FIRST) AS top_country,
-        {percent_sql('max(earned)', 'total_revenue')} AS top_country_pct,
+        {percent_sql("max(earned)", "total_revenue")} AS top_country_pct,
         sum((earned / total_revenue) ** 2) AS concentration
     FROM (SELECT stock_code, country, sum(revenue) AS earned FROM wide GROUP BY ALL)
     JOIN products USING (stock_code) WHERE total_revenue > 0 GROUP BY 1, 2""")
@@ -183,8 +195,10 @@ def cancellation_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CANCELLATION_BY_PRODUCT_SQL = sql(f"""
-    SELECT stock_code, description, count(*) AS total_lines, count(*) FILTER (cancelled) AS cancelled_lines,
-        count(*) FILTER (NOT cancelled) AS completed_lines, {_CANCELLED_PCT_SQL} AS cancellation_rate_pct
+    SELECT stock_code, description, count(*) AS total_lines,
+        count(*) FILTER (cancelled) AS cancelled_lines,
+        count(*) FILTER (NOT cancelled) AS completed_lines,
+        {_CANCELLED_PCT_SQL} AS cancellation_rate_pct
     FROM measured WHERE stock_code IS NOT NULL GROUP BY 1, 2 HAVING total_lines >= 10
     ORDER BY 6 DESC, stock_code, description NULLS FIRST LIMIT 30""")
 
@@ -211,7 +225,8 @@ NET_REVENUE_BY_MONTH_SQL = sql("""
         sum(if(is_sale, 0, abs(revenue)))::DECIMAL(28,2) AS cancelled_value,
         (gross_revenue - cancelled_value)::DECIMAL(28,2) AS net_revenue
     FROM measured
-    WHERE day IS NOT NULL AND (is_sale OR cancelled AND customer_id IS NOT NULL AND quantity <> 0 AND price > 0)
+    WHERE day IS NOT NULL
+        AND (is_sale OR cancelled AND customer_id IS NOT NULL AND quantity <> 0 AND price > 0)
     GROUP BY 1, 2 ORDER BY 1, 2""")
 
 
@@ -224,5 +239,6 @@ MATCH_CANCELLATIONS_SQL = sql("""
     SELECT c.invoice, c.stock_code, c.customer_id, c.quantity, c.day AS cancel_date,
         s.invoice AS sale_invoice, s.day AS sale_date, (c.day - s.day)::INT AS days_after
     FROM (SELECT *, row_number() OVER () AS line FROM measured WHERE cancelled) c
-    LEFT JOIN sales s ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.day <= c.day
+    LEFT JOIN sales s
+        ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.day <= c.day
     QUALIFY row_number() OVER (PARTITION BY line ORDER BY s.day DESC, s.invoice DESC) = 1""")

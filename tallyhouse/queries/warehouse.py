@@ -1,4 +1,4 @@
-"""Whole jobs that build, change, query or export a stored warehouse."""
+"""Whole jobs that build, query or export a stored warehouse."""
 
 from pathlib import Path
 
@@ -10,26 +10,20 @@ from tallyhouse.analytics.dashboard import slicer_cards
 from tallyhouse.functions.literals import constant
 from tallyhouse.operators.dimensions import HIGH_VALUE
 from tallyhouse.operators.star import build_star
-from tallyhouse.plans import analyses, bi_export, deliveries, layers, refresh, report, restatements
+from tallyhouse.plans import analyses, bi_export, refresh, report
 from tallyhouse.plans import sql as warehouse_sql
 from tallyhouse.queries import dashboard, supply_chain
-from tallyhouse.queries._common import (
-    SALE_SQL,
-    TOTAL_SQL,
-    customers_sql,
-    empty_warehouse,
-    measured_sql,
-    products_sql,
-    refreshed_warehouse,
+from tallyhouse.queries.shared_sql import TOTAL_SQL, sql
+from tallyhouse.queries.starting_points import (
+    modelled_warehouse,
     rules_in,
     sales_in,
-    sql,
+    staged_warehouse,
     unpacked_exports,
 )
-from tallyhouse.sources import inputs
 from tallyhouse.sources.scratch import new_location
 
-COUNTRY_PRODUCTS_SCRIPT = Path(__file__).with_name("country_products.sql")
+COUNTRY_PRODUCTS_SCRIPT = f"file:{Path(__file__).with_name('country_products.sql')}"
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +45,20 @@ BUILD_WAREHOUSE_SQL = sql(
 
 def run_supply_chain_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse, store the five supply-chain analyses in it, and list their findings."""
-    return analyses.digest(analyses.run_supply_chain_analyses(refreshed_warehouse(spark, data_dir)))
+    return analyses.digest(analyses.run_supply_chain_analyses(modelled_warehouse(spark, data_dir)))
 
 
+_MONTH_LABEL_SQL = "printf('%04d-%02d', year, month_number)"
+
 RUN_SUPPLY_CHAIN_ANALYSES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS analysis, (row_number() OVER ())::INT AS position, {subject} AS subject,
         {detail} AS detail, {measure}::DECIMAL(28,2) AS measure
-    FROM ({getattr(supply_chain, f'{name.upper()}_SQL')})"""
+    FROM ({getattr(supply_chain, name.upper() + "_SQL")})"""
     for name, subject, detail, measure in [
         ("abc_analysis", "stock_code", "abc_class", "total_revenue"),
         ("slow_movers", "stock_code", "category_bucket", "total_qty_sold"),
-        ("monthly_seasonality", "printf('%04d-%02d', year, month_number)", "month_name", "total_revenue"),
+        ("monthly_seasonality", _MONTH_LABEL_SQL, "month_name", "total_revenue"),
         ("country_concentration", "country", "NULL", "pct_of_total_revenue"),
         ("cancellation_by_product", "stock_code", "description", "cancellation_rate_pct"),
     ]
@@ -71,42 +67,48 @@ RUN_SUPPLY_CHAIN_ANALYSES_SQL = " UNION ALL ".join(
 
 def report_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse, write its dashboard as one JSON file, and read each value back."""
-    warehouse = refreshed_warehouse(spark, data_dir)
+    warehouse = modelled_warehouse(spark, data_dir)
     path = warehouse.root.path_of("reports/dashboard.json")
     report.write_report(warehouse.snapshot(), path)
     return report.read_report(spark, path)
 
 
-def _section_sql(section: str, dataset: str, text: str | None, *numbers: str) -> str:
-    """The values of one report section. A number is a column name, or ``field=column``."""
+def _section_sql(section: str, dataset: str, text: str | None, numbers: str = "revenue") -> str:
+    """The values of a report section. ``numbers`` lists column names, or ``field=column``."""
     year_key = "year::VARCHAR" if section.endswith("ByYear") else "'all'"
     fields = [f"('{text}', {text}, NULL)"] if text else []
-    fields += [f"('{name.split('=')[0]}', NULL, {name.split('=')[-1]}::DECIMAL(28,2))" for name in numbers]
+    for field, _, column in (number.partition("=") for number in numbers.split()):
+        fields.append(f"('{field}', NULL, {column or field}::DECIMAL(28,2))")
     return f"""
         SELECT '{section}' AS section, {year_key} AS year_key,
             (row_number() OVER (PARTITION BY {year_key} ORDER BY place))::INT AS position,
-            unnest([{', '.join(fields)}]
-                ::STRUCT(field VARCHAR, text_value VARCHAR, number_value DECIMAL(28,2))[], recursive := true)
+            unnest([{", ".join(fields)}]
+                ::STRUCT(field VARCHAR, text_value VARCHAR, number_value DECIMAL(28,2))[],
+                recursive := true)
         FROM (SELECT *, row_number() OVER () AS place FROM ({dataset}))"""
 
 
+_CARDS = "revenue=total_revenue orders=total_orders customers=total_customers"
+_CANCELLATIONS = "total=total_lines cancelled rate=cancel_rate"
+_SEGMENTS = ("customer_segment", "revenue num_customers")
+
 REPORT_DOCUMENT_SQL = " UNION ALL ".join(
     _section_sql(*section)
     for section in [
-        ("kpi", dashboard.KPI_TOTALS_SQL, None, "revenue=total_revenue", "orders=total_orders", "customers=total_customers"),
-        ("cancelSummary", supply_chain.CANCELLATION_SUMMARY_SQL, None, "total=total_lines", "cancelled", "rate=cancel_rate"),
-        ("monthly", dashboard.MONTHLY_REVENUE_SQL, "month_name", "year", "month_number", "revenue"),
-        ("topProducts", dashboard.TOP_PRODUCTS_SQL, "description", "revenue"),
-        ("countries", dashboard.TOP_COUNTRIES_SQL, "country", "revenue"),
-        ("categories", dashboard.CATEGORY_REVENUE_SQL, "category_bucket", "revenue"),
-        ("segments", dashboard.SEGMENT_REVENUE_SQL, "customer_segment", "revenue", "num_customers"),
-        ("abc", supply_chain.ABC_SUMMARY_SQL, "abc_class", "sku_count", "revenue"),
-        ("yearlyKpis", dashboard.KPIS_BY_YEAR_SQL, None, "year", "revenue", "orders", "customers"),
-        ("monthlyByYear", dashboard.MONTHLY_REVENUE_SQL, "month_name", "month_number", "revenue"),
-        ("topProductsByYear", dashboard.TOP_PRODUCTS_BY_YEAR_SQL, "description", "revenue"),
-        ("countryByYear", dashboard.TOP_COUNTRIES_BY_YEAR_SQL, "country", "revenue"),
-        ("categoryByYear", dashboard.CATEGORY_REVENUE_BY_YEAR_SQL, "category_bucket", "revenue"),
-        ("segmentByYear", dashboard.SEGMENT_REVENUE_BY_YEAR_SQL, "customer_segment", "revenue", "num_customers"),
+        ("kpi", dashboard.KPI_TOTALS_SQL, None, _CARDS),
+        ("cancelSummary", supply_chain.CANCELLATION_SUMMARY_SQL, None, _CANCELLATIONS),
+        ("monthly", dashboard.MONTHLY_REVENUE_SQL, "month_name", "year month_number revenue"),
+        ("topProducts", dashboard.TOP_PRODUCTS_SQL, "description"),
+        ("countries", dashboard.TOP_COUNTRIES_SQL, "country"),
+        ("categories", dashboard.CATEGORY_REVENUE_SQL, "category_bucket"),
+        ("segments", dashboard.SEGMENT_REVENUE_SQL, *_SEGMENTS),
+        ("abc", supply_chain.ABC_SUMMARY_SQL, "abc_class", "sku_count revenue"),
+        ("yearlyKpis", dashboard.KPIS_BY_YEAR_SQL, None, "year revenue orders customers"),
+        ("monthlyByYear", dashboard.MONTHLY_REVENUE_SQL, "month_name", "month_number revenue"),
+        ("topProductsByYear", dashboard.TOP_PRODUCTS_BY_YEAR_SQL, "description"),
+        ("countryByYear", dashboard.TOP_COUNTRIES_BY_YEAR_SQL, "country"),
+        ("categoryByYear", dashboard.CATEGORY_REVENUE_BY_YEAR_SQL, "category_bucket"),
+        ("segmentByYear", dashboard.SEGMENT_REVENUE_BY_YEAR_SQL, *_SEGMENTS),
     ]
 )
 
@@ -121,26 +123,33 @@ _CATEGORY_MIX_QUERY = """
     GROUP BY ALL"""
 
 
-def query_warehouse(spark: SparkSession, data_dir: str, year: int = 2024, segment: str = HIGH_VALUE) -> DataFrame:
-    """Build a warehouse and ask it, in SQL with bound parameters, what a segment bought in a year."""
-    tables = refreshed_warehouse(spark, data_dir).snapshot()
-    return warehouse_sql.query_warehouse(tables, _CATEGORY_MIX_QUERY, {"year": year, "segment": segment})
+def query_warehouse(
+    spark: SparkSession, data_dir: str, year: int = 2024, segment: str = HIGH_VALUE
+) -> DataFrame:
+    """Build a warehouse and ask it, in SQL with parameters, what a segment bought in a year."""
+    tables = modelled_warehouse(spark, data_dir).snapshot().all_tables()
+    tables[schemas.SALES] = sales_in(spark, data_dir)
+    args = {"year": year, "segment": segment}
+    return warehouse_sql.query_warehouse(spark, tables, _CATEGORY_MIX_QUERY, args)
 
 
 QUERY_WAREHOUSE_SQL = sql(f"""
-    SELECT quarter, is_weekend, category_bucket, count(DISTINCT invoice) AS num_orders, {TOTAL_SQL} AS revenue
-    FROM wide WHERE year = 2024 AND customer_segment = 'High Value' AND stock_code IS NOT NULL GROUP BY ALL""")
+    SELECT quarter, is_weekend, category_bucket, count(DISTINCT invoice) AS num_orders,
+        {TOTAL_SQL} AS revenue
+    FROM wide WHERE year = 2024 AND customer_segment = 'High Value' AND stock_code IS NOT NULL
+    GROUP BY ALL""")
 
 
-def run_sql_script(spark: SparkSession, data_dir: str, script: str = f"file:{COUNTRY_PRODUCTS_SCRIPT}") -> DataFrame:
-    """Run a SQL file with the invoice lines as ``stg_retail``, and list what each statement gave."""
-    inputs.invoice_lines(spark, data_dir).createOrReplaceTempView(schemas.STAGING)
+def run_sql_script(
+    spark: SparkSession, data_dir: str, script: str = COUNTRY_PRODUCTS_SCRIPT
+) -> DataFrame:
+    """Run a SQL file with the invoice lines as staging, and list what each statement gave."""
     statements = [
         {"statement_no": result.number, "keyword": result.keyword, "result_rows": result.row_count}
-        for result in warehouse_sql.run_sql_script(empty_warehouse(spark), script)
+        for result in warehouse_sql.run_sql_script(staged_warehouse(spark, data_dir), script)
     ]
-    listing = constant(statements, "array<struct<statement_no:int,keyword:string,result_rows:bigint>>")
-    return spark.range(1).select(F.inline(listing))
+    entry = "struct<statement_no:int,keyword:string,result_rows:bigint>"
+    return spark.range(1).select(F.inline(constant(statements, f"array<{entry}>")))
 
 
 RUN_SQL_SCRIPT_SQL = sql(
@@ -160,64 +169,8 @@ def publish_bi_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_BI_MODEL_SQL = sql(f"""
-    SELECT coalesce(year(day)::VARCHAR, 'all') AS slicer, count(*) AS fact_rows, {TOTAL_SQL} AS revenue,
-        count(DISTINCT invoice) AS orders, count(DISTINCT customer_id) AS customers
-    FROM sales GROUP BY ROLLUP (year(day)) HAVING grouping(year(day)) = 1 OR year(day) IS NOT NULL""")
-
-
-def merge_restated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales, then merge corrected, withdrawn and missed invoices into them."""
-    warehouse = empty_warehouse(spark)
-    layers.clean(warehouse, inputs.invoice_lines(spark, data_dir))
-    restatements.merge_restatements(warehouse, inputs.invoice_restatements(spark, data_dir))
-    return warehouse.table(schemas.SALES).select(*schemas.SALES_COLUMNS, "revision")
-
-
-MERGE_RESTATED_INVOICES_SQL = sql(
-    f"""
-    SELECT {SALE_SQL}, 0 AS revision FROM sales ANTI JOIN invoice_restatements USING (invoice)
-    UNION ALL
-    SELECT {SALE_SQL}, revision FROM restated
-    WHERE is_sale AND invoice NOT IN (SELECT invoice FROM restated WHERE voided)""",
-    restated=measured_sql("""(
-        SELECT DISTINCT * FROM invoice_restatements
-        QUALIFY revision = max(revision) OVER (PARTITION BY invoice))"""),
-)
-
-
-def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the product dimension, update it from the feed with its keys kept, and show the changes."""
-    warehouse = empty_warehouse(spark)
-    with warehouse.change() as before:
-        layers.store_dim_product(before, sales_in(spark, data_dir), rules_in(spark, data_dir))
-    deliveries.apply_delivery(warehouse, inputs.invoice_feed(spark, data_dir))
-    return deliveries.product_changes(before.table(schemas.DIM_PRODUCT), warehouse.table(schemas.DIM_PRODUCT))
-
-
-UPSERT_DIM_PRODUCT_SQL = sql(
-    """
-    SELECT row_number() OVER (ORDER BY was.product_key NULLS LAST, cur.product_key) AS product_key,
-        cur.stock_code, cur.description, cur.category_bucket,
-        CASE WHEN was.product_key IS NULL THEN 'inserted'
-            WHEN was.description IS DISTINCT FROM cur.description THEN 'updated' ELSE 'unchanged' END AS change_type
-    FROM rebuilt cur LEFT JOIN products was ON was.stock_code IS NOT DISTINCT FROM cur.stock_code""",
-    rebuilt=products_sql("sales_with_feed"),
-)
-
-
-def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customer dimension, update it from the feed, and show who changed segment."""
-    warehouse = empty_warehouse(spark)
-    with warehouse.change() as before:
-        layers.store_dim_customer(before, sales_in(spark, data_dir))
-    deliveries.apply_delivery(warehouse, inputs.invoice_feed(spark, data_dir))
-    return deliveries.customer_changes(before.table(schemas.DIM_CUSTOMER), warehouse.table(schemas.DIM_CUSTOMER))
-
-
-UPSERT_DIM_CUSTOMER_SQL = sql(
-    """
-    SELECT row_number() OVER (ORDER BY was.customer_key NULLS LAST, customer_id) AS customer_key,
-        customer_id, cur.country, cur.customer_segment, was.customer_segment AS previous_segment
-    FROM rebuilt cur LEFT JOIN buyers was USING (customer_id)""",
-    rebuilt=customers_sql("sales_with_feed"),
-)
+    SELECT coalesce(year(day)::VARCHAR, 'all') AS slicer, count(*) AS fact_rows,
+        {TOTAL_SQL} AS revenue, count(DISTINCT invoice) AS orders,
+        count(DISTINCT customer_id) AS customers
+    FROM sales GROUP BY ROLLUP (year(day))
+    HAVING grouping(year(day)) = 1 OR year(day) IS NOT NULL""")

@@ -74,6 +74,10 @@ FACT_SALES = "fact_sales"
 STAR_TABLES = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES)
 CORE_TABLES = (STAGING, SALES, *STAR_TABLES)
 
+# The columns by which the stored sales and the stored fact are split into folders.
+SALE_MONTH = "sale_month"
+SALE_YEAR = "sale_year"
+
 # Tables kept beside the layers for review and for incremental updates.
 QUARANTINE = "rejected_lines"
 MONTHLY_SUMMARY = "monthly_summary"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,11 +18,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# Settings belong to the whole session, so threads that open files take turns in changing them.
+_OPENING_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,6 +62,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def opening_files(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Open a table or start a stream with one listing task per core, and any further settings.
+
+    By default Spark starts a task for every folder, which takes far longer than the listing.
+    """
+    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    with _OPENING_LOCK, temporary_settings(spark, {**listing, **(settings or {})}):
+        yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that small ones share the cluster.
 

@@ -9,8 +9,13 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table is."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Change
+from tallyhouse.sources.warehouse import Change, Split
 
 
-def touched_splits(rows: DataFrame, split_by: str) -> list[int | None]:
+def touched_splits(rows: DataFrame, split_by: str) -> list[Split]:
     """The distinct values of the ``split_by`` column."""
     return [value for (value,) in rows.select(split_by).distinct().collect()]
 
 
-def stored_splits(change: Change, name: str, splits: Sequence[int | None], like: DataFrame) -> DataFrame:
+def stored_splits(change: Change, name: str, splits: Sequence[Split], like: DataFrame) -> DataFrame:
     """The given splits of a table; empty and shaped ``like`` the new rows if there is no table."""
     return change.table(name, splits) if name in change else like.limit(0)
 
@@ -29,7 +29,9 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_anti")
 
 
-def insert_new(change: Change, name: str, rows: DataFrame, keys: Sequence[str], split_by: str) -> DataFrame:
+def insert_new(
+    change: Change, name: str, rows: DataFrame, keys: Sequence[str], split_by: str
+) -> DataFrame:
     """Append one row for each key that the table does not have yet, and return those rows."""
     stored = stored_splits(change, name, touched_splits(rows, split_by), like=rows)
     new = materialize(without_keys(rows.dropDuplicates(list(keys)), stored, keys))
@@ -61,7 +63,7 @@ def accumulate(
     split_by: str,
     measures: Sequence[Column],
 ) -> None:
-    """Combine ``rows`` with the stored rows of equal keys through the aggregates in ``measures``."""
+    """Combine ``rows`` with the stored rows of equal keys, by the aggregates in ``measures``."""
     splits = touched_splits(rows, split_by)
     both = stored_splits(change, name, splits, like=rows).unionByName(rows)
     change.replace_splits(name, both.groupBy(*keys, split_by).agg(*measures), splits, split_by)

@@ -1,6 +1,9 @@
 """Intermediate results, kept where they outlive any executor: ``spark.checkpoint.dir``."""
 
 import tempfile
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,10 @@ from tallyhouse.sources.files import TemporaryFolder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_SETUP_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every machine of the cluster can reach.
@@ -16,14 +23,15 @@ def shared_folder(spark: SparkSession) -> str:
     there the setting is required.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+    with _SETUP_LOCK:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        if in_use is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -32,21 +40,24 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    """A new folder in the shared folder that is removed when its ``with`` block ends."""
-    return TemporaryFolder(spark, shared_folder(spark), label)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def write_and_reopen(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    """Store a frame at a new ``path`` and read it from there in the session ``spark``.
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function that stores a frame as Parquet and reads it back, until the ``with`` block ends.
 
-    A checkpoint inherits its plan's size estimate; a written table has its true size.
+    A table takes longer to write than a checkpoint, but it is smaller, is read by column, and has
+    its true size where a checkpoint inherits an estimate. That pays for large or iterated frames.
     """
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with TemporaryFolder(spark, shared_folder(spark), label) as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            path = folder.path_of(unique_name("table"))
+            frame.write.parquet(path)
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield store

@@ -17,14 +17,18 @@ import re
 import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import opening_files
 from tallyhouse.sources.files import Folder, unique_name
 
+# A value of the integer column by which a table is split into folders.
+Split = int | None
+
 _PUBLISHED = "published"
 _DRAFT = "draft"
 _NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
@@ -39,13 +43,17 @@ class ConflictingChange(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in the manifest. Folders are relative to the warehouse location."""
+    """A table's entry in the manifest.
+
+    ``folders`` are relative to the warehouse location; ``attached`` is a path outside it.
+    """
 
     schema: dict
     folders: list[str]
     split_by: str | None = None
+    attached: str | None = None
 
-    def folders_of(self, splits: Iterable[int | None]) -> list[str]:
+    def folders_of(self, splits: Iterable[Split]) -> list[str]:
         """The folders that hold the given values of the ``split_by`` column."""
         names = {f"{self.split_by}={_NULL_SPLIT if value is None else value}" for value in splits}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
@@ -71,19 +79,29 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def table(self, name: str, splits: Iterable[int | None] | None = None) -> DataFrame:
-        """Read a table, or only the given splits of it."""
+    def paths(self, name: str, splits: Iterable[Split] | None = None) -> list[str]:
+        """Where the Parquet files of a table, or of the given splits of it, are."""
         if name not in self.tables:
             raise LookupError(f"The warehouse at {self.root.path} has no table {name}")
         stored = self.tables[name]
-        schema = StructType.fromJson(stored.schema)
         folders = stored.folders if splits is None else stored.folders_of(splits)
-        if not folders:
+        return [*filter(None, [stored.attached]), *map(self.root.path_of, folders)]
+
+    def table(self, name: str, splits: Iterable[Split] | None = None) -> DataFrame:
+        """Read a table, or only the given splits of it."""
+        paths = self.paths(name, splits)
+        schema = StructType.fromJson(self.tables[name].schema)
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema)
-        if stored.split_by:
+        if self.tables[name].split_by:
             reader = reader.option("basePath", self.root.path_of(f"tables/{name}"))
-        return reader.parquet(*map(self.root.path_of, folders)).to(schema)
+        with opening_files(self.spark):
+            return reader.parquet(*paths).to(schema)
+
+    def all_tables(self) -> dict[str, DataFrame]:
+        """Read every table, by name."""
+        return {name: self.table(name) for name in self.tables}
 
 
 class Change(Snapshot):
@@ -94,10 +112,16 @@ class Change(Snapshot):
         self.base = base
         self._read: set[str] = set()
 
-    def table(self, name: str, splits: Iterable[int | None] | None = None) -> DataFrame:
+    def table(self, name: str, splits: Iterable[Split] | None = None) -> DataFrame:
         self._read.add(name)
         return super().table(name, splits)
 
+    def attach(self, name: str, path: str, schema: StructType) -> None:
+        """Make Parquet data that is stored elsewhere the whole table, without copying it."""
+        self.tables[name] = StoredTable(
+            schema.jsonValue(), [], attached=Folder(self.spark, path).path
+        )
+
     def replace(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         """Make ``rows`` the whole table, split into folders by an integer column if named."""
         folders = self._write(name, rows, split_by)
@@ -108,16 +132,15 @@ class Change(Snapshot):
         self.replace_splits(name, rows, (), split_by)
 
     def replace_splits(
-        self, name: str, rows: DataFrame, splits: Iterable[int | None], split_by: str | None = None
+        self, name: str, rows: DataFrame, splits: Iterable[Split], split_by: str | None = None
     ) -> None:
         """Take the given splits out of a table and append ``rows``. No other split is rewritten."""
         empty = StoredTable(rows.schema.toNullable().jsonValue(), [], split_by)
         stored = self.tables.get(name, empty)
-        rows = rows.to(StructType.fromJson(stored.schema))
-        rows = rows.hint("rebalance", *filter(None, [stored.split_by]))
+        rows = in_few_files(rows.to(StructType.fromJson(stored.schema)), stored.split_by)
         kept = sorted(set(stored.folders) - set(stored.folders_of(splits)))
         added = self._write(name, rows, stored.split_by)
-        self.tables[name] = StoredTable(stored.schema, kept + added, stored.split_by)
+        self.tables[name] = replace(stored, folders=kept + added)
 
     def drop(self, *names: str) -> None:
         """Take tables out of the warehouse, if it has them."""
@@ -143,6 +166,11 @@ class Change(Snapshot):
         return self.root.subfolders(folder) if split_by else [folder]
 
 
+def in_few_files(rows: DataFrame, split_by: str | None) -> DataFrame:
+    """Regroup rows so that a write gives well-sized files. A large split still gets many tasks."""
+    return rows.hint("rebalance", split_by) if split_by else rows.hint("rebalance")
+
+
 def _changed_keys(before: dict, after: dict) -> set[str]:
     return {key for key in before.keys() | after.keys() if before.get(key) != after.get(key)}
 
@@ -208,7 +236,7 @@ class Warehouse:
         """Rewrite a table that many small appends have scattered over many files."""
         with self.change() as change:
             rows, split_by = change.table(name), change.tables[name].split_by
-            change.replace(name, rows.hint("rebalance", *filter(None, [split_by])), split_by)
+            change.replace(name, in_few_files(rows, split_by), split_by)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or abandoned writes, safe to delete while no job is running."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.analytics.cancellations import cancellation_rates
 from tallyhouse.functions.dates import month_id, utc_day
 from tallyhouse.functions.lines import is_cancellation, is_sale
+from tallyhouse.operators.cleaning import only_coded
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import concurrently
 from tallyhouse.sources.merges import stored_splits, touched_splits, upsert
@@ -35,9 +36,7 @@ def cancellation_alerts(
     """
     total_lines, cancelled_lines = F.col("total_lines"), F.col("cancelled_lines")
     alarming = (total_lines >= min_lines) & (cancelled_lines * 100 >= total_lines * min_rate_pct)
-    windowed = feed.dropna(subset="stock_code").withColumn(
-        "window", F.window("posted_at", f"{days} days", "1 day")
-    )
+    windowed = only_coded(feed).withColumn("window", F.window("posted_at", f"{days} days", "1 day"))
     # Counts only grow, so a window that fails this filter has never had an alert to withdraw.
     counts = (
         cancellation_rates(windowed, "stock_code", "window")
@@ -70,16 +69,10 @@ def cancellation_matches(
     window = hours * 3600 * _MICROS_PER_SECOND
 
     def update(change: Change, lines: DataFrame) -> None:
-        if change.notes.setdefault("match_hours", hours) != hours:
-            raise ValueError(f"The stored lines are slotted for {change.notes['match_hours']} hours")
-        new = lines.where(is_sale() | is_cancellation()).select(
-            "line_id",
-            "customer_id",
-            "stock_code",
-            is_cancellation().alias("is_cancelled"),
-            F.unix_micros("posted_at").alias("posted"),
-            F.call_function("div", F.unix_micros("posted_at"), F.lit(window)).alias("slot"),
-        ).dropna()
+        slotted_for = change.notes.setdefault("match_hours", hours)
+        if slotted_for != hours:
+            raise ValueError(f"The stored lines are slotted for {slotted_for} hours")
+        new = _matchable(lines, window)
         nearby = {slot + step for slot in touched_splits(new, "slot") for step in (-1, 0, 1)}
         old = stored_splits(change, MATCHABLE_LINES, sorted(nearby), like=new)
         pairs = _pairs(new, new.unionByName(old), window).unionByName(_pairs(old, new, window))
@@ -92,8 +85,25 @@ def cancellation_matches(
     return write_to_warehouse(feed, warehouse, MATCHES, update, interval)
 
 
+def _matchable(lines: DataFrame, window: int) -> DataFrame:
+    """The sales and cancellations that name a customer and a product, each in its time slot."""
+    return (
+        lines.where(is_sale() | is_cancellation())
+        .select(
+            "line_id",
+            "customer_id",
+            "stock_code",
+            is_cancellation().alias("is_cancelled"),
+            F.unix_micros("posted_at").alias("posted"),
+            F.call_function("div", F.unix_micros("posted_at"), F.lit(window)).alias("slot"),
+        )
+        .dropna()
+    )
+
+
 def _pairs(with_cancellations: DataFrame, with_sales: DataFrame, window: int) -> DataFrame:
     purchase = ["customer_id", "stock_code"]
+    sales = with_sales.where(~F.col("is_cancelled"))
     cancellations = with_cancellations.where("is_cancelled").select(
         *purchase,
         F.explode(F.array(F.col("slot") - 1, "slot")).alias("slot"),
@@ -102,7 +112,7 @@ def _pairs(with_cancellations: DataFrame, with_sales: DataFrame, window: int) ->
     )
     gap = F.col("cancelled") - F.col("posted")
     return (
-        lookup(with_sales.where(~F.col("is_cancelled")), cancellations, [*purchase, "slot"], "inner")
+        lookup(sales, cancellations, [*purchase, "slot"], "inner")
         .where(gap.between(0, window))
         .select(
             "cancel_line_id",

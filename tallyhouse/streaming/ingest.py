@@ -1,15 +1,17 @@
 """Continuous loading and cleaning. ``feed`` is always a stream from ``read_feed``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import utc_day
-from tallyhouse.functions.money import or_zero, total
+from tallyhouse.functions.money import line_total, or_zero
 from tallyhouse.operators.cleaning import clean_sales, rejected_lines
-from tallyhouse.plans.layers import SALE_MONTH, sales_rows
-from tallyhouse.session import concurrently
+from tallyhouse.plans.increments import add_lines
+from tallyhouse.session import concurrently, opening_files
 from tallyhouse.sources.exports import export_lines, parse_exports
 from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tallyhouse.streaming.feed import file_reader
@@ -20,43 +22,49 @@ FEED_QUARANTINE = "feed_rejected_lines"
 
 
 def load_files(
-    warehouse: Warehouse, folder: str, interval: str | None = None, files_per_batch: int | None = None
+    warehouse: Warehouse,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append each CSV export that lands in ``folder`` to staging, and its sales to the sales.
 
-    A file is known by its path, and must be complete when it appears there.
+    If the warehouse has a star, that is kept current too. A file is known by its path, and must be
+    complete when it appears there.
     """
 
-    def append(change: Change, records: DataFrame) -> None:
-        concurrently(
-            change.spark,
-            lambda: change.append(schemas.STAGING, records),
-            lambda: change.append(schemas.SALES, sales_rows(records), SALE_MONTH),
-        )
+    def records(batch: DataFrame) -> DataFrame:
+        return parse_exports(batch).records
 
-    lines = export_lines(file_reader(warehouse.spark, files_per_batch), folder)
-    return write_to_warehouse(
-        lines, warehouse, "load_files", append, interval, prepare=lambda batch: parse_exports(batch).records
-    )
+    with opening_files(warehouse.spark):
+        lines = export_lines(file_reader(warehouse.spark, files_per_batch), folder)
+    append = partial(add_lines, create=[schemas.STAGING, schemas.SALES])
+    return write_to_warehouse(lines, warehouse, "load_files", append, interval, prepare=records)
 
 
 def loaded_files(tables: Snapshot) -> DataFrame:
     """The stored records, sales and revenue of every ``source_file`` that had a record."""
-    staged = tables.table(schemas.STAGING).groupBy("source_file").agg(F.count("*").alias("staged_rows"))
+    staged = (
+        tables.table(schemas.STAGING)
+        .where(F.col("source_file").isNotNull())
+        .groupBy("source_file")
+        .agg(F.count("*").alias("staged_rows"))
+    )
     sold = (
         tables.table(schemas.SALES)
         .groupBy("source_file")
-        .agg(F.count("*").alias("sales_rows"), total("revenue").alias("revenue"))
+        .agg(F.count("*").alias("sales_rows"), line_total("revenue").alias("revenue"))
     )
     return (
-        staged.dropna(subset="source_file")
-        .join(sold, "source_file", "left")
+        staged.join(sold, "source_file", "left")
         .fillna(0, ["sales_rows"])
         .withColumn("revenue", or_zero("revenue"))
     )
 
 
-def clean_feed(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def clean_feed(
+    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append every line either to ``feed_sales`` or, with its reasons, to ``feed_rejected_lines``.
 
     A sale's ``days_late`` runs from its own date to the UTC day on which it was posted.

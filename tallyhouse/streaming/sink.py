@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import temporary_settings
-from tallyhouse.sources.scratch import temporary_folder, write_and_reopen
+from tallyhouse.session import opening_files
+from tallyhouse.sources.scratch import scratch_tables
 from tallyhouse.sources.warehouse import Change, Warehouse
 
 # State lives in RocksDB rather than on the heap, and only its changes are checkpointed.
@@ -44,8 +44,8 @@ def write_to_warehouse(
     def process(batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful operators once, even on a replay. Reading it back in
         # the main session restores adaptive execution, which a stateful stream turns off.
-        with temporary_folder(spark, name) as folder:
-            rows = write_and_reopen(spark, prepare(batch) if prepare else batch, folder.path_of("rows"))
+        with scratch_tables(spark, name) as store:
+            rows = store(prepare(batch) if prepare else batch)
             with warehouse.change() as change:
                 if batch_id > change.notes.get(last_applied, -1):
                     apply(change, rows)
@@ -57,5 +57,5 @@ def write_to_warehouse(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(process)
     )
-    with temporary_settings(spark, STATE_SETTINGS):
+    with opening_files(spark, STATE_SETTINGS):
         return writer.start()

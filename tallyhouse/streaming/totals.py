@@ -4,8 +4,6 @@ Each batch is aggregated and then added to the stored table, which is the only c
 A late line so revises its own day, and only the splits that a batch touches are rewritten.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse import schemas
 from tallyhouse.functions.dates import month_id, utc_day
 from tallyhouse.functions.lines import is_cancellation, is_sale
-from tallyhouse.functions.money import or_zero, total
+from tallyhouse.functions.money import line_total, or_zero, total
 from tallyhouse.operators.cleaning import clean_sales, derive_line_measures
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_each
 from tallyhouse.session import concurrently
 from tallyhouse.sources.merges import accumulate, insert_new
 from tallyhouse.sources.scratch import materialize
@@ -29,95 +27,92 @@ CUSTOMER_SPEND = "customer_spend"
 UNKNOWN = "Unknown"
 
 
-def _sum(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
-
-
-def _total(name: str) -> Column:
-    return or_zero(total(name)).alias(name)
-
-
-def daily_kpis(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def daily_kpis(
+    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``daily_kpis``: lines, cancellations, revenue, orders and customers per sales day.
 
     Distinct counts stay exact because each day's invoices and customers are stored too, in
     ``daily_orders`` and ``daily_customers``; only those not yet there raise a count.
     """
+    return write_to_warehouse(feed, warehouse, DAILY_KPIS, _add_to_daily_kpis, interval)
+
+
+def _add_to_daily_kpis(change: Change, batch: DataFrame) -> None:
+    lines = derive_line_measures(batch).withColumnRenamed("invoice_date", "sale_date")
 
-    def newcomers(change: Change, sales: DataFrame, member: str, measure: str) -> DataFrame:
-        members = sales.select("sale_date", member, month_id("sale_date").alias("month"))
-        new = insert_new(change, f"daily_{measure}", members, ["sale_date", member], "month")
+    def newcomers(member: str, measure: str) -> DataFrame:
+        keys = ["sale_date", member]
+        members = lines.where(is_sale()).select(*keys, month_id("sale_date").alias("month"))
+        new = insert_new(change, f"daily_{measure}", members, keys, "month")
         return new.groupBy("sale_date").agg(F.count("*").alias(measure))
 
-    def update(change: Change, batch: DataFrame) -> None:
-        lines = derive_line_measures(batch).withColumnRenamed("invoice_date", "sale_date")
-        additive = lines.groupBy("sale_date").agg(
+    orders, customers = concurrently(
+        change.spark,
+        lambda: newcomers("invoice", "orders"),
+        lambda: newcomers("customer_id", "customers"),
+    )
+    increments = materialize(
+        lines.withColumn("revenue", F.when(is_sale(), F.col("revenue")))
+        .groupBy("sale_date")
+        .agg(
             F.count("*").alias("total_lines"),
             F.count_if(is_cancellation()).alias("cancelled_lines"),
-            total(F.when(is_sale(), F.col("revenue"))).alias("revenue"),
-        )
-        count_new = partial(newcomers, change, lines.where(is_sale()))
-        distinct = concurrently(
-            change.spark,
-            partial(count_new, "invoice", "orders"),
-            partial(count_new, "customer_id", "customers"),
+            line_total("revenue").alias("revenue"),
         )
-        increments = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), distinct, additive)
-        measures = [
-            _sum("total_lines"),
-            _sum("cancelled_lines"),
-            _total("revenue"),
-            _sum("orders"),
-            _sum("customers"),
-        ]
-        increments = materialize(increments.withColumn("year", F.year("sale_date")))
-        accumulate(change, DAILY_KPIS, increments, ["sale_date"], "year", measures)
-
-    return write_to_warehouse(feed, warehouse, DAILY_KPIS, update, interval)
-
-
-def star_revenue(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+        .unionByName(orders, allowMissingColumns=True)
+        .unionByName(customers, allowMissingColumns=True)
+        .withColumn("year", F.year("sale_date"))
+    )
+    measures = [
+        _sum("total_lines"),
+        _sum("cancelled_lines"),
+        _total("revenue"),
+        _sum("orders"),
+        _sum("customers"),
+    ]
+    accumulate(change, DAILY_KPIS, increments, ["sale_date"], "year", measures)
+
+
+def star_revenue(
+    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``live_revenue`` per UTC posting day, category and segment, from the stored dimensions.
 
     A sale whose product or customer they do not have yet is counted under ``Unknown``.
     """
+    return write_to_warehouse(feed, warehouse, LIVE_REVENUE, _add_to_live_revenue, interval)
+
+
+def _add_to_live_revenue(change: Change, lines: DataFrame) -> None:
+    # Read from the base, so that a dimension replaced meanwhile does not fail this batch.
+    products, customers = map(change.base.table, [schemas.DIM_PRODUCT, schemas.DIM_CUSTOMER])
+    attributes = {
+        "stock_code": products.select("stock_code", "category_bucket"),
+        "customer_id": customers.select("customer_id", "customer_segment"),
+    }
+    sales = clean_sales(lines, keep=["posted_at"]).select(
+        *attributes, utc_day("posted_at").alias("posted_date"), "quantity", "revenue"
+    )
     keys = ["posted_date", "category_bucket", "customer_segment"]
-    measures = [_sum("line_count"), _sum("total_qty"), _total("revenue")]
-
-    def update(change: Change, lines: DataFrame) -> None:
-        # Read from the base, so that a dimension replaced meanwhile does not fail this batch.
-        products = change.base.table(schemas.DIM_PRODUCT).select("stock_code", "category_bucket")
-        customers = change.base.table(schemas.DIM_CUSTOMER).select("customer_id", "customer_segment")
-        sales = clean_sales(lines, keep=["posted_at"]).select(
-            "stock_code",
-            "customer_id",
-            utc_day("posted_at").alias("posted_date"),
-            F.lit(1).alias("line_count"),
-            F.col("quantity").alias("total_qty"),
-            "revenue",
+    increments = materialize(
+        lookup_each(sales, attributes)
+        .fillna(UNKNOWN, ["category_bucket", "customer_segment"])
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("quantity").alias("total_qty"),
+            line_total("revenue").alias("revenue"),
         )
-        increments = (
-            lookup(lookup(sales, products, ["stock_code"]), customers, ["customer_id"])
-            .fillna(UNKNOWN, ["category_bucket", "customer_segment"])
-            .groupBy(*keys)
-            .agg(*measures)
-            .withColumn("year", F.year("posted_date"))
-        )
-        accumulate(change, LIVE_REVENUE, materialize(increments), keys, "year", measures)
-
-    return write_to_warehouse(feed, warehouse, LIVE_REVENUE, update, interval)
-
-
-def _spend(sales: DataFrame, from_feed: bool, buckets: int) -> DataFrame:
-    return sales.groupBy("customer_id").agg(
-        total("revenue").alias("total_spend"),
-        total("revenue" if from_feed else F.lit(0)).alias("feed_spend"),
-        F.max("invoice_date").alias("last_sale_date"),
-        F.pmod(F.hash("customer_id"), F.lit(buckets)).alias("bucket"),
+        .withColumn("year", F.year("posted_date"))
     )
+    measures = [_sum("line_count"), _sum("total_qty"), _total("revenue")]
+    accumulate(change, LIVE_REVENUE, increments, keys, "year", measures)
 
 
-def seed_customer_spend(warehouse: Warehouse, sales: DataFrame | None = None, buckets: int = 16) -> None:
+def seed_customer_spend(
+    warehouse: Warehouse, sales: DataFrame | None = None, buckets: int = 16
+) -> None:
     """Start ``customer_spend`` from the stored sales, or from ``sales``, unless it exists.
 
     The table is split into hash ``buckets``. With more of them, a small batch rewrites less.
@@ -125,17 +120,41 @@ def seed_customer_spend(warehouse: Warehouse, sales: DataFrame | None = None, bu
     with warehouse.change() as change:
         if CUSTOMER_SPEND not in change:
             sales = change.table(schemas.SALES) if sales is None else sales
-            change.append(CUSTOMER_SPEND, _spend(sales, False, buckets), "bucket")
+            change.append(CUSTOMER_SPEND, _spend(sales, buckets, from_feed=False), "bucket")
             change.notes["spend_buckets"] = buckets
 
 
-def customer_spend(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def customer_spend(
+    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``customer_spend``: lifetime spend, the feed's part of it, and the last sale date."""
-    measures = [_total("total_spend"), _total("feed_spend"), F.max("last_sale_date").alias("last_sale_date")]
+    seed_customer_spend(warehouse)
+    return write_to_warehouse(feed, warehouse, CUSTOMER_SPEND, _add_to_spend, interval)
 
-    def update(change: Change, lines: DataFrame) -> None:
-        increments = materialize(_spend(clean_sales(lines), True, change.notes["spend_buckets"]))
-        accumulate(change, CUSTOMER_SPEND, increments, ["customer_id"], "bucket", measures)
 
-    seed_customer_spend(warehouse)
-    return write_to_warehouse(feed, warehouse, CUSTOMER_SPEND, update, interval)
+def _add_to_spend(change: Change, lines: DataFrame) -> None:
+    increments = _spend(clean_sales(lines), change.notes["spend_buckets"], from_feed=True)
+    measures = [
+        _total("total_spend"),
+        _total("feed_spend"),
+        F.max("last_sale_date").alias("last_sale_date"),
+    ]
+    accumulate(change, CUSTOMER_SPEND, materialize(increments), ["customer_id"], "bucket", measures)
+
+
+def _spend(sales: DataFrame, buckets: int, from_feed: bool) -> DataFrame:
+    spend = line_total("revenue")
+    return sales.groupBy("customer_id").agg(
+        spend.alias("total_spend"),
+        or_zero(spend if from_feed else F.lit(None)).alias("feed_spend"),
+        F.max("invoice_date").alias("last_sale_date"),
+        F.pmod(F.hash("customer_id"), F.lit(buckets)).alias("bucket"),
+    )
+
+
+def _sum(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+
+def _total(name: str) -> Column:
+    return or_zero(total(name)).alias(name)

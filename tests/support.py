@@ -144,8 +144,9 @@ def odd_lines(count: int, seed: int) -> list[dict]:
 def odd_feed(count: int, seed: int) -> list[dict]:
     """Odd lines posted over 80 days, out of order, with a tenth of them sent twice."""
     pick = random.Random(seed)
+    times = [FEED_START + timedelta(hours=12 * step) for step in range(160)]
     feed = [
-        {"line_id": index, "posted_at": FEED_START + timedelta(hours=12 * pick.randrange(160)), **row}
+        {"line_id": index, "posted_at": pick.choice(times), **row}
         for index, row in enumerate(odd_lines(count, seed))
     ]
     feed += pick.sample(feed, count // 10)
@@ -172,12 +173,14 @@ def odd_restatements(count: int, seed: int) -> list[dict]:
 
 def odd_tables() -> dict[str, list]:
     """All input tables, filled with odd rows."""
+    # Records that are damaged on purpose: bad numbers, too few fields and too many.
+    damaged = "9,A,MUG,3 doz,,\xa32.5,walk-in,X\n9,A\n9,A,M,2.0,,1,7.0,X,Y\n"
     exports = [
         as_export(odd_lines(60, seed=4)),
         as_export(odd_lines(60, seed=4)),
         as_export(odd_lines(40, seed=5), schemas.LINE_COLUMNS[::-1], "\r\n").rstrip(),
         as_export([]),
-        f"{HEADER}\n\n9,A,MUG,3 doz,,\xa32.5,walk-in,X\n9,A\n9,A,M,2.0,,1,7.0,X,Y\n".encode("latin-1"),
+        f"{HEADER}\n\n{damaged}".encode("latin-1"),
     ]
     rules = [("default", word, name) for word, name in [("xmas", "Seasonal"), ("MUG", "Kitchen")]]
     rules += [("default", "WALL", "Home"), ("default", "TOY", "Kitchen"), ("own", "100%", "Cloth")]
