@@ -85,9 +85,9 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     candidates = lookup(sales, ever_cancelled, purchase, "left_semi")
 
     timeline = (
-        candidates.select(*purchase, line_date().alias("day"), "invoice")
-        .unionByName(cancellations.select(*purchase, "day"), allowMissingColumns=True)
-        .dropna(subset=[*purchase, "day"])
+        only_dated(candidates.withColumn("invoice_date", line_date()))
+        .withColumnRenamed("invoice_date", "day")
+        .unionByName(cancellations.select(*purchase, "day").dropna(), allowMissingColumns=True)
         .groupBy(*purchase, "day")
         .agg(
             F.max("invoice").alias("sale_invoice"),

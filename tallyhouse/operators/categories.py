@@ -60,15 +60,6 @@ def rule_list(rules: Sequence[Rule]) -> Column:
     return constant([rule._asdict() for rule in sorted(rules)], _RULE_LIST)
 
 
-def _with_matches(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``matches``: the rules whose keyword the description contains, whatever the case."""
-    folded = rule_list([rule._replace(keyword=rule.keyword.upper()) for rule in rules])
-    matches = F.filter(folded, lambda rule: F.col("_text").contains(rule["keyword"]))
-    return frame.withColumn("_text", F.upper("description")).select(
-        *frame.columns, matches.alias("matches")
-    )
-
-
 def categorize_products(
     products: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, other: str = OTHER
 ) -> DataFrame:
@@ -76,16 +67,22 @@ def categorize_products(
 
     Keywords are literal and match inside words, so ``STEAM IRON`` is in the category of ``TEA``.
     """
-    category = F.coalesce(F.get("matches", 0)["category"], F.lit(other))
-    return _with_matches(products, rules).withColumn("category_bucket", category).drop("matches")
+    category = F.when(F.col("_text").isNull(), other)
+    for rule in sorted(rules):
+        category = category.when(F.contains("_text", F.lit(rule.keyword.upper())), rule.category)
+    in_upper_case = products.withColumn("_text", F.upper("description"))
+    return in_upper_case.withColumn("category_bucket", category.otherwise(other)).drop("_text")
 
 
 def match_rule_sets(products: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per input row and ``rule_set``, with that set's ``matches``, the winner first."""
     rule_sets = constant(sorted({rule.rule_set for rule in rules}), "array<string>")
+    in_upper_case = rule_list([rule._replace(keyword=rule.keyword.upper()) for rule in rules])
+    matches = F.filter(in_upper_case, lambda rule: F.contains("_text", rule["keyword"]))
     own = F.filter("matches", lambda rule: rule["rule_set"] == F.col("rule_set"))
     return (
-        _with_matches(products, rules)
+        products.withColumn("_text", F.upper("description"))
+        .select(*products.columns, matches.alias("matches"))
         .withColumn("rule_set", F.explode(rule_sets))
         .withColumn("matches", own)
     )

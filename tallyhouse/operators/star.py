@@ -55,6 +55,10 @@ class Star(ABC):
     def dates(self) -> DataFrame:
         """The cheapest table that has every sale's ``date_key``."""
 
+    def products_among(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """The ``products`` whose keys are in a few materialized ``rows``."""
+        return self.products(*attributes).join(rows, "product_key", "left_semi")
+
     def revenue_by(self, *keys: str) -> DataFrame:
         """The ``revenue`` of each combination of some columns of the facts."""
         return self.facts().groupBy(*keys).agg(line_total("revenue").alias("revenue"))
@@ -214,6 +218,11 @@ class VirtualStar(Star):
     def dates(self) -> DataFrame:
         return self.facts()
 
+    def products_among(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        codes = rows.select(F.col("product_key").alias("stock_code"))
+        their_sales = lookup(self.sales, codes, ["stock_code"], "left_semi")
+        return replace(self, sales=their_sales).products(*attributes)
+
     def product_revenue(self, *attributes: str) -> DataFrame:
         coded = only_coded(self.sales)
         if set(attributes) <= {"stock_code"}:

@@ -79,4 +79,4 @@ def clean_feed(
             lambda: change.append(FEED_QUARANTINE, rejected_lines(lines)),
         )
 
-    return write_to_warehouse(feed, warehouse, "clean_feed", append, interval)
+    return write_to_warehouse(feed, warehouse, FEED_SALES, append, interval)
