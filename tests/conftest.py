@@ -16,7 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -35,13 +34,17 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def at_scale(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, and many partitions."""
-    settings = {
+@pytest.fixture(scope="session")
+def scale_settings() -> dict[str, str]:
+    """Make small inputs take the paths of large ones: no broadcasts, and several partitions."""
+    return {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.shuffle.partitions": "3",
     }
-    with temporary_settings(spark, settings):
+
+
+@pytest.fixture
+def at_scale(spark, scale_settings):
+    with temporary_settings(spark, scale_settings):
         yield

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import random
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.operators.star import VirtualStar
 from tallyhouse.sources.exports import HEADER_NAMES
 
 INPUT_SCHEMAS = {
@@ -55,13 +57,17 @@ def arrow_table(rows: list, schema: StructType) -> pa.Table:
 def frame(spark: SparkSession, rows: list, schema: StructType | str = schemas.INVOICE_LINES):
     """A DataFrame of dicts or tuples; of raw lines unless another schema is given."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema).coalesce(2)
 
 
 def sales_of(spark: SparkSession, lines: list[dict]) -> DataFrame:
     return clean_sales(frame(spark, lines))
 
 
+def star_of(spark: SparkSession, lines: list[dict]) -> VirtualStar:
+    return VirtualStar(sales_of(spark, lines))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as tuples, in its own order."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
@@ -85,6 +91,14 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan as text."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def write_tables(folder: Path, **tables: list) -> Path:
     """Make a data folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
