@@ -1,15 +1,25 @@
 """Reading arriving files as a stream."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schemas import INVOICE_FEED
 
+# A backlog is worked off in batches of about this much input for each core of the cluster.
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file. By default Spark skips those with old dates."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
 
 
 def read_feed(
@@ -21,7 +31,22 @@ def read_feed(
     disk and spread evenly over the cluster. If the sender guarantees a ``max_delay`` such as
     ``"90 days"``, naming it lets Spark forget older keys, and ignore lines later than that.
     """
-    feed = file_reader(spark, files_per_batch).schema(INVOICE_FEED).parquet(path)
+    arrived = file_reader(spark, files_per_batch).schema(INVOICE_FEED).parquet(path)
+    feed = _without_nearby_copies(arrived.select(*INVOICE_FEED.names))
     if max_delay is None:
         return feed.dropDuplicates(["line_id"])
     return feed.withWatermark("posted_at", max_delay).dropDuplicates(["line_id", "posted_at"])
+
+
+def _without_nearby_copies(feed: DataFrame) -> DataFrame:
+    """Drop copies where they are read, or a sender stuck on one line would flood a single task.
+
+    On a stream, ``dropDuplicates`` does not combine rows before its shuffle.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["line_id"].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return feed.mapInArrow(first_copies, feed.schema)
