@@ -3,9 +3,11 @@
 Most products sell too rarely for a model of their own, so all share one. A product's past year is
 expressed as shares of all units sold, which removes the shop's common season. Its share of the
 whole year, of the last quarter and of the same season a year ago are then blended, with weights
-fitted on earlier quarters.
+fitted on earlier quarters, and applied to what the whole shop is expected to sell.
 """
 
+from statistics import median
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ LEVELS = ("year_level", "quarter_level", "season_level")
 _STARTING_WEIGHTS = (0.3, 0.3, 0.3)
 
 # Units of all products together, by ``month_index``.
-ShopUnits = dict[int, int]
+ShopUnits = dict[int, float]
 
 
 def forecast_product_demand(sales: DataFrame, horizon: int = 3, backtests: int = 4) -> Evaluated:
@@ -56,7 +58,10 @@ def _forecast(sales: DataFrame, horizon: int, backtests: int, held_out_months: i
     enough_history = min(shop_units, default=0) + HISTORY_MONTHS
     earlier = range(first_month - horizon, enough_history - 1, -horizon)[:backtests]
 
-    examples = materialize(_examples(monthly, shop_units, [first_month, *earlier], horizon))
+    # Earlier quarters keep the shop's true units, so that its past growth stays out of the weights.
+    expected = _by_month(shop_units | _expected_units(shop_units, first_month, horizon))
+    shares = _past_shares(monthly, shop_units, [first_month, *earlier], horizon)
+    examples = materialize(shares.withColumns({name: F.col(name) * expected for name in LEVELS}))
     is_wanted = F.col("origin") == first_month
     training = examples.where(~is_wanted)
     weights = fit_least_absolute(training, LEVELS, "actual_qty", _STARTING_WEIGHTS)
@@ -70,21 +75,24 @@ def _forecast(sales: DataFrame, horizon: int, backtests: int, held_out_months: i
     )
 
 
-def _examples(
+def _past_shares(
     monthly: DataFrame, shop_units: ShopUnits, origins: list[int], horizon: int
 ) -> DataFrame:
     """One row per product, ``origin`` of a forecast and target ``month``, with the year before."""
     origin, offset, units = F.col("origin"), F.col("offset"), F.col("units")
+    last_quarter = _typical_share(-3, -1)
 
     def target(ahead: int) -> Column:
         year_ago = ahead - HISTORY_MONTHS
+        # Last year's season says little about a product that has stopped selling since.
+        season = F.when(last_quarter > 0, _typical_share(year_ago - 1, year_ago + 1)).otherwise(0.0)
         return F.struct(
             (origin + ahead).alias("month"),
             F.sum(F.when(offset == ahead, units).otherwise(0)).alias("actual_qty"),
-            _typical_share(year_ago - 1, year_ago + 1).alias("season_level"),
+            season.alias("season_level"),
         )
 
-    shares = (
+    return (
         monthly.withColumn("root_share", F.sqrt(units / _by_month(shop_units)))
         .withColumn("origin", F.explode(constant(origins, "array<int>")))
         .withColumn("offset", F.col("month") - origin)
@@ -93,19 +101,13 @@ def _examples(
         .agg(
             (F.sum(F.when(offset < 0, units)) / HISTORY_MONTHS).alias("baseline_qty"),
             _typical_share(-HISTORY_MONTHS, -1).alias("year_level"),
-            _typical_share(-3, -1).alias("quarter_level"),
+            last_quarter.alias("quarter_level"),
             F.array(*map(target, range(horizon))).alias("targets"),
         )
         .dropna(subset="baseline_qty")
         .select("*", F.inline("targets"))
         .drop("targets")
     )
-    expected = {
-        month: _expected_units(shop_units, start, month)
-        for start in origins
-        for month in range(start, start + horizon)
-    }
-    return shares.withColumns({name: F.col(name) * _by_month(expected) for name in LEVELS})
 
 
 def _typical_share(first: int, last: int) -> Column:
@@ -118,10 +120,18 @@ def _typical_share(first: int, last: int) -> Column:
     return F.pow(F.sum(roots) / (last - first + 1), 2)
 
 
-def _expected_units(shop_units: ShopUnits, origin: int, month: int) -> int:
-    """The shop should sell what it did a year earlier, or else in its last month of trade."""
-    last_traded = max((past for past in shop_units if past < origin), default=None)
-    return shop_units.get(month - HISTORY_MONTHS) or shop_units.get(last_traded, 0)
+def _expected_units(shop_units: ShopUnits, origin: int, horizon: int) -> ShopUnits:
+    """The shop should sell what it did a year earlier, with half of its last quarter's growth.
+
+    Where it did not trade a year earlier, it should sell what it did in its last month.
+    """
+    past = {month: units for month, units in sorted(shop_units.items()) if month < origin}
+    year_ago = {month + HISTORY_MONTHS: units for month, units in past.items()}
+    compared = past.keys() & year_ago.keys() & set(range(origin - 3, origin))
+    growth = median([past[month] / year_ago[month] for month in compared] or [1]) ** 0.5
+    latest = next(reversed(past.values()), 0)
+    months = range(origin, origin + horizon)
+    return {month: year_ago[month] * growth if month in year_ago else latest for month in months}
 
 
 def _by_month(values: ShopUnits) -> Column:

@@ -90,7 +90,9 @@ def fit_kmeans(points: DataFrame, groups: int, weight: str, restarts: int = 3) -
     """The tightest of several k-means fits to the ``features`` of a materialized frame."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, weightCol=weight, maxIter=25, tol=5e-3).fit(points)
+        # The block solver fails if there are fewer distinct points than groups.
+        search = KMeans(k=groups, seed=seed, weightCol=weight, maxIter=25, tol=5e-3, solver="row")
+        return search.fit(points)
 
     models = concurrently(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
     return min(models, key=lambda model: model.summary.trainingCost)
