@@ -11,7 +11,7 @@ from tallyhouse.functions.lines import line_revenue, rule_breaches
 from tallyhouse.functions.literals import constant
 from tallyhouse.functions.money import TOTAL_AMOUNT, line_total, or_zero, total
 from tallyhouse.operators.cleaning import filter_valid_sales
-from tallyhouse.operators.joins import lookup_each
+from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.operators.star import StoredStar
 from tallyhouse.schemas import LINE_COLUMNS, SALES, STAGING
 from tallyhouse.sources.scratch import materialize
@@ -56,6 +56,27 @@ def load_audit(files: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
+def resent_exports(archive: DataFrame) -> DataFrame:
+    """Archived exports with the very bytes of an earlier one, whose sales a load counts again.
+
+    Files are compared by their SHA-256 digests, so their contents are never shuffled.
+    """
+    digest, size = F.sha2("csv_bytes", 256), F.octet_length("csv_bytes")
+    files = materialize(
+        archive.select("file_id", "file_name", size.alias("size_bytes"), digest.alias("digest"))
+    )
+    originals = materialize(
+        files.groupBy("digest")
+        .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        lookup(files, originals, ["digest"], "inner")
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .drop("digest")
+    )
+
+
 def cleaning_audit(lines: DataFrame) -> DataFrame:
     """Rows that enter cleaning, that each rule is the first to remove, and that survive."""
     entered, survived = f"{STAGING} row count", f"{SALES} row count"

@@ -42,6 +42,17 @@ LOAD_AUDIT_SQL = sql("""
     FROM csv_headers LEFT JOIN csv_records USING (file_id) GROUP BY file_id, column_names""")
 
 
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports that were handed in more than once, to weed out before a load doubles their sales."""
+    return audits.resent_exports(inputs.invoice_files(spark, data_dir))
+
+
+RESENT_EXPORTS_SQL = """
+    SELECT file_id, file_name, octet_length(csv_bytes)::INT AS size_bytes,
+        min(file_id) OVER alike AS first_file_id, count(*) OVER alike AS copies
+    FROM invoice_files WINDOW alike AS (PARTITION BY csv_bytes) QUALIFY file_id > first_file_id"""
+
+
 def flag_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every raw line as cancelled or not."""
     return cleaning.flag_cancellations(inputs.invoice_lines(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import cancellations, pareto, supply_chain
+from tallyhouse.analytics import cancellations, pareto, planning, supply_chain
 from tallyhouse.queries.shared_sql import TOTAL_SQL, percent_sql, sql
 from tallyhouse.queries.starting_points import categorized_star_in, star_in
 from tallyhouse.sources import inputs
@@ -242,3 +242,48 @@ MATCH_CANCELLATIONS_SQL = sql("""
     LEFT JOIN sales s
         ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.day <= c.day
     QUALIFY row_number() OVER (PARTITION BY line ORDER BY s.day DESC, s.invoice DESC) = 1""")
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's revenue moved over the last year: range, volume or price."""
+    return planning.revenue_bridge(categorized_star_in(spark, data_dir))
+
+
+_AGED_SALES_SQL = """
+    SELECT *, (SELECT max(day) FROM sales) - day AS age FROM sales WHERE stock_code IS NOT NULL"""
+
+REVENUE_BRIDGE_SQL = sql(
+    """
+    SELECT category_bucket, sum(coalesce(was, 0))::DECIMAL(28,2) AS previous_revenue,
+        sum(if(was IS NULL, cur, 0))::DECIMAL(28,2) AS new_products,
+        sum(if(cur IS NULL, -was, 0))::DECIMAL(28,2) AS lost_products,
+        sum(coalesce(repriced - was, 0))::DECIMAL(28,2) AS volume_effect,
+        sum(coalesce(cur - repriced, 0))::DECIMAL(28,2) AS price_effect,
+        sum(coalesce(cur, 0))::DECIMAL(28,2) AS revenue
+    FROM compared JOIN products USING (stock_code) GROUP BY 1""",
+    aged=_AGED_SALES_SQL,
+    compared="""
+    SELECT stock_code, sum(revenue) FILTER (age >= 365) AS was,
+        sum(revenue) FILTER (age < 365) AS cur,
+        ((was * 100)::HUGEINT * sum(quantity) FILTER (age < 365)
+            // sum(quantity) FILTER (age >= 365))::BIGINT * 0.01 AS repriced
+    FROM aged WHERE age < 730 GROUP BY 1""",
+)
+
+
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each selling product's safety stock and reorder point, for a lead time of four weeks."""
+    return planning.reorder_points(star_in(spark, data_dir))
+
+
+REORDER_POINTS_SQL = sql(
+    """
+    SELECT stock_code, avg(units) AS weekly_qty, stddev_pop(units) AS weekly_deviation,
+        ceil(1.6448536269514722 * sqrt(4) * weekly_deviation)::BIGINT AS safety_stock,
+        ((sum(units) * 4 + 25) // 26)::BIGINT + safety_stock AS reorder_point
+    FROM weekly GROUP BY 1""",
+    aged=_AGED_SALES_SQL,
+    weekly="""
+    SELECT stock_code, week, sum(if(age // 7 = week, quantity, 0)) AS units
+    FROM (SELECT *, unnest(range(26)) AS week FROM aged WHERE age < 182) GROUP BY 1, 2""",
+)
