@@ -1,95 +1,88 @@
 """The risk that a purchase is cancelled, from the track records of its product and its customer."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lines import is_cancellation, line_date
+from tallyhouse.functions.lines import is_cancellation, is_sale, line_date
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_probability, probability_metrics
 from tallyhouse.operators.cleaning import clean_sales, only_coded, only_dated
-from tallyhouse.operators.joins import lookup, lookup_each
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize, scratch_tables
+from tallyhouse.sources.scratch import materialize
 
-# A track record counts as much as the shop's average once it has this many purchases.
-PRIOR_PURCHASES = 30
+# A track record counts as much as the shop's average once it has this many lines.
+PRIOR_LINES = 30
 
 _PARTIES = ("customer_id", "stock_code")
 
 
-def label_purchases(lines: DataFrame, within_days: int = 30) -> DataFrame:
-    """One row per customer, stock code and sale date, and whether it was cancelled in time."""
-    # One array of distinct days per customer and product, so it is bounded by the calendar.
-    cancelled = materialize(
-        lines.where(is_cancellation())
-        .dropna(subset=list(_PARTIES))
-        .groupBy(*_PARTIES)
-        .agg(F.collect_set(line_date()).alias("cancel_dates"))
-    )
-    purchases = (
-        only_dated(clean_sales(lines))
-        .groupBy(*_PARTIES, F.col("invoice_date").alias("sale_date"))
-        .agg(F.count("*").alias("lines"), F.max("quantity").alias("units"))
-    )
-    in_time = F.exists(
-        "cancel_dates", lambda day: F.datediff(day, "sale_date").between(0, within_days)
-    )
-    return lookup(purchases, cancelled, _PARTIES).select(
-        *purchases.columns, F.coalesce(in_time, F.lit(False)).alias("was_cancelled")
-    )
-
-
 def predict_cancellations(
-    lines: DataFrame, within_days: int = 30, scored_days: int = 90, training_days: int = 180
+    lines: DataFrame, within_days: int = 30, scored_days: int = 90, training_days: int = 90
 ) -> Evaluated:
     """Score the last ``scored_days`` of purchases whose outcome is known, as if it were not.
 
-    The cutoff is the day before those. The model uses only purchases whose ``within_days`` had run
-    out by then: it is fitted on the last ``training_days`` of them, each described by the track
-    records from before that time, so that no example has seen its own outcome.
+    A purchase is a customer, product and sale date, and ``was_cancelled`` if a cancellation
+    followed ``within_days``. The cutoff is the day before the scored ones. The model is fitted on
+    the last ``training_days`` whose outcome was known by then, with the track records from before
+    those days, so that no example has seen its own outcome.
     """
-    spark = lines.sparkSession
-    with scratch_tables(spark, "cancellation_risk") as store:
-        labelled = store(label_purchases(lines, within_days))
-        (latest,) = labelled.agg(F.max("sale_date")).first()
-        days_after_cutoff = F.datediff("sale_date", F.lit(latest)) + scored_days + within_days
-        to_score = days_after_cutoff.between(1, scored_days)
-        settled = days_after_cutoff <= -within_days
-        before_training = days_after_cutoff <= -within_days - training_days
-
-        describe = partial(_with_track_records, only_coded(labelled))
-        training, scored = concurrently(
-            spark,
-            partial(describe, settled & ~before_training, history=before_training),
-            partial(describe, to_score, history=settled),
-        )
-        records = [F.col(f"{party}_record") for party in _PARTIES]
-        features = [*records, F.log("lines"), F.log("units")]
-        risk = fit_probability(training, features, "was_cancelled").alias("risk")
-        rows = materialize(scored.select(*_PARTIES, "sale_date", "was_cancelled", risk))
+    (latest,) = clean_sales(lines).agg(F.max("invoice_date")).first()
+    days_after_cutoff = F.datediff("invoice_date", F.lit(latest)) + scored_days + within_days
+    events = _sales_and_cancellations(lines).withColumn("day", days_after_cutoff)
+
+    # Each chosen purchase is described by what was known on the day ``as_of``.
+    day, before_training = F.col("day"), -within_days - training_days
+    is_training = day.between(before_training + 1, -within_days)
+    as_of = F.when(is_training, before_training).when(day.between(1, scored_days), 0)
+    chosen = events.withColumn("as_of", as_of).where("NOT is_cancelled AND as_of IS NOT NULL")
+    purchases, *records = concurrently(
+        lines.sparkSession,
+        lambda: materialize(_label_purchases(chosen, events.where("is_cancelled"), within_days)),
+        *(partial(_track_records, events, party, [before_training, 0]) for party in _PARTIES),
+    )
+    for party, record in zip(_PARTIES, records):
+        purchases = lookup(purchases, record, [party, "as_of"]).fillna(0.0, [f"{party}_record"])
+
+    features = [F.log("lines"), *(F.col(f"{party}_record") for party in _PARTIES)]
+    risk = fit_probability(purchases.where("as_of < 0"), features, "was_cancelled").alias("risk")
+    scored = purchases.where("as_of = 0")
+    rows = materialize(scored.select(*_PARTIES, "sale_date", "was_cancelled", risk))
     return evaluated("Cancellation risk", rows, probability_metrics(rows, "risk", "was_cancelled"))
 
 
-def _with_track_records(purchases: DataFrame, chosen: Column, history: Column) -> DataFrame:
-    """The chosen purchases, with how often their customer's and product's were cancelled before.
+def _sales_and_cancellations(lines: DataFrame) -> DataFrame:
+    """Those that have a customer, a product and a date."""
+    wanted = F.col("customer_id").isNotNull() & (is_sale() | is_cancellation())
+    columns = is_cancellation().alias("is_cancelled"), line_date().alias("invoice_date")
+    return only_dated(only_coded(lines).where(wanted).select(*_PARTIES, *columns))
 
-    A record is the log of that smoothed rate over the whole shop's, so a newcomer's is 0.
-    """
-    records = _track_records(purchases.where(history))
-    described = lookup_each(purchases.where(chosen), records)
-    return described.fillna(0.0, [f"{party}_record" for party in _PARTIES])
-
-
-def _track_records(history: DataFrame) -> Mapping[str, DataFrame]:
-    def smoothed_rate(prior_rate: float, prior_weight: int) -> Column:
-        cancelled = F.count_if("was_cancelled") + prior_rate * prior_weight
-        return cancelled / (F.count("*") + prior_weight)
-
-    (shop_rate,) = history.agg(smoothed_rate(0.5, 2)).first()
-    record = F.log(smoothed_rate(shop_rate, PRIOR_PURCHASES) / shop_rate)
-    return {
-        party: materialize(history.groupBy(party).agg(record.alias(f"{party}_record")))
-        for party in _PARTIES
-    }
+
+def _label_purchases(sales: DataFrame, cancellations: DataFrame, within_days: int) -> DataFrame:
+    # One array of distinct days per customer and product, so it is bounded by the calendar.
+    days = F.collect_set("invoice_date").alias("cancel_dates")
+    cancelled = materialize(cancellations.groupBy(*_PARTIES).agg(days))
+    sale_date = F.col("invoice_date").alias("sale_date")
+    purchases = sales.groupBy(*_PARTIES, sale_date, "as_of").agg(F.count("*").alias("lines"))
+    in_time = F.exists(
+        "cancel_dates", lambda day: F.datediff(day, "sale_date").between(0, within_days)
+    )
+    return lookup(purchases, cancelled, _PARTIES).select(
+        *purchases.columns, F.coalesce(in_time, F.lit(False)).alias("was_cancelled")
+    )
+
+
+def _track_records(events: DataFrame, party: str, days: Sequence[int]) -> DataFrame:
+    """As of each day, the log of a party's smoothed share of cancelled lines over the shop's."""
+    counts = materialize(
+        events.withColumn("as_of", F.explode(F.lit(list(days))))
+        .where(F.col("day") <= F.col("as_of"))
+        .groupBy(party, "as_of")
+        .agg(F.count("*").alias("lines"), F.count_if("is_cancelled").alias("cancelled"))
+    )
+    lines, cancelled = counts.agg(F.sum("lines"), F.sum("cancelled")).fillna(0).first()
+    shop_share = (cancelled + 1) / (lines + 2)
+    relative = (F.col("cancelled") / shop_share + PRIOR_LINES) / (F.col("lines") + PRIOR_LINES)
+    return counts.select(party, "as_of", F.log(relative).alias(f"{party}_record"))

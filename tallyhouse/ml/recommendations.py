@@ -53,12 +53,14 @@ def recommend_products(
         )
         history, pairs = concurrently(
             spark,
-            lambda: store(purchases),
+            lambda: materialize(purchases),
             lambda: products_bought_together(dated.where(age >= 0), min_orders),
         )
 
         products, catalogue = _rank_products(history)
         known = lookup(history, products.select("stock_code", "item"), ["stock_code"], "inner")
+        # With a customer's purchases side by side, their votes combine before they are shuffled.
+        known = store(known.drop("stock_code").orderBy(*_PURCHASE))
         owned = known.where(F.col("recency").isNotNull()).select(*_PURCHASE, "recency")
         bought_later = known.where(F.col("recency").isNull()).select(*_PURCHASE, "is_hit")
         rules, popular = concurrently(
