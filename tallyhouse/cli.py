@@ -22,7 +22,7 @@ from tallyhouse.plans import (
     sql,
 )
 from tallyhouse.queries.catalog import named_queries
-from tallyhouse.session import build_session
+from tallyhouse.session import batched_listing, build_session
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import cancellations, ingest, totals
 from tallyhouse.streaming.feed import read_feed
@@ -218,7 +218,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    if options.command == "query":
-        _deliver(named_queries()[options.name].run(spark, options.data_dir), options.output)
-    else:
-        options.run(Warehouse(spark, options.warehouse), options)
+    with batched_listing(spark):
+        if options.command == "query":
+            _deliver(named_queries()[options.name].run(spark, options.data_dir), options.output)
+        else:
+            options.run(Warehouse(spark, options.warehouse), options)

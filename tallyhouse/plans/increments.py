@@ -19,25 +19,22 @@ from tallyhouse.schemas import SALE_MONTH
 from tallyhouse.session import concurrently
 from tallyhouse.sources.merges import touched_splits
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Change, Split
+from tallyhouse.sources.warehouse import Change, Split, in_few_files
 
 Updates = Mapping[str, Callable[[], None]]
 
 
-def add_lines(change: Change, lines: DataFrame, create: Sequence[str] = ()) -> None:
-    """Append stored or materialized raw lines. No stored line or fact is rewritten.
-
-    Staging and the sales are started if they are missing and named in ``create``.
-    """
+def add_lines(change: Change, lines: DataFrame) -> None:
+    """Append stored or materialized raw lines. No stored line or fact is rewritten."""
     sales = sales_rows(lines)
     updates = {
         schemas.STAGING: partial(change.append, schemas.STAGING, lines),
-        schemas.SALES: partial(change.append, schemas.SALES, sales, SALE_MONTH),
+        schemas.SALES: partial(change.append, schemas.SALES, sales),
         schemas.MONTHLY_SUMMARY: partial(_add_to_monthly_summary, change, sales),
         schemas.DIM_DATE: partial(_add_to_dim_date, change, sales),
         **_dimension_updates(change, sales),
     }
-    _run(change, updates, create)
+    _run(change, updates)
     if schemas.FACT_SALES in change:
         change.append(schemas.FACT_SALES, fact_rows(change, sales))
 
@@ -50,10 +47,12 @@ def replace_invoices(change: Change, invoices: DataFrame, lines: DataFrame) -> N
     join, sales = join_method(invoices), sales_rows(lines)
 
     def swap(table: str, rows: DataFrame) -> list[Split]:
+        split_by = change.tables[table].split_by
         outdated = join(change.table(table), invoices, ["invoice"], "left_semi")
-        splits = touched_splits(outdated, change.tables[table].split_by)
+        splits = touched_splits(outdated, split_by)
+        # The kept rows are read split by split, so only the new ones have to be regrouped.
         kept = join(change.table(table, splits), invoices, ["invoice"], "left_anti")
-        change.replace_splits(table, kept.unionByName(rows), splits)
+        change.replace_splits(table, kept.unionByName(in_few_files(rows, split_by)), splits)
         return splits
 
     def replace_dim_date() -> None:
@@ -71,9 +70,8 @@ def replace_invoices(change: Change, invoices: DataFrame, lines: DataFrame) -> N
         swap(schemas.FACT_SALES, fact_rows(change, sales))
 
 
-def _run(change: Change, updates: Updates, create: Sequence[str] = ()) -> None:
-    due = (update for table, update in updates.items() if table in change or table in create)
-    concurrently(change.spark, *due)
+def _run(change: Change, updates: Updates) -> None:
+    concurrently(change.spark, *(update for table, update in updates.items() if table in change))
 
 
 def _dimension_updates(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import layers
 from tallyhouse.queries.shared_sql import SALE_SQL, TOTAL_SQL, percent_sql, sql
 from tallyhouse.queries.starting_points import empty_warehouse, rules_in, sales_in, unpacked_exports
+from tallyhouse.session import batched_listing
 from tallyhouse.sources import inputs
 from tallyhouse.sources.archive import archived_file_id
 from tallyhouse.streaming import cancellations, ingest, totals
@@ -20,7 +21,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV exports into staging and the sales as they land, and total what each brought."""
     warehouse = empty_warehouse(spark)
-    ingest.load_files(warehouse, unpacked_exports(spark, data_dir)).awaitTermination()
+    with batched_listing(spark):
+        ingest.load_files(warehouse, unpacked_exports(spark, data_dir)).awaitTermination()
     files = ingest.loaded_files(warehouse.snapshot())
     return files.select(archived_file_id().alias("file_id"), "staged_rows", "sales_rows", "revenue")
 

@@ -30,6 +30,10 @@ INVOICE_LINES = StructType(
         country=StringType(),
     )
 )
+EXPORT_RECORDS = StructType(
+    INVOICE_LINES.fields
+    + _fields(source_file=StringType(), is_malformed=BooleanType(), has_bad_number=BooleanType())
+)
 INVOICE_FEED = StructType(
     _fields(line_id=LongType(), posted_at=TimestampType()) + INVOICE_LINES.fields
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,14 +62,19 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def opening_files(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Open a table or start a stream with one listing task per core, and any further settings.
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with one task per core for the length of a ``with`` block.
 
-    By default Spark starts a task for every folder, which takes far longer than the listing.
+    By default Spark starts a task for every path, which takes far longer than the listing. A file
+    stream lists for as long as it runs, so wait for it inside the block.
     """
-    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    with _OPENING_LOCK, temporary_settings(spark, {**listing, **(settings or {})}):
+    return temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+
+
+@contextmanager
+def opening_files(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Open a table or start a stream, from any thread, with ``batched_listing`` and settings."""
+    with _OPENING_LOCK, batched_listing(spark), temporary_settings(spark, settings or {}):
         yield
 
 

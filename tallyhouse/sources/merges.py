@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Change, Split
+from tallyhouse.sources.warehouse import Change, Split, in_few_files
 
 
 def touched_splits(rows: DataFrame, split_by: str) -> list[Split]:
@@ -51,8 +51,8 @@ def upsert(
     """Put ``rows`` in place of stored rows with equal keys. Rows that fail ``keep`` only delete."""
     splits = touched_splits(rows, split_by)
     others = without_keys(stored_splits(change, name, splits, like=rows), rows, keys)
-    inserted = rows if keep is None else rows.where(keep)
-    change.replace_splits(name, others.unionByName(inserted), splits, split_by)
+    merged = others.unionByName(rows if keep is None else rows.where(keep))
+    change.replace_splits(name, in_few_files(merged, split_by), splits, split_by)
 
 
 def accumulate(
@@ -66,4 +66,5 @@ def accumulate(
     """Combine ``rows`` with the stored rows of equal keys, by the aggregates in ``measures``."""
     splits = touched_splits(rows, split_by)
     both = stored_splits(change, name, splits, like=rows).unionByName(rows)
-    change.replace_splits(name, both.groupBy(*keys, split_by).agg(*measures), splits, split_by)
+    merged = both.groupBy(*keys, split_by).agg(*measures)
+    change.replace_splits(name, in_few_files(merged, split_by), splits, split_by)

@@ -116,6 +116,10 @@ class Change(Snapshot):
         self._read.add(name)
         return super().table(name, splits)
 
+    def declare(self, name: str, schema: StructType, split_by: str | None = None) -> None:
+        """Create an empty table, unless there is one of that name."""
+        self.tables.setdefault(name, StoredTable(schema.toNullable().jsonValue(), [], split_by))
+
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Make Parquet data that is stored elsewhere the whole table, without copying it."""
         self.tables[name] = StoredTable(
@@ -129,15 +133,16 @@ class Change(Snapshot):
 
     def append(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         """Add rows to a table. ``split_by`` applies if the table has to be created."""
-        self.replace_splits(name, rows, (), split_by)
+        self.declare(name, rows.schema, split_by)
+        self.replace_splits(name, in_few_files(rows, self.tables[name].split_by), splits=())
 
     def replace_splits(
         self, name: str, rows: DataFrame, splits: Iterable[Split], split_by: str | None = None
     ) -> None:
         """Take the given splits out of a table and append ``rows``. No other split is rewritten."""
-        empty = StoredTable(rows.schema.toNullable().jsonValue(), [], split_by)
-        stored = self.tables.get(name, empty)
-        rows = in_few_files(rows.to(StructType.fromJson(stored.schema)), stored.split_by)
+        self.declare(name, rows.schema, split_by)
+        stored = self.tables[name]
+        rows = rows.to(StructType.fromJson(stored.schema))
         kept = sorted(set(stored.folders) - set(stored.folders_of(splits)))
         added = self._write(name, rows, stored.split_by)
         self.tables[name] = replace(stored, folders=kept + added)

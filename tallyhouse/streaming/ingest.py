@@ -1,7 +1,5 @@
 """Continuous loading and cleaning. ``feed`` is always a stream from ``read_feed``."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +9,7 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import line_total, or_zero
 from tallyhouse.operators.cleaning import clean_sales, rejected_lines
 from tallyhouse.plans.increments import add_lines
+from tallyhouse.plans.layers import sales_rows
 from tallyhouse.session import concurrently, opening_files
 from tallyhouse.sources.exports import export_lines, parse_exports
 from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
@@ -36,10 +35,13 @@ def load_files(
     def records(batch: DataFrame) -> DataFrame:
         return parse_exports(batch).records
 
+    with warehouse.change() as change:
+        change.declare(schemas.STAGING, schemas.EXPORT_RECORDS)
+        sales = sales_rows(change.table(schemas.STAGING))
+        change.declare(schemas.SALES, sales.schema, schemas.SALE_MONTH)
     with opening_files(warehouse.spark):
         lines = export_lines(file_reader(warehouse.spark, files_per_batch), folder)
-    append = partial(add_lines, create=[schemas.STAGING, schemas.SALES])
-    return write_to_warehouse(lines, warehouse, "load_files", append, interval, prepare=records)
+    return write_to_warehouse(lines, warehouse, "load_files", add_lines, interval, prepare=records)
 
 
 def loaded_files(tables: Snapshot) -> DataFrame:
