@@ -166,6 +166,14 @@ def _unused(warehouse: Warehouse, options: Options) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which can also replace one of the recommended ones",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(run: Callable[[Warehouse, Options], None], **arguments: str):
@@ -217,7 +225,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options.master)
+    spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
     with batched_listing(spark):
         if options.command == "query":
             _deliver(named_queries()[options.name].run(spark, options.data_dir), options.output)

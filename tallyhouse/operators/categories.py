@@ -14,6 +14,9 @@ OTHER = "Other"
 # Rules are configuration and travel inside the query plan, so their number is checked.
 MAX_RULES = 50_000
 
+# More rules than this would outgrow one generated method, and are searched in an array instead.
+_MAX_INLINED_RULES = 100
+
 # The warehouse's standard categories in order of precedence, with the keywords that select them.
 DEFAULT_KEYWORDS = {
     "Seasonal": "CHRISTMAS XMAS EASTER HALLOWEEN VALENTINE",
@@ -60,6 +63,22 @@ def rule_list(rules: Sequence[Rule]) -> Column:
     return constant([rule._asdict() for rule in sorted(rules)], _RULE_LIST)
 
 
+def _matching(rules: Sequence[Rule], upper_case_text: str) -> Column:
+    """The rules whose keyword the text in a column contains, in order of precedence."""
+    in_upper_case = rule_list([rule._replace(keyword=rule.keyword.upper()) for rule in rules])
+    return F.filter(in_upper_case, lambda rule: F.contains(upper_case_text, rule["keyword"]))
+
+
+def _first_category(rules: Sequence[Rule], upper_case_text: str) -> Column:
+    if len(rules) > _MAX_INLINED_RULES:
+        return F.get(_matching(rules, upper_case_text), 0)["category"]
+    text = F.col(upper_case_text)
+    category = F.when(text.isNull(), None)
+    for rule in sorted(rules):
+        category = category.when(F.contains(text, F.lit(rule.keyword.upper())), rule.category)
+    return category
+
+
 def categorize_products(
     products: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, other: str = OTHER
 ) -> DataFrame:
@@ -67,22 +86,20 @@ def categorize_products(
 
     Keywords are literal and match inside words, so ``STEAM IRON`` is in the category of ``TEA``.
     """
-    category = F.when(F.col("_text").isNull(), other)
-    for rule in sorted(rules):
-        category = category.when(F.contains("_text", F.lit(rule.keyword.upper())), rule.category)
-    in_upper_case = products.withColumn("_text", F.upper("description"))
-    return in_upper_case.withColumn("category_bucket", category.otherwise(other)).drop("_text")
+    return (
+        products.withColumn("_text", F.upper("description"))
+        .withColumn("category_bucket", F.coalesce(_first_category(rules, "_text"), F.lit(other)))
+        .drop("_text")
+    )
 
 
 def match_rule_sets(products: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per input row and ``rule_set``, with that set's ``matches``, the winner first."""
     rule_sets = constant(sorted({rule.rule_set for rule in rules}), "array<string>")
-    in_upper_case = rule_list([rule._replace(keyword=rule.keyword.upper()) for rule in rules])
-    matches = F.filter(in_upper_case, lambda rule: F.contains("_text", rule["keyword"]))
     own = F.filter("matches", lambda rule: rule["rule_set"] == F.col("rule_set"))
     return (
         products.withColumn("_text", F.upper("description"))
-        .select(*products.columns, matches.alias("matches"))
+        .select(*products.columns, _matching(rules, "_text").alias("matches"))
         .withColumn("rule_set", F.explode(rule_sets))
         .withColumn("matches", own)
     )

@@ -1,15 +1,17 @@
 """Joins of line-sized tables that stay balanced when a few keys hold most of the rows."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
+# The largest measured table to broadcast, unless the session sets Spark's own threshold.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot if it fills more than one of this many portions of an average task.
@@ -21,9 +23,17 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast; negative if the session turned broadcasts off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(BROADCAST_BYTES))
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against ``BROADCAST_BYTES``. False if the session turned broadcasts off."""
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Measure a table against the ``broadcast_limit``."""
+    limit = broadcast_limit(table.sparkSession)
+    if limit < 0:
         return False
     contents = (
         F.sum(F.octet_length(F.col(field.name).cast("string")))
@@ -32,7 +42,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     )
     rows, *content_bytes = table.agg(F.count("*"), *contents).first()
     size = rows * len(table.columns) * _BYTES_PER_VALUE + sum(filter(None, content_bytes))
-    return size <= BROADCAST_BYTES
+    return size <= limit
 
 
 def join_method(table: DataFrame) -> Join:

@@ -46,9 +46,11 @@ def assign_tiles(frame: DataFrame, order: Ordering, tiles: int, name: str) -> Da
     """Add SQL's ``NTILE``: tiles of near-equal size in the given order, larger tiles first."""
     numbered, count = number_rows(frame, order, name)
     size, larger = divmod(count, tiles)
-    starts = [tile * size + min(tile, larger) for tile in range(tiles)]
-    reached = F.filter(constant(starts, "array<bigint>"), lambda start: start < F.col(name))
-    return numbered.withColumn(name, F.size(reached))
+    # Counting in the wrong tile size always falls short, so the greater count is the right one.
+    in_larger_tiles = F.floor((F.col(name) - 1) / (size + 1))
+    in_smaller_tiles = F.floor((F.col(name) - 1 - larger) / max(size, 1))
+    tiles_before = F.greatest(in_larger_tiles, in_smaller_tiles)
+    return numbered.withColumn(name, tiles_before.cast("int") + 1)
 
 
 def running_totals(

@@ -54,7 +54,10 @@ def test_equal_spenders_fill_the_larger_tiles_first(spark):
     assert "".join(row.customer_segment[0] for row in segments.collect()) == "LLLLLLLMMMHH"
 
 
-def test_keywords_match_inside_words_and_the_first_rule_wins(spark):
+@pytest.mark.parametrize("further_rules", [0, 5000])
+def test_keywords_match_inside_words_and_the_first_rule_wins(spark, further_rules):
+    unused = [categories.Rule(100 + n, f"%_{n}", "Unused") for n in range(further_rules)]
+    rules = [*unused, *categories.DEFAULT_RULES]
     expected = {
         "steam iron": "Kitchen",
         "gift bag": "Gifts",
@@ -64,7 +67,7 @@ def test_keywords_match_inside_words_and_the_first_rule_wins(spark):
         None: "Other",
     }
     products = frame(spark, [(text,) for text in expected], "description string")
-    assert dict(rows_of(categories.categorize_products(products))) == expected
+    assert dict(rows_of(categories.categorize_products(products, rules))) == expected
 
 
 def test_built_in_rules_are_those_of_the_rules_table(spark, data_root):

@@ -28,6 +28,13 @@ def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark, at_scale, iden
     assert max(loads) < 60_000 / 5
 
 
+@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512b", 512), ("2MB", 2 * 1024**2)])
+def test_the_session_can_set_the_broadcast_limit(spark, setting, limit):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert joins.broadcast_limit(spark) == limit
+    assert joins.broadcast_limit(spark) == joins.BROADCAST_BYTES
+
+
 def test_a_table_is_broadcast_only_while_it_fits(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     rows = frame(spark, [(1, 1), (2, 1)], "a int, b int")
