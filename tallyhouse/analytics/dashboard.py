@@ -84,23 +84,23 @@ def segment_revenue(star: Star) -> DataFrame:
 
 def top_products_by_year(star: Star, n: int = 10, years: Years = None) -> DataFrame:
     """``top_products`` within each year."""
-    return _yearly_top(star, "product_key", "description", n, years)
+    return _yearly_top(star, "description", n, years)
 
 
 def top_countries_by_year(star: Star, n: int = 10, years: Years = None) -> DataFrame:
     """``top_countries`` within each year."""
-    return _yearly_top(star, "customer_key", "country", n, years)
+    return _yearly_top(star, "country", n, years)
 
 
 def category_revenue_by_year(star: Star, years: Years = None) -> DataFrame:
     """``category_revenue`` within each year."""
-    categories = _yearly(star, "product_key", "category_bucket", years)
+    categories = _yearly(star, "category_bucket", years)
     return categories.orderBy("year", F.desc("revenue"), "category_bucket")
 
 
 def segment_revenue_by_year(star: Star, years: Years = None) -> DataFrame:
     """Each year's revenue and active customers per lifetime value segment."""
-    segments = _yearly(star, "customer_key", "customer_segment", years, _customers())
+    segments = _yearly(star, "customer_segment", years, _customers())
     return segments.orderBy("year", F.desc("revenue"), "customer_segment")
 
 
@@ -127,13 +127,13 @@ def _lifetime(members: DataFrame, attribute: str, *measures: Column) -> DataFram
     return totals.orderBy(F.desc("revenue"), attribute)
 
 
-def _yearly(star: Star, key: str, attribute: str, years: Years, *measures: Column) -> DataFrame:
+def _yearly(star: Star, attribute: str, years: Years, *measures: Column) -> DataFrame:
     """Revenue per year and attribute value. Attributes are the lifetime ones in every year."""
-    members = star.yearly_revenue_by(key, years=years)
-    return star.describe(members, attribute).groupBy("year", attribute).agg(_revenue(), *measures)
+    members = star.yearly_revenue_of(attribute, years)
+    return members.groupBy("year", attribute).agg(_revenue(), *measures)
 
 
-def _yearly_top(star: Star, key: str, attribute: str, n: int, years: Years) -> DataFrame:
+def _yearly_top(star: Star, attribute: str, n: int, years: Years) -> DataFrame:
     order = [F.desc("revenue"), attribute]
-    leaders = top_per_group(_yearly(star, key, attribute, years), ["year"], order, n)
+    leaders = top_per_group(_yearly(star, attribute, years), ["year"], order, n)
     return leaders.orderBy("year", "position").drop("position")

@@ -8,7 +8,7 @@ a hot key's lines before the shuffle, and tallies of new sales can be added to s
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_columns
@@ -31,20 +31,20 @@ def build_dim_date(sales: DataFrame) -> DataFrame:
     return days.withColumns(calendar_columns("date_key"))
 
 
-def _tally(sales: DataFrame, key: str, attribute: str) -> DataFrame:
-    return sales.groupBy(key, attribute).agg(
+def _tally(sales: DataFrame, *keys: Column | str) -> DataFrame:
+    return sales.groupBy(*keys).agg(
         F.count("*").alias("lines"), line_total("revenue").alias("revenue")
     )
 
 
-def product_tallies(sales: DataFrame) -> DataFrame:
-    """Lines and revenue per stock code and description."""
-    return _tally(sales, "stock_code", "description")
+def product_tallies(sales: DataFrame, *by: Column | str) -> DataFrame:
+    """Lines and revenue per stock code, description and any further keys."""
+    return _tally(sales, "stock_code", "description", *by)
 
 
-def customer_tallies(sales: DataFrame) -> DataFrame:
-    """Lines and revenue per customer and country."""
-    return _tally(sales, "customer_id", "country")
+def customer_tallies(sales: DataFrame, *by: Column | str) -> DataFrame:
+    """Lines and revenue per customer, country and any further keys."""
+    return _tally(sales, "customer_id", "country", *by)
 
 
 def add_tallies(*tallies: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ from tallyhouse.sources.warehouse import Snapshot
 PRODUCT_ATTRIBUTES = ("stock_code", "description", "category_bucket")
 CUSTOMER_ATTRIBUTES = ("customer_id", "country", "customer_segment")
 
+_NATURAL_KEYS = {
+    "invoice_date": "date_key",
+    "stock_code": "product_key",
+    "customer_id": "customer_key",
+}
+
 Years = Sequence[int] | None
 
 
@@ -77,6 +83,11 @@ class Star(ABC):
         """Attributes and lifetime ``revenue`` of every customer."""
         return self.describe(self.revenue_by("customer_key"), *attributes)
 
+    def yearly_revenue_of(self, attribute: str, years: Years = None) -> DataFrame:
+        """Each product's or customer's ``revenue`` per ``year``, with a lifetime attribute."""
+        key = "product_key" if attribute in PRODUCT_ATTRIBUTES else "customer_key"
+        return self.describe(self.yearly_revenue_by(key, years=years), attribute)
+
     def describe(self, rows: DataFrame, *attributes: str, hot_keys: bool = False) -> DataFrame:
         """Add attributes to rows that carry the keys. Rows that lack a needed key drop out.
 
@@ -99,9 +110,12 @@ class Star(ABC):
     def _link(self, rows: DataFrame, key: str, attributes: list[str], hot_keys: bool) -> DataFrame:
         members = (self.products if key == "product_key" else self.customers)(*attributes)
         if hot_keys:
-            return lookup(rows, materialize(members), [key], "inner")
+            return lookup(rows, self._for_rereading(members), [key], "inner")
         return rows.join(members, key)
 
+    def _for_rereading(self, members: DataFrame) -> DataFrame:
+        return members
+
 
 @dataclass(frozen=True)
 class StoredStar(Star):
@@ -164,16 +178,13 @@ class StoredStar(Star):
 
     def revenue_by(self, *keys: str) -> DataFrame:
         summary = self._summary_with(keys)
-        if summary is None:
-            return super().revenue_by(*keys)
-        return summary.groupBy(*keys).agg(total("revenue").alias("revenue"))
+        return super().revenue_by(*keys) if summary is None else _added_up(summary, *keys)
 
     def yearly_revenue_by(self, *keys: str, years: Years = None) -> DataFrame:
         summary = self._summary_with(keys)
         if summary is None:
             return super().yearly_revenue_by(*keys, years=years)
-        chosen = summary.where(_is_in(years))
-        return chosen.groupBy("year", *keys).agg(total("revenue").alias("revenue"))
+        return _added_up(summary.where(_is_in(years)), "year", *keys)
 
     def _summary_with(self, keys: Sequence[str]) -> DataFrame | None:
         return next((rows for rows in self.summaries if set(keys) <= set(rows.columns)), None)
@@ -224,27 +235,39 @@ class VirtualStar(Star):
         return replace(self, sales=their_sales).products(*attributes)
 
     def product_revenue(self, *attributes: str) -> DataFrame:
-        coded = only_coded(self.sales)
         if set(attributes) <= {"stock_code"}:
-            products = coded.groupBy("stock_code").agg(line_total("revenue").alias("revenue"))
+            return super().product_revenue(*attributes)
+        return self._tallied_products(dimensions.product_tallies(self.sales), attributes)
+
+    def customer_revenue(self, *attributes: str) -> DataFrame:
+        if "country" not in attributes:
+            return _as_customers(dimensions.customer_spend(self.sales), attributes)
+        return self._tallied_customers(dimensions.customer_tallies(self.sales), attributes)
+
+    def yearly_revenue_of(self, attribute: str, years: Years = None) -> DataFrame:
+        """Tallies per year give both the revenue and the attribute, from one pass over sales."""
+        year = F.year("invoice_date").alias("year")
+        if attribute in PRODUCT_ATTRIBUTES:
+            key, members_of = "product_key", self._tallied_products
+            tallies = materialize(dimensions.product_tallies(self.sales, year))
         else:
-            products = dimensions.product_profiles(dimensions.product_tallies(coded))
+            key, members_of = "customer_key", self._tallied_customers
+            tallies = materialize(dimensions.customer_tallies(self.sales, year))
+        members = members_of(dimensions.add_tallies(tallies.drop("year")), [attribute])
+        chosen = tallies.where(_is_in(years)).withColumnsRenamed(_NATURAL_KEYS)
+        return _added_up(chosen, "year", key).join(members.drop("revenue"), key)
+
+    def _tallied_products(self, tallies: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        products = dimensions.product_profiles(only_coded(tallies))
         if "category_bucket" in attributes:
             products = categorize_products(products, self.rules)
         return products.select(F.col("stock_code").alias("product_key"), "revenue", *attributes)
 
-    def customer_revenue(self, *attributes: str) -> DataFrame:
-        if "country" in attributes:
-            customers = dimensions.customer_profiles(dimensions.customer_tallies(self.sales))
-        else:
-            customers = dimensions.customer_spend(self.sales)
-        if "customer_segment" in attributes:
-            customers = dimensions.segment_customers(customers)
-        return customers.select(
-            F.col("customer_id").alias("customer_key"),
-            F.col("total_spend").alias("revenue"),
-            *attributes,
-        )
+    def _tallied_customers(self, tallies: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        return _as_customers(dimensions.customer_profiles(tallies), attributes)
+
+    def _for_rereading(self, members: DataFrame) -> DataFrame:
+        return materialize(members)
 
     def _link(self, rows: DataFrame, key: str, attributes: list[str], hot_keys: bool) -> DataFrame:
         if attributes in (["stock_code"], ["customer_id"]):
@@ -261,8 +284,18 @@ def slice_sales(star: Star, attributes: Sequence[str], years: Years = None) -> D
 
 
 def _as_facts(sales: DataFrame) -> DataFrame:
-    keys = {"invoice_date": "date_key", "stock_code": "product_key", "customer_id": "customer_key"}
-    return sales.withColumnsRenamed(keys).select(*FACT_COLUMNS)
+    return sales.withColumnsRenamed(_NATURAL_KEYS).select(*FACT_COLUMNS)
+
+
+def _as_customers(spenders: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    if "customer_segment" in attributes:
+        spenders = dimensions.segment_customers(spenders)
+    key, revenue = F.col("customer_id"), F.col("total_spend")
+    return spenders.select(key.alias("customer_key"), revenue.alias("revenue"), *attributes)
+
+
+def _added_up(subtotals: DataFrame, *keys: str) -> DataFrame:
+    return subtotals.groupBy(*keys).agg(total("revenue").alias("revenue"))
 
 
 def _is_in(years: Years) -> Column:

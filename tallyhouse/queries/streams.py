@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import layers
 from tallyhouse.queries.shared_sql import SALE_SQL, TOTAL_SQL, percent_sql, sql
 from tallyhouse.queries.starting_points import empty_warehouse, rules_in, sales_in, unpacked_exports
-from tallyhouse.session import batched_listing
+from tallyhouse.session import batched_listing, concurrently
 from tallyhouse.sources import inputs
 from tallyhouse.sources.archive import archived_file_id
 from tallyhouse.streaming import cancellations, ingest, totals
@@ -61,9 +61,13 @@ STREAM_DAILY_KPIS_SQL = sql(f"""
 
 def stream_star_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live revenue by category and segment, from dimensions built on the invoice lines."""
-    warehouse = empty_warehouse(spark)
+    warehouse, sales = empty_warehouse(spark), sales_in(spark, data_dir)
     with warehouse.change() as change:
-        layers.store_dimensions(change, sales_in(spark, data_dir), rules_in(spark, data_dir))
+        concurrently(
+            spark,
+            lambda: layers.store_dim_product(change, sales, rules_in(spark, data_dir)),
+            lambda: layers.store_dim_customer(change, sales),
+        )
     totals.star_revenue(_feed(spark, data_dir), warehouse).awaitTermination()
     return warehouse.table(totals.LIVE_REVENUE).drop("year")
 

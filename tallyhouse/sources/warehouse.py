@@ -134,7 +134,8 @@ class Change(Snapshot):
     def append(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         """Add rows to a table. ``split_by`` applies if the table has to be created."""
         self.declare(name, rows.schema, split_by)
-        self.replace_splits(name, in_few_files(rows, self.tables[name].split_by), splits=())
+        split_by = self.tables[name].split_by
+        self.replace_splits(name, in_few_files(rows, split_by) if split_by else rows, splits=())
 
     def replace_splits(
         self, name: str, rows: DataFrame, splits: Iterable[Split], split_by: str | None = None
