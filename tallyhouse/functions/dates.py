@@ -22,16 +22,17 @@ MONTH_NAMES = (
     "December",
 )
 
-_ISO_DAY_AND_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
+_ISO_DAY_AND_TIME = r"\A\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
 _SECONDS_PER_DAY = 86_400
 
 
 def parse_day(text: Column) -> Column:
     """The day of ``YYYY-MM-DD`` text with an optional time; null for anything else.
 
-    The pattern guards the cast, which alone would accept ``2024-3-7`` and ``2024``.
+    The pattern guards the cast, which alone would accept ``2024-3-7`` and ``2024``. There is no
+    year 0.
     """
-    return F.when(text.rlike(_ISO_DAY_AND_TIME), text.try_cast("date"))
+    return F.when(text.rlike(_ISO_DAY_AND_TIME) & (text >= "0001"), text.try_cast("date"))
 
 
 def utc_day(instant: Column | str) -> Column:
