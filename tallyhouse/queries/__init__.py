@@ -1,7 +1,7 @@
 """Ready-made runs of the library over a folder of input tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Reports work
-straight from the raw lines; jobs that store tables do so in a new warehouse in the shared folder.
+Every named query takes ``(spark, data_dir)`` and returns a DataFrame. Reports work straight from
+the raw lines; jobs that store tables do so in a new warehouse in the shared folder.
 
 Where SQL can state a result, a ``*_SQL`` constant beside the function does so independently, in
 DuckDB's dialect over views named after the input tables. The tests compare the two.

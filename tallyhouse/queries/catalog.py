@@ -34,6 +34,8 @@ _MODULES = (
 
 
 class NamedQuery(NamedTuple):
+    """A function of ``(spark, data_dir)``, what it is for, and any SQL that states its result."""
+
     run: Callable[[SparkSession, str], DataFrame]
     purpose: str
     duckdb_sql: str | None

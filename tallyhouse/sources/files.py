@@ -29,9 +29,11 @@ class Folder:
         return cls(spark, parent or "."), name
 
     def path_of(self, name: str) -> str:
+        """The full path of something inside this folder."""
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether this folder has a file or folder of that name."""
         return self._fs.exists(self._entry(name))
 
     def subfolders(self, name: str) -> list[str]:
@@ -42,6 +44,7 @@ class Folder:
         return sorted(f"{name}/{e.getPath().getName()}" for e in entries if e.isDirectory())
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")

@@ -17,7 +17,7 @@ import re
 import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,8 @@ class StoredTable:
     def folders_of(self, splits: Iterable[Split]) -> list[str]:
         """The folders that hold the given values of the ``split_by`` column."""
         names = {f"{self.split_by}={_NULL_SPLIT if value is None else value}" for value in splits}
+        if names and self.split_by is None:
+            raise ValueError("This table is not split, so it can only be used as a whole")
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
 
@@ -122,9 +124,8 @@ class Change(Snapshot):
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Make Parquet data that is stored elsewhere the whole table, without copying it."""
-        self.tables[name] = StoredTable(
-            schema.jsonValue(), [], attached=Folder(self.spark, path).path
-        )
+        absolute = Folder(self.spark, path).path
+        self.tables[name] = StoredTable(schema.jsonValue(), [], attached=absolute)
 
     def replace(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         """Make ``rows`` the whole table, split into folders by an integer column if named."""
@@ -145,8 +146,8 @@ class Change(Snapshot):
         stored = self.tables[name]
         rows = rows.to(StructType.fromJson(stored.schema))
         kept = sorted(set(stored.folders) - set(stored.folders_of(splits)))
-        added = self._write(name, rows, stored.split_by)
-        self.tables[name] = replace(stored, folders=kept + added)
+        folders = kept + self._write(name, rows, stored.split_by)
+        self.tables[name] = StoredTable(stored.schema, folders, stored.split_by, stored.attached)
 
     def drop(self, *names: str) -> None:
         """Take tables out of the warehouse, if it has them."""

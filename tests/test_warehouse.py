@@ -57,6 +57,12 @@ def test_replacing_splits_rewrites_no_other_split(warehouse, yearly):
     assert sorted(warehouse.unused_folders()) == sorted(before.paths("t", [2023, None]))
 
 
+def test_an_unsplit_table_has_no_splits_to_read(warehouse, yearly):
+    warehouse.replace_table("t", yearly((2022, "a")))
+    with pytest.raises(ValueError, match="not split"):
+        warehouse.snapshot().table("t", [2022])
+
+
 def test_writers_of_different_tables_do_not_undo_each_other(warehouse, yearly):
     with warehouse.change() as slow:
         slow.replace("slow", yearly((1, "a")))
