@@ -25,6 +25,9 @@ from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse, in_few_fil
 
 log = logging.getLogger(__name__)
 
+# A task with this many lines fills its files well enough, even if it writes to every month.
+LINES_PER_LARGE_TASK = 500_000
+
 
 class RowCountMismatch(RuntimeError):
     """Staging does not hold exactly the records that the exports have."""
@@ -83,12 +86,23 @@ def store_lines(change: Change, lines: DataFrame) -> None:
 
 
 def store_sales(change: Change, lines: DataFrame) -> None:
-    """Replace the cleaned sales, split by month so that later corrections rewrite little."""
-    # Late bookings would otherwise make every task write a small file into many months.
-    change.replace(schemas.SALES, in_few_files(sales_rows(lines), SALE_MONTH), SALE_MONTH)
+    """Replace the sales from stored raw lines, split by month so that corrections rewrite little.
+
+    A large input is written without a shuffle. One that comes in small pieces is regrouped first.
+    """
+    sales = sales_rows(lines)
+    if _lines_per_task(lines) < LINES_PER_LARGE_TASK:
+        sales = in_few_files(sales, SALE_MONTH)
+    change.replace(schemas.SALES, sales, SALE_MONTH)
     change.drop(schemas.RESTATEMENT_LOG)
 
 
+def _lines_per_task(lines: DataFrame) -> float:
+    """This reads no column, so of a Parquet table it reads only the footers."""
+    tasks = lines.select(F.spark_partition_id().alias("task"))
+    return tasks.agg(F.count("*") / (F.max("task") + 1)).first()[0] or 0
+
+
 def store_dim_product(change: Change, sales: DataFrame, rules: Sequence[Rule]) -> None:
     """Replace the product dimension, with the tallies and rules that later deliveries build on."""
     change.replace(schemas.PRODUCT_TALLIES, dimensions.product_tallies(sales))

@@ -123,6 +123,17 @@ def test_restatements_reach_the_star_in_whatever_order_they_come(spark, built):
     assert_is_built_from(built, expected)
 
 
+@pytest.mark.parametrize(("large_task", "files"), [(1, 2), (1000, 1)])
+def test_only_small_tasks_are_regrouped_before_writing(
+    spark, warehouse, tmp_path, monkeypatch, large_task, files
+):
+    monkeypatch.setattr(layers, "LINES_PER_LARGE_TASK", large_task)
+    frame(spark, [line()] * 10).repartition(2).write.parquet(str(tmp_path / "lines"))
+    layers.attach(warehouse, str(tmp_path / "lines"))
+    assert layers.clean(warehouse) == {schemas.SALES: 10}
+    assert len(warehouse.table(schemas.SALES).inputFiles()) == files
+
+
 def test_layers_run_alone_and_take_later_files_and_deliveries(spark, warehouse, tmp_path):
     first, second = [line(), line(invoice="C2")], [line(invoice="3", stock_code="B", customer_id=2)]
     third = [line(line_id=1, posted_at=FEED_START, invoice_date="2025-09-01")]
