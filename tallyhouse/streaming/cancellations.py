@@ -12,6 +12,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import concurrently
 from tallyhouse.sources.merges import stored_splits, touched_splits, upsert
 from tallyhouse.sources.warehouse import Change, Warehouse
+from tallyhouse.streaming.feed import without_free_text
 from tallyhouse.streaming.sink import write_to_warehouse
 
 ALERTS = "cancellation_alerts"
@@ -82,7 +83,7 @@ def cancellation_matches(
             lambda: change.append(MATCHABLE_LINES, new, "slot"),
         )
 
-    return write_to_warehouse(feed, warehouse, MATCHES, update, interval)
+    return write_to_warehouse(without_free_text(feed), warehouse, MATCHES, update, interval)
 
 
 def _matchable(lines: DataFrame, window: int) -> DataFrame:

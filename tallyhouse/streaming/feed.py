@@ -38,6 +38,11 @@ def read_feed(
     return feed.withWatermark("posted_at", max_delay).dropDuplicates(["line_id", "posted_at"])
 
 
+def without_free_text(feed: DataFrame) -> DataFrame:
+    """The feed without its widest columns, so that jobs which ignore them do not shuffle them."""
+    return feed.drop("description", "country")
+
+
 def _without_nearby_copies(feed: DataFrame) -> DataFrame:
     """Drop copies where they are read, or a sender stuck on one line would flood a single task.
 

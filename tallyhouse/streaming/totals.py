@@ -12,12 +12,13 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import month_id, utc_day
 from tallyhouse.functions.lines import is_cancellation, is_sale
 from tallyhouse.functions.money import line_total, or_zero, total
-from tallyhouse.operators.cleaning import clean_sales, derive_line_measures
+from tallyhouse.operators.cleaning import derive_line_measures
 from tallyhouse.operators.joins import lookup_each
 from tallyhouse.session import concurrently
 from tallyhouse.sources.merges import accumulate, insert_new
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Change, Warehouse
+from tallyhouse.streaming.feed import without_free_text
 from tallyhouse.streaming.sink import write_to_warehouse
 
 DAILY_KPIS = "daily_kpis"
@@ -35,7 +36,8 @@ def daily_kpis(
     Distinct counts stay exact because each day's invoices and customers are stored too, in
     ``daily_orders`` and ``daily_customers``; only those not yet there raise a count.
     """
-    return write_to_warehouse(feed, warehouse, DAILY_KPIS, _add_to_daily_kpis, interval)
+    lines = without_free_text(feed)
+    return write_to_warehouse(lines, warehouse, DAILY_KPIS, _add_to_daily_kpis, interval)
 
 
 def _add_to_daily_kpis(change: Change, batch: DataFrame) -> None:
@@ -81,7 +83,8 @@ def star_revenue(
 
     A sale whose product or customer they do not have yet is counted under ``Unknown``.
     """
-    return write_to_warehouse(feed, warehouse, LIVE_REVENUE, _add_to_live_revenue, interval)
+    lines = without_free_text(feed)
+    return write_to_warehouse(lines, warehouse, LIVE_REVENUE, _add_to_live_revenue, interval)
 
 
 def _add_to_live_revenue(change: Change, lines: DataFrame) -> None:
@@ -91,7 +94,7 @@ def _add_to_live_revenue(change: Change, lines: DataFrame) -> None:
         "stock_code": products.select("stock_code", "category_bucket"),
         "customer_id": customers.select("customer_id", "customer_segment"),
     }
-    sales = clean_sales(lines, keep=["posted_at"]).select(
+    sales = _sales_among(lines).select(
         *attributes, utc_day("posted_at").alias("posted_date"), "quantity", "revenue"
     )
     keys = ["posted_date", "category_bucket", "customer_segment"]
@@ -129,11 +132,12 @@ def customer_spend(
 ) -> StreamingQuery:
     """Keep ``customer_spend``: lifetime spend, the feed's part of it, and the last sale date."""
     seed_customer_spend(warehouse)
-    return write_to_warehouse(feed, warehouse, CUSTOMER_SPEND, _add_to_spend, interval)
+    lines = without_free_text(feed)
+    return write_to_warehouse(lines, warehouse, CUSTOMER_SPEND, _add_to_spend, interval)
 
 
 def _add_to_spend(change: Change, lines: DataFrame) -> None:
-    increments = _spend(clean_sales(lines), change.notes["spend_buckets"], from_feed=True)
+    increments = _spend(_sales_among(lines), change.notes["spend_buckets"], from_feed=True)
     measures = [
         _total("total_spend"),
         _total("feed_spend"),
@@ -152,6 +156,10 @@ def _spend(sales: DataFrame, buckets: int, from_feed: bool) -> DataFrame:
     )
 
 
+def _sales_among(lines: DataFrame) -> DataFrame:
+    return derive_line_measures(lines.where(is_sale()))
+
+
 def _sum(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
