@@ -135,4 +135,5 @@ def _expected_units(shop_units: ShopUnits, origin: int, horizon: int) -> ShopUni
 
 
 def _by_month(values: ShopUnits) -> Column:
-    return constant(values, "map<string,double>").cast("map<int,double>")[F.col("month")]
+    months, units = constant([*values], "array<int>"), constant([*values.values()], "array<double>")
+    return F.map_from_arrays(months, units)[F.col("month")]
