@@ -14,6 +14,7 @@ from tallyhouse.operators.star import StoredStar
 from tallyhouse.plans import (
     analyses,
     bi_export,
+    datasets,
     deliveries,
     layers,
     refresh,
@@ -115,6 +116,12 @@ def _analyse(warehouse: Warehouse, options: Options) -> None:
         _deliver(rows)
 
 
+def _show(warehouse: Warehouse, options: Options) -> None:
+    """Run one analysis or model over the stored tables."""
+    rows = datasets.compute_dataset(warehouse.snapshot(), options.name, **(options.args or {}))
+    _deliver(rows, options.output)
+
+
 def _report(warehouse: Warehouse, options: Options) -> None:
     """Write all dashboard datasets as one JSON file."""
     report.write_report(warehouse.snapshot(), options.path)
@@ -209,9 +216,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder that holds the input tables")
     commands.add_parser("queries", help="List the named queries.")
 
-    single = command(_sql, text="the query")
-    single.add_argument("--args", type=json.loads, help="parameter values as JSON")
-    for sub in (query, single, command(_script, path="the SQL file")):
+    show, single = command(_show), command(_sql, text="the query")
+    names = sorted(datasets.DATASETS)
+    show.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    for sub in (show, single):
+        sub.add_argument("--args", type=json.loads, help="parameter values as JSON")
+    for sub in (query, show, single, command(_script, path="the SQL file")):
         sub.add_argument("--output", help="new folder for all rows as Parquet; default: a preview")
     return parser
 

@@ -138,6 +138,7 @@ def test_built_and_virtual_stars_give_the_same_reports(spark):
     reports = [
         cube.dashboard_cube,
         pareto.abc_class_migration,
+        pareto.abc_summary,
         supply_chain.category_seasonal_index,
         supply_chain.demand_variability,
         supply_chain.product_country_dependence,

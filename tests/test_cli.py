@@ -30,6 +30,7 @@ def test_build_update_query_and_export(spark, tmp_path, capsys):
     run("stream", "daily-kpis", tables / "{invoice_feed.parquet}")
     assert "daily_kpis" in run("tables")
 
+    assert "Drinkware" in run("show", "category_revenue_by_year", "--args", '{"years": [2024]}')
     run("report", tmp_path / "out" / "report.json")
     document = json.loads((tmp_path / "out" / "report.json").read_text())
     assert document["categories"] == [{"category_bucket": "Drinkware", "revenue": 121}]
