@@ -20,6 +20,9 @@ from tallyhouse.operators.ranking import assign_surrogate_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
+# An item's frequent partners are summarised by their remainders, which bounds the summary's size.
+_REMAINDERS = 1024
+
 
 class _Orders(NamedTuple):
     """``products`` gives the ``item`` that stands for each ``stock_code`` in the ``baskets``."""
@@ -135,7 +138,13 @@ def _members_of_sets(stripes: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets that grew from the same ``a`` in the same basket, as a basket of their own."""
     pairs = sets.select("a", "b", "item")
     join = join_method(pairs)
-    useful = join(stripes, pairs.select("a").distinct(), ["a"], "left_semi")
-    meetings = useful.select("basket", "a", F.explode("partners").alias("b"))
-    held = join(meetings, pairs, ["a", "b"], "inner")
+    # Nearly all rare pairs fail this test, and so never reach a join that may have to shuffle them.
+    remainder = (F.col("b") % _REMAINDERS).cast("smallint")
+    summaries = pairs.groupBy("a").agg(F.collect_set(remainder).alias("remainders"))
+    likely = (
+        join(stripes, summaries, ["a"], "inner")
+        .withColumn("b", F.explode("partners"))
+        .where(F.array_contains("remainders", remainder))
+    )
+    held = join(likely.select("basket", "a", "b"), pairs, ["a", "b"], "inner")
     return held.select(F.concat_ws(":", "a", "basket").alias("basket"), "item")
