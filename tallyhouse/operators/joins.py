@@ -17,6 +17,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 # A key is hot if it fills more than one of this many portions of an average task.
 PORTIONS_PER_TASK = 4
 
+_MIN_HOT_ROWS = 100
 _BYTES_PER_VALUE = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -113,6 +114,11 @@ def _hot_keys(hashes: DataFrame) -> DataFrame:
     There are fewer hot keys than portions, whatever the size of the data.
     """
     portions = PORTIONS_PER_TASK * shuffle_partitions(hashes.sparkSession)
-    counts = hashes.groupBy("_key_hash").count()
-    salts = F.ceil(F.col("count") * portions / counts.agg(F.sum("count")).scalar())
-    return materialize(counts.select("_key_hash", salts.alias("_salts")).where("_salts > 1"))
+    # All small keys are merged under null, so one pass gives both the large keys and the total.
+    if_large = F.when(F.col("count") >= _MIN_HOT_ROWS, F.col("_key_hash")).alias("_key_hash")
+    counts = materialize(
+        hashes.groupBy("_key_hash").count().groupBy(if_large).agg(F.sum("count").alias("rows"))
+    )
+    (all_rows,) = counts.agg(F.sum("rows")).first()
+    salts = F.ceil(F.col("rows") * portions / (all_rows or 1)).alias("_salts")
+    return counts.select("_key_hash", salts).where("_key_hash IS NOT NULL AND _salts > 1")

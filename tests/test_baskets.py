@@ -50,7 +50,9 @@ def test_pairs_equal_brute_force(sales, orders, min_orders, block_size):
 
 
 @pytest.mark.parametrize("block_size", [100, 6])
-def test_itemsets_equal_brute_force(sales, orders, block_size):
+def test_itemsets_equal_brute_force(sales, orders, block_size, monkeypatch):
+    # So few remainders that rare pairs pass the first filter too.
+    monkeypatch.setattr(baskets, "_REMAINDERS", 7)
     expected = [
         (list(codes), size, count)
         for size in (2, 3, 4)
