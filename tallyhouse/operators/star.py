@@ -20,7 +20,7 @@ from tallyhouse.functions.money import line_total, total
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.categories import DEFAULT_RULES, Rule, categorize_products
 from tallyhouse.operators.cleaning import only_coded, only_dated
-from tallyhouse.operators.joins import lookup, lookup_each
+from tallyhouse.operators.joins import fits_broadcast, lookup, lookup_each
 from tallyhouse.schemas import FACT_COLUMNS, SALE_YEAR, STAR_TABLES
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
@@ -190,8 +190,14 @@ class StoredStar(Star):
         return next((rows for rows in self.summaries if set(keys) <= set(rows.columns)), None)
 
 
-def build_star(sales: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> StoredStar:
-    """The four star tables of some sales, for use outside a warehouse."""
+def build_star(
+    sales: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, read_often: bool = False
+) -> StoredStar:
+    """The four star tables of some sales, for use outside a warehouse.
+
+    The fact is worked out whenever it is read. With ``read_often`` it is materialized instead, if
+    a dimension is so large that this would repeat a shuffle.
+    """
     dates, products, customers = concurrently(
         sales.sparkSession,
         lambda: materialize(dimensions.build_dim_date(sales)),
@@ -199,6 +205,8 @@ def build_star(sales: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Store
         lambda: dimensions.build_dim_customer(sales),
     )
     facts = dimensions.build_fact_sales(sales, products, customers)
+    if read_often and not (fits_broadcast(products) and fits_broadcast(customers)):
+        facts = materialize(facts)
     return StoredStar(dates, products, customers, facts)
 
 

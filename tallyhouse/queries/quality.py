@@ -46,7 +46,7 @@ DUPLICATE_LINE_AUDIT_SQL = sql(f"""
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and revenue that each layer and each dimension link keeps or loses."""
     sales = sales_in(spark, data_dir)
-    return audits.revenue_reconciliation(sales, build_star(sales))
+    return audits.revenue_reconciliation(sales, build_star(sales, read_often=True))
 
 
 REVENUE_RECONCILIATION_SQL = sql(
