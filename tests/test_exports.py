@@ -71,6 +71,15 @@ def test_columns_are_found_by_name_among_others(spark, tmp_path):
     assert rows_of(records) == [("Ü1", None, None, None, None, None, 5, None)]
 
 
+@pytest.mark.parametrize("headerless_files", [1, 3])
+def test_records_of_a_file_without_a_header_stay_as_nulls(spark, tmp_path, headerless_files):
+    for number in range(4):
+        content = b"1,2,3\n" if number < headerless_files else as_export([line()])
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    invoices = read_transactions(spark, str(tmp_path)).select("invoice")
+    assert_same_rows(invoices, [(None,)] * headerless_files + [("1",)] * (4 - headerless_files))
+
+
 def test_a_load_that_loses_rows_is_not_published(spark, warehouse, tmp_path):
     path = tmp_path / "sales.csv"
     path.write_bytes(as_export([line(), line()]))
