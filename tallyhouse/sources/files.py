@@ -43,22 +43,34 @@ class Folder:
         entries = self._fs.listStatus(self._entry(name))
         return sorted(f"{name}/{e.getPath().getName()}" for e in entries if e.isDirectory())
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def size_of(self, name: str) -> int:
+        """The number of bytes in a file."""
+        return self._fs.getFileStatus(self._entry(name)).getLen()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a UTF-8 file, creating missing folders and replacing earlier content."""
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode("utf-8-sig")
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a file, creating missing folders and replacing earlier content."""
         stream = self._fs.create(self._entry(name), True)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a UTF-8 file, creating missing folders and replacing earlier content."""
+        self.write_bytes(name, text.encode("utf-8"))
+
     def create_text(self, name: str, text: str) -> bool:
         """Make a complete file appear in one step. Returns false if the name is taken."""
         unfinished = unique_name(name)
