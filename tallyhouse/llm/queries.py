@@ -3,10 +3,15 @@
 Each takes ``(spark, data_dir)``, reads its whole table and returns digests of the real output.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import packing, piece_codec
+from tallyhouse.llm import bit_sliced, nearest, packing, piece_codec, quality, toxicity
+from tallyhouse.llm.ftrl import LinearModel
+from tallyhouse.llm.html_extraction import extract_main_text
+from tallyhouse.llm.near_dedup import near_duplicate_classes
+from tallyhouse.llm.substring_dedup import remove_repeats
+from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.sources.inputs import table_path
 
@@ -16,6 +21,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
+REPEAT_WORDS = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +63,63 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut repeated passages from every document, with a digest of the words that stay."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    # Single spaces are right as they are, and are by far the most.
+    spaced = F.regexp_replace(whole_text("text"), r"\s{2,}|[\t-\r]", " ")
+    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest quantised inner product."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return bit_sliced.top_k(bit_sliced.build_index(rows, scale=64), rows.where("vec_id % 20 = 0"), 20)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten nearest others that the hash tables find."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(nearest.build_index(rows), rows.where("vec_id % 100 = 0"), 10)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", F.expr("doc_id <=> class_id").alias("keep"))
+
+
+def is_held_out() -> Column:
+    """The third of the documents whose labels are kept for testing."""
+    return F.expr("crc32(CAST(doc_id AS STRING)) % 3 <=> 1")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> LinearModel:
+    """The toxicity classifier, trained on the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~is_held_out())
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.train(texts, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, marking those whose labels the model never saw."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.with_scores(docs, toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality with a model that was given no labels."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality.with_scores(docs, quality.train(docs))
+    return scored.select("doc_id", "score", (F.col("score") >= quality.THRESHOLD).alias("keep"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

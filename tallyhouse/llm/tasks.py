@@ -55,6 +55,22 @@ def slices(rows: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterato
         yield from (chunk[start:end] for start, end in zip(bounds[:-1], bounds[1:]))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by integer keys into small tables that split no group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        step = max(len(batch) * SLICE_BYTES // max(batch.nbytes, 1), 1)
+        for start in range(0, len(batch), step):
+            rows = batch[start : start + step]
+            last_group = run_offsets(*(rows[key].to_numpy() for key in keys))[-2]
+            if last_group:
+                yield pa.Table.from_batches([*held, rows[:last_group]])
+                held = []
+            held.append(rows[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def with_computed(
     frame: DataFrame,
     source: Column,
