@@ -10,8 +10,14 @@ _BILLION = 10**9
 
 
 def line_value(quantity: Column, price: Column) -> Column:
-    """Quantity times price to the penny, halves away from zero; null if it does not fit."""
-    return F.round(quantity * price, 2).try_cast(LINE_AMOUNT)
+    """Quantity times price to the penny, halves away from zero.
+
+    A value that does not fit fails the job, since leaving it out would falsify every total.
+    """
+    exact = F.round(quantity * price, 2)
+    message = F.format_string("A line of %s units at %s is too large to be counted", quantity, price)
+    too_large = F.when(quantity.isNotNull() & price.isNotNull(), F.raise_error(message))
+    return F.coalesce(exact.try_cast(LINE_AMOUNT), too_large)
 
 
 def total(amount: Column | str) -> Column:
@@ -31,6 +37,11 @@ def line_total(name: str) -> Column:
     return F.expr(f"({billions} * {_BILLION} + {rest}) * 0.01").cast(TOTAL_AMOUNT)
 
 
+def to_pence(amount: Column | str) -> Column:
+    """An exact amount as a total: to the penny, halves away from zero."""
+    return F.round(amount, 2).cast(TOTAL_AMOUNT)
+
+
 def or_zero(amount: Column | str) -> Column:
     """A total, with 0.00 in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL_AMOUNT)

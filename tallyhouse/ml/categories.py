@@ -13,18 +13,17 @@ from tallyhouse.operators.cleaning import only_coded
 from tallyhouse.operators.dimensions import canonical_descriptions
 from tallyhouse.sources.scratch import materialize
 
-# Words are hashed into at most this many features, which bounds the model for any vocabulary.
-MAX_FEATURES = 2**20
-
 _FEATURES_PER_WORD = 16
 
 
 def learn_product_categories(
-    sales: DataFrame, labels: DataFrame, smoothing: float = 0.1
+    sales: DataFrame, labels: DataFrame, smoothing: float = 0.1, max_features: int = 2**20
 ) -> Evaluated:
     """Predict every product's category from the words of its description, by naive Bayes.
 
-    Labels that are ``held_out`` never reach the model; they measure its ``accuracy``.
+    Labels that are ``held_out`` never reach the model; they measure its ``accuracy``. Words are
+    hashed into at most ``max_features``, which bounds the model. Raise it if the vocabulary nears
+    a tenth of that, or words start to share features.
     """
     labels = labels.select("stock_code", F.col("category").alias("label"), "held_out")
     products = materialize(
@@ -36,7 +35,7 @@ def learn_product_categories(
     if training.isEmpty():
         predicted = products.withColumn("predicted_category", F.lit(OTHER))
     else:
-        predicted = fit_category_model(training, smoothing).transform(products)
+        predicted = fit_category_model(training, smoothing, max_features).transform(products)
 
     rows = predicted.select("stock_code", "description", "label", "held_out", "predicted_category")
     is_right = (F.col("predicted_category") == F.col("label")).cast("double")
@@ -44,11 +43,11 @@ def learn_product_categories(
     return evaluated("Product categories", rows, {"held_out": tested, "accuracy": accuracy})
 
 
-def fit_category_model(training: DataFrame, smoothing: float) -> PipelineModel:
+def fit_category_model(training: DataFrame, smoothing: float, max_features: int) -> PipelineModel:
     """A model from ``words`` to ``predicted_category``, fitted on rows that have a ``label``."""
     every_word = training.select(F.explode("words").alias("word"))
     (vocabulary,) = every_word.agg(F.approx_count_distinct("word")).first()
-    features = min(MAX_FEATURES, 2 ** (_FEATURES_PER_WORD * max(vocabulary, 1)).bit_length())
+    features = min(max_features, 2 ** (_FEATURES_PER_WORD * max(vocabulary, 1)).bit_length())
 
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
     classes = indexer.fit(training)

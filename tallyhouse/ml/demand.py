@@ -3,7 +3,7 @@
 Most products sell too rarely for a model of their own, so all share one. A product's past year is
 expressed as shares of all units sold, which removes the shop's common season. Its share of the
 whole year, of the last quarter and of the same season a year ago are then blended, with weights
-fitted on earlier quarters, and applied to what the whole shop is expected to sell.
+fitted on all earlier quarters, and applied to what the whole shop is expected to sell.
 """
 
 from statistics import median
@@ -26,13 +26,13 @@ _STARTING_WEIGHTS = (0.3, 0.3, 0.3)
 ShopUnits = dict[int, float]
 
 
-def forecast_product_demand(sales: DataFrame, horizon: int = 3, backtests: int = 4) -> Evaluated:
+def forecast_product_demand(sales: DataFrame, horizon: int = 3) -> Evaluated:
     """Forecast the last ``horizon`` months of the data from the sales before them.
 
     There is a row for each of those months and each product sold in the year before. The metrics
     are the summed absolute errors of the forecast and of a flat twelve-month mean.
     """
-    rows = _forecast(sales, horizon, backtests, held_out_months=horizon)
+    rows = _forecast(sales, horizon, held_out_months=horizon)
     errors = rows.agg(
         F.sum(F.abs(F.col("forecast_qty") - F.col("actual_qty"))).alias("forecast_error"),
         F.sum(F.abs(F.col("baseline_qty") - F.col("actual_qty"))).alias("baseline_error"),
@@ -40,12 +40,12 @@ def forecast_product_demand(sales: DataFrame, horizon: int = 3, backtests: int =
     return evaluated("Demand forecast", rows, errors.first().asDict())
 
 
-def forecast_coming_demand(sales: DataFrame, horizon: int = 3, backtests: int = 4) -> DataFrame:
+def forecast_coming_demand(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """The same forecast for the ``horizon`` months after the data, whose last should be whole."""
-    return _forecast(sales, horizon, backtests, held_out_months=0).drop("actual_qty")
+    return _forecast(sales, horizon, held_out_months=0).drop("actual_qty")
 
 
-def _forecast(sales: DataFrame, horizon: int, backtests: int, held_out_months: int) -> DataFrame:
+def _forecast(sales: DataFrame, horizon: int, held_out_months: int) -> DataFrame:
     if not 1 <= horizon <= HISTORY_MONTHS:
         raise ValueError(f"The horizon must be 1 to {HISTORY_MONTHS} months")
     monthly = materialize(
@@ -56,7 +56,7 @@ def _forecast(sales: DataFrame, horizon: int, backtests: int, held_out_months: i
     shop_units = dict(monthly.groupBy("month").agg(F.sum("units")).collect())
     first_month = max(shop_units, default=0) + 1 - held_out_months
     enough_history = min(shop_units, default=0) + HISTORY_MONTHS
-    earlier = range(first_month - horizon, enough_history - 1, -horizon)[:backtests]
+    earlier = range(first_month - horizon, enough_history - 1, -horizon)
 
     # Earlier quarters keep the shop's true units, so that its past growth stays out of the weights.
     expected = _by_month(shop_units | _expected_units(shop_units, first_month, horizon))

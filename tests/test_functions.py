@@ -66,7 +66,7 @@ def test_line_value_rounds_halves_away_from_zero(spark):
         (-3, Decimal("0.145")): Decimal("-0.44"),
         (1, Decimal("0.001")): Decimal("0.00"),
         (None, Decimal(1)): None,
-        (2**62, Decimal(100)): None,
+        (10**16 - 1, Decimal(1)): Decimal(10**16 - 1),
     }
     value = money.line_value(F.col("quantity"), F.col("price"))
     assert_maps(spark, value, "quantity bigint, price decimal(12,4)", cases)
