@@ -80,15 +80,48 @@ class Folder:
         self._fs.delete(self._entry(unfinished), False)
         return False
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give something inside this folder a name that is not taken."""
+        target = self._entry(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._entry(name), target):
+            raise OSError(f"Could not move {self.path_of(name)} to {new_name}")
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))
 
 
+class OwnFolders:
+    """Uniquely named folders that this run makes under ``root``. It can remove no others."""
+
+    def __init__(self, root: Folder) -> None:
+        self._root, self._names = root, set()
+
+    def new(self, label: str) -> str:
+        """The name, relative to the root, for a new folder."""
+        self._names.add(name := unique_name(label))
+        return name
+
+    def __contains__(self, name: str) -> bool:
+        """Whether this is one of the folders, or lies directly inside one."""
+        return name in self._names or posixpath.dirname(name) in self._names
+
+    def remove(self, name: str) -> None:
+        """Delete one of the folders or a part of it, and with its last part the folder too."""
+        if name not in self:
+            raise PermissionError(f"{self._root.path_of(name)} was not made by this run")
+        if name not in self._names and self._root.subfolders(posixpath.dirname(name)) == [name]:
+            name = posixpath.dirname(name)
+        self._root._fs.delete(self._root._entry(name), True)
+        self._names.discard(name)
+
+
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent`` that lasts for one ``with`` block."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent}/{unique_name(label)}")
+        self.name = unique_name(label)
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def __enter__(self) -> TemporaryFolder:
         return self

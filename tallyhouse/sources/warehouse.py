@@ -7,11 +7,13 @@ visible when a new manifest lists it::
     <location>/tables/<table>/write=<id>/[<column>=<value>/]part-*.parquet
     <location>/manifests/published/<version>.json
 
-Nothing is ever deleted. ``Warehouse.unused_folders`` tells a retention job what can go.
+``Warehouse.free_superseded`` deletes what the same run wrote and then replaced. Nothing else is
+ever deleted; ``Warehouse.unused_folders`` tells a retention job what earlier runs have left.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import threading
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import opening_files
-from tallyhouse.sources.files import Folder, unique_name
+from tallyhouse.sources.files import Folder, OwnFolders
 
 # A value of the integer column by which a table is split into folders.
 Split = int | None
@@ -109,9 +111,10 @@ class Snapshot:
 class Change(Snapshot):
     """Writes that become visible together. Reading from a change shows its own writes."""
 
-    def __init__(self, base: Snapshot) -> None:
+    def __init__(self, base: Snapshot, writes: OwnFolders) -> None:
         super().__init__(base.spark, base.root, base.version, dict(base.tables), dict(base.notes))
         self.base = base
+        self._writes = writes
         self._read: set[str] = set()
 
     def table(self, name: str, splits: Iterable[Split] | None = None) -> DataFrame:
@@ -168,7 +171,7 @@ class Change(Snapshot):
     def _write(self, name: str, rows: DataFrame, split_by: str | None) -> list[str]:
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"Not a valid table name: {name!r}")
-        folder = f"tables/{name}/write={unique_name(f'v{self.version + 1}')}"
+        folder = self._writes.new(f"tables/{name}/write=v{self.version + 1}")
         rows.write.parquet(self.root.path_of(folder), partitionBy=split_by)
         return self.root.subfolders(folder) if split_by else [folder]
 
@@ -191,14 +194,17 @@ def _reapply(before: dict, after: dict, onto: dict) -> dict:
 class Warehouse:
     """Named tables under one location, which any number of jobs can read while one changes them."""
 
-    def __init__(self, spark: SparkSession, location: str, edition: str = _PUBLISHED) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.root = Folder(spark, location)
-        self._edition = edition
+        self._edition = _PUBLISHED
+        self._writes = OwnFolders(self.root)
+        # By table, the folders of these writes that each later change took out, oldest first.
+        self._superseded: dict[str, list[set[str]]] = {}
 
     def draft(self) -> Warehouse:
         """A second set of tables at this location, which readers of the warehouse do not see."""
-        return Warehouse(self.spark, self.root.path, _DRAFT)
+        return self._as_edition(_DRAFT)
 
     def snapshot(self) -> Snapshot:
         """The current tables. Take one snapshot to read several tables that belong together."""
@@ -216,7 +222,7 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish all writes of a ``with`` block at its end, or none of them if it fails."""
-        change = Change(self.snapshot())
+        change = Change(self.snapshot(), self._writes)
         yield change
         if (change.tables, change.notes) == (change.base.tables, change.base.notes):
             return
@@ -225,6 +231,7 @@ class Warehouse:
                 latest = self.snapshot()
                 name = self._manifest(latest.version + 1)
                 if self.root.create_text(name, json.dumps(change.manifest_after(latest))):
+                    self._note_superseded(change)
                     return
                 if not self.root.exists(name):
                     raise OSError(f"Could not write {self.root.path_of(name)}")
@@ -233,7 +240,7 @@ class Warehouse:
         """Store a table in place of any earlier version, and return it as stored.
 
         No row or split of the earlier version stays in the table, and ``rows`` may be computed
-        from that version.
+        from that version. Its files stay for its readers until ``free_superseded`` is called.
         """
         with self.change() as change:
             change.replace(name, rows, split_by)
@@ -245,11 +252,25 @@ class Warehouse:
             rows, split_by = change.table(name), change.tables[name].split_by
             change.replace(name, in_few_files(rows, split_by), split_by)
 
+    def free_superseded(self, keep: int = 0) -> list[str]:
+        """Delete what was written through this object and has since been replaced or dropped.
+
+        Each table's last ``keep`` earlier versions stay, for readers that still use them. Attached
+        tables and the writes of other runs are never touched. Returns the deleted paths.
+        """
+        with _COMMIT_LOCK:
+            expired: set[str] = set()
+            for versions in self._superseded.values():
+                while len(versions) > keep:
+                    expired |= versions.pop(0)
+            freed = sorted(expired and expired - self._used_folders())
+            for folder in filter(self._writes.__contains__, freed):
+                self._writes.remove(folder)
+        return [self.root.path_of(folder) for folder in freed]
+
     def unused_folders(self) -> list[str]:
         """Paths of superseded or abandoned writes, safe to delete while no job is running."""
-        editions = (Warehouse(self.spark, self.root.path, e) for e in (_PUBLISHED, _DRAFT))
-        tables = [table for edition in editions for table in edition.snapshot().tables.values()]
-        used = {folder for table in tables for folder in table.folders}
+        used = self._used_folders()
         partly_used = {folder.rpartition("/")[0] for folder in used}
         found = []
         for table_folder in self.root.subfolders("tables"):
@@ -257,6 +278,22 @@ class Warehouse:
                 found += self.root.subfolders(write) if write in partly_used else [write]
         return [self.root.path_of(folder) for folder in found if folder not in used]
 
+    def _as_edition(self, edition: str) -> Warehouse:
+        other = copy.copy(self)
+        other._edition = edition
+        return other
+
+    def _used_folders(self) -> set[str]:
+        editions = (self._as_edition(edition).snapshot() for edition in (_PUBLISHED, _DRAFT))
+        tables = [table for edition in editions for table in edition.tables.values()]
+        return {folder for table in tables for folder in table.folders}
+
+    def _note_superseded(self, change: Change) -> None:
+        for name, before in change.base.tables.items():
+            after = change.tables[name].folders if name in change else ()
+            if own := {f for f in set(before.folders).difference(after) if f in self._writes}:
+                self._superseded.setdefault(name, []).append(own)
+
     def _manifest(self, version: int) -> str:
         return f"manifests/{self._edition}/{version:010d}.json"
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import scratch
-from tallyhouse.sources.warehouse import ConflictingChange
+from tallyhouse.sources.warehouse import ConflictingChange, Warehouse
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -57,6 +57,36 @@ def test_replacing_splits_rewrites_no_other_split(warehouse, yearly):
     assert sorted(warehouse.unused_folders()) == sorted(before.paths("t", [2023, None]))
 
 
+def test_freeing_leaves_only_the_current_rows_in_a_tables_folder(spark, warehouse, yearly):
+    warehouse.replace_table("t", yearly((2021, "old"), (2022, "old")), "year")
+    warehouse.replace_table("t", yearly((2022, "kept"), (2023, "old")), "year")
+    with warehouse.change() as change:
+        change.replace_splits("t", yearly((2023, "new")), [2023])
+
+    assert len(warehouse.free_superseded(keep=1)) == 2
+    assert len(warehouse.free_superseded()) == 1
+    plain = spark.read.parquet(warehouse.root.path_of("tables/t")).select("year", "label")
+    assert_same_rows(plain, [(2022, "kept"), (2023, "new")])
+    assert warehouse.unused_folders() == []
+
+
+def test_freeing_touches_only_the_runs_own_superseded_writes(spark, warehouse, yearly, tmp_path):
+    Warehouse(spark, warehouse.root.path).replace_table("earlier", yearly((1, "a")))
+    yearly((1, "a")).write.parquet(str(tmp_path / "outside"))
+    with warehouse.draft().change() as draft:
+        draft.replace("drafted", yearly((1, "a")))
+    with warehouse.change() as change:
+        change.attach("attached", str(tmp_path / "outside"), yearly().schema)
+        change.tables.update(draft.tables)
+    with warehouse.change() as unfinished:
+        unfinished.replace("unfinished", yearly((1, "a")))
+        files = set(tmp_path.rglob("*"))
+        with warehouse.change() as change:
+            change.drop("earlier", "attached", "drafted")
+        assert warehouse.free_superseded() == []
+    assert files <= set(tmp_path.rglob("*"))
+
+
 def test_an_unsplit_table_has_no_splits_to_read(warehouse, yearly):
     warehouse.replace_table("t", yearly((2022, "a")))
     with pytest.raises(ValueError, match="not split"):
