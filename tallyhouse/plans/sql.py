@@ -6,7 +6,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
@@ -22,15 +24,23 @@ _STATEMENT = re.compile(rf"{_GAP}*((?:{_QUOTED}|{_COMMENT}|[^;])*)", re.DOTALL)
 
 
 def _head(pattern: str) -> re.Pattern:
-    pattern = pattern.replace(" ", f"{_GAP}+").replace("<table>", r"`?(?P<table>\w+)`?")
+    """In ``pattern``, a space stands for a gap between words and a tilde for an optional one."""
+    pattern = pattern.replace("<table>", r"`?(?P<table>\w+)\b`?")
+    pattern = pattern.replace(" ", f"{_GAP}+").replace("~", f"{_GAP}*")
     return re.compile(pattern, re.IGNORECASE | re.DOTALL)
 
 
-_CREATE = _head(
-    r"CREATE (?P<replace>OR REPLACE )?TABLE (?P<keep>IF NOT EXISTS )?<table> AS\b(?P<query>.+)"
+_NAME = r"(?:\w+|`[^`]+`)"
+_NEW_TABLE = r"CREATE (?P<replace>OR REPLACE )?TABLE (?P<keep>IF NOT EXISTS )?<table>"
+_CREATE_AS = _head(rf"{_NEW_TABLE} (?:USING PARQUET )?AS\b(?P<query>.+)")
+_CREATE_EMPTY = _head(rf"{_NEW_TABLE}~\((?P<columns>.+?)\)~(?:USING PARQUET~)?")
+_INSERT = _head(
+    r"INSERT (?:INTO|(?P<overwrite>OVERWRITE)) (?:TABLE )?<table>(?!\.)"
+    rf"(?:~\((?P<columns>~{_NAME}~(?:,~{_NAME}~)*)\)| (?P<by_name>BY NAME))?(?P<query>.+)"
 )
-_INSERT = _head(r"INSERT INTO (?:TABLE )?<table> (?P<query>.+)")
-_DROP = _head(r"DROP TABLE (?P<optional>IF EXISTS )?<table>(?: )?")
+_DROP = _head(r"DROP TABLE (?P<optional>IF EXISTS )?<table>~")
+_NEW_VIEW = _head(r"CREATE (?:OR REPLACE )?TEMP(?:ORARY)? VIEW <table>.+")
+_SESSION_ONLY = _head(r"(?:DECLARE|DESC|DESCRIBE|EXPLAIN|RESET|SET|SHOW)\b.*")
 
 
 class ScriptError(RuntimeError):
@@ -79,10 +89,16 @@ def run_sql_script(
 ) -> list[StatementResult]:
     """Run the statements of a UTF-8 file in order, and stop at the first that fails.
 
-    ``CREATE TABLE name AS``, ``INSERT INTO name`` and ``DROP TABLE name`` change the warehouse,
-    and each change is published before the next statement starts. Anything else, such as a table
-    name with a database, is passed to Spark unchanged. ``deliver`` receives each statement's result
-    as soon as it is complete.
+    These statements change the warehouse, each being published before the next one starts::
+
+        CREATE [OR REPLACE] TABLE [IF NOT EXISTS] name [USING parquet] AS query
+        CREATE [OR REPLACE] TABLE [IF NOT EXISTS] name (column type, ...) [USING parquet]
+        INSERT {INTO | OVERWRITE} name [(column, ...) | BY NAME] query
+        DROP TABLE [IF EXISTS] name
+
+    Queries, temporary views, variables, settings and descriptions run as in Spark. Any other
+    change would not be stored, and is refused before it runs. ``deliver`` receives each
+    statement's result as soon as it is complete.
     """
     folder, name = Folder.holding(warehouse.spark, path)
     expose_tables(warehouse.snapshot().all_tables())
@@ -104,32 +120,70 @@ def run_sql_script(
 
 def _execute(warehouse: Warehouse, statement: str) -> DataFrame | None:
     spark = warehouse.spark
-    matches = (pattern.fullmatch(statement) for pattern in (_CREATE, _INSERT, _DROP))
-    match = next(filter(None, matches), None)
-    if match is None:
-        result = spark.sql(statement)
-        return materialize(result) if result.columns else None
-
-    table = match["table"].lower()
-    with warehouse.change() as change:
-        _change_table(change, table, match)
-    if table in change:
-        change.table(table).createOrReplaceTempView(table)
+    for pattern, apply in _STORED_CHANGES:
+        if match := pattern.fullmatch(statement):
+            table = match["table"].lower()
+            with warehouse.change() as change:
+                apply(change, table, match)
+            if table in change:
+                change.table(table).createOrReplaceTempView(table)
+            elif table in change.base:
+                spark.catalog.dropTempView(table)
+            return None
+
+    view = _NEW_VIEW.fullmatch(statement)
+    if view and view["table"].lower() in warehouse.snapshot():
+        raise ValueError(f"A temporary view would hide the table {view['table']}")
+    runs_as_it_is = view or _SESSION_ONLY.fullmatch(statement)
+    result = spark.sql(statement) if runs_as_it_is else _query(spark, statement)
+    return materialize(result) if result.columns else None
+
+
+def _query(spark: SparkSession, text: str) -> DataFrame:
+    """Only a query can stand in parentheses, so Spark's parser refuses everything else."""
+    try:
+        return spark.sql(f"({text}\n)")
+    except ParseException as error:
+        reason = "It is neither a valid query nor a change that the warehouse can store"
+        raise ValueError(f"{reason}: {error}") from error
+
+
+def _create(change: Change, table: str, statement: re.Match) -> None:
+    if table in change and not statement["replace"]:
+        if not statement["keep"]:
+            raise ValueError(f"Table {table} already exists")
+    elif statement.re is _CREATE_AS:
+        change.replace(table, _query(change.spark, statement["query"]))
     else:
-        spark.catalog.dropTempView(table)
-    return None
+        schema = StructType.fromDDL(statement["columns"])
+        if not all(field.nullable for field in schema):
+            raise ValueError("The warehouse cannot store a NOT NULL constraint")
+        change.replace(table, change.spark.createDataFrame([], schema).limit(0))
 
 
-def _change_table(change: Change, table: str, statement: re.Match) -> None:
-    if statement.re is _CREATE:
-        if table not in change or statement["replace"]:
-            change.replace(table, change.spark.sql(statement["query"]))
-        elif not statement["keep"]:
-            raise ValueError(f"Table {table} already exists")
-    elif statement.re is _INSERT:
-        columns = change.table(table).columns
-        change.append(table, change.spark.sql(statement["query"]).toDF(*columns))
-    elif table in change or statement["optional"]:
-        change.drop(table)
+def _insert(change: Change, table: str, statement: re.Match) -> None:
+    schema, rows = change.table(table).schema, _query(change.spark, statement["query"])
+    if listed := statement["columns"]:
+        names = [name.strip("`") for name in re.findall(f"{_COMMENT}|({_NAME})", listed) if name]
     else:
+        names = rows.columns if statement["by_name"] else schema.names
+    known = {name.lower() for name in names} & {name.lower() for name in schema.names}
+    if not len(known) == len(names) == len(rows.columns):
+        raise ValueError(f"Cannot put {len(rows.columns)} values into {names} of {schema.names}")
+    # This orders and casts the columns, and fills those that were left out with null.
+    store = change.replace if statement["overwrite"] else change.append
+    store(table, rows.toDF(*names).to(schema), change.tables[table].split_by)
+
+
+def _drop(change: Change, table: str, statement: re.Match) -> None:
+    if table not in change and not statement["optional"]:
         raise LookupError(f"There is no table {table} to drop")
+    change.drop(table)
+
+
+_STORED_CHANGES = (
+    (_CREATE_AS, _create),
+    (_CREATE_EMPTY, _create),
+    (_INSERT, _insert),
+    (_DROP, _drop),
+)

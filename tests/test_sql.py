@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.plans import sql
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, line, rows_of
 
 
@@ -62,6 +63,54 @@ def test_a_script_stops_at_its_first_failure(run, warehouse, failing):
     assert rows_of(warehouse.table("before")) == [(1,)]
 
 
+@pytest.mark.parametrize(
+    "script, rows",
+    [
+        ("CREATE TABLE t USING parquet AS SELECT 1 AS x", [(1,)]),
+        ("CREATE TABLE t (x INT)", []),
+        ("CREATE TABLE t (x INT); INSERT INTO t VALUES (1)", [(1,)]),
+        ("CREATE TABLE t (x INT, y INT); INSERT INTO t (y, x) VALUES (3, 4)", [(4, 3)]),
+        ("create table t(x int, y decimal(3, 1)) using parquet; insert into t(`X`)select 2", [(2, None)]),
+        ("CREATE TABLE t (x INT -- (one)\n); INSERT INTO t (x -- y\n) (SELECT 5)", [(5,)]),
+        ("CREATE TABLE t (x INT); INSERT INTO t (SELECT 5)", [(5,)]),
+        ("CREATE TABLE t (x INT, y INT); INSERT INTO t BY NAME SELECT 7 AS y", [(None, 7)]),
+        ("CREATE TABLE t AS SELECT 1 AS x; INSERT OVERWRITE t SELECT x + 1 FROM t", [(2,)]),
+        ("CREATE OR REPLACE TEMP VIEW v AS SELECT 8 AS x; CREATE TABLE t AS FROM v", [(8,)]),
+    ],
+)
+def test_changes_are_in_the_reopened_warehouse_and_nowhere_else(spark, run, warehouse, script, rows):
+    run(script)
+    assert rows_of(Warehouse(spark, warehouse.root.path).table("t")) == rows
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "ALTER TABLE a RENAME TO b",
+        "UPDATE a SET x = 2",
+        "DELETE FROM a",
+        "TRUNCATE TABLE a",
+        "DROP VIEW a",
+        "CREATE OR REPLACE TEMP VIEW a AS SELECT 2 AS x",
+        "CREATE TABLE b USING csv AS SELECT 2 AS x",
+        "CREATE TABLE default.b AS SELECT 2 AS x",
+        "CREATE TABLE b (x INT) PARTITIONED BY (x)",
+        "CREATE TABLE b (x INT NOT NULL)",
+        "WITH w AS (SELECT 2) INSERT INTO a SELECT * FROM w",
+        "EXECUTE IMMEDIATE 'INSERT INTO a VALUES (2)'",
+        "INSERT INTO a (missing) VALUES (2)",
+        "INSERT INTO a (x, x) VALUES (2, 3)",
+    ],
+)
+def test_a_change_that_would_not_be_stored_is_refused(spark, run, warehouse, statement):
+    with pytest.raises(sql.ScriptError, match="Statement 2"):
+        run(f"CREATE TABLE a AS SELECT 1 AS x; {statement}")
+    assert list(warehouse.snapshot().tables) == ["a"]
+    assert rows_of(warehouse.table("a")) == rows_of(spark.table("a")) == [(1,)]
+    assert not spark.catalog.tableExists("b")
+
+
 def test_parameters_are_values_and_never_sql(spark):
     # A made-up injection attempt, which must be compared as plain text.
     hostile = "x' OR '1'='1"
