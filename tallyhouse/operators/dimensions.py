@@ -106,32 +106,46 @@ def segment_customers(spend: DataFrame, tiles: int = 10, high: int = 9, mid: int
 
 
 def _with_keys(
-    members: DataFrame, natural_key: str, key: str, existing: DataFrame | None
+    members: DataFrame, natural_key: str, key: str, existing: DataFrame | None, after: int
 ) -> DataFrame:
-    """Give members their keys from ``existing``, and number new members after its highest key."""
+    """Give members their keys from ``existing``, and number new members from ``after + 1``."""
     if existing is None:
-        return assign_surrogate_keys(members, [natural_key], key)
+        return assign_surrogate_keys(members, [natural_key], key, after)
     known = existing.select(key, F.col(natural_key).alias("_known"))
     same_member = F.col(natural_key).eqNullSafe(F.col("_known"))
     new = members.select(natural_key).join(known, same_member, "left_anti").toDF("_known")
-    highest = existing.agg(F.max(key)).first()[0] or 0
+    highest = after or highest_key(existing, key)
     keys = known.unionByName(assign_surrogate_keys(new, ["_known"], key, after=highest))
     return members.join(keys, same_member).select(key, *members.columns)
 
 
+def highest_key(dimension: DataFrame, key: str) -> int:
+    """The highest surrogate key of a dimension, or 0 if it is empty."""
+    return dimension.agg(F.max(key)).first()[0] or 0
+
+
 def product_dimension(
-    tallies: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, existing: DataFrame | None = None
+    tallies: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    existing: DataFrame | None = None,
+    last_key: int = 0,
 ) -> DataFrame:
-    """The product dimension for these tallies. Codes in ``existing`` keep their keys."""
+    """The product dimension for these tallies.
+
+    Codes in ``existing`` keep their keys. New keys follow ``last_key``, by default its highest.
+    """
     products = product_profiles(tallies).select("stock_code", "description")
-    return categorize_products(_with_keys(products, "stock_code", "product_key", existing), rules)
+    keyed = _with_keys(products, "stock_code", "product_key", existing, last_key)
+    return categorize_products(keyed, rules)
 
 
-def customer_dimension(tallies: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The customer dimension for these tallies. Customers in ``existing`` keep their keys."""
+def customer_dimension(
+    tallies: DataFrame, existing: DataFrame | None = None, last_key: int = 0
+) -> DataFrame:
+    """The customer dimension for these tallies, keyed like a ``product_dimension``."""
     customers = segment_customers(customer_profiles(tallies))
     customers = customers.select("customer_id", "country", "customer_segment")
-    return _with_keys(customers, "customer_id", "customer_key", existing)
+    return _with_keys(customers, "customer_id", "customer_key", existing, last_key)
 
 
 def build_dim_product(sales: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -158,9 +172,15 @@ def dimension_keys(sales: DataFrame) -> list[DataFrame]:
 
 
 def build_fact_sales(
-    sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
+    sales: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    tallies: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Every sale with surrogate keys. A sale without a code or date has a null key there."""
+    """Every sale with surrogate keys. A sale without a code or date has a null key there.
+
+    The product and customer ``tallies`` of these sales, if at hand, save a search for hot keys.
+    """
     keys = {
         "stock_code": dim_product.select("stock_code", "product_key"),
         "customer_id": dim_customer.select("customer_id", "customer_key"),
@@ -168,4 +188,4 @@ def build_fact_sales(
     lines = sales.select(
         F.col("invoice_date").alias("date_key"), *keys, "invoice", "quantity", "price", "revenue"
     )
-    return lookup_each(lines, keys).select(*FACT_COLUMNS)
+    return lookup_each(lines, keys, tallies=dict(zip(keys, tallies))).select(*FACT_COLUMNS)

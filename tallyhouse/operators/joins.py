@@ -3,8 +3,9 @@
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -61,16 +62,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return join_method(table)(rows, table, on, how)
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+def lookup_each(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    how: str = "left",
+    tallies: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """A ``lookup`` in several tables, each on the column under which it is listed.
 
-    Hot keys are counted on ``rows`` as given, so no join has to run twice.
+    Hot keys come from a column's ``tallies``, which give its values' numbers of ``lines``. Without
+    those they are counted on ``rows`` as given, so no join has to run twice.
     """
     measurements = (partial(fits_broadcast, table) for table in tables.values())
     joined = rows
     for key, is_small in zip(tables, concurrently(rows.sparkSession, *measurements)):
-        join = _broadcast_join if is_small else partial(salted_join, keys_like=rows)
-        joined = join(joined, tables[key], [key], how)
+        if is_small:
+            joined = _broadcast_join(joined, tables[key], [key], how)
+        else:
+            counted = (tallies[key], "lines") if tallies else (rows, None)
+            hot = hot_keys(tables[key], [key], *counted)
+            joined = salted_join(joined, tables[key], [key], how, hot)
     return joined
 
 
@@ -78,47 +89,84 @@ def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
     return rows.join(F.broadcast(table), list(on), how)
 
 
+class HotKeys(NamedTuple):
+    """How to hash a key, and the number of ``_salts`` of every hot ``_key_hash``."""
+
+    key_hash: Column
+    salts: DataFrame
+
+    def salted(self, rows: DataFrame, spread: Column) -> DataFrame:
+        """Give each row the one of its key's salts that ``spread`` chooses."""
+        salt = F.pmod(spread, F.col("_salts"))
+        return self._with_counts(rows).withColumn("_salt", salt).drop("_salts")
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return self._with_counts(table).withColumn("_salt", salts).drop("_salts")
+
+    def _with_counts(self, frame: DataFrame) -> DataFrame:
+        joined = frame.join(F.broadcast(self.salts), self.key_hash == F.col("_key_hash"), "left")
+        return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key_hash")
+
+
+def hot_keys(
+    table: DataFrame, on: Sequence[str], rows: DataFrame, weight: str | None = None
+) -> HotKeys:
+    """The keys on which too many ``rows`` would meet ``table``, each row counting ``weight`` times."""
+    key_hash = _key_hash(rows, table, on)
+    load = F.sum(weight) if weight else F.count("*")
+    return _fair_shares(key_hash, rows.groupBy(key_hash.alias("_key_hash")).agg(load.alias("load")))
+
+
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str,
-    keys_like: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over its fair share of the tasks.
 
-    Only the rows of ``table`` that have a hot key are copied, once for each of those tasks. Keys
-    are counted in ``keys_like`` if that is a cheaper source of them than ``rows``.
+    Only the rows of ``table`` that have a hot key are copied, once for each of those tasks. Pass
+    ``hot`` if the keys are known from an earlier join or from a cheaper source than ``rows``.
     """
-    # Equal keys must hash alike on both sides, which they do only if their types are equal.
-    key_types = rows.select(*on).union(table.select(*on)).dtypes
-    key_hash = F.xxhash64(*(F.col(key).cast(data_type) for key, data_type in key_types))
-    hot = _hot_keys((rows if keys_like is None else keys_like).select(key_hash.alias("_key_hash")))
+    hot = hot or hot_keys(table, on, rows)
+    # The partition number reads no column and, unlike rand(), is the same on a retry.
+    salted = hot.salted(rows, F.spark_partition_id())
+    return salted.join(hot.copied(table), [*on, "_salt"], how).drop("_salt")
 
-    def with_salt_count(frame: DataFrame) -> DataFrame:
-        joined = frame.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
-        return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key_hash")
 
-    # The partition number separates identical rows and, unlike rand(), is the same on a retry.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = with_salt_count(rows).withColumn("_salt", F.pmod(spread, F.col("_salts")))
-    copied = with_salt_count(table).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str
+) -> DataFrame:
+    """An inner join that shares tasks out by each key's number of pairs, rather than of rows.
 
+    Both sides are read twice, so pass stored or materialized ones.
+    """
+    key_hash = _key_hash(left, right, on)
+    sides = left.select(key_hash, F.lit(True)).union(right.select(key_hash, F.lit(False)))
+    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    keys = sides.toDF("_key_hash", "is_left").groupBy("_key_hash")
+    hot = _fair_shares(key_hash, keys.agg(pairs.alias("load")))
+    # Few bytes can make many pairs, so Spark must neither merge small partitions nor broadcast.
+    salted = hot.salted(left, F.xxhash64(left_id))
+    salted = salted.repartition(shuffle_partitions(left.sparkSession), *on, "_salt")
+    return salted.join(hot.copied(right).hint("merge"), [*on, "_salt"]).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
+    """Equal keys must hash alike on both sides, which they do only if their types are equal."""
+    key_types = rows.select(*on).union(table.select(*on)).dtypes
+    return F.xxhash64(*(F.col(key).cast(data_type) for key, data_type in key_types))
 
-def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """The hashes of the hot keys, each with the number of portions that it fills.
+
+def _fair_shares(key_hash: Column, loads: DataFrame) -> HotKeys:
+    """One salt for every portion that a key's ``load`` fills.
 
     There are fewer hot keys than portions, whatever the size of the data.
     """
-    portions = PORTIONS_PER_TASK * shuffle_partitions(hashes.sparkSession)
+    portions = PORTIONS_PER_TASK * shuffle_partitions(loads.sparkSession)
     # All small keys are merged under null, so one pass gives both the large keys and the total.
-    if_large = F.when(F.col("count") >= _MIN_HOT_ROWS, F.col("_key_hash")).alias("_key_hash")
-    counts = materialize(
-        hashes.groupBy("_key_hash").count().groupBy(if_large).agg(F.sum("count").alias("rows"))
-    )
-    (all_rows,) = counts.agg(F.sum("rows")).first()
-    salts = F.ceil(F.col("rows") * portions / (all_rows or 1)).alias("_salts")
-    return counts.select("_key_hash", salts).where("_key_hash IS NOT NULL AND _salts > 1")
+    if_large = F.when(F.col("load") >= _MIN_HOT_ROWS, F.col("_key_hash")).alias("_key_hash")
+    large = materialize(loads.groupBy(if_large).agg(F.sum("load").alias("load")))
+    (total,) = large.agg(F.sum("load")).first()
+    salts = F.ceil(F.col("load") * portions / (total or 1)).alias("_salts")
+    hot = large.select("_key_hash", salts).where("_key_hash IS NOT NULL AND _salts > 1")
+    return HotKeys(key_hash, hot)

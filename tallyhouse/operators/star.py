@@ -61,6 +61,10 @@ class Star(ABC):
     def dates(self) -> DataFrame:
         """The cheapest table that has every sale's ``date_key``."""
 
+    def facts_since(self, first_day: Column) -> DataFrame:
+        """The ``dated_facts`` from a day on, which is a literal or a scalar subquery."""
+        return self.dated_facts().where(F.col("date_key") >= first_day)
+
     def products_among(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """The ``products`` whose keys are in a few materialized ``rows``."""
         return self.products(*attributes).join(rows, "product_key", "left_semi")
@@ -167,6 +171,9 @@ class StoredStar(Star):
         facts = self.fact_sales.select(*FACT_COLUMNS, year.alias("year"), month_number)
         return facts.where(_is_in(years))
 
+    def facts_since(self, first_day: Column) -> DataFrame:
+        return super().facts_since(first_day).where(F.col("year") >= F.year(first_day))
+
     def products(self, *attributes: str) -> DataFrame:
         return self.dim_product.select("product_key", *attributes)
 

@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.functions.dates import month_id
 from tallyhouse.functions.money import line_total, total
 from tallyhouse.operators import dimensions
-from tallyhouse.operators.joins import join_method, lookup
-from tallyhouse.plans.layers import fact_rows, monthly_summary_rows, remembered_rules, sales_rows
+from tallyhouse.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from tallyhouse.plans.layers import (
+    LAST_KEY_NOTES,
+    fact_rows,
+    monthly_summary_rows,
+    remembered_rules,
+    sales_rows,
+)
 from tallyhouse.schemas import SALE_MONTH
 from tallyhouse.session import concurrently
-from tallyhouse.sources.merges import touched_splits
+from tallyhouse.sources.merges import touched_splits, with_keys, without_keys
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Change, Split, in_few_files
 
@@ -31,7 +38,7 @@ def add_lines(change: Change, lines: DataFrame) -> None:
         schemas.STAGING: partial(change.append, schemas.STAGING, lines),
         schemas.SALES: partial(change.append, schemas.SALES, sales),
         schemas.MONTHLY_SUMMARY: partial(_add_to_monthly_summary, change, sales),
-        schemas.DIM_DATE: partial(_add_to_dim_date, change, sales),
+        schemas.DIM_DATE: partial(_redo_days, change, [], sales),
         **_dimension_updates(change, sales),
     }
     _run(change, updates)
@@ -44,30 +51,38 @@ def replace_invoices(change: Change, invoices: DataFrame, lines: DataFrame) -> N
 
     Only splits that hold one of the invoices are rewritten. Staging stays as it was loaded.
     """
-    join, sales = join_method(invoices), sales_rows(lines)
+    sales, is_shuffled = sales_rows(lines), not fits_broadcast(invoices)
+    # The fact has the invoices of the sales, so their hot keys serve for every join here.
+    hot = hot_keys(invoices, ["invoice"], change.table(schemas.SALES)) if is_shuffled else None
 
-    def swap(table: str, rows: DataFrame) -> list[Split]:
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        if is_shuffled:
+            return salted_join(rows, invoices, ["invoice"], how, hot)
+        return rows.join(F.broadcast(invoices), "invoice", how)
+
+    def swap(table: str, splits: Sequence[Split], rows: DataFrame) -> None:
         split_by = change.tables[table].split_by
-        outdated = join(change.table(table), invoices, ["invoice"], "left_semi")
-        splits = touched_splits(outdated, split_by)
-        # The kept rows are read split by split, so only the new ones have to be regrouped.
-        kept = join(change.table(table, splits), invoices, ["invoice"], "left_anti")
-        change.replace_splits(table, kept.unionByName(in_few_files(rows, split_by)), splits)
-        return splits
-
-    def replace_dim_date() -> None:
-        change.replace(schemas.DIM_DATE, dimensions.build_dim_date(change.table(schemas.SALES)))
-
-    months = swap(schemas.SALES, sales)
-    removed = join(change.base.table(schemas.SALES, months), invoices, ["invoice"], "left_semi")
+        kept = matching(change.table(table, splits), "left_anti")
+        # Kept rows are read split by split, and need regrouping only if the join mixed them.
+        if is_shuffled:
+            merged = in_few_files(kept.unionByName(rows), split_by)
+        else:
+            merged = kept.unionByName(in_few_files(rows, split_by))
+        change.replace_splits(table, merged, splits)
+
+    by_month = change.table(schemas.SALES).select("invoice", SALE_MONTH)
+    months = touched_splits(matching(by_month, "left_semi"), SALE_MONTH)
+    swap(schemas.SALES, months, sales)
+    removed = matching(change.base.table(schemas.SALES, months), "left_semi")
     updates = {
         schemas.MONTHLY_SUMMARY: partial(_recount_months, change, months, sales),
-        schemas.DIM_DATE: replace_dim_date,
+        schemas.DIM_DATE: partial(_redo_days, change, months, sales),
         **_dimension_updates(change, sales, removed),
     }
     _run(change, updates)
     if schemas.FACT_SALES in change:
-        swap(schemas.FACT_SALES, fact_rows(change, sales))
+        years = list({month and month // 100 for month in months})
+        swap(schemas.FACT_SALES, years, fact_rows(change, sales))
 
 
 def _run(change: Change, updates: Updates) -> None:
@@ -77,32 +92,53 @@ def _run(change: Change, updates: Updates) -> None:
 def _dimension_updates(
     change: Change, added: DataFrame, removed: DataFrame | None = None
 ) -> Updates:
-    """Rebuild products and customers from their stored tallies, without reading older sales.
+    """Update products and customers from their stored tallies, without reading older sales.
 
-    Segments are relative, so new sales can move any customer, even one who bought nothing.
+    Only the products in these sales are worked out again. Segments are relative, so new sales can
+    move any customer, even one who bought nothing.
     """
 
-    def updated(name: str, tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        taken_back = [] if removed is None else [dimensions.negate_tallies(tally(removed))]
-        change.replace(name, dimensions.add_tallies(change.table(name), tally(added), *taken_back))
-        return change.table(name)
+    def difference(tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if removed is None:
+            return tally(added)
+        return tally(added).unionByName(dimensions.negate_tallies(tally(removed)))
 
     def products() -> None:
-        tallies = updated(schemas.PRODUCT_TALLIES, dimensions.product_tallies)
-        rules, existing = remembered_rules(change), change.table(schemas.DIM_PRODUCT)
-        change.replace(schemas.DIM_PRODUCT, dimensions.product_dimension(tallies, rules, existing))
+        changes = materialize(difference(dimensions.product_tallies))
+        change.append(schemas.PRODUCT_TALLIES, changes)
+        codes, existing = changes.select("stock_code").distinct(), change.table(schemas.DIM_PRODUCT)
+        own = with_keys(change.table(schemas.PRODUCT_TALLIES), codes, ["stock_code"])
+        tallies, rules = materialize(dimensions.add_tallies(own)), remembered_rules(change)
+        last_key = _last_key(change, existing, "product_key")
+        redone = dimensions.product_dimension(tallies, rules, existing, last_key)
+        others = without_keys(existing, codes, ["stock_code"])
+        change.replace(schemas.DIM_PRODUCT, others.unionByName(redone))
 
     def customers() -> None:
-        tallies = updated(schemas.CUSTOMER_TALLIES, dimensions.customer_tallies)
+        name, changes = schemas.CUSTOMER_TALLIES, difference(dimensions.customer_tallies)
+        change.replace(name, dimensions.add_tallies(change.table(name), changes))
         existing = change.table(schemas.DIM_CUSTOMER)
-        change.replace(schemas.DIM_CUSTOMER, dimensions.customer_dimension(tallies, existing))
+        last_key = _last_key(change, existing, "customer_key")
+        redone = dimensions.customer_dimension(change.table(name), existing, last_key)
+        change.replace(schemas.DIM_CUSTOMER, redone)
 
     return {schemas.DIM_PRODUCT: products, schemas.DIM_CUSTOMER: customers}
 
 
-def _add_to_dim_date(change: Change, sales: DataFrame) -> None:
+def _last_key(change: Change, dimension: DataFrame, key: str) -> int:
+    """The highest key so far. It is noted, so that it is not reused if its member drops out."""
+    note = LAST_KEY_NOTES[key]
+    change.notes[note] = max(change.notes.get(note, 0), dimensions.highest_key(dimension, key))
+    return change.notes[note]
+
+
+def _redo_days(change: Change, rewritten: Sequence[Split], added: DataFrame) -> None:
+    """Take the days of rewritten months from the sales again, and add those of new sales."""
+    months = [month for month in rewritten if month]
     known = change.table(schemas.DIM_DATE).select(F.col("date_key").alias("invoice_date"))
-    days = known.union(sales.select("invoice_date"))
+    days = known.where(~month_id("invoice_date").isin(months)).union(added.select("invoice_date"))
+    if months:
+        days = days.union(change.table(schemas.SALES, months).select("invoice_date"))
     change.replace(schemas.DIM_DATE, dimensions.build_dim_date(days))
 
 

@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 # A task with this many lines fills its files well enough, even if it writes to every month.
 LINES_PER_LARGE_TASK = 500_000
 
+# Where a warehouse notes the highest key given out since a dimension was last built afresh.
+LAST_KEY_NOTES = {"product_key": "last_product_key", "customer_key": "last_customer_key"}
+
 
 class RowCountMismatch(RuntimeError):
     """Staging does not hold exactly the records that the exports have."""
@@ -46,10 +49,10 @@ def sales_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(tables: Snapshot, sales: DataFrame) -> DataFrame:
+def fact_rows(tables: Snapshot, sales: DataFrame, tallies: Sequence[DataFrame] = ()) -> DataFrame:
     """Sales keyed by the dimensions in ``tables``, as they are stored."""
     products, customers = tables.table(schemas.DIM_PRODUCT), tables.table(schemas.DIM_CUSTOMER)
-    facts = dimensions.build_fact_sales(sales, products, customers)
+    facts = dimensions.build_fact_sales(sales, products, customers, tallies)
     return facts.withColumn(SALE_YEAR, F.year("date_key"))
 
 
@@ -108,6 +111,7 @@ def store_dim_product(change: Change, sales: DataFrame, rules: Sequence[Rule]) -
     change.replace(schemas.PRODUCT_TALLIES, dimensions.product_tallies(sales))
     tallies = change.table(schemas.PRODUCT_TALLIES)
     change.replace(schemas.DIM_PRODUCT, dimensions.product_dimension(tallies, rules))
+    change.notes.pop(LAST_KEY_NOTES["product_key"], None)
     remember_rules(change, rules)
 
 
@@ -116,6 +120,7 @@ def store_dim_customer(change: Change, sales: DataFrame) -> None:
     change.replace(schemas.CUSTOMER_TALLIES, dimensions.customer_tallies(sales))
     tallies = change.table(schemas.CUSTOMER_TALLIES)
     change.replace(schemas.DIM_CUSTOMER, dimensions.customer_dimension(tallies))
+    change.notes.pop(LAST_KEY_NOTES["customer_key"], None)
 
 
 def store_dimensions(change: Change, sales: DataFrame, rules: Sequence[Rule]) -> None:
@@ -130,7 +135,8 @@ def store_dimensions(change: Change, sales: DataFrame, rules: Sequence[Rule]) ->
 
 def store_fact(change: Change, sales: DataFrame) -> None:
     """Replace the fact, split by year so that the year slicer skips whole folders."""
-    change.replace(schemas.FACT_SALES, fact_rows(change, sales), SALE_YEAR)
+    tallies = [change.table(schemas.PRODUCT_TALLIES), change.table(schemas.CUSTOMER_TALLIES)]
+    change.replace(schemas.FACT_SALES, fact_rows(change, sales, tallies), SALE_YEAR)
 
 
 def store_monthly_summary(change: Change, sales: DataFrame) -> None:

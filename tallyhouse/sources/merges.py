@@ -23,10 +23,19 @@ def stored_splits(change: Change, name: str, splits: Sequence[Split], like: Data
     return change.table(name, splits) if name in change else like.limit(0)
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys, nulls included, are those of one of the ``others``."""
+    return _by_keys(rows, others, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys, nulls included, are not those of any of the ``others``."""
+    return _by_keys(rows, others, keys, "left_anti")
+
+
+def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     taken = others.select(*(F.col(key).alias(f"_{key}") for key in keys))
-    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_anti")
+    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
 
 
 def insert_new(

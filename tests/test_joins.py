@@ -48,3 +48,13 @@ def test_a_table_is_broadcast_only_while_it_fits(spark, monkeypatch):
     joined = joins.lookup_each(rows, tables)
     assert "_salt" in plan_of(joined)
     assert_same_rows(joined.select("a", "small", F.size("large")), [(1, "short", 1), (2, None, 1)])
+
+
+def test_a_key_with_few_rows_but_most_pairs_is_spread_over_the_tasks(spark):
+    keyed = spark.range(40_000).select(F.when(F.col("id") < 400, -1).otherwise(F.col("id")), "id")
+    left, right = keyed.toDF("key", "left_id"), keyed.toDF("key", "right_id")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = joins.many_to_many_join(left, right, ["key"], "left_id")
+        loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 400**2 + 39_600
+    assert max(loads) < sum(loads) / 5

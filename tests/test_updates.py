@@ -123,6 +123,15 @@ def test_restatements_reach_the_star_in_whatever_order_they_come(spark, built):
     assert_is_built_from(built, expected)
 
 
+def test_the_keys_of_members_that_dropped_out_are_not_given_out_again(spark, warehouse):
+    refresh.refresh(warehouse, frame(spark, [line(), line(invoice="2", stock_code="B", customer_id=2)]))
+    for number, voided in [(1, True), (2, False)]:
+        sent = {"change_id": number, "revision": number, "voided": voided, "posted_at": FEED_START}
+        row = line(**sent, invoice="2", stock_code="C", customer_id=3)
+        restatements.merge_restatements(warehouse, frame(spark, [row], schemas.INVOICE_RESTATEMENTS))
+    assert keys_of(warehouse) == {(1, "A"), (3, "C"), (1, 1), (3, 3)}
+
+
 @pytest.mark.parametrize(("large_task", "files"), [(1, 2), (1000, 1)])
 def test_only_small_tasks_are_regrouped_before_writing(
     spark, warehouse, tmp_path, monkeypatch, large_task, files
