@@ -1,46 +1,55 @@
 """New categories, with keywords for their rules, among the products that no rule places.
 
 A word is a candidate keyword if it is common among the unplaced products and rare elsewhere,
-which rules out colours and sizes. Keywords form a theme if they keep the same company: the ranges
-and materials that they are described with.
+which rules out colours and sizes. Keywords form a theme if they keep the same company: above all
+the categories that they are ordered with, and then the words that they are described with.
 """
 
-from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import constant
 from tallyhouse.functions.money import percent, total
 from tallyhouse.functions.text import words
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_kmeans
-from tallyhouse.operators.categories import OTHER
+from tallyhouse.operators.categories import DEFAULT_RULE_SET, OTHER, categorize_products, load_rules
 from tallyhouse.operators.joins import lookup, lookup_each
+from tallyhouse.operators.ranking import assign_surrogate_keys
 from tallyhouse.operators.star import Star
 from tallyhouse.sources.scratch import materialize
 
-# The words around a keyword are hashed into a vector of this length.
-CONTEXT_FEATURES = 2048
+# How much a keyword's descriptions count beside its orders, which count 1.
+DESCRIPTION_WEIGHT = 0.3
+
+# An order's mix of categories is judged as if it also held this many average products.
+_PRIOR_PRODUCTS = 5
 
 
 def discover_product_themes(
-    star: Star, themes: int = 8, min_products: int = 3, min_unplaced_pct: float = 60
+    star: Star,
+    themes: int = 8,
+    min_products: int = 3,
+    min_unplaced_pct: float = 60,
+    context_features: int = 2048,
 ) -> Evaluated:
-    """One row per proposed keyword, grouped into at most ``themes`` themes, the richest first.
+    """One row per proposed rule, grouped into at most ``themes`` themes, the richest first.
+
+    ``products`` and ``revenue`` are what ``categorize_products`` places by each ``keyword`` if the
+    rules follow today's in the order of ``rule_id``. ``unplaced_pct`` is the share of all products
+    with the word that are unplaced today, and a theme is named after its best-earning keyword.
 
-    ``products`` and ``revenue`` are what a rule for the keyword would place; each product counts
-    under its most common keyword only. ``unplaced_pct`` is the share of all products with the word
-    that are unplaced today, and a theme is named after its best-earning keyword.
+    The words and the categories around a keyword are each hashed into ``context_features``. Raise
+    that for a very large vocabulary, or unrelated words start to look alike.
     """
     if themes < 2:
         raise ValueError("Ask for at least two themes")
     products = materialize(
-        star.product_revenue("description", "category_bucket").select(
-            "product_key",
-            "description",
-            "revenue",
-            (F.col("category_bucket") == OTHER).alias("unplaced"),
-            F.array_distinct(words("description")).alias("words"),
+        star.product_revenue("description", "category_bucket").withColumns(
+            {
+                "unplaced": F.col("category_bucket") == OTHER,
+                "words": F.array_distinct(words("description")),
+            }
         )
     )
     catalogue, unplaced = products.agg(F.count("*"), F.count_if("unplaced")).first()
@@ -48,16 +57,25 @@ def discover_product_themes(
     candidates = vocabulary.where(
         (F.col("unplaced_uses") >= min_products) & (F.col("unplaced_pct") >= min_unplaced_pct)
     )
-    placed = materialize(_best_keywords(products.where("unplaced"), candidates))
+    proposed = materialize(_proposed_rules(products.where("unplaced"), candidates, min_products))
+    matched = categorize_products(products.where("unplaced"), load_rules(proposed))
+    matched = matched.withColumnRenamed("category_bucket", "keyword")
+    placed = materialize(matched.where(F.col("keyword") != OTHER))
+
+    bought_with = _as_vector(_order_contexts(star, products, placed), "bought", context_features)
+    said_with = _as_vector(_word_contexts(placed, vocabulary, catalogue), "said", context_features)
+    features = F.concat(_capped("bought", 1.0), _capped("said", DESCRIPTION_WEIGHT))
     keywords = materialize(
-        placed.groupBy("keyword", "unplaced_pct")
+        placed.groupBy("keyword")
         .agg(
             F.count("*").alias("products"),
             total("revenue").alias("revenue"),
             F.min("description").alias("example"),
         )
-        .where(F.col("products") >= min_products)
-        .join(_contexts(placed, vocabulary, catalogue), "keyword")
+        .join(proposed, "keyword")
+        .join(bought_with, "keyword")
+        .join(said_with, "keyword")
+        .withColumn("features", array_to_vector(features))
     )
 
     found, covered = keywords.agg(F.count("*"), F.sum("products")).first()
@@ -67,7 +85,7 @@ def discover_product_themes(
         grouped = keywords.withColumn("prediction", F.col("keyword"))
     rows = _with_theme_names(grouped.withColumn("group", F.col("prediction").cast("string")))
     rows = rows.orderBy("theme_id", F.desc("revenue"), "keyword").select(
-        "theme_id", "theme", "keyword", "products", "revenue", "unplaced_pct", "example"
+        "theme_id", "theme", "keyword", "products", "revenue", "unplaced_pct", "example", "rule_id"
     )
     share = (covered or 0) / unplaced if unplaced else None
     metrics = {"unplaced_products": unplaced, "covered_share": share}
@@ -84,39 +102,90 @@ def _vocabulary(products: DataFrame) -> DataFrame:
     )
 
 
-def _best_keywords(unplaced: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The products that have a candidate word, each with the most common one as its ``keyword``."""
+def _proposed_rules(unplaced: DataFrame, candidates: DataFrame, min_products: int) -> DataFrame:
+    """A rule for each word that is the commonest candidate of enough products.
+
+    Rules match inside words, so longer keywords go first, or ``PAN`` would hide ``PANEL``.
+    """
     own_words = unplaced.select("product_key", F.explode("words").alias("word"))
     best = F.min(F.struct(-F.col("unplaced_uses"), -F.col("unplaced_pct"), "word", "unplaced_pct"))
-    chosen = (
+    keywords = (
         lookup(own_words, candidates, ["word"], "inner")
         .groupBy("product_key")
         .agg(best.alias("best"))
-        .select("product_key", F.col("best.word").alias("keyword"), "best.unplaced_pct")
+        .groupBy(F.col("best.word").alias("keyword"), "best.unplaced_pct")
+        .count()
+        .where(F.col("count") >= min_products)
+        .withColumns({"category": F.col("keyword"), "rule_set": F.lit(DEFAULT_RULE_SET)})
+    )
+    return assign_surrogate_keys(keywords, [-F.length("keyword"), "keyword"], "rule_id")
+
+
+def _order_contexts(star: Star, products: DataFrame, placed: DataFrame) -> DataFrame:
+    """How far each category's share in a keyword's orders departs from that in all keywords'."""
+    kinds = products.join(placed.select("product_key", "keyword"), "product_key", "left").select(
+        "product_key", F.col("category_bucket").alias("context"), "keyword"
+    )
+    ordered = star.facts().select("invoice", "product_key").distinct()
+    contents = materialize(
+        lookup(ordered, materialize(kinds), ["product_key"], "inner")
+        .groupBy("invoice", "context", "keyword")
+        .count()
     )
-    return unplaced.join(chosen, "product_key")
+    mixes = (
+        contents.groupBy("invoice", "context")
+        .agg(F.sum("count").alias("beside"))
+        .withColumn("size", F.sum("beside").over(Window.partitionBy("invoice")))
+    )
+    own = F.col("count")
+    beside = F.col("beside") - F.when(F.col("context") == OTHER, own).otherwise(0)
+    shares = materialize(
+        contents.dropna(subset="keyword")
+        .drop("context")
+        .join(mixes, "invoice")
+        .groupBy("keyword", "context")
+        .agg(F.sum(own * beside / (F.col("size") - own + _PRIOR_PRODUCTS)).alias("share"))
+    )
+    by_keyword = F.sum("share").over(Window.partitionBy("keyword"))
+    by_context = F.sum("share").over(Window.partitionBy("context"))
+    expected = F.try_divide(by_keyword * by_context, shares.agg(F.sum("share")).scalar())
+    return shares.withColumn("weight", F.sqrt("share") - F.sqrt(expected))
 
 
-def _contexts(placed: DataFrame, vocabulary: DataFrame, catalogue: int) -> DataFrame:
-    """A unit vector per keyword: how far each other word's use beside it exceeds chance."""
+def _word_contexts(placed: DataFrame, vocabulary: DataFrame, catalogue: int) -> DataFrame:
+    """How far each other word's use beside a keyword exceeds chance."""
     sizes = materialize(placed.groupBy("keyword").agg(F.count("*").alias("size")))
     beside = placed.withColumn("word", F.explode("words")).groupBy("keyword", "word").count()
     expected = F.col("size") * F.col("uses") / catalogue
     # A word that is mostly used with this keyword is part of its name, and links it to no other.
     surprise = F.when(F.col("count") < F.col("uses") / 2, F.sqrt("count") - F.sqrt(expected))
+    counted = lookup_each(beside, {"word": vocabulary.select("word", "uses"), "keyword": sizes})
+    weight = F.greatest(surprise, F.lit(0.0))
+    return counted.withColumns({"context": F.col("word"), "weight": weight})
+
+
+def _as_vector(contexts: DataFrame, name: str, width: int) -> DataFrame:
+    """Each keyword's hashed ``context`` weights, as a dense array with its length."""
     slots = (
-        lookup_each(beside, {"word": vocabulary.select("word", "uses"), "keyword": sizes})
-        .groupBy("keyword", F.pmod(F.hash("word"), F.lit(CONTEXT_FEATURES)).alias("slot"))
-        .agg(F.sum(F.greatest(surprise, F.lit(0.0))).alias("weight"))
+        contexts.groupBy("keyword", F.pmod(F.hash("context"), F.lit(width)).alias("slot"))
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("keyword")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("weights"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("weights"),
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
+        )
     )
     dense = F.transform(
-        F.sequence(F.lit(0), F.lit(CONTEXT_FEATURES - 1)),
+        F.sequence(F.lit(0), F.lit(width - 1)),
         lambda slot: F.coalesce(F.try_element_at("weights", slot), F.lit(0.0)),
     )
-    vectors = slots.select("keyword", array_to_vector(dense).alias("context"))
-    return Normalizer(inputCol="context", outputCol="features").transform(vectors).drop("context")
+    return slots.select("keyword", F.struct(dense.alias("values"), "length").alias(name))
+
+
+def _capped(vector: str, length: float) -> Column:
+    """A vector at the given length. One with little evidence, shorter than 1, stays shorter."""
+    scale = length / F.greatest(F.col(vector)["length"], F.lit(1.0))
+    return F.transform(F.col(vector)["values"], lambda value: value * scale)
 
 
 def _with_theme_names(keywords: DataFrame) -> DataFrame:

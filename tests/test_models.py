@@ -19,7 +19,9 @@ from tallyhouse.ml.demand import forecast_coming_demand, forecast_product_demand
 from tallyhouse.ml.recommendations import recommend_products
 from tallyhouse.ml.repurchase import predict_repurchase
 from tallyhouse.ml.themes import discover_product_themes
+from tallyhouse.operators.categories import Rule, categorize_products
 from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.queries.starting_points import categorized_star_in
 from tallyhouse.session import concurrently
 from tallyhouse.sources import inputs
 from tests.support import assert_same_rows, frame, line, odd_lines, rows_of, sales_of, star_of
@@ -269,3 +271,34 @@ def test_themes_group_the_unplaced_kinds_and_skip_colours_and_materials(spark, c
         themes[theme_id].append(keyword)
     assert sorted(themes.values()) == [["FLUTE", "KAZOO"], ["LADLE", "WHISK"], ["SCARF", "SHAWL"]]
     assert result.metrics == {"unplaced_products": 180, "covered_share": 1}
+
+
+def test_themes_agree_with_the_buyers_labels_and_count_what_their_rules_place(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    star = categorized_star_in(spark, data_dir)
+    proposals = discover_product_themes(star).rows.collect()
+    rules = [Rule(row.rule_id, row.keyword, row.keyword) for row in proposals]
+    products = star.products("stock_code", "description", "category_bucket")
+    placed = categorize_products(products.where("category_bucket = 'Other'"), rules)
+    keywords = dict(rows_of(placed.where("category_bucket != 'Other'"), "stock_code", "category_bucket"))
+    assert Counter(keywords.values()) == {row.keyword: row.products for row in proposals}
+
+    labels = dict(rows_of(inputs.product_labels(spark, data_dir), "stock_code", "category"))
+    graded = sorted(labels.keys() & keywords.keys())
+
+    def purity(theme_ids: list[int]) -> float:
+        themes, votes = dict(zip((rule.keyword for rule in rules), theme_ids)), defaultdict(Counter)
+        for code in graded:
+            votes[themes[keywords[code]]][labels[code]] += 1
+        return sum(max(counts.values()) for counts in votes.values()) / len(graded)
+
+    found = [row.theme_id for row in proposals]
+    shuffled = max(purity(random.Random(seed).sample(found, len(found))) for seed in range(20))
+    assert purity(found) > max(0.75, shuffled + 0.2)
+
+
+def test_the_oldest_months_reach_the_forecast(spark, shop):
+    start = min(row["invoice_date"] for row in shop if "-" in (row["invoice"] or ""))
+    bulk = [line(stock_code=f"1-{n}", quantity=500, invoice_date=start) for n in range(6)]
+    usual, changed = run_on_both(spark, forecast_coming_demand, shop, shop + bulk)
+    assert sorted(rows_of(usual, "forecast_qty")) != sorted(rows_of(changed, "forecast_qty"))
