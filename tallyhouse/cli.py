@@ -26,7 +26,7 @@ from tallyhouse.queries.catalog import named_queries
 from tallyhouse.session import batched_listing, build_session
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import cancellations, ingest, totals
-from tallyhouse.streaming.feed import read_feed
+from tallyhouse.streaming.feed import Feed
 
 Options = argparse.Namespace
 
@@ -104,7 +104,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     if options.job == "load-files":
         job = ingest.load_files(warehouse, options.path, options.interval)
     else:
-        feed = read_feed(warehouse.spark, options.path, max_delay=options.max_delay)
+        feed = Feed(warehouse.spark, options.path, max_delay=options.max_delay)
         job = FEED_JOBS[options.job](feed, warehouse, options.interval)
     job.awaitTermination()
 

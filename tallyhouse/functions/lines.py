@@ -11,6 +11,9 @@ from tallyhouse.functions.money import line_value
 
 CANCELLATION_PREFIX = "C"
 
+# The columns that decide whether a line is a sale, and what it is worth.
+SALE_RULE_COLUMNS = ("invoice", "quantity", "price", "customer_id")
+
 
 def is_cancellation(prefix: str = CANCELLATION_PREFIX) -> Column:
     """Whether the untrimmed invoice starts with ``prefix`` in any case; null without one."""

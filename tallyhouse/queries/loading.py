@@ -9,18 +9,17 @@ from tallyhouse.plans import layers
 from tallyhouse.queries.shared_sql import LINE_SQL, SALE_SQL, sql
 from tallyhouse.queries.starting_points import empty_warehouse, staged_warehouse, unpacked_exports
 from tallyhouse.sources import exports, inputs
-from tallyhouse.sources.archive import archived_file_id
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the CSV exports into the staging schema without storing them, to preview a load."""
-    return exports.read_transactions(spark, unpacked_exports(spark, data_dir))
+    return exports.read_transactions(spark, unpacked_exports(spark, data_dir).folder)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into staging, uncleaned, and verify the stored row count."""
     warehouse = empty_warehouse(spark)
-    layers.load(warehouse, unpacked_exports(spark, data_dir))
+    layers.load(warehouse, unpacked_exports(spark, data_dir).folder)
     return warehouse.table(schemas.STAGING).select(*schemas.LINE_COLUMNS)
 
 
@@ -29,17 +28,17 @@ READ_TRANSACTIONS_SQL = LOAD_STAGING_SQL = sql(f"SELECT {LINE_SQL} FROM csv_reco
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each CSV export against what was stored from it, and count its damaged records."""
-    warehouse = empty_warehouse(spark)
-    loaded = layers.load(warehouse, unpacked_exports(spark, data_dir))
-    audit = audits.load_audit(loaded.files, warehouse.table(schemas.STAGING))
-    return audit.select(archived_file_id().alias("file_id"), "*").drop("source_file")
+    warehouse, unpacked = empty_warehouse(spark), unpacked_exports(spark, data_dir)
+    loaded = layers.load(warehouse, unpacked.folder)
+    return unpacked.by_file_id(audits.load_audit(loaded.files, warehouse.table(schemas.STAGING)))
 
 
 LOAD_AUDIT_SQL = sql("""
-    SELECT file_id, column_names, count(malformed) AS source_rows, source_rows AS stored_rows,
-        true AS matches, count(*) FILTER (malformed) AS malformed_rows,
+    SELECT file_id, coalesce(column_names, []) AS column_names, count(malformed) AS source_rows,
+        source_rows AS stored_rows, true AS matches, count(*) FILTER (malformed) AS malformed_rows,
         count(*) FILTER (bad_number) AS bad_number_rows
-    FROM csv_headers LEFT JOIN csv_records USING (file_id) GROUP BY file_id, column_names""")
+    FROM invoice_files LEFT JOIN csv_headers USING (file_id) LEFT JOIN csv_records USING (file_id)
+    GROUP BY 1, 2""")
 
 
 def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:

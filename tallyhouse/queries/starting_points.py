@@ -8,7 +8,7 @@ from tallyhouse.operators.star import VirtualStar
 from tallyhouse.plans import layers
 from tallyhouse.schemas import STAGING
 from tallyhouse.sources import inputs
-from tallyhouse.sources.archive import unpack_archive
+from tallyhouse.sources.archive import UnpackedArchive, unpack_archive
 from tallyhouse.sources.scratch import new_location
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -52,8 +52,6 @@ def modelled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def unpacked_exports(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the archived exports as files."""
-    folder = new_location(spark, "exports")
-    unpack_archive(inputs.invoice_files(spark, data_dir), folder)
-    return folder
+def unpacked_exports(spark: SparkSession, data_dir: str) -> UnpackedArchive:
+    """The archived exports as files in a new folder."""
+    return unpack_archive(inputs.invoice_files(spark, data_dir), new_location(spark, "exports"))

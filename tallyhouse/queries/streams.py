@@ -7,24 +7,22 @@ from tallyhouse.queries.shared_sql import SALE_SQL, TOTAL_SQL, percent_sql, sql
 from tallyhouse.queries.starting_points import empty_warehouse, rules_in, sales_in, unpacked_exports
 from tallyhouse.session import batched_listing, concurrently
 from tallyhouse.sources import inputs
-from tallyhouse.sources.archive import archived_file_id
 from tallyhouse.streaming import cancellations, ingest, totals
-from tallyhouse.streaming.feed import read_feed
+from tallyhouse.streaming.feed import Feed
 
 _SALES_TOTAL_SQL = "coalesce(sum(revenue) FILTER (is_sale), 0)::DECIMAL(28,2)"
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, inputs.invoice_feed_pattern(data_dir))
+def _feed(spark: SparkSession, data_dir: str) -> Feed:
+    return Feed(spark, inputs.invoice_feed_pattern(data_dir))
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV exports into staging and the sales as they land, and total what each brought."""
-    warehouse = empty_warehouse(spark)
+    warehouse, unpacked = empty_warehouse(spark), unpacked_exports(spark, data_dir)
     with batched_listing(spark):
-        ingest.load_files(warehouse, unpacked_exports(spark, data_dir)).awaitTermination()
-    files = ingest.loaded_files(warehouse.snapshot())
-    return files.select(archived_file_id().alias("file_id"), "staged_rows", "sales_rows", "revenue")
+        ingest.load_files(warehouse, unpacked.folder).awaitTermination()
+    return unpacked.by_file_id(ingest.loaded_files(warehouse.snapshot()))
 
 
 STREAM_LOAD_FILES_SQL = sql(f"""

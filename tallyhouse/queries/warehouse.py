@@ -22,14 +22,16 @@ from tallyhouse.queries.starting_points import (
     unpacked_exports,
 )
 from tallyhouse.sources.scratch import new_location
+from tallyhouse.sources.warehouse import Warehouse
 
 COUNTRY_PRODUCTS_SCRIPT = f"file:{Path(__file__).with_name('country_products.sql')}"
+PRODUCT_LEDGER_SCRIPT = f"file:{Path(__file__).with_name('product_ledger.sql')}"
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full refresh from the CSV exports, with the row count of each of the six stored tables."""
     exports, location = unpacked_exports(spark, data_dir), new_location(spark, "warehouse")
-    return refresh.build_warehouse(spark, exports, location, rules_in(spark, data_dir))
+    return refresh.build_warehouse(spark, exports.folder, location, rules_in(spark, data_dir))
 
 
 BUILD_WAREHOUSE_SQL = sql(
@@ -162,9 +164,23 @@ RUN_SQL_SCRIPT_SQL = sql(
 )
 
 
+def fill_table_by_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a SQL file that declares a table and fills it, and read that from the stored warehouse."""
+    warehouse = staged_warehouse(spark, data_dir)
+    warehouse_sql.run_sql_script(warehouse, PRODUCT_LEDGER_SCRIPT)
+    return Warehouse(spark, warehouse.root.path).table("product_ledger")
+
+
+FILL_TABLE_BY_SCRIPT_SQL = sql("""
+    SELECT if(is_sale, 'sold', 'cancelled') AS entry, stock_code, count(*) AS line_count,
+        sum(quantity)::BIGINT AS total_qty, (sum(revenue) FILTER (is_sale))::DECIMAL(28,2) AS revenue
+    FROM measured WHERE is_sale OR cancelled GROUP BY 1, 2
+    UNION ALL SELECT 'end', NULL, 0, NULL, NULL""")
+
+
 def publish_bi_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and export the star for a BI tool, and give the cards for each year-slicer choice."""
-    star = build_star(sales_in(spark, data_dir), rules_in(spark, data_dir))
+    star = build_star(sales_in(spark, data_dir), rules_in(spark, data_dir), read_often=True)
     return slicer_cards(bi_export.publish_bi_model(star, new_location(spark, "bi_model")))
 
 

@@ -1,22 +1,48 @@
 """The archive table that keeps every received CSV export as bytes, one row per file."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import temporary_settings
+from tallyhouse.sources.scratch import materialize
 
+_WRITER_OPTIONS = {
+    "maxRecordsPerFile": "1",
+    # Each task moves its own files into place, so that no single machine has to move them all.
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+}
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write each archived export to ``<folder>/file_id=<id>/``, from the executors.
+# Spark names a file after the task that wrote it and the number of files before it in that task.
+# A generated row id holds the same two numbers, with the task above this many bits.
+_FILE_NAME = r"/part-(\d+)-[^/]*-c(\d+)\.txt\z"
+_ROW_BITS = 33
 
-    The bytes stay as they are, apart from a line end after the last line.
-    """
-    contents = archive.select("file_id", F.col("csv_bytes").cast("string"))
-    # The cost is in creating files rather than in their bytes, so all tasks get a share.
-    contents = contents.repartition(shuffle_partitions(archive.sparkSession), "file_id")
-    contents.write.mode("append").partitionBy("file_id").text(folder)
 
+class UnpackedArchive(NamedTuple):
+    """A ``folder`` with one file per export, and the ``file_id`` at each ``_place`` in it."""
+
+    folder: str
+    places: DataFrame
+
+    def by_file_id(self, files: DataFrame) -> DataFrame:
+        """One row per file with its ``file_id`` in front, instead of its ``source_file``."""
+        task, number = (F.regexp_extract("source_file", _FILE_NAME, n).cast("long") for n in (1, 2))
+        placed = files.withColumn("_place", F.shiftleft(task, _ROW_BITS) + number)
+        return self.places.join(placed, "_place").drop("_place", "source_file")
 
-def archived_file_id(source_file: Column | str = "source_file") -> Column:
-    """The ``file_id`` of a file written by ``unpack_archive``; null for any other file."""
-    return F.regexp_extract(source_file, r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")
+
+def unpack_archive(archive: DataFrame, folder: str) -> UnpackedArchive:
+    """Write each export of a stored archive to a file in one new folder, without a shuffle.
+
+    The bytes stay as they are, apart from a line end after the last line.
+    """
+    spark = archive.sparkSession
+    # Both scans must be split alike, even if the cluster changes its size between them.
+    tasks = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with temporary_settings(spark, tasks):
+        contents = archive.select(F.col("csv_bytes").cast("string"))
+        contents.write.options(**_WRITER_OPTIONS).text(folder, compression="none")
+        places = archive.select("file_id", F.monotonically_increasing_id().alias("_place"))
+        return UnpackedArchive(folder, materialize(places))

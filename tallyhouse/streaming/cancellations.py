@@ -1,4 +1,4 @@
-"""Watching cancellations as they are posted. ``feed`` is always a stream from ``read_feed``."""
+"""Watching cancellations as they are posted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.cancellations import cancellation_rates
 from tallyhouse.functions.dates import month_id, utc_day
-from tallyhouse.functions.lines import is_cancellation, is_sale
+from tallyhouse.functions.lines import SALE_RULE_COLUMNS, is_cancellation, is_sale
 from tallyhouse.operators.cleaning import only_coded
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, many_to_many_join
 from tallyhouse.session import concurrently
 from tallyhouse.sources.merges import stored_splits, touched_splits, upsert
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Change, Warehouse
-from tallyhouse.streaming.feed import without_free_text
+from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.sink import write_to_warehouse
 
 ALERTS = "cancellation_alerts"
@@ -20,10 +21,11 @@ MATCHES = "cancellation_matches"
 MATCHABLE_LINES = "matchable_lines"
 
 _MICROS_PER_SECOND = 1_000_000
+_PURCHASE = ("customer_id", "stock_code")
 
 
 def cancellation_alerts(
-    feed: DataFrame,
+    feed: Feed,
     warehouse: Warehouse,
     interval: str | None = None,
     days: int = 7,
@@ -37,7 +39,8 @@ def cancellation_alerts(
     """
     total_lines, cancelled_lines = F.col("total_lines"), F.col("cancelled_lines")
     alarming = (total_lines >= min_lines) & (cancelled_lines * 100 >= total_lines * min_rate_pct)
-    windowed = only_coded(feed).withColumn("window", F.window("posted_at", f"{days} days", "1 day"))
+    lines = only_coded(feed.lines("invoice", "stock_code"))
+    windowed = lines.withColumn("window", F.window("posted_at", f"{days} days", "1 day"))
     # Counts only grow, so a window that fails this filter has never had an alert to withdraw.
     counts = (
         cancellation_rates(windowed, "stock_code", "window")
@@ -59,7 +62,7 @@ def cancellation_alerts(
 
 
 def cancellation_matches(
-    feed: DataFrame, warehouse: Warehouse, interval: str | None = None, hours: int = 720
+    feed: Feed, warehouse: Warehouse, interval: str | None = None, hours: int = 720
 ) -> StreamingQuery:
     """Pair each cancellation with the customer's purchases of the product in the ``hours`` before.
 
@@ -75,7 +78,9 @@ def cancellation_matches(
             raise ValueError(f"The stored lines are slotted for {slotted_for} hours")
         new = _matchable(lines, window)
         nearby = {slot + step for slot in touched_splits(new, "slot") for step in (-1, 0, 1)}
-        old = stored_splits(change, MATCHABLE_LINES, sorted(nearby), like=new)
+        stored = stored_splits(change, MATCHABLE_LINES, sorted(nearby), like=new)
+        purchases = materialize(new.select(*_PURCHASE).distinct())
+        old = materialize(lookup(stored, purchases, _PURCHASE, "left_semi"))
         pairs = _pairs(new, new.unionByName(old), window).unionByName(_pairs(old, new, window))
         concurrently(
             change.spark,
@@ -83,7 +88,8 @@ def cancellation_matches(
             lambda: change.append(MATCHABLE_LINES, new, "slot"),
         )
 
-    return write_to_warehouse(without_free_text(feed), warehouse, MATCHES, update, interval)
+    stream = feed.lines(*SALE_RULE_COLUMNS, "stock_code")
+    return write_to_warehouse(stream, warehouse, MATCHES, update, interval)
 
 
 def _matchable(lines: DataFrame, window: int) -> DataFrame:
@@ -103,22 +109,21 @@ def _matchable(lines: DataFrame, window: int) -> DataFrame:
 
 
 def _pairs(with_cancellations: DataFrame, with_sales: DataFrame, window: int) -> DataFrame:
-    purchase = ["customer_id", "stock_code"]
     sales = with_sales.where(~F.col("is_cancelled"))
     cancellations = with_cancellations.where("is_cancelled").select(
-        *purchase,
+        *_PURCHASE,
         F.explode(F.array(F.col("slot") - 1, "slot")).alias("slot"),
         F.col("line_id").alias("cancel_line_id"),
         F.col("posted").alias("cancelled"),
     )
     gap = F.col("cancelled") - F.col("posted")
     return (
-        lookup(sales, cancellations, [*purchase, "slot"], "inner")
+        many_to_many_join(sales, cancellations, [*_PURCHASE, "slot"], "line_id")
         .where(gap.between(0, window))
         .select(
             "cancel_line_id",
             F.col("line_id").alias("sale_line_id"),
-            *purchase,
+            *_PURCHASE,
             F.call_function("div", gap, F.lit(_MICROS_PER_SECOND)).alias("seconds_after"),
         )
     )

@@ -1,6 +1,7 @@
 """Reading arriving files as a stream."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +23,32 @@ def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
 
 
-def read_feed(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, max_delay: str | None = None
-) -> DataFrame:
-    """The lines in Parquet files arriving at a folder or glob, each ``line_id`` once.
+@dataclass(frozen=True)
+class Feed:
+    """The lines in Parquet files arriving at a folder or glob.
 
     By default a line counts however late it comes, so the state keeps one small key per line, on
     disk and spread evenly over the cluster. If the sender guarantees a ``max_delay`` such as
     ``"90 days"``, naming it lets Spark forget older keys, and ignore lines later than that.
     """
-    arrived = file_reader(spark, files_per_batch).schema(INVOICE_FEED).parquet(path)
-    feed = _without_nearby_copies(arrived.select(*INVOICE_FEED.names))
-    if max_delay is None:
-        return feed.dropDuplicates(["line_id"])
-    return feed.withWatermark("posted_at", max_delay).dropDuplicates(["line_id", "posted_at"])
 
-
-def without_free_text(feed: DataFrame) -> DataFrame:
-    """The feed without its widest columns, so that jobs which ignore them do not shuffle them."""
-    return feed.drop("description", "country")
+    spark: SparkSession
+    path: str
+    files_per_batch: int | None = None
+    max_delay: str | None = None
+
+    def lines(self, *columns: str) -> DataFrame:
+        """A stream of each line once, with ``line_id``, ``posted_at`` and the named columns.
+
+        No other column is read; Spark could not prune them through the steps that drop copies.
+        """
+        reader = file_reader(self.spark, self.files_per_batch).schema(INVOICE_FEED)
+        arrived = reader.parquet(self.path).select("line_id", "posted_at", *columns)
+        lines = _without_nearby_copies(arrived)
+        if self.max_delay is None:
+            return lines.dropDuplicates(["line_id"])
+        recent = lines.withWatermark("posted_at", self.max_delay)
+        return recent.dropDuplicates(["line_id", "posted_at"])
 
 
 def _without_nearby_copies(feed: DataFrame) -> DataFrame:

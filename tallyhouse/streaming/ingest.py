@@ -1,4 +1,4 @@
-"""Continuous loading and cleaning. ``feed`` is always a stream from ``read_feed``."""
+"""Continuous loading and cleaning."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyhouse.plans.layers import sales_rows
 from tallyhouse.session import concurrently, opening_files
 from tallyhouse.sources.exports import export_lines, parse_exports
 from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
-from tallyhouse.streaming.feed import file_reader
+from tallyhouse.streaming.feed import Feed, file_reader
 from tallyhouse.streaming.sink import write_to_warehouse
 
 FEED_SALES = "feed_sales"
@@ -64,9 +64,7 @@ def loaded_files(tables: Snapshot) -> DataFrame:
     )
 
 
-def clean_feed(
-    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def clean_feed(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append every line either to ``feed_sales`` or, with its reasons, to ``feed_rejected_lines``.
 
     A sale's ``days_late`` runs from its own date to the UTC day on which it was posted.
@@ -81,4 +79,5 @@ def clean_feed(
             lambda: change.append(FEED_QUARANTINE, rejected_lines(lines)),
         )
 
-    return write_to_warehouse(feed, warehouse, FEED_SALES, append, interval)
+    stream = feed.lines(*schemas.LINE_COLUMNS)
+    return write_to_warehouse(stream, warehouse, FEED_SALES, append, interval)

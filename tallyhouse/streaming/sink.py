@@ -22,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A job frees its own superseded writes, but for so many versions that readers may still be using.
+KEPT_VERSIONS = 3
+
 
 def write_to_warehouse(
     stream: DataFrame,
@@ -50,6 +53,7 @@ def write_to_warehouse(
                 if batch_id > change.notes.get(last_applied, -1):
                     apply(change, rows)
                     change.notes[last_applied] = batch_id
+        warehouse.free_superseded(KEPT_VERSIONS)
 
     writer = (
         stream.writeStream.outputMode(output_mode)

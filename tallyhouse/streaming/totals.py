@@ -1,4 +1,4 @@
-"""Running totals of the live feed. ``feed`` is always a stream from ``read_feed``.
+"""Running totals of the live feed.
 
 Each batch is aggregated and then added to the stored table, which is the only copy of the totals.
 A late line so revises its own day, and only the splits that a batch touches are rewritten.
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import month_id, utc_day
-from tallyhouse.functions.lines import is_cancellation, is_sale
+from tallyhouse.functions.lines import SALE_RULE_COLUMNS, is_cancellation, is_sale, line_revenue
 from tallyhouse.functions.money import line_total, or_zero, total
 from tallyhouse.operators.cleaning import derive_line_measures
 from tallyhouse.operators.joins import lookup_each
@@ -18,7 +18,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.merges import accumulate, insert_new
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Change, Warehouse
-from tallyhouse.streaming.feed import without_free_text
+from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.sink import write_to_warehouse
 
 DAILY_KPIS = "daily_kpis"
@@ -28,15 +28,13 @@ CUSTOMER_SPEND = "customer_spend"
 UNKNOWN = "Unknown"
 
 
-def daily_kpis(
-    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def daily_kpis(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_kpis``: lines, cancellations, revenue, orders and customers per sales day.
 
     Distinct counts stay exact because each day's invoices and customers are stored too, in
     ``daily_orders`` and ``daily_customers``; only those not yet there raise a count.
     """
-    lines = without_free_text(feed)
+    lines = feed.lines(*SALE_RULE_COLUMNS, "invoice_date")
     return write_to_warehouse(lines, warehouse, DAILY_KPIS, _add_to_daily_kpis, interval)
 
 
@@ -76,14 +74,12 @@ def _add_to_daily_kpis(change: Change, batch: DataFrame) -> None:
     accumulate(change, DAILY_KPIS, increments, ["sale_date"], "year", measures)
 
 
-def star_revenue(
-    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def star_revenue(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``live_revenue`` per UTC posting day, category and segment, from the stored dimensions.
 
     A sale whose product or customer they do not have yet is counted under ``Unknown``.
     """
-    lines = without_free_text(feed)
+    lines = feed.lines(*SALE_RULE_COLUMNS, "stock_code")
     return write_to_warehouse(lines, warehouse, LIVE_REVENUE, _add_to_live_revenue, interval)
 
 
@@ -94,8 +90,9 @@ def _add_to_live_revenue(change: Change, lines: DataFrame) -> None:
         "stock_code": products.select("stock_code", "category_bucket"),
         "customer_id": customers.select("customer_id", "customer_segment"),
     }
-    sales = _sales_among(lines).select(
-        *attributes, utc_day("posted_at").alias("posted_date"), "quantity", "revenue"
+    posted_date, revenue = utc_day("posted_at").alias("posted_date"), line_revenue()
+    sales = lines.where(is_sale()).select(
+        *attributes, posted_date, "quantity", revenue.alias("revenue")
     )
     keys = ["posted_date", "category_bucket", "customer_segment"]
     increments = materialize(
@@ -127,17 +124,16 @@ def seed_customer_spend(
             change.notes["spend_buckets"] = buckets
 
 
-def customer_spend(
-    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def customer_spend(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``customer_spend``: lifetime spend, the feed's part of it, and the last sale date."""
     seed_customer_spend(warehouse)
-    lines = without_free_text(feed)
+    lines = feed.lines(*SALE_RULE_COLUMNS, "invoice_date")
     return write_to_warehouse(lines, warehouse, CUSTOMER_SPEND, _add_to_spend, interval)
 
 
 def _add_to_spend(change: Change, lines: DataFrame) -> None:
-    increments = _spend(_sales_among(lines), change.notes["spend_buckets"], from_feed=True)
+    sales = derive_line_measures(lines.where(is_sale()))
+    increments = _spend(sales, change.notes["spend_buckets"], from_feed=True)
     measures = [
         _total("total_spend"),
         _total("feed_spend"),
@@ -156,10 +152,6 @@ def _spend(sales: DataFrame, buckets: int, from_feed: bool) -> DataFrame:
     )
 
 
-def _sales_among(lines: DataFrame) -> DataFrame:
-    return derive_line_measures(lines.where(is_sale()))
-
-
 def _sum(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 

@@ -1,5 +1,6 @@
 """Streaming jobs over many batches, with a crash and a replay, against their batch SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -14,8 +15,8 @@ from tallyhouse.queries import streams
 from tallyhouse.queries.starting_points import rules_in, sales_in
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import cancellations, ingest, totals
-from tallyhouse.streaming.feed import read_feed
-from tallyhouse.streaming.sink import write_to_warehouse
+from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.sink import KEPT_VERSIONS, write_to_warehouse
 from tests.support import (
     FEED_START,
     arrow_table,
@@ -25,6 +26,7 @@ from tests.support import (
     odd_tables,
     rows_of,
     run_in_duckdb,
+    sales_of,
     write_tables,
 )
 
@@ -78,12 +80,12 @@ def streamed(spark, data_dir, tmp_path_factory) -> Warehouse:
     def run(table: str) -> None:
         job, arrivals = JOBS[table][0], folder / table
         deliver(arrivals, feed[:250])
-        first = job(read_feed(spark, str(arrivals)), warehouse)
+        first = job(Feed(spark, str(arrivals)), warehouse)
         first.awaitTermination()
         forget_commit(folder / "warehouse" / "streams" / table, 0)
         deliver(arrivals, feed[200:450])
         deliver(arrivals, feed[450:] + feed[:30])
-        job(read_feed(spark, str(arrivals), files_per_batch=1), warehouse).awaitTermination()
+        job(Feed(spark, str(arrivals), files_per_batch=1), warehouse).awaitTermination()
 
     with ThreadPoolExecutor(len(JOBS)) as pool:
         list(pool.map(run, JOBS))
@@ -112,8 +114,8 @@ def test_a_batch_that_fails_midway_is_applied_once_on_restart(spark, warehouse,
             raise failures.pop()
 
     def run() -> None:
-        feed = read_feed(spark, str(tmp_path / "feed"))
-        write_to_warehouse(feed, warehouse, "copy", append).awaitTermination()
+        feed = Feed(spark, str(tmp_path / "feed"))
+        write_to_warehouse(feed.lines(), warehouse, "copy", append).awaitTermination()
 
     deliver(tmp_path / "feed", [posted(1), posted(1), posted(2)])
     with pytest.raises(StreamingQueryException):
@@ -126,7 +128,7 @@ def test_a_batch_that_fails_midway_is_applied_once_on_restart(spark, warehouse,
 def test_later_lines_withdraw_an_alert(spark, warehouse, tmp_path):
     def alerts_after(rows: list[dict]) -> list[tuple]:
         deliver(tmp_path / "feed", rows)
-        feed = read_feed(spark, str(tmp_path / "feed"), max_delay="90 days")
+        feed = Feed(spark, str(tmp_path / "feed"), max_delay="90 days")
         cancellations.cancellation_alerts(feed, warehouse).awaitTermination()
         return rows_of(warehouse.table(cancellations.ALERTS), "cancellation_rate_pct")
 
@@ -139,12 +141,40 @@ def test_both_ends_of_the_matching_window_count(spark, warehouse, tmp_path):
     sales = [posted(1, 0), posted(2, 720), posted(3, -0.001), posted(4, 720.001)]
     for rows in ([posted(9, 720, invoice="C1")], sales):
         deliver(tmp_path / "feed", rows)
-    feed = read_feed(spark, str(tmp_path / "feed"), files_per_batch=1)
+    feed = Feed(spark, str(tmp_path / "feed"), files_per_batch=1)
     cancellations.cancellation_matches(feed, warehouse).awaitTermination()
     matches = warehouse.table(cancellations.MATCHES).select("sale_line_id", "seconds_after")
     assert_same_rows(matches, [(1, 720 * 3600), (2, 0)])
 
 
+@pytest.mark.parametrize("table", sorted(JOBS.keys() - {ingest.FEED_SALES}))
+def test_jobs_that_ignore_free_text_do_not_read_it(spark, warehouse, tmp_path, monkeypatch, table):
+    for module in (totals, cancellations):
+        monkeypatch.setattr(module, "write_to_warehouse", lambda stream, *_, **__: stream)
+    monkeypatch.setattr(totals, "seed_customer_spend", lambda _: None)
+    deliver(tmp_path / "feed", [posted(1)])
+    stream = JOBS[table][0](Feed(spark, str(tmp_path / "feed")), warehouse)
+    job = (
+        stream.writeStream.format("noop")
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .start(checkpointLocation=str(tmp_path / "checkpoint"))
+    )
+    job.awaitTermination()
+    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", job._jsq.explainInternal(False))
+    assert "invoice#" in columns and not re.search("description|country", columns)
+
+
+def test_many_batches_leave_a_bounded_number_of_versions(spark, warehouse, tmp_path):
+    for number in range(10):
+        deliver(tmp_path / "feed", [posted(number)])
+    totals.seed_customer_spend(warehouse, sales_of(spark, [line()]))
+    feed = Feed(spark, str(tmp_path / "feed"), files_per_batch=1)
+    totals.customer_spend(feed, warehouse).awaitTermination()
+    assert rows_of(warehouse.table(totals.CUSTOMER_SPEND), "total_spend") == [(11,)]
+    assert len(warehouse.root.subfolders(f"tables/{totals.CUSTOMER_SPEND}")) == KEPT_VERSIONS + 1
+
+
 def test_each_landing_file_is_loaded_once_even_with_equal_content(warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
