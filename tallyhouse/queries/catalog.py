@@ -10,6 +10,7 @@ from tallyhouse.queries import (
     behaviour,
     dashboard,
     estimates,
+    inventory,
     loading,
     modelling,
     quality,
@@ -23,6 +24,7 @@ _MODULES = (
     loading,
     modelling,
     supply_chain,
+    inventory,
     dashboard,
     quality,
     behaviour,

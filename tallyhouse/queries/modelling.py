@@ -130,17 +130,17 @@ BUILD_FACT_SALES_SQL = sql(
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimensions and the fact together, and read the star back as one wide table."""
     tables = modelled_warehouse(spark, data_dir).snapshot()
-    return star.StoredStar.read(tables).flatten().select(*_WIDE_COLUMNS)
+    return star.StoredStar.read(tables).flatten().select(*WIDE_COLUMNS)
 
 
-_WIDE_COLUMNS = (
+WIDE_COLUMNS = (
     *("invoice", "quantity", "price", "revenue"),
     *("date_key", "year", "quarter", "week_number", "is_weekend"),
     *("product_key", *star.PRODUCT_ATTRIBUTES),
     *("customer_key", *star.CUSTOMER_ATTRIBUTES),
 )
 
-BUILD_STAR_SCHEMA_SQL = sql(f"SELECT {', '.join(_WIDE_COLUMNS)} FROM wide")
+BUILD_STAR_SCHEMA_SQL = sql(f"SELECT {', '.join(WIDE_COLUMNS)} FROM wide")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

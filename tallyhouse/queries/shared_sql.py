@@ -6,6 +6,9 @@ from textwrap import dedent
 LINE_SQL = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country"
 SALE_SQL = LINE_SQL.replace("invoice_date", "day AS invoice_date") + ", revenue"
 TOTAL_SQL = "sum(revenue)::DECIMAL(28,2)"
+CUTOFF_SQL = """(
+    SELECT (date_trunc('month', max(day)) - INTERVAL 6 MONTH)::DATE + (day(max(day)) - 1)::INT
+    FROM sales)"""
 
 _ISO_DATE_PATTERN = r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?"
 
@@ -33,7 +36,7 @@ def measured_sql(lines: str) -> str:
                 AS is_sale,
             CASE WHEN regexp_full_match(invoice_date, '{_ISO_DATE_PATTERN}')
                 AND invoice_date >= '0001' THEN try_cast(left(invoice_date, 10) AS DATE) END AS day,
-            try_cast(round(quantity::DECIMAL(19,0) * price, 2) AS DECIMAL(18,2)) AS revenue
+            round(quantity::DECIMAL(19,0) * price, 2)::DECIMAL(18,2) AS revenue
         FROM {lines}"""
 
 

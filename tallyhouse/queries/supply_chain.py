@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import cancellations, pareto, planning, supply_chain
-from tallyhouse.queries.shared_sql import TOTAL_SQL, percent_sql, sql
+from tallyhouse.queries.shared_sql import CUTOFF_SQL, TOTAL_SQL, percent_sql, sql
 from tallyhouse.queries.starting_points import categorized_star_in, star_in
 from tallyhouse.sources import inputs
 
-_CUTOFF_SQL = """(
-    SELECT (date_trunc('month', max(day)) - INTERVAL 6 MONTH)::DATE + (day(max(day)) - 1)::INT
-    FROM sales)"""
 _CANCELLED_PCT_SQL = percent_sql("count(*) FILTER (cancelled)", "count(*)")
 
 
@@ -87,7 +84,7 @@ def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 SLOW_MOVERS_SQL = sql(f"""
     SELECT stock_code, description, category_bucket, sum(quantity)::BIGINT AS total_qty_sold,
         count(DISTINCT invoice) AS num_orders, {TOTAL_SQL} AS total_revenue
-    FROM wide WHERE stock_code IS NOT NULL AND date_key >= {_CUTOFF_SQL}
+    FROM wide WHERE stock_code IS NOT NULL AND date_key >= {CUTOFF_SQL}
     GROUP BY ALL ORDER BY total_qty_sold, stock_code LIMIT 30""")
 
 
@@ -99,8 +96,8 @@ def discontinue_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISCONTINUE_CANDIDATES_SQL = sql(f"""
     SELECT stock_code, total_revenue, max(day) FILTER (is_sale) AS last_sale_date,
-        coalesce(sum(quantity) FILTER (is_sale AND day >= {_CUTOFF_SQL}), 0)::BIGINT AS recent_qty,
-        count(*) FILTER (is_sale AND day >= {_CUTOFF_SQL}) = 0 AS is_dead,
+        coalesce(sum(quantity) FILTER (is_sale AND day >= {CUTOFF_SQL}), 0)::BIGINT AS recent_qty,
+        count(*) FILTER (is_sale AND day >= {CUTOFF_SQL}) = 0 AS is_dead,
         {_CANCELLED_PCT_SQL} AS cancellation_rate_pct
     FROM pareto JOIN measured USING (stock_code) WHERE abc_class LIKE 'C%' GROUP BY 1, 2""")
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.star import StoredStar
 from tallyhouse.plans import deliveries, layers, restatements
+from tallyhouse.queries.modelling import WIDE_COLUMNS
 from tallyhouse.queries.shared_sql import SALE_SQL, customers_sql, measured_sql, products_sql, sql
 from tallyhouse.queries.starting_points import empty_warehouse, rules_in, sales_in, staged_warehouse
 from tallyhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, SALES, SALES_COLUMNS
@@ -17,16 +19,52 @@ def merge_restated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(SALES).select(*SALES_COLUMNS, "revision")
 
 
-MERGE_RESTATED_INVOICES_SQL = sql(
-    f"""
-    SELECT {SALE_SQL}, 0 AS revision FROM sales ANTI JOIN invoice_restatements USING (invoice)
-    UNION ALL
-    SELECT {SALE_SQL}, revision FROM restated
-    WHERE is_sale AND invoice NOT IN (SELECT invoice FROM restated WHERE voided)""",
-    latest="""
-    SELECT DISTINCT * FROM invoice_restatements
-    QUALIFY revision = max(revision) OVER (PARTITION BY invoice)""",
-    restated=measured_sql("latest"),
+_MERGED_SQL = {
+    "latest": """
+        SELECT DISTINCT * FROM invoice_restatements
+        QUALIFY revision = max(revision) OVER (PARTITION BY invoice)""",
+    "restated": measured_sql("latest"),
+    "merged": """
+        SELECT *, 0 AS revision FROM sales ANTI JOIN invoice_restatements USING (invoice)
+        UNION ALL BY NAME
+        SELECT * FROM restated
+        WHERE is_sale AND invoice NOT IN (SELECT invoice FROM restated WHERE voided)""",
+}
+
+MERGE_RESTATED_INVOICES_SQL = sql(f"SELECT {SALE_SQL}, revision FROM merged", **_MERGED_SQL)
+
+
+def restate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales and the star, carry restated invoices through both, and read the star back."""
+    warehouse = staged_warehouse(spark, data_dir)
+    layers.clean(warehouse)
+    layers.model(warehouse, rules_in(spark, data_dir))
+    restatements.merge_restatements(warehouse, inputs.invoice_restatements(spark, data_dir))
+    warehouse.free_superseded()
+    return StoredStar.read(warehouse.snapshot()).flatten().select(*WIDE_COLUMNS)
+
+
+def _kept_keys_sql(rebuilt: str, earlier: str, natural_key: str, key: str) -> str:
+    """A rebuilt dimension with the keys of an earlier one, and further keys for new members."""
+    return f"""
+        SELECT cur.* EXCLUDE ({key}), coalesce(was.{key}, (SELECT count(*) FROM {earlier})
+            + row_number() OVER (PARTITION BY was.{key} ORDER BY cur.{key})) AS {key}
+        FROM ({rebuilt}) cur
+        LEFT JOIN {earlier} was ON was.{natural_key} IS NOT DISTINCT FROM cur.{natural_key}"""
+
+
+RESTATE_STAR_SQL = sql(
+    """
+    SELECT invoice, quantity, price, revenue, day AS date_key, year(day)::INT AS year,
+        quarter(day)::INT AS quarter, strftime(day, '%W')::INT AS week_number,
+        (isodow(day) > 5)::INT AS is_weekend, product_key, p.stock_code, p.description,
+        category_bucket, customer_key, c.customer_id, c.country, customer_segment
+    FROM merged s
+    LEFT JOIN kept_products p ON p.stock_code = s.stock_code
+    JOIN kept_buyers c ON c.customer_id = s.customer_id""",
+    **_MERGED_SQL,
+    kept_products=_kept_keys_sql(products_sql("merged"), "products", "stock_code", "product_key"),
+    kept_buyers=_kept_keys_sql(customers_sql("merged"), "buyers", "customer_id", "customer_key"),
 )
 
 

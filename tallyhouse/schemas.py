@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -55,6 +56,29 @@ CATEGORY_RULES = StructType(
 PRODUCT_LABELS = StructType(
     _fields(stock_code=StringType(), category=StringType(), held_out=BooleanType())
 )
+PURCHASE_ORDERS = StructType(
+    _fields(
+        order_id=LongType(),
+        stock_code=StringType(),
+        supplier_id=LongType(),
+        ordered_on=DateType(),
+        promised_on=DateType(),
+        ordered_qty=LongType(),
+        unit_cost=DecimalType(12, 4),
+        received_on=DateType(),
+        received_qty=LongType(),
+    )
+)
+STOCK_LOTS = StructType(
+    _fields(
+        lot_id=LongType(),
+        stock_code=StringType(),
+        depot=StringType(),
+        on_hand=LongType(),
+        unit_cost=DecimalType(12, 4),
+        best_before=DateType(),
+    )
+)
 
 LINE_COLUMNS = tuple(INVOICE_LINES.names)
 SALES_COLUMNS = (*LINE_COLUMNS, "revenue")

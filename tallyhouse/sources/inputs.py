@@ -51,3 +51,13 @@ def category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that buyers gave to products by hand."""
     return _read(spark, data_dir, "product_labels", schemas.PRODUCT_LABELS)
+
+
+def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders to suppliers, each for one product and delivered at most once."""
+    return _read(spark, data_dir, "purchase_orders", schemas.PURCHASE_ORDERS)
+
+
+def stock_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stock count: what is left of each delivery in each depot."""
+    return _read(spark, data_dir, "stock_lots", schemas.STOCK_LOTS)
