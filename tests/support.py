@@ -4,7 +4,8 @@ import csv
 import io
 import math
 import random
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -12,8 +13,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
@@ -28,6 +31,8 @@ INPUT_SCHEMAS = {
     "invoice_restatements": schemas.INVOICE_RESTATEMENTS,
     "category_rules": schemas.CATEGORY_RULES,
     "product_labels": schemas.PRODUCT_LABELS,
+    "purchase_orders": schemas.PURCHASE_ORDERS,
+    "stock_lots": schemas.STOCK_LOTS,
 }
 HEADER = ",".join(HEADER_NAMES.values())
 FEED_START = datetime(2025, 9, 1, tzinfo=timezone.utc)
@@ -93,10 +98,31 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 
 def plan_of(result: DataFrame) -> str:
     """A result's physical plan as text."""
-    text = io.StringIO()
-    with redirect_stdout(text):
-        result.explain("formatted")
-    return text.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[tuple[SparkSession, str]]]:
+    """The session and plan of every frame that a ``with`` block checkpoints, collects or writes."""
+    plans = []
+
+    def recording(action: Callable, frame_of: Callable) -> Callable:
+        def record_and_run(target, *arguments, **options):
+            rows = frame_of(target)
+            plans.append((rows.sparkSession, plan_of(rows)))
+            return action(target, *arguments, **options)
+
+        return record_and_run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names, frame_of in [
+            (ClassicDataFrame, ["checkpoint", "collect"], lambda rows: rows),
+            (DataFrameWriter, ["parquet", "text"], lambda writer: writer._df),
+        ]:
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name), frame_of))
+        yield plans
 
 
 def write_tables(folder: Path, **tables: list) -> Path:
@@ -107,15 +133,28 @@ def write_tables(folder: Path, **tables: list) -> Path:
     return folder
 
 
+@contextmanager
+def _duckdb_over(folder: Path) -> Iterator[duckdb.DuckDBPyConnection]:
+    with duckdb.connect() as connection:
+        for table in folder.glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        yield connection
+
+
 def run_in_duckdb(folder: Path, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over a data folder."""
-    with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+    with _duckdb_over(folder) as connection:
         result = connection.execute(query)
         return [column[0] for column in result.description], result.fetchall()
 
 
+def types_in_duckdb(folder: Path, query: str) -> list[str]:
+    """The column types of a query over a data folder, by their Spark names."""
+    with _duckdb_over(folder) as connection:
+        schema = pa.table(connection.sql(query).limit(0)).schema
+    return [field.dataType.simpleString() for field in from_arrow_schema(schema)]
+
+
 def as_export(lines: list[dict], columns=schemas.LINE_COLUMNS, line_end: str = "\n") -> bytes:
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=line_end)
@@ -185,6 +224,50 @@ def odd_restatements(count: int, seed: int) -> list[dict]:
     return rows + pick.sample(rows, count // 10)
 
 
+_STOCKED_CODES = ["HOT"] * 4 + ["hot", "", None, "99", "100", "É1", "UNSOLD"]
+_UNIT_COSTS = [None, *map(Decimal, ["1.25"] * 6 + ["0.3333"] * 6 + ["0.005", "0", "-1"])]
+
+
+def odd_purchase_orders(count: int, seed: int) -> list[dict]:
+    """Orders that are open, short, early, late or mistyped, many with equal days."""
+    pick, orders = random.Random(seed), []
+    for order_id in pick.sample(range(10 * count), count):
+        day = date(2025, 8, 31) - timedelta(days=30 * pick.randrange(36))
+        later = [None, *(day + timedelta(days=n) for n in (-365, 0, 7, 7, 20, 30, 30, 61))]
+        units = [None, -2, 0, 5, 5, 5, 12, 12, 12, 40]
+        orders.append(
+            {
+                "order_id": order_id,
+                "stock_code": pick.choice(_STOCKED_CODES),
+                "supplier_id": pick.choice([17] * 4 + [None, 2**40, pick.randrange(40)]),
+                "ordered_on": pick.choice([day] * 9 + [None]),
+                "promised_on": pick.choice(later),
+                "ordered_qty": pick.choice(units),
+                "unit_cost": pick.choice(_UNIT_COSTS),
+                "received_on": pick.choice(later),
+                "received_qty": pick.choice(units),
+            }
+        )
+    return orders
+
+
+def odd_stock_lots(count: int, seed: int) -> list[dict]:
+    """Lots that are empty, negative, uncosted or expired, many with equal days."""
+    pick = random.Random(seed)
+    days = [None, *(date(2025, 8, 31) + timedelta(days=n) for n in (-9, 0, 1, 30, 90, 200, 900))]
+    return [
+        {
+            "lot_id": lot_id,
+            "stock_code": pick.choice(_STOCKED_CODES),
+            "depot": pick.choice(["North", None]),
+            "on_hand": pick.choice([None, -4, 0, 1, 3, 3, 10, 10, 90]),
+            "unit_cost": pick.choice(_UNIT_COSTS),
+            "best_before": pick.choice(days),
+        }
+        for lot_id in pick.sample(range(10 * count), count)
+    ]
+
+
 def odd_tables() -> dict[str, list]:
     """All input tables, filled with odd rows."""
     # Records that are damaged on purpose: bad numbers, too few fields and too many.
@@ -194,6 +277,8 @@ def odd_tables() -> dict[str, list]:
         as_export(odd_lines(60, seed=4)),
         as_export(odd_lines(40, seed=5), schemas.LINE_COLUMNS[::-1], "\r\n").rstrip(),
         as_export([]),
+        b"",
+        b"\r\n\n",
         f"{HEADER}\n\n{damaged}".encode("latin-1"),
     ]
     rules = [("default", word, name) for word, name in [("xmas", "Seasonal"), ("MUG", "Kitchen")]]
@@ -206,4 +291,6 @@ def odd_tables() -> dict[str, list]:
         "invoice_files": [(index, "sales.csv", content) for index, content in enumerate(exports)],
         "category_rules": [(100 - index, *rule) for index, rule in enumerate(rules)],
         "product_labels": [("HOT", "Kitchen", False), ("99", "Gifts", True), ("?", "Other", False)],
+        "purchase_orders": odd_purchase_orders(300, seed=6),
+        "stock_lots": odd_stock_lots(120, seed=7),
     }

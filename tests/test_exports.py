@@ -11,7 +11,16 @@ from tallyhouse.plans import layers
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.archive import unpack_archive
 from tallyhouse.sources.exports import read_exports, read_transactions
-from tests.support import HEADER, as_export, assert_same_rows, frame, line, odd_lines, rows_of
+from tests.support import (
+    HEADER,
+    as_export,
+    assert_same_rows,
+    frame,
+    line,
+    odd_lines,
+    recorded_plans,
+    rows_of,
+)
 
 
 def as_loaded(lines: list[dict]) -> list[tuple]:
@@ -89,8 +98,26 @@ def test_a_load_that_loses_rows_is_not_published(spark, warehouse, tmp_path):
     assert schemas.STAGING not in warehouse.snapshot()
 
 
-def test_unpacking_keeps_every_byte(spark, tmp_path):
-    content = bytes(range(256))
-    unpack_archive(frame(spark, [(-5, "x.csv", content)], schemas.INVOICE_FILES), str(tmp_path))
-    (unpacked,) = tmp_path.glob("file_id=-5/part-*")
-    assert unpacked.read_bytes() == content + b"\n"
+def test_unpacking_keeps_every_byte_and_id_in_one_folder_without_a_shuffle(spark, tmp_path):
+    contents = {-5: bytes(range(256)), **{n * 7 % 31: b"x" * n for n in range(30)}}
+    rows = [(file_id, "x.csv", content) for file_id, content in contents.items()]
+    frame(spark, rows, schemas.INVOICE_FILES).repartition(5).write.parquet(str(tmp_path / "archive"))
+    with recorded_plans() as plans:
+        unpacked = unpack_archive(spark.read.parquet(f"{tmp_path}/archive"), f"{tmp_path}/files")
+    assert plans and not any("Exchange" in plan for _, plan in plans)
+
+    assert all(path.is_file() for path in (tmp_path / "files").iterdir())
+    found = [(str(path), path.read_bytes()) for path in tmp_path.glob("files/part-*")]
+    identified = unpacked.by_file_id(frame(spark, found, "source_file string, content binary"))
+    assert dict(rows_of(identified)) == {key: value + b"\n" for key, value in contents.items()}
+
+
+def test_the_audit_lists_empty_and_blank_files(warehouse, tmp_path):
+    contents = {"a b%.csv": as_export([line()]), "empty.csv": b"", "blank.csv": b"\n\r\n"}
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    loaded = layers.load(warehouse, str(tmp_path / "in"))
+    audit = load_audit(loaded.files, warehouse.table(schemas.STAGING)).drop("source_file")
+    nothing = ([], 0, 0, True, 0, 0)
+    assert_same_rows(audit, [(HEADER.split(","), 1, 1, True, 0, 0), nothing, nothing])

@@ -4,10 +4,19 @@ import re
 
 import pytest
 
+from tallyhouse import schemas
+from tallyhouse.analytics.supply_chain import slow_movers
+from tallyhouse.operators.categories import Rule
 from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.star import StoredStar
+from tallyhouse.plans import layers
+from tallyhouse.plans.deliveries import apply_delivery
+from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.restatements import merge_restatements
 from tallyhouse.queries import dashboard, modelling
 from tallyhouse.sources import inputs
-from tests.support import plan_of
+from tests.support import FEED_START, frame, line, plan_of, recorded_plans, rows_of
 
 
 @pytest.fixture
@@ -37,3 +46,52 @@ def test_a_hot_customer_is_combined_before_the_shuffle(spark, data_dir):
 def test_top_lists_are_cut_before_they_are_gathered(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(dashboard.top_products(spark, data_dir))
     assert "row_number(), 10, Partial" in plan_of(dashboard.top_products_by_year(spark, data_dir))
+
+
+@pytest.fixture
+def built(spark, warehouse):
+    lines = [line(invoice=str(year), invoice_date=f"{year}-09-01") for year in (2023, 2024, 2025)]
+    refresh(warehouse, frame(spark, [*lines, line(stock_code="B", description="TOY")]))
+    return warehouse
+
+
+def columns_read(plan: str, table: str) -> list[str]:
+    """What each scan of a stored table in a plan reads."""
+    return re.findall(rf"Location: .*/tables/{table}/.*\n(?:.+\n)*?ReadSchema: (.*)", plan)
+
+
+def test_a_salted_join_reads_only_the_columns_that_are_used(spark, data_dir, at_scale):
+    lines = inputs.invoice_lines(spark, data_dir)
+    joined = salted_join(lines, frame(spark, [("1",)], "invoice string"), ["invoice"], "left_semi")
+    read = re.findall("ReadSchema: (.*)", plan_of(joined.select("quantity")))
+    assert read == ["struct<invoice:string,quantity:bigint>"]
+
+
+def test_restating_reads_only_invoices_of_the_months_that_it_leaves(spark, built, at_scale):
+    sent = {"change_id": 1, "revision": 1, "voided": False, "posted_at": FEED_START}
+    correction = frame(spark, [line(**sent, invoice="2023")], schemas.INVOICE_RESTATEMENTS)
+    with recorded_plans() as plans:
+        merge_restatements(built, correction)
+    over_all_months = [plan for _, plan in plans if re.search(r"ods_retail/.*\.\.\. 3 entries", plan)]
+    read = [columns for plan in over_all_months for columns in columns_read(plan, schemas.SALES)]
+    assert read == ["struct<invoice:string>"] * 2
+
+
+def test_the_stored_fact_takes_its_hot_keys_from_the_tallies(built, at_scale):
+    with recorded_plans() as plans, built.change() as change:
+        layers.store_fact(change, change.table(schemas.SALES))
+    assert sum(len(columns_read(plan, schemas.SALES)) for _, plan in plans) == 1
+
+
+def test_slow_movers_skips_the_folders_of_earlier_years(built):
+    with recorded_plans() as plans:
+        slow_movers(StoredStar.read(built.snapshot()))
+    assert any(re.search(r"PartitionFilters: .*sale_year#\d+ >= year", plan) for _, plan in plans)
+
+
+def test_a_delivery_works_out_only_its_own_products(spark, built):
+    with built.change() as change:
+        layers.remember_rules(change, [Rule(1, "", "Worked out again")])
+    apply_delivery(built, frame(spark, [line(line_id=1, posted_at=FEED_START)], schemas.INVOICE_FEED))
+    categories = rows_of(built.table(schemas.DIM_PRODUCT), "stock_code", "category_bucket")
+    assert dict(categories) == {"A": "Worked out again", "B": "Novelty"}
