@@ -67,23 +67,81 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut repeated passages from every document, with a digest of the words that stay."""
-    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeats(docs, REPEAT_WORDS)
     # Single spaces are right as they are, and are by far the most.
     spaced = F.regexp_replace(whole_text("text"), r"\s{2,}|[\t-\r]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+_WORDS_SQL = r"""
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words FROM documents"""
+
+SUBSTRING_DEDUP_SQL = f"""
+    WITH docs AS ({_WORDS_SQL}),
+    words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM docs),
+    runs AS (
+        SELECT *, list(word) OVER (
+            PARTITION BY doc_id ORDER BY n ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+        FROM words),
+    judged AS (
+        SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, n) > 1
+            AS repeats
+        FROM runs),
+    covered AS (
+        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY n ROWS 19 PRECEDING) AS gone
+        FROM judged)
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY n) FILTER (NOT gone), '')) AS kept_sha256
+    FROM docs LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest quantised inner product."""
     rows = read_table(spark, data_dir, "embeddings")
-    return bit_sliced.top_k(bit_sliced.build_index(rows, scale=64), rows.where("vec_id % 20 = 0"), 20)
+    index = bit_sliced.build_index(rows, scale=64)
+    return bit_sliced.top_k(index, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def _ranking_sql(vectors: str, every: int, score: str, direction: str, k: int) -> str:
+    return f"""
+        WITH finite AS (
+            SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+            WHERE len(v) > 0 AND len(list_filter(v, lambda x: isfinite(x))) = len(v)),
+        vectors AS ({vectors})
+        SELECT q.vec_id AS query_id,
+            (row_number() OVER (PARTITION BY q.vec_id ORDER BY {score} {direction}, c.vec_id))::INT
+                AS rank,
+            c.vec_id, {score} AS score
+        FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id AND len(q.v) = len(c.v)
+        WHERE q.vec_id % {every} = 0 QUALIFY rank <= {k}"""
+
+
+EXACT_TOP_K_SQL = _ranking_sql(
+    "SELECT vec_id, list_transform(v, lambda x: floor(64 * x)) AS v FROM finite",
+    every=20,
+    score="list_dot_product(q.v, c.v)::BIGINT",
+    direction="DESC",
+    k=20,
+)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten nearest others that the hash tables find."""
     rows = read_table(spark, data_dir, "embeddings")
-    return nearest.nearest_neighbours(nearest.build_index(rows), rows.where("vec_id % 100 = 0"), 10)
+    index = nearest.build_index(rows)
+    return nearest.nearest_neighbours(index, rows.where("vec_id % 100 = 0"), k=10)
+
+
+# What an exhaustive search finds, against which the recall of the query above is measured.
+TRUE_NEIGHBOURS_SQL = _ranking_sql(
+    "SELECT * FROM finite WHERE list_bool_or(list_transform(v, lambda x: x <> 0))",
+    every=100,
+    score="list_distance(q.v, c.v)",
+    direction="ASC",
+    k=10,
+)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +150,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id", F.expr("doc_id <=> class_id").alias("keep"))
 
 
+NEAR_DUPLICATES_SQL = f"""
+    WITH RECURSIVE docs AS (SELECT *, greatest(len(words) - 4, 1) AS size FROM ({_WORDS_SQL})),
+    bags AS (
+        SELECT doc_id, size, shingle, count(*) AS copies
+        FROM (SELECT doc_id, size, unnest(list_transform(
+                  range(size), lambda n: hash(words[n + 1 : n + 5]))) AS shingle FROM docs)
+        GROUP BY ALL),
+    links AS (
+        SELECT a.doc_id AS one, b.doc_id AS other FROM bags a JOIN bags b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 9 * sum(least(a.copies, b.copies)) >= 4 * (a.size + b.size)),
+    reach AS (
+        SELECT one, other FROM links
+        UNION SELECT reach.one, links.other FROM reach JOIN links ON links.one = reach.other)
+    SELECT one AS doc_id, min(other) AS class_id, one = min(other) AS keep FROM reach GROUP BY one"""
+
+
 def is_held_out() -> Column:
     """The third of the documents whose labels are kept for testing."""
     return F.expr("crc32(CAST(doc_id AS STRING)) % 3 <=> 1")

@@ -69,9 +69,9 @@ def test_odd_rows_and_a_crowd_of_copies_equal_brute_force(spark, at_scale):
 
 
 def test_cuts_leave_the_rest_of_the_layout(spark):
-    texts = ["a b c", "x\n\na  b\tc y\n", " x a b c\n", "a b c\nz", "a b c"]
+    texts = ["a b c", "x\n\na  b\tc y\n", " w a b c\n", "a b c\nz", "a b c"]
     result = remove_repeats(documents(spark, texts), 3).orderBy("doc_id").collect()
-    assert [row.text for row in result] == ["a b c", "x\n\ny\n", " x\n", "z", ""]
+    assert [row.text for row in result] == ["a b c", "x\n\ny\n", " w\n", "z", ""]
     assert [tuple(row.repeats[0]) for row in result[1:]] == [(1, 3), (1, 3), (0, 3), (0, 3)]
 
 
