@@ -21,7 +21,7 @@ from tallyhouse.llm.arrays import Ragged, mix, offsets_of, run_offsets
 from tallyhouse.llm.bag_minhash import band_keys, shingle_bags, signatures, similarity_classes
 from tallyhouse.llm.tasks import part_of, slices, whole_groups, whole_text, with_computed
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import hot_keys, lookup
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import unique_name
@@ -65,7 +65,7 @@ def near_duplicate_classes(
     node, label = unique_name("node"), unique_name("class")
     duplicates = _duplicates(docs, settings, key, text).toDF(node, label)
     keyed = docs.where(F.col(key).isNotNull())
-    classed = keyed.join(duplicates, F.col(key) == F.col(node), "left").withColumn(
+    classed = keyed.join(_shuffled(duplicates), F.col(key) == F.col(node), "left").withColumn(
         "class_id", F.coalesce(label, F.col(key).cast("long"))
     )
     keyless = docs.where(F.isnull(key)).withColumn("class_id", F.lit(None).cast("long"))
@@ -84,7 +84,8 @@ def drop_near_duplicates(
     """
     node, turn = unique_name("node"), unique_name("turn")
     duplicates = _duplicates(docs, settings, key, text).select(F.col("doc").alias(node))
-    firsts = docs.where(F.col(key).isNotNull()).join(duplicates, F.col(key) == F.col(node), "anti")
+    keyed = docs.where(F.col(key).isNotNull())
+    firsts = keyed.join(_shuffled(duplicates), F.col(key) == F.col(node), "anti")
     return top_per_group(firsts, [key], [text], 1, turn).drop(turn).union(docs.where(F.isnull(key)))
 
 
@@ -94,31 +95,42 @@ def _duplicates(docs: DataFrame, settings: NearDuplicates, key: str, text: str)
     texts = texts.where("doc IS NOT NULL")
     with scratch_tables(docs.sparkSession, "near_duplicates") as store:
         sketches = store(_sketches(texts, settings))
-        copied = store(_shared_values(sketches, "bag"))
-        copies = store(
-            lookup(sketches.select("doc", "bag"), copied, ["bag"], "inner").where("doc != leader")
+        copies = store(_led(sketches.select("doc", "bag"), "bag", store).where("doc != leader"))
+        entries = sketches.join(_shuffled(copies), ["doc", "bag"], "anti").select(
+            "doc", "size", F.explode("bands").alias("band")
         )
-        members = store(_neighbourhoods(sketches.join(copies, ["doc", "bag"], "anti"), store))
-        sizes = store(_block_counts(members, settings))
-        candidates = store(texts.join(members.select("doc").distinct(), "doc", "semi"))
-
+        led = _led(entries, "band", store)
+        members = store(led.groupBy("leader", "doc").agg(F.min("size").alias("size")))
+        sizes = store(members.groupBy("leader").agg(_block_count(settings)).where("blocks > 1"))
         members = lookup(members, sizes, ["leader"]).fillna(1, "blocks")
+
+        # This is the only shuffle of all texts. A document is in one neighbourhood per band at most.
+        places = members.groupBy("doc").agg(F.collect_list(F.struct("leader", "blocks")).alias("in"))
+        candidates = store(texts.join(_shuffled(places), "doc"))
         blocks = F.when(F.col("doc") == F.col("leader"), _all_parts("blocks"))
-        within_blocks = members.select(
-            "leader",
-            "doc",
-            F.col("doc").alias("class"),
-            F.explode(blocks.otherwise(F.array(part_of(F.col("blocks"), "doc")))).alias("tile"),
+        blocks = blocks.otherwise(F.array(part_of(F.col("blocks"), "doc")))
+        within_blocks = candidates.select("doc", "text", F.inline("in")).select(
+            "leader", F.explode(blocks).alias("tile"), F.col("doc").alias("class"), "text"
         )
-        links = _verify(within_blocks, candidates, settings).union(copies.select("doc", "leader"))
+        links = _verify(within_blocks, settings).union(copies.select("doc", "leader"))
         classes = connected_components(links).toDF("doc", "class")
-        if not sizes.isEmpty():
-            crowded = members.where("blocks > 1")
-            across_blocks = _outsider_tiles(crowded, classes, candidates, settings, store)
-            links = store(_verify(across_blocks, candidates, settings))
-            if not links.isEmpty():
-                classes = connected_components(links.union(classes)).toDF("doc", "class")
-        return classes
+        if sizes.isEmpty():
+            return classes
+
+        crowded = candidates.where(F.array_max("in.blocks") > 1).drop("in")
+        tiles = _outsider_tiles(members.where("blocks > 1"), classes, crowded, settings, store)
+        across_blocks = crowded.join(_shuffled(tiles), "doc").select(
+            "leader", F.explode("tiles").alias("tile"), "class", "text"
+        )
+        links = store(_verify(across_blocks, settings))
+        if links.isEmpty():
+            return classes
+        return connected_components(links.union(classes)).toDF("doc", "class")
+
+
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Join by hash partitions: the table grows with the corpus, and the other side needs no sort."""
+    return table.hint("shuffle_hash")
 
 
 def _sketches(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
@@ -138,23 +150,20 @@ def _sketches(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
     return with_computed(texts, F.col("text"), sketch, columns).drop("text")
 
 
-def _shared_values(rows: DataFrame, column: str) -> DataFrame:
-    """Each value that several documents have, with the smallest of them as its ``leader``."""
-    extremes = rows.groupBy(column).agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
-    return extremes.where("leader != last").drop("last")
-
-
-def _neighbourhoods(sketches: DataFrame, store: Store) -> DataFrame:
-    """Each ``doc`` and its ``size``, once for every ``leader`` of a bucket that it shares."""
-    entries = sketches.select("doc", "size", F.explode("bands").alias("band"))
-    led = lookup(entries, store(_shared_values(entries, "band")), ["band"], "inner")
-    return led.groupBy("leader", "doc").agg(F.min("size").alias("size"))
+def _led(rows: DataFrame, column: str, store: Store) -> DataFrame:
+    """The rows whose value several documents have, with the smallest of those as ``leader``."""
+    groups = rows.groupBy(column).agg(
+        F.min("doc").alias("leader"), F.max("doc").alias("last"), F.count("*").alias("rows")
+    )
+    shared = store(groups.where("leader != last").drop("last"))
+    hot = hot_keys(shared, [column], shared, "rows")
+    leaders = _shuffled(hot.copied(shared.drop("rows")))
+    return hot.salted(rows, F.xxhash64("doc")).join(leaders, [column, "_salt"]).drop("_salt")
 
 
-def _block_counts(members: DataFrame, settings: NearDuplicates, name: str = "blocks") -> DataFrame:
-    """How many blocks each ``leader``'s members fill, where that is more than one."""
-    blocks = F.ceil(F.sum(F.col("size") + _DOCUMENT_WEIGHT) / settings.block_shingles)
-    return members.groupBy("leader").agg(blocks.cast("int").alias(name)).where(F.col(name) > 1)
+def _block_count(settings: NearDuplicates, name: str = "blocks") -> Column:
+    """Aggregate: how many blocks the documents fill."""
+    return F.ceil(F.sum(F.col("size") + _DOCUMENT_WEIGHT) / settings.block_shingles).alias(name)
 
 
 def _all_parts(count: str) -> Column:
@@ -173,7 +182,7 @@ def _outsider_tiles(
             F.min(F.when(F.col("doc") == F.col("leader"), F.col("class"))).alias("leading_class"),
         )
     )
-    shares = _shared_shingles(texts.join(members, "doc", "semi"), settings)
+    shares = _shared_shingles(texts, settings)
     # At best, a partner has all the shingles that the document shares with anyone, and no more
     # others than it needs to be as large as the smallest member.
     best_union = F.col("size") + F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
@@ -183,17 +192,14 @@ def _outsider_tiles(
         .where(F.col("shared") / best_union >= settings.threshold)
         .withColumn("is_outside", F.col("class") != F.col("leading_class"))
     )
-    weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT) / settings.block_shingles
-    outside = hopeful.where("is_outside").groupBy("leader").agg(F.ceil(weight).alias("outer"))
+    outside = hopeful.where("is_outside").groupBy("leader").agg(_block_count(settings, "outer"))
     hopeful = lookup(hopeful, store(outside), ["leader"], "inner")
 
     own_block, own_outer = part_of(F.col("blocks"), "doc"), part_of(F.col("outer"), "doc")
     as_member = F.transform(_all_parts("outer"), lambda outer: outer * F.col("blocks") + own_block)
-    as_outsider = F.transform(
-        _all_parts("blocks"), lambda block: own_outer.cast("long") * F.col("blocks") + block
-    )
+    as_outsider = F.transform(_all_parts("blocks"), lambda block: own_outer * F.col("blocks") + block)
     tiles = F.when(F.col("is_outside"), F.array_union(as_member, as_outsider)).otherwise(as_member)
-    return hopeful.select("leader", "doc", "class", F.explode(tiles).alias("tile"))
+    return hopeful.select("leader", "doc", "class", tiles.alias("tiles"))
 
 
 def _shared_shingles(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
@@ -217,7 +223,7 @@ def _shared_shingles(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
     return terms.groupBy("doc").agg(F.sum("term").alias("shared"))
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
+def _verify(tiles: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Compare the texts in each ``leader``'s ``tile``; link every ``class`` that joins another."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,8 +242,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: NearDuplicates) -> Dat
             yield pa.record_batch({"doc": before[before != after], "class": after[before != after]})
 
     return (
-        lookup(tiles, texts, ["doc"], "inner")
-        .repartition(shuffle_partitions(tiles.sparkSession), "leader", "tile")
+        tiles.repartition(shuffle_partitions(tiles.sparkSession), "leader", "tile")
         .sortWithinPartitions("leader", "tile")
         .mapInArrow(link, "doc long, class long")
     )
