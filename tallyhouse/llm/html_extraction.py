@@ -6,7 +6,9 @@ lines then select a region of the page, which is kept whole, so that headings an
 between long ones are not lost.
 """
 
+from bisect import bisect_left
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,10 @@ SMOOTHING = 1.0
 # A line that is more links than this is a menu entry, unless it stands in running text.
 _LINK_SHARE = 0.7
 
+# Content counts this many times if it has a headline, in it or at most so many lines above it.
+_HEADLINE_WEIGHT = 4
+_HEADLINE_REACH = 3
+
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``: each page's article, without its menus, adverts, notices, forms and comments.
@@ -45,8 +51,10 @@ def main_text(html: str) -> str:
         return ""
     ratios = smoothed(prose / np.maximum([line.tags for line in lines], 1), SMOOTHING)
     is_content = (prose > 0) & (ratios >= cluster_threshold(ratios[prose > 0]))
-    first, end = _region(lines, np.flatnonzero(is_content).tolist())
-    return "\n".join(line.text for line in lines[first:end] if _belongs_in_article(line))
+    region = [line for line in _region(lines, is_content) if _is_running_text(line)]
+    # Of a header inside the region, only the region's one headline counts.
+    headlines = [line for line in region if line.element.tag == "h1"]
+    return "\n".join(line.text for line in region if _prose_chars(line) or headlines == [line])
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -64,67 +72,80 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _belongs_in_article(line: Line) -> bool:
-    element = line.element
-    is_headline = element.tag in HEADINGS and element.article is not None
-    if element.is_furniture or (element.is_header and not is_headline):
-        return False
-    in_running_text = element.tag == "p" or element.tag in HEADINGS
-    return in_running_text or line.link_chars <= _LINK_SHARE * len(line.text.replace(" ", ""))
+def _is_running_text(line: Line) -> bool:
+    """Whether a line is neither in a marked menu, advert or the like, nor an entry of a link list."""
+    may_be_a_link = line.element.tag == "p" or line.element.tag in HEADINGS
+    is_link = line.link_chars > _LINK_SHARE * (len(line.text) - line.text.count(" "))
+    return not line.element.is_furniture and (may_be_a_link or not is_link)
 
 
 def _prose_chars(line: Line) -> int:
-    return max(len(line.text) - line.link_chars, 0) if _belongs_in_article(line) else 0
-
-
-def _region(lines: list[Line], content: list[int]) -> tuple[int, int]:
-    """The range of lines of the element that has most content, with its like and its headline."""
-    amounts: Counter[Element] = Counter()
-    for number in content:
-        element = lines[number].element
-        amounts[element.article or element.container] += len(lines[number].text)
-    # A page that marks its article has its ratios compared among the marked ones only.
-    marked = [line.element.article for line in lines if _is_marked_headline(line)]
-    best = max(marked or amounts, key=amounts.__getitem__)
+    if line.element.is_header and not (line.element.article and line.element.tag in HEADINGS):
+        return 0
+    return max(len(line.text) - line.link_chars, 1) if _is_running_text(line) else 0
+
+
+def _holder(line: Line) -> Element:
+    """The element whose text a line adds to. A layout element with one line is but a paragraph."""
+    element = line.element
+    if element.article is not None:
+        return element.article
+    is_paragraph = element.tag == "div" and element.end_line - element.first_line == 1
+    if is_paragraph and element.parent.container.parent is not None:
+        return element.parent.container
+    return element.container
+
+
+def _region(lines: list[Line], is_content: np.ndarray) -> list[Line]:
+    """The lines of the element that has the most content, with its like and its headline."""
+    headlines = [n for n, line in enumerate(lines) if line.element.tag == "h1" and _prose_chars(line)]
+
+    def headline_of(first: int, end: int) -> int | None:
+        """The first headline in a range of lines, or else one just above it."""
+        place = bisect_left(headlines, first)
+        nearby = headlines[place : place + 1] + headlines[max(place - 1, 0) : place]
+        return next((n for n in nearby if first - _HEADLINE_REACH <= n < end), None)
+
+    def standing(element: Element) -> tuple[bool, int]:
+        """An article with a headline wins outright, however short it is."""
+        headline = headline_of(element.first_line, element.end_line)
+        is_declared = headline is not None and lines[headline].element.article is element
+        return is_declared, amounts[element] * (1 if headline is None else _HEADLINE_WEIGHT)
+
+    holders, amounts = list(map(_holder, lines)), Counter()
+    for number in np.flatnonzero(is_content):
+        amounts[holders[number]] += len(lines[number].text)
+    best = max([*amounts, *(holders[number] for number in headlines)], key=standing)
     if best.article is not None:
-        return best.first_line, best.end_line
+        return lines[best.first_line : best.end_line]
 
-    if best.parent is None:
-        own = [number for number in content if lines[number].element.container is best]
-        first, end = _grown(lines, own[0], -1), _grown(lines, own[-1], 1) + 1
-    else:
-        containers = {line.element.container for line in lines}
-        alike = [other for other in containers if _continues(best, other, other in amounts)]
-        first, end = min(part.first_line for part in alike), max(part.end_line for part in alike)
-    return _with_headline(lines, first, end), end
+    own = [_continues(best, holder, holder in amounts) for holder in holders]
+    core = np.flatnonzero(own & is_content)
+    kinds = Counter()
+    for number in core:
+        kinds[_kind(lines[number])] += len(lines[number].text)
+    usual = max(kinds, key=kinds.__getitem__)
 
+    def goes_on(number: int) -> bool:
+        """Text goes on through paragraphs, sections and tables, but not into another box."""
+        box = lines[number].element.container
+        if own[number]:
+            return box is holders[number] or _kind(lines[number]) == usual
+        return box.tag != "div" and best.first_line <= number < best.end_line
 
-def _is_marked_headline(line: Line) -> bool:
-    element = line.element
-    return element.tag == "h1" and element.article is not None and not element.is_furniture
+    core = [number for number in core if goes_on(number)]
+    first = min(takewhile(goes_on, range(core[0], -1, -1)))
+    end = max(takewhile(goes_on, range(core[-1], len(lines)))) + 1
+    headline = headline_of(first, end)
+    above = [lines[headline]] if headline is not None and headline < first else []
+    return above + lines[first:end]
+
+
+def _kind(line: Line) -> tuple[str, str]:
+    return line.element.tag, line.element.css_class
 
 
 def _continues(best: Element, other: Element, has_content: bool) -> bool:
-    """Whether a container is another section of the same text: a sibling of the same kind."""
+    """Whether an element is a section of the same text: itself, or a sibling of the same kind."""
     is_alike = (other.parent, other.tag, other.css_class) == (best.parent, best.tag, best.css_class)
     return is_alike and (has_content or bool(other.css_class) or other.tag == "section")
-
-
-def _grown(lines: list[Line], edge: int, step: int) -> int:
-    """On a page without layout elements, move a region's edge over paragraphs and headings."""
-    container, kinds = lines[edge].element.container, HEADINGS | {"p", lines[edge].element.tag}
-    while 0 <= edge + step < len(lines):
-        line = lines[edge + step]
-        is_prose = line.element.tag in kinds and _prose_chars(line) > line.link_chars
-        if not is_prose or line.element.container is not container:
-            break
-        edge += step
-    return edge
-
-
-def _with_headline(lines: list[Line], first: int, end: int, reach: int = 3) -> int:
-    """Where a region starts if its headline stands just above it."""
-    if any(line.element.tag == "h1" for line in lines[first:end]):
-        return first
-    above = range(first - 1, max(first - reach, 0) - 1, -1)
-    return next((n for n in above if lines[n].element.tag == "h1" and _prose_chars(lines[n])), first)

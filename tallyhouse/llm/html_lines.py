@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -107,6 +108,9 @@ class _LineReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
+        if tag in HEADINGS:
+            # A heading's id spells out its text, as in "related-work".
+            attributes.pop("id", None)
         if tag in _BLOCKS or tag == "br":
             self._end_line()
         if tag in _BLOCKS:
@@ -144,10 +148,20 @@ class _LineReader(HTMLParser):
         self._end_line()
         while self._open:
             self._close_innermost()
+        self._pass_marks_down()
+
+    def _pass_marks_down(self) -> None:
+        """Whatever its name, an element with the main part, or the headline and most text, is a frame."""
+        chars = [0, *accumulate(len(line.text) for line in self.lines)]
+        headlines = [0, *accumulate(line.element.tag == "h1" for line in self.lines)]
         for element in self._elements:
-            around = element.parent
-            element.is_furniture = (element.is_furniture > element.holds_main) | around.is_furniture
-            element.is_header = (element.is_header > element.holds_main) | around.is_header
+            first, end, around = element.first_line, element.end_line, element.parent
+            has_headlines = headlines[end] - headlines[first] == headlines[-1] > 0
+            has_most = 2 * (chars[end] - chars[first]) > chars[-1] and element.tag != "header"
+            if element.holds_main or (has_headlines and has_most):
+                element.is_furniture = element.is_header = False
+            element.is_furniture |= around.is_furniture
+            element.is_header |= around.is_header
 
     def _open_block(
         self, tag: str, attributes: dict[str, str], is_furniture: bool, is_muted: bool
@@ -191,7 +205,6 @@ class _LineReader(HTMLParser):
 
 
 def _mark_main(element: Element | None) -> None:
-    """What wraps a page's main part is no furniture, whatever it is called."""
     while element is not None and not element.holds_main:
         element.holds_main, element = True, element.parent
 

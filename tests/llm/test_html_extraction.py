@@ -32,6 +32,13 @@ PAGES = {
     "with comments as articles": f"""<article><header><h1>Title</h1><p>By a writer</p></header>
         {BODY.removeprefix("<h1>Title</h1>")}{MENU}<article>{prose(6, 500)}</article>
         <form><label>Name</label><textarea>Write here</textarea></form></article>""",
+    "between unmarked boxes": f"""<div><div>{MENU}</div><div>{BLURB}</div>{BODY}
+        <div>{REMARKS}</div><div>{BLURB}</div></div>""",
+    "with boxes for paragraphs": f"""<div>{BLURB}</div><div class="a">{BODY.replace("p>", "div>")}
+        </div><div class="b">{f"<div>{OTHER}</div>" * 4}</div>""",
+    "in a misleading frame": f"""<div class="page sidebar-left"><div class="text"><header>
+        {BODY.replace("</h1>", "</h1>By a writer</header>").replace("<h2", '<h2 id="related"')}""",
+    "below a site header": f"<header><h1>Site</h1>{MENU}</header>{BODY}<footer>{BLURB}</footer>",
     "never closed": f"<nav>{MENU}</nav><article>{BODY.replace('</p>', '').replace('<p>', '<p><b>')}",
 }
 
