@@ -95,9 +95,12 @@ class AnchorSearch(NamedTuple):
         )
 
     def match_spans(self, inbox: pa.Table) -> pa.Table:
-        """Return to each shard the places of its spans that an earlier document has too."""
+        """Return to each shard the places of its spans that an earlier document has too.
+
+        Of documents with equal ids, that in the lower shard is the earlier.
+        """
         spans, senders = _unpack(inbox, "records", _SPAN)
-        later = ~_earliest(spans["low"], spans["high"], spans["doc"])
+        later = ~_earliest(spans["low"], spans["high"], spans["doc"], senders)
         settled = _unpack(inbox, "extra", _PLACE)
         return self._replies(inbox, (spans["place"][later], senders[later]), settled)
 
@@ -172,9 +175,9 @@ def _hits(probes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     return positions[np.bincount(entries)[entries] > 1]
 
 
-def _earliest(low: np.ndarray, high: np.ndarray, order: np.ndarray) -> np.ndarray:
+def _earliest(low: np.ndarray, high: np.ndarray, *order: np.ndarray) -> np.ndarray:
     """Mark, among the items with equal fingerprints, the one that is first in ``order``."""
-    ranking = np.lexsort((order, low, high))
-    is_first = np.zeros(len(order), bool)
+    ranking = np.lexsort((*reversed(order), low, high))
+    is_first = np.zeros(len(low), bool)
     is_first[ranking[run_heads(high[ranking], low[ranking])]] = True
     return is_first

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.anchors import MESSAGE, AnchorSearch
 from tallyhouse.llm.arrays import Ragged, ranges
-from tallyhouse.llm.tasks import ROW_BYTES, part_of, parts_for, quoted, ship_library
+from tallyhouse.llm.tasks import ROW_BYTES, parts_for, quoted, ship_library
 from tallyhouse.llm.words import Words
 
 # A task holds one shard, and at most some tens of times its size in hashes.
@@ -43,8 +43,8 @@ def remove_repeats(
     ``repeats``, the ``start`` and ``length`` in words of each cut, replacing columns so named.
 
     Every row stays, with its other columns. A null text stays null and has no words; a text that
-    is all repeats becomes blank. A null key counts as the largest. Rows with equal keys are in
-    the order of their texts, so the second of two equal rows is a repeat. No rows give no rows.
+    is all repeats becomes blank. A null key counts as the largest. Rows with equal keys are ordered
+    by a hash of their texts, and the second of two equal rows is a repeat. No rows give no rows.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
@@ -58,8 +58,11 @@ def remove_repeats(
     # The text is sent as its bytes, so in the row it only has to tell whether it was null.
     others = (F.isnull(text) if name == text else quoted(name) for name in docs.columns)
     row = F.struct(*(column.alias(f"c{number}") for number, column in enumerate(others)))
-    shards = docs.select(part_of(search.shards, order), order, content, row)
-    shards = shards.toDF("shard", "doc", "text", "row").repartitionById(search.shards, "shard")
+    # Shards are ranges of the hash that orders equal keys, so even those rows spread evenly.
+    tie = F.shiftrightunsigned(F.xxhash64(order, content), 32)
+    shard = F.shiftright(tie * search.shards, 32).cast("int")
+    shards = docs.select(shard, order, tie, content, row).toDF("shard", "doc", "tie", "text", "row")
+    shards = shards.repartitionById(search.shards, "shard")
 
     def deliver(messages: DataFrame):
         return messages.repartitionById(search.shards, "recipient").groupBy("recipient")
@@ -95,7 +98,7 @@ def remove_repeats(
 
 def _in_order(rows: pa.Table) -> pa.Table:
     """A shard's rows in the one order in which every step, and every retry, numbers its words."""
-    return rows.sort_by([("doc", "ascending"), ("text", "ascending")]).combine_chunks()
+    return rows.sort_by([(name, "ascending") for name in ("doc", "tie", "text")]).combine_chunks()
 
 
 def _cut(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Table:

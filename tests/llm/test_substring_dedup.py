@@ -68,6 +68,17 @@ def test_odd_rows_and_a_crowd_of_copies_equal_brute_force(spark, at_scale):
     assert {(row.doc_id, row.text) for row in result if not row.n_removed} <= set(rows)
 
 
+def test_rows_without_keys_spread_out_and_keep_a_shared_passage_once(spark):
+    docs = documents(spark, [(None, f"own{n} {prose(0, 30)}") for n in range(300)])
+    keepers = set()
+    for shard_bytes in (5_000, 50_000):
+        result = remove_repeats(docs, shard_bytes=shard_bytes).selectExpr("*", "spark_partition_id()")
+        rows = result.collect()
+        assert max(Counter(row[-1] for row in rows).values()) < 120
+        keepers |= {row.text for row in rows if row.n_removed != 30}
+    assert len(keepers) == 1
+
+
 def test_cuts_leave_the_rest_of_the_layout(spark):
     texts = ["a b c", "x\n\na  b\tc y\n", " w a b c\n", "a b c\nz", "a b c"]
     result = remove_repeats(documents(spark, texts), 3).orderBy("doc_id").collect()
