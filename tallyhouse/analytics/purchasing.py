@@ -58,7 +58,7 @@ def product_margin(sales: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def lead_days() -> Column:
-    """The days from ordering to delivery; null if either is missing or they are the wrong way round."""
+    """The days from ordering to delivery; null if a day is missing or the result is negative."""
     days = F.datediff("received_on", "ordered_on")
     return F.when(days >= 0, days)
 
@@ -88,7 +88,10 @@ def supplier_scorecard(orders: DataFrame) -> DataFrame:
     )
     supplier = Window.partitionBy("supplier_id")
     ranked = by_lead.withColumns(
-        {"reached": F.sum("timed").over(supplier.orderBy("lead")), "of": F.sum("timed").over(supplier)}
+        {
+            "reached": F.sum("timed").over(supplier.orderBy("lead")),
+            "of": F.sum("timed").over(supplier),
+        }
     )
 
     def lead_percentile(pct: int) -> Column:

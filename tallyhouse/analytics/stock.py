@@ -98,7 +98,7 @@ def _in_stock(lots: DataFrame) -> DataFrame:
 
 
 def _recent_period(star: Star, months: int) -> tuple[Column, Column, Column]:
-    """The latest day of sales, the first day of the ``months`` up to it, and their number of days."""
+    """The latest day of sales, the first of the ``months`` up to it, and their number of days."""
     (latest,) = star.dates().agg(F.unix_date(F.max("date_key"))).first()
     today = F.date_from_unix_date(F.lit(latest).cast("int"))
     first_day = months_before(today, months)

@@ -15,7 +15,7 @@ def line_value(quantity: Column, price: Column) -> Column:
     A value that does not fit fails the job, since leaving it out would falsify every total.
     """
     exact = F.round(quantity * price, 2)
-    message = F.format_string("A line of %s units at %s is too large to be counted", quantity, price)
+    message = F.format_string("A line of %s at %s is too large to be counted", quantity, price)
     too_large = F.when(quantity.isNotNull() & price.isNotNull(), F.raise_error(message))
     return F.coalesce(exact.try_cast(LINE_AMOUNT), too_large)
 

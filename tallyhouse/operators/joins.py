@@ -113,7 +113,7 @@ class HotKeys(NamedTuple):
 def hot_keys(
     table: DataFrame, on: Sequence[str], rows: DataFrame, weight: str | None = None
 ) -> HotKeys:
-    """The keys on which too many ``rows`` would meet ``table``, each row counting ``weight`` times."""
+    """The keys on which too many ``rows`` would meet ``table``, each counting ``weight`` times."""
     key_hash = _key_hash(rows, table, on)
     load = F.sum(weight) if weight else F.count("*")
     return _fair_shares(key_hash, rows.groupBy(key_hash.alias("_key_hash")).agg(load.alias("load")))

@@ -35,7 +35,7 @@ MERGE_RESTATED_INVOICES_SQL = sql(f"SELECT {SALE_SQL}, revision FROM merged", **
 
 
 def restate_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales and the star, carry restated invoices through both, and read the star back."""
+    """Store the sales and the star, carry restated invoices through both, and read the star."""
     warehouse = staged_warehouse(spark, data_dir)
     layers.clean(warehouse)
     layers.model(warehouse, rules_in(spark, data_dir))

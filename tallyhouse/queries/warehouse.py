@@ -165,7 +165,7 @@ RUN_SQL_SCRIPT_SQL = sql(
 
 
 def fill_table_by_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a SQL file that declares a table and fills it, and read that from the stored warehouse."""
+    """Run a SQL file that declares a table and fills it, and read that from the warehouse."""
     warehouse = staged_warehouse(spark, data_dir)
     warehouse_sql.run_sql_script(warehouse, PRODUCT_LEDGER_SCRIPT)
     return Warehouse(spark, warehouse.root.path).table("product_ledger")
@@ -173,7 +173,8 @@ def fill_table_by_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILL_TABLE_BY_SCRIPT_SQL = sql("""
     SELECT if(is_sale, 'sold', 'cancelled') AS entry, stock_code, count(*) AS line_count,
-        sum(quantity)::BIGINT AS total_qty, (sum(revenue) FILTER (is_sale))::DECIMAL(28,2) AS revenue
+        sum(quantity)::BIGINT AS total_qty,
+        (sum(revenue) FILTER (is_sale))::DECIMAL(28,2) AS revenue
     FROM measured WHERE is_sale OR cancelled GROUP BY 1, 2
     UNION ALL SELECT 'end', NULL, 0, NULL, NULL""")
 

@@ -101,7 +101,7 @@ def test_a_load_that_loses_rows_is_not_published(spark, warehouse, tmp_path):
 def test_unpacking_keeps_every_byte_and_id_in_one_folder_without_a_shuffle(spark, tmp_path):
     contents = {-5: bytes(range(256)), **{n * 7 % 31: b"x" * n for n in range(30)}}
     rows = [(file_id, "x.csv", content) for file_id, content in contents.items()]
-    frame(spark, rows, schemas.INVOICE_FILES).repartition(5).write.parquet(str(tmp_path / "archive"))
+    frame(spark, rows, schemas.INVOICE_FILES).repartition(5).write.parquet(f"{tmp_path}/archive")
     with recorded_plans() as plans:
         unpacked = unpack_archive(spark.read.parquet(f"{tmp_path}/archive"), f"{tmp_path}/files")
     assert plans and not any("Exchange" in plan for _, plan in plans)

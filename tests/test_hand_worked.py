@@ -146,22 +146,28 @@ def test_upserts_tell_what_changed(run):
 
 def test_abc_class_migration(run):
     earlier = [sale(code, "2024-06-01", units) for code, units in [("X", 80), ("Y", 15), ("Z", 5)]]
-    result = run("abc_class_migration", [*earlier, sale("Y", "2025-06-01", 7), sale("N", "2025-06-01", 3)])
+    later = [sale("Y", "2025-06-01", 7), sale("N", "2025-06-01", 3)]
+    result = run("abc_class_migration", earlier + later)
     moves = [("A", "none", 1, 0), ("B", "A", 1, 7), ("C", "none", 1, 0), ("none", "C", 1, 3)]
     assert_same_rows(result, [(2025, *move) for move in moves])
 
 
 def test_discontinue_candidates(run):
     slow = [sale("SLOW", "2025-03-03", 3), sale("SLOW", "2025-04-01", -1, invoice="C1")]
-    result = run("discontinue_candidates", [sale("A", "2025-08-31", 95), sale("DEAD", "2025-03-02", 2), *slow])
+    others = [sale("A", "2025-08-31", 95), sale("DEAD", "2025-03-02", 2)]
+    result = run("discontinue_candidates", others + slow)
     assert_same_rows(
         result,
-        [("DEAD", 2, date(2025, 3, 2), 0, True, 0.0), ("SLOW", 3, date(2025, 3, 3), 3, False, 50.0)],
+        [
+            ("DEAD", 2, date(2025, 3, 2), 0, True, 0.0),
+            ("SLOW", 3, date(2025, 3, 3), 3, False, 50.0),
+        ],
     )
 
 
 def test_category_seasonal_index(run):
-    result = run("category_seasonal_index", [sale("A", "2024-01-31", 2), sale("A", "2024-03-01", 4)])
+    lines = [sale("A", "2024-01-31", 2), sale("A", "2024-03-01", 4)]
+    result = run("category_seasonal_index", lines)
     months = [(1, 2.0, 1.0, False), (2, 0.0, 0.0, False), (3, 4.0, 2.0, True)]
     assert_same_rows(result, [("Kitchen", *month) for month in months])
 
@@ -176,7 +182,8 @@ def test_demand_variability(run):
 
 def test_product_country_dependence(run):
     lines = [line(), line(), line(country="Sudland"), line(customer_id=2, country=None)]
-    assert rows_of(run("product_country_dependence", lines)) == [("A", 4, 2, "Norland", 75.0, 0.625)]
+    result = run("product_country_dependence", lines)
+    assert rows_of(result) == [("A", 4, 2, "Norland", 75.0, 0.625)]
 
 
 def test_product_margin_uses_deliveries_first_in_first_out(run):
@@ -194,7 +201,8 @@ def test_product_margin_uses_deliveries_first_in_first_out(run):
 def test_stock_cover(run):
     # From 3 March through 31 August there are 182 days.
     lines = [sale("A", "2025-08-31", 91), sale("A", "2025-03-02", 9), sale("OLD", "2024-01-01", 25)]
-    lots = [lot(1, "A", 3, "0.335"), lot(2, "A", 7, "-1"), lot(3, "A", -9, "1"), lot(4, "N", 1, "0")]
+    lots = [lot(1, "A", 3, "0.335"), lot(2, "A", 7, "-1"), lot(3, "A", -9, "1")]
+    lots.append(lot(4, "N", 1, "0"))
     assert_same_rows(
         run("stock_cover", lines, stock_lots=lots),
         [("A", "A - Top 80%", 10, Decimal("1.01"), 7, 91, 20.0), ("N", None, 1, 0, 0, 0, None)],
@@ -205,7 +213,8 @@ def test_expiring_stock_carries_no_unsold_units_forward(run):
     # At one unit a day, 10 can sell by 10 September and 20 by 20 September.
     past, first, second = date(2025, 8, 31), date(2025, 9, 10), date(2025, 9, 20)
     lots = [lot(4, "A", 5, "2", past), lot(3, "A", 9, None, first), lot(2, "A", 6, "1", first)]
-    result = run("expiring_stock", [sale("A", "2025-08-31", 182)], stock_lots=[*lots, lot(1, "A", 12, "0.5", second)])
+    lots.append(lot(1, "A", 12, "0.5", second))
+    result = run("expiring_stock", [sale("A", "2025-08-31", 182)], stock_lots=lots)
     assert_same_rows(
         result.select("lot_id", "expected_sold", "at_risk_qty", "at_risk_value"),
         [(4, 0, 5, 10), (2, 6, 0, 0), (3, 4, 5, None), (1, 10, 2, 1)],

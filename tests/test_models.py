@@ -280,7 +280,8 @@ def test_themes_agree_with_the_buyers_labels_and_count_what_their_rules_place(sp
     rules = [Rule(row.rule_id, row.keyword, row.keyword) for row in proposals]
     products = star.products("stock_code", "description", "category_bucket")
     placed = categorize_products(products.where("category_bucket = 'Other'"), rules)
-    keywords = dict(rows_of(placed.where("category_bucket != 'Other'"), "stock_code", "category_bucket"))
+    placed = placed.where("category_bucket != 'Other'")
+    keywords = dict(rows_of(placed, "stock_code", "category_bucket"))
     assert Counter(keywords.values()) == {row.keyword: row.products for row in proposals}
 
     labels = dict(rows_of(inputs.product_labels(spark, data_dir), "stock_code", "category"))

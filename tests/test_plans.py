@@ -72,7 +72,7 @@ def test_restating_reads_only_invoices_of_the_months_that_it_leaves(spark, built
     correction = frame(spark, [line(**sent, invoice="2023")], schemas.INVOICE_RESTATEMENTS)
     with recorded_plans() as plans:
         merge_restatements(built, correction)
-    over_all_months = [plan for _, plan in plans if re.search(r"ods_retail/.*\.\.\. 3 entries", plan)]
+    over_all_months = [plan for _, plan in plans if re.search(r"ods_retail/.* 3 entries", plan)]
     read = [columns for plan in over_all_months for columns in columns_read(plan, schemas.SALES)]
     assert read == ["struct<invoice:string>"] * 2
 
@@ -92,6 +92,7 @@ def test_slow_movers_skips_the_folders_of_earlier_years(built):
 def test_a_delivery_works_out_only_its_own_products(spark, built):
     with built.change() as change:
         layers.remember_rules(change, [Rule(1, "", "Worked out again")])
-    apply_delivery(built, frame(spark, [line(line_id=1, posted_at=FEED_START)], schemas.INVOICE_FEED))
+    delivery = frame(spark, [line(line_id=1, posted_at=FEED_START)], schemas.INVOICE_FEED)
+    apply_delivery(built, delivery)
     categories = rows_of(built.table(schemas.DIM_PRODUCT), "stock_code", "category_bucket")
     assert dict(categories) == {"A": "Worked out again", "B": "Novelty"}

@@ -70,7 +70,8 @@ def test_a_script_stops_at_its_first_failure(run, warehouse, failing):
         ("CREATE TABLE t (x INT)", []),
         ("CREATE TABLE t (x INT); INSERT INTO t VALUES (1)", [(1,)]),
         ("CREATE TABLE t (x INT, y INT); INSERT INTO t (y, x) VALUES (3, 4)", [(4, 3)]),
-        ("create table t(x int, y decimal(3, 1)) using parquet; insert into t(`X`)select 2", [(2, None)]),
+        ("create table t(x decimal(3, 1)) using parquet; insert into t(`X`)select 2", [(2,)]),
+        ("CREATE TABLE t (x INT, y DATE); INSERT INTO t (x) VALUES (2)", [(2, None)]),
         ("CREATE TABLE t (x INT -- (one)\n); INSERT INTO t (x -- y\n) (SELECT 5)", [(5,)]),
         ("CREATE TABLE t (x INT); INSERT INTO t (SELECT 5)", [(5,)]),
         ("CREATE TABLE t (x INT, y INT); INSERT INTO t BY NAME SELECT 7 AS y", [(None, 7)]),
@@ -78,7 +79,7 @@ def test_a_script_stops_at_its_first_failure(run, warehouse, failing):
         ("CREATE OR REPLACE TEMP VIEW v AS SELECT 8 AS x; CREATE TABLE t AS FROM v", [(8,)]),
     ],
 )
-def test_changes_are_in_the_reopened_warehouse_and_nowhere_else(spark, run, warehouse, script, rows):
+def test_changes_are_stored_in_the_warehouse_and_nowhere_else(spark, run, warehouse, script, rows):
     run(script)
     assert rows_of(Warehouse(spark, warehouse.root.path).table("t")) == rows
     assert all(table.isTemporary for table in spark.catalog.listTables())

@@ -124,11 +124,13 @@ def test_restatements_reach_the_star_in_whatever_order_they_come(spark, built):
 
 
 def test_the_keys_of_members_that_dropped_out_are_not_given_out_again(spark, warehouse):
-    refresh.refresh(warehouse, frame(spark, [line(), line(invoice="2", stock_code="B", customer_id=2)]))
+    lines = [line(), line(invoice="2", stock_code="B", customer_id=2)]
+    refresh.refresh(warehouse, frame(spark, lines))
     for number, voided in [(1, True), (2, False)]:
         sent = {"change_id": number, "revision": number, "voided": voided, "posted_at": FEED_START}
         row = line(**sent, invoice="2", stock_code="C", customer_id=3)
-        restatements.merge_restatements(warehouse, frame(spark, [row], schemas.INVOICE_RESTATEMENTS))
+        correction = frame(spark, [row], schemas.INVOICE_RESTATEMENTS)
+        restatements.merge_restatements(warehouse, correction)
     assert keys_of(warehouse) == {(1, "A"), (3, "C"), (1, 1), (3, 3)}
 
 
