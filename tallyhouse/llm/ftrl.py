@@ -119,11 +119,12 @@ class Sample(NamedTuple):
         """Choose by a hash of the text among rows that have ``size`` bytes in all."""
         parts = max(math.ceil(size / training.shard_bytes), 1)
         shards = min(parts, training.max_shards)
-        return cls(rows.withColumn("shard", part_of(parts, "text")).where(f"shard < {shards}"), shards)
+        dealt = rows.withColumn("shard", part_of(parts, "text"))
+        return cls(dealt.where(F.col("shard") < shards), shards)
 
 
 def fit(sample: Sample, features: Features, training: Training, default_bias: float) -> LinearModel:
-    """Fit the rows' ``label``, a probability. Equal texts count once, with their mean label.
+    """Fit the rows' ``label``, a probability.
 
     Without any rows, the model has no weights and the ``default_bias``.
     """
@@ -134,8 +135,8 @@ def fit(sample: Sample, features: Features, training: Training, default_bias: fl
         rows = rows.sort_by("text")
         return _fit_texts(rows["text"], rows["label"].to_numpy(), features, training).to_table()
 
-    distinct = sample.rows.groupBy("shard", "text").agg(F.avg("label").alias("label"))
-    by_shard = distinct.repartitionById(sample.shards, "shard").groupBy("shard")
+    examples = sample.rows.select("shard", "text", "label")
+    by_shard = examples.repartitionById(sample.shards, "shard").groupBy("shard")
     with scratch_tables(spark, "weights") as store:
         models = store(by_shard.applyInArrow(fit_shard, _WEIGHTS))
         fitted = models.where("feature IS NULL").count()
@@ -200,7 +201,8 @@ def ftrl_proximal(
 def _fit_texts(
     texts: pa.ChunkedArray, labels: np.ndarray, features: Features, training: Training
 ) -> LinearModel:
-    known = _vocabulary(texts.filter(labels > 0) if training.one_sided else texts, features, training)
+    telling = texts.filter(labels > 0) if training.one_sided else texts
+    known = _vocabulary(telling, features, training)
     columns, values, offsets = zip(*(features.examples(part, known) for part in slices(texts)))
     columns, values = np.concatenate(columns), np.concatenate(values)
     lengths = np.concatenate([np.diff(part) for part in offsets])

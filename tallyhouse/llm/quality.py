@@ -2,7 +2,7 @@
 
 Heuristic labellers vote on every document. Expectation-maximisation estimates their accuracies
 from the counts of all vote patterns, which gives each document a probability of being good. Those
-probabilities train a hashed linear scorer, which also judges the texts that the rules are silent on.
+probabilities train a hashed linear scorer, which also judges texts that the rules are silent on.
 """
 
 from collections.abc import Mapping
@@ -45,7 +45,8 @@ class QualityModel(NamedTuple):
 def _words_and_shapes(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each word; its shape; and whether it repeats what came before."""
     words = WordTraits(texts)
-    shape = np.minimum(words.lengths // 4, 5) << 16 | words.last_kinds.astype(int) << 8 | words.kinds
+    size_class = np.minimum(words.lengths // 4, 5)
+    shape = size_class << 16 | words.last_kinds.astype(int) << 8 | words.kinds
     repetition = -1 - words.is_stutter - 2 * words.repeats(3)
     kinds = words.hashes, mix(shape.view(np.uint64)), mix(repetition.view(np.uint64))
     return [(words.text, hashes) for hashes in kinds]
@@ -67,7 +68,8 @@ def train(
 ) -> QualityModel:
     """Fit the label model on all texts, and the scorer within the sample bound of ``training``.
 
-    Texts without words teach nothing. Without any others, the model accepts every text with words.
+    Equal texts teach the scorer once, and texts without words teach nothing. Without any others,
+    the model accepts every text that has words.
     """
     if len(labellers) > MAX_LABELLERS:
         raise ValueError(f"At most {MAX_LABELLERS} labellers can be combined")
@@ -87,7 +89,7 @@ def train(
         return {"label": label_model.posterior(cast_votes(column, labellers))}
 
     sample = ftrl.Sample.of(texts, int(sizes.sum()), training)
-    labelled = with_computed(sample.rows, F.col("text"), posterior, "label double")
+    labelled = with_computed(sample.rows.distinct(), F.col("text"), posterior, "label double")
     scorer = ftrl.fit(sample._replace(rows=labelled), FEATURES, training, _UNTRAINED_BIAS)
     return QualityModel(tuple(labellers), label_model, scorer)
 

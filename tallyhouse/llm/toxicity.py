@@ -1,5 +1,7 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed n-grams and skip-grams."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import ftrl
 from tallyhouse.llm.arrays import GOLDEN, mix, owners
-from tallyhouse.llm.tasks import ROW_BYTES, whole_text
+from tallyhouse.llm.tasks import ROW_BYTES, part_of, whole_text
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.files import unique_name
+from tallyhouse.sources.scratch import materialize
 
 THRESHOLD = 0.7
 TRAINING = ftrl.Training(alpha=1.0, beta=1.0, l1=3.0, one_sided=True)
@@ -53,19 +56,33 @@ def train(
     key: str = "doc_id",
     text: str = "text",
     training: ftrl.Training = TRAINING,
+    max_labels: int = 200_000,
 ) -> ftrl.LinearModel:
-    """Learn from the documents whose ``label`` is 0 or 1, within the sample bound of ``training``.
+    """Learn from the documents whose ``label`` is 0 or 1.
+
+    The fit is bounded: it takes a uniform sample of about ``max_labels`` labels if there are more,
+    and of their texts what ``training`` allows. Only that sample is shuffled.
 
     Only the text is an input, and only n-grams of toxic texts can get a weight. A null text is
-    empty, and equal texts count once. Without labelled documents the model calls nothing toxic.
+    empty. Equal texts count once, with their mean label. Without labelled documents the model
+    calls nothing toxic.
     """
     known = labels.select(F.col(key).alias("doc"), F.col(label).cast("double").alias("label"))
     known = known.where(F.col("label").isin(0, 1))
+    parts = max(math.ceil(known.count() / max_labels), 1)
+    drawn = known.where(part_of(parts, "doc") == 0)
+    drawn = drawn.groupBy("doc").agg(F.avg("label").alias("label"))
+
     texts = docs.select(F.col(key).alias("doc"), whole_text(text).alias("text"))
-    # Sizes are taken before the join, so that only the texts of the sample are ever shuffled.
-    sizes = texts.select("doc", (F.octet_length("text") + ROW_BYTES).alias("size"))
-    (size,) = sizes.join(known, "doc", "semi").agg(F.sum("size")).first()
-    sample = ftrl.Sample.of(texts.join(known, "doc"), size or 0, training)
+    texts = texts.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")})
+    distinct = materialize(
+        texts.join(F.broadcast(drawn), "doc")
+        .groupBy("digest", "size")
+        .agg(F.min("doc").alias("doc"), F.avg("label").alias("label"))
+    )
+    (size,) = distinct.agg(F.sum(F.col("size") + ROW_BYTES)).first()
+    examples = texts.join(F.broadcast(distinct), ["doc", "digest", "size"])
+    sample = ftrl.Sample.of(examples, size or 0, training)
     return ftrl.fit(sample, FEATURES, training, _UNTRAINED_BIAS)
 
 
