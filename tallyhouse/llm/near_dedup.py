@@ -5,7 +5,7 @@
    each candidate pair lies inside one, and no pairs are ever listed.
 3. Neighbourhoods are verified on the texts, in blocks of bounded size that each include the leader.
    A task returns one link per document, however many pairs are alike.
-4. Where a neighbourhood has several blocks, whoever is still outside its leader's class, and has
+4. Where a neighbourhood has several blocks, whoever is still outside its largest class, and has
    enough in common with the rest, is verified against every block. So no candidate is dropped.
 """
 
@@ -22,7 +22,7 @@ from tallyhouse.llm.bag_minhash import band_keys, shingle_bags, signatures, simi
 from tallyhouse.llm.tasks import part_of, slices, whole_groups, whole_text, with_computed
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import hot_keys, lookup
-from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.ranking import most_frequent, top_per_group
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import unique_name
 from tallyhouse.sources.scratch import Store, materialize, scratch_tables
@@ -104,8 +104,9 @@ def _duplicates(docs: DataFrame, settings: NearDuplicates, key: str, text: str)
         sizes = store(members.groupBy("leader").agg(_block_count(settings)).where("blocks > 1"))
         members = lookup(members, sizes, ["leader"]).fillna(1, "blocks")
 
-        # This is the only shuffle of all texts. A document is in one neighbourhood per band at most.
-        places = members.groupBy("doc").agg(F.collect_list(F.struct("leader", "blocks")).alias("in"))
+        # The only shuffle of all texts. A document is in one neighbourhood per band at most.
+        memberships = F.collect_list(F.struct("leader", "blocks")).alias("in")
+        places = members.groupBy("doc").agg(memberships)
         candidates = store(texts.join(_shuffled(places), "doc"))
         blocks = F.when(F.col("doc") == F.col("leader"), _all_parts("blocks"))
         blocks = blocks.otherwise(F.array(part_of(F.col("blocks"), "doc")))
@@ -129,7 +130,7 @@ def _duplicates(docs: DataFrame, settings: NearDuplicates, key: str, text: str)
 
 
 def _shuffled(table: DataFrame) -> DataFrame:
-    """Join by hash partitions: the table grows with the corpus, and the other side needs no sort."""
+    """Join by hash partitions: the table grows with the corpus, and its partner needs no sort."""
     return table.hint("shuffle_hash")
 
 
@@ -173,14 +174,14 @@ def _all_parts(count: str) -> Column:
 def _outsider_tiles(
     members: DataFrame, classes: DataFrame, texts: DataFrame, settings: NearDuplicates, store: Store
 ) -> DataFrame:
-    """Pair each block of those outside their leader's class with each block of the neighbourhood."""
+    """Pair each block of a neighbourhood with each block of those outside its largest class."""
     members = store(members.join(classes, "doc", "left"))
     members = members.withColumn("class", F.coalesce("class", "doc"))
     groups = store(
-        members.groupBy("leader").agg(
-            F.min("size").alias("smallest"),
-            F.min(F.when(F.col("doc") == F.col("leader"), F.col("class"))).alias("leading_class"),
-        )
+        members.groupBy("leader", "class")
+        .agg(F.min("size").alias("size"), F.count("*").alias("docs"))
+        .groupBy("leader")
+        .agg(F.min("size").alias("smallest"), most_frequent("class", "docs").alias("main_class"))
     )
     shares = _shared_shingles(texts, settings)
     # At best, a partner has all the shingles that the document shares with anyone, and no more
@@ -190,14 +191,15 @@ def _outsider_tiles(
         lookup(members, groups, ["leader"])
         .join(shares, "doc")
         .where(F.col("shared") / best_union >= settings.threshold)
-        .withColumn("is_outside", F.col("class") != F.col("leading_class"))
+        .withColumn("is_outside", F.col("class") != F.col("main_class"))
     )
     outside = hopeful.where("is_outside").groupBy("leader").agg(_block_count(settings, "outer"))
     hopeful = lookup(hopeful, store(outside), ["leader"], "inner")
 
     own_block, own_outer = part_of(F.col("blocks"), "doc"), part_of(F.col("outer"), "doc")
     as_member = F.transform(_all_parts("outer"), lambda outer: outer * F.col("blocks") + own_block)
-    as_outsider = F.transform(_all_parts("blocks"), lambda block: own_outer * F.col("blocks") + block)
+    own_row = own_outer * F.col("blocks")
+    as_outsider = F.transform(_all_parts("blocks"), lambda block: own_row + block)
     tiles = F.when(F.col("is_outside"), F.array_union(as_member, as_outsider)).otherwise(as_member)
     return hopeful.select("leader", "doc", "class", tiles.alias("tiles"))
 
