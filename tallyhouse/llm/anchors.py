@@ -170,7 +170,7 @@ def _unpack(inbox: pa.Table, column: str, dtype: np.dtype) -> tuple[np.ndarray,
 
 
 def _hits(probes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """The positions of the probes that are in the index of blocks, other than as their only copy."""
+    """The positions of the probes that are in the index of blocks, and occur more than once."""
     positions, entries = HashSet(tally(blocks)[0]).find(probes)
     return positions[np.bincount(entries)[entries] > 1]
 

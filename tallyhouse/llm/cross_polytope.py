@@ -55,7 +55,8 @@ class CrossPolytopeHash:
         first, second = np.repeat(np.arange(self.vertices), partners), ranges(0, partners)
         count = min(per_table, len(first))
         best = np.argpartition(-ranked[:, 0, first] - ranked[:, 1, second], count - 1)[:, :count]
-        axes = (np.take_along_axis(order[:, n], ranks[best], 1) for n, ranks in enumerate((first, second)))
+        chosen = enumerate([first[best], second[best]])
+        axes = (np.take_along_axis(order[:, rotation], ranks, 1) for rotation, ranks in chosen)
         return self._numbered(*axes).ravel()
 
     def probes_to_reach(self, query: np.ndarray, targets: np.ndarray) -> np.ndarray:

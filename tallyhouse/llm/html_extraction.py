@@ -53,7 +53,7 @@ def main_text(html: str) -> str:
     is_content = (prose > 0) & (ratios >= cluster_threshold(ratios[prose > 0]))
     region = [line for line in _region(lines, is_content) if _is_running_text(line)]
     # Of a header inside the region, only the region's one headline counts.
-    headlines = [line for line in region if line.element.tag == "h1"]
+    headlines = [line for line in region if line.is_headline]
     return "\n".join(line.text for line in region if _prose_chars(line) or headlines == [line])
 
 
@@ -73,7 +73,7 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _is_running_text(line: Line) -> bool:
-    """Whether a line is neither in a marked menu, advert or the like, nor an entry of a link list."""
+    """Whether a line is neither in a marked menu, advert or the like, nor in a list of links."""
     may_be_a_link = line.element.tag == "p" or line.element.tag in HEADINGS
     is_link = line.link_chars > _LINK_SHARE * (len(line.text) - line.text.count(" "))
     return not line.element.is_furniture and (may_be_a_link or not is_link)
@@ -98,7 +98,7 @@ def _holder(line: Line) -> Element:
 
 def _region(lines: list[Line], is_content: np.ndarray) -> list[Line]:
     """The lines of the element that has the most content, with its like and its headline."""
-    headlines = [n for n, line in enumerate(lines) if line.element.tag == "h1" and _prose_chars(line)]
+    headlines = [n for n, line in enumerate(lines) if line.is_headline and _prose_chars(line)]
 
     def headline_of(first: int, end: int) -> int | None:
         """The first headline in a range of lines, or else one just above it."""

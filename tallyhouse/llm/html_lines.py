@@ -83,6 +83,11 @@ class Line(NamedTuple):
     link_chars: int
     element: Element
 
+    @property
+    def is_headline(self) -> bool:
+        """Whether this is a heading of the first rank."""
+        return self.element.tag == "h1"
+
 
 def page_lines(html: str) -> list[Line]:
     """The visible lines of a page in order, however broken its markup is."""
@@ -151,9 +156,9 @@ class _LineReader(HTMLParser):
         self._pass_marks_down()
 
     def _pass_marks_down(self) -> None:
-        """Whatever its name, an element with the main part, or the headline and most text, is a frame."""
+        """An element with the main part, or with the headline and most text, is only a frame."""
         chars = [0, *accumulate(len(line.text) for line in self.lines)]
-        headlines = [0, *accumulate(line.element.tag == "h1" for line in self.lines)]
+        headlines = [0, *accumulate(line.is_headline for line in self.lines)]
         for element in self._elements:
             first, end, around = element.first_line, element.end_line, element.parent
             has_headlines = headlines[end] - headlines[first] == headlines[-1] > 0

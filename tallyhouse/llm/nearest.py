@@ -64,7 +64,7 @@ def build_index(
 def probes_for_recall(
     index: NeighbourIndex, k: int = 10, recall: float = 0.98, sample: int = 200
 ) -> int:
-    """The probes per table with which ``sample`` indexed rows find that share of their ``k`` nearest.
+    """The probes per table with which ``sample`` rows find that share of their ``k`` nearest.
 
     The sample is chosen by a hash of the key. Its true neighbours come from a scan of all rows.
     """
@@ -75,7 +75,7 @@ def probes_for_recall(
         points, queries = (vectors.matrix(rows, "vector", np.float64) for rows in (block, asked))
         hasher = CrossPolytopeHash(points.shape[1], tables, seed)
         matches, found = _rerank(block, asked, repeat(np.arange(len(block))), k)
-        needed = [hasher.probes_to_reach(query, points[rows]) for query, rows in zip(queries, found)]
+        needed = list(map(hasher.probes_to_reach, queries, (points[rows] for rows in found)))
         return matches.append_column("probes", [np.concatenate(needed)])
 
     rows = index.table.select("id", "dims", "vector")

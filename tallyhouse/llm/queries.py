@@ -164,7 +164,7 @@ NEAR_DUPLICATES_SQL = f"""
     reach AS (
         SELECT one, other FROM links
         UNION SELECT reach.one, links.other FROM reach JOIN links ON links.one = reach.other)
-    SELECT one AS doc_id, min(other) AS class_id, one = min(other) AS keep FROM reach GROUP BY one"""
+    SELECT one AS doc_id, min(other) AS class_id, one = min(other) AS keep FROM reach GROUP BY 1"""
 
 
 def is_held_out() -> Column:

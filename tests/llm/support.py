@@ -62,4 +62,5 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 def assert_passed_through(rows: list, *replaced: str) -> None:
     """Every clashing column but the replaced ones still has its value, and no name occurs twice."""
     assert rows and len(set(rows[0].__fields__)) == len(rows[0])
-    assert {row[name] for row in rows for name in CLASHING_NAMES if name not in replaced} == {"mine"}
+    untouched = set(CLASHING_NAMES) - set(replaced)
+    assert {row[name] for row in rows for name in untouched} == {"mine"}

@@ -59,7 +59,8 @@ def test_toxicity_learns_words_bigrams_and_skip_grams(spark, shard_bytes):
     kept = toxicity.drop_toxic(docs.where("doc_id >= 1200"), stored).collect()
     assert sorted(row.doc_id for row in kept) == [n for n in range(1200, 1500) if not truth[n]]
     long = prose(0, 30_000)
-    assert [row.doc_id for row in toxicity.drop_toxic(documents(spark, [long, f"{long} grubwit"]), model).collect()] == [0]
+    padded = documents(spark, [long, f"{long} grubwit"])
+    assert [row.doc_id for row in toxicity.drop_toxic(padded, model).collect()] == [0]
 
 
 @pytest.mark.parametrize("labels", [[], [None, 7], [0] * 9, [1] * 9, [0, 1] * 6])

@@ -39,7 +39,7 @@ PAGES = {
     "in a misleading frame": f"""<div class="page sidebar-left"><div class="text"><header>
         {BODY.replace("</h1>", "</h1>By a writer</header>").replace("<h2", '<h2 id="related"')}""",
     "below a site header": f"<header><h1>Site</h1>{MENU}</header>{BODY}<footer>{BLURB}</footer>",
-    "never closed": f"<nav>{MENU}</nav><article>{BODY.replace('</p>', '').replace('<p>', '<p><b>')}",
+    "never closed": f"{MENU}<article>{BODY.replace('</p>', '').replace('<p>', '<p><b>')}",
 }
 
 
@@ -73,7 +73,8 @@ def test_odd_pages(spark):
     huge = "<div>" * 5000 + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     expected = {None: "", "": "", f"<nav>{MENU}</nav>": "", "plain": "plain"}
     expected[huge] = "\n".join(paragraphs)
-    pages = spark.createDataFrame([(None, html) for html in expected] * 2, "url string, html string")
+    twice = [(None, html) for html in expected] * 2
+    pages = spark.createDataFrame(twice, "url string, html string")
     rows = extract_main_text(with_clashing_columns(pages.withColumn("text", pages.url))).collect()
     assert [row.text for row in rows] == list(expected.values()) * 2
     assert_passed_through(rows)

@@ -31,7 +31,7 @@ def similarity(first: Counter, second: Counter) -> float:
 
 def classes_by_brute_force(rows: list[tuple]) -> dict:
     """The smallest key in each key's class."""
-    bags = [(key, bag, bag.total()) for key, text in rows if key is not None for bag in [bag_of(text)]]
+    bags = [(key, bag := bag_of(text), bag.total()) for key, text in rows if key is not None]
     classes = {key: key for key, _ in rows}
     for (a, first, m), (b, second, n) in itertools.combinations(bags, 2):
         if classes[a] != classes[b] and 5 * min(m, n) >= 4 * max(m, n):
@@ -69,7 +69,8 @@ def test_a_signature_does_not_depend_on_its_batch():
     texts = pa.array(["", "a " * 99, *(prose(n, 20 * n) for n in range(150))])
     together = signatures(shingle_bags(texts, 5), 64)
     for number in (0, 1, 3, 80, 151):
-        assert (signatures(shingle_bags(texts[number : number + 1], 5), 64) == together[number]).all()
+        alone = signatures(shingle_bags(texts[number : number + 1], 5), 64)
+        assert (alone == together[number]).all()
 
 
 @pytest.mark.parametrize("block_shingles", [400_000, 2_000])
@@ -81,7 +82,8 @@ def test_classes_equal_brute_force_however_small_the_blocks(spark, at_scale, blo
     twins = [edited(text, 1, -n) for n, text in enumerate(crowd[:40])]
     sharing = [f"{prose(100 + n // 2, 25)} {passage} end{n}" for n in range(60)]
     rows = list(enumerate(crowd + twins + sharing + chain[::-1] + [prose(n, 80) for n in range(9)]))
-    result = near_duplicate_classes(documents(spark, rows), NearDuplicates(block_shingles=block_shingles))
+    settings = NearDuplicates(block_shingles=block_shingles)
+    result = near_duplicate_classes(documents(spark, rows), settings)
     assert dict(result.select("doc_id", "class_id").collect()) == classes_by_brute_force(rows)
 
 
@@ -95,7 +97,8 @@ def test_odd_rows_keep_their_columns_and_one_of_each_class_stays(spark):
     rows = odd_rows() + [(2**41, edited(prose(0, 60_000), 200, 0))]
     docs, expected = with_clashing_columns(documents(spark, rows)), classes_by_brute_force(rows)
     result = near_duplicate_classes(docs).collect()
-    assert Counter((r.doc_id, r.class_id) for r in result) == Counter((k, expected[k]) for k, _ in rows)
+    found = Counter((row.doc_id, row.class_id) for row in result)
+    assert found == Counter((key, expected[key]) for key, _ in rows)
     assert_passed_through(result, "class_id")
 
     kept = drop_near_duplicates(docs).collect()

@@ -54,7 +54,8 @@ def test_passages_are_found_at_every_alignment_and_from_twenty_words(spark):
         for source in range(11):
             for shift in (source, 0, 3, 9):
                 own, passage = f"own{len(rows)}", words(f"shared{length}.{source}", length)
-                rows.append((len(rows), " ".join(words(own, shift) + passage + [own] * (shift % 2))))
+                text = " ".join(words(own, shift) + passage + [own] * (shift % 2))
+                rows.append((len(rows), text))
     result = remove_repeats(documents(spark, rows)).collect()
     assert_equals_brute_force(result, rows, 20)
     assert Counter(row.n_removed for row in result) == {0: 77, 20: 33, 21: 33, 55: 33}
@@ -72,7 +73,8 @@ def test_rows_without_keys_spread_out_and_keep_a_shared_passage_once(spark):
     docs = documents(spark, [(None, f"own{n} {prose(0, 30)}") for n in range(300)])
     keepers = set()
     for shard_bytes in (5_000, 50_000):
-        result = remove_repeats(docs, shard_bytes=shard_bytes).selectExpr("*", "spark_partition_id()")
+        result = remove_repeats(docs, shard_bytes=shard_bytes)
+        result = result.selectExpr("*", "spark_partition_id()")
         rows = result.collect()
         assert max(Counter(row[-1] for row in rows).values()) < 120
         keepers |= {row.text for row in rows if row.n_removed != 30}
@@ -95,4 +97,5 @@ def test_texts_are_shuffled_once(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_read_is_no_error(spark, texts):
-    assert [row.n_words for row in remove_repeats(documents(spark, texts)).collect()] == [0] * len(texts)
+    rows = remove_repeats(documents(spark, texts)).collect()
+    assert [row.n_words for row in rows] == [0] * len(texts)

@@ -50,7 +50,8 @@ def least_distances(rows: list[tuple], queries: list[tuple], k: int) -> list:
 
 def recall(found: list, truth: list) -> float:
     """The share of the true matches that were found, with exactly their score."""
-    return len({(q, v, s) for q, _, v, s in found} & {(q, v, s) for q, _, v, s in truth}) / len(truth)
+    got, wanted = ({(row[0], *row[2:]) for row in rows} for rows in (found, truth))
+    return len(got & wanted) / len(truth)
 
 
 @pytest.mark.parametrize("dims, spread", [(1, 0.02), (7, 0.01), (64, 0.12), (5, 2e6)])
