@@ -151,36 +151,52 @@ def similarity_classes(bags: Ragged, threshold: float, classes: np.ndarray) -> n
     """Join ``classes``, one label per bag, wherever two bags reach the threshold exactly.
 
     Similarity is the multiset overlap divided by the multiset union. A class takes the smallest
-    label in it. A pair is skipped if it is in one class already, or if one of the two has too
-    little in common even with all other bags together.
+    label in it. A bag is skipped if it has too little in common even with all others together.
     """
-    sizes, classes = bags.lengths, classes.copy()
+    sizes, owner, classes = bags.lengths, owners(bags.offsets), classes.copy()
     # The n-th copy of a shingle is an element of its own, which turns bags into sets.
-    copy = ranges(0, np.diff(run_offsets(bags.values, owners(bags.offsets))))
+    copy = ranges(0, np.diff(run_offsets(bags.values, owner)))
     _, elements, holders = np.unique(
         bags.values + copy.view(np.uint64) * GOLDEN, return_inverse=True, return_counts=True
     )
-    shared = Ragged(elements, bags.offsets).where(holders[elements] > 1)
-    shared_sizes, is_held = shared.lengths, np.zeros(len(holders), bool)
+    shared = np.bincount(owner, holders[elements] > 1)
+    waiting = np.flatnonzero(shared / sizes >= threshold)
+    if len(waiting) < 2:
+        return classes
 
-    def reaches(overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return overlap / (total - overlap) >= threshold
-
-    waiting = np.flatnonzero(shared_sizes / sizes >= threshold)
+    by_bag, by_element = _departures(owner, elements, holders > len(sizes) / 2)
+    departures = by_bag.lengths
     # The most typical bags go first, since they link many others at once.
-    waiting = waiting[np.argsort((sizes - shared_sizes)[waiting], kind="stable")]
-    for turn, bag in enumerate(waiting[:-1]):
-        others = waiting[turn + 1 :]
-        others = others[classes[others] != classes[bag]]
+    waiting = waiting[np.argsort(departures[waiting], kind="stable")]
+    for turn, bag in enumerate(waiting):
+        others = waiting[turn:][classes[waiting[turn:]] != classes[bag]]
         if not len(others):
             break
-        at_most = np.minimum(shared_sizes[others], shared_sizes[bag])
-        others = others[reaches(at_most, sizes[others] + sizes[bag])]
-        theirs = shared.take(others)
-        is_held[shared.row(bag)] = True
-        overlap = Ragged(is_held[theirs.values], theirs.offsets).sums()
-        is_held[shared.row(bag)] = False
-        joined = classes[np.append(others[reaches(overlap, sizes[others] + sizes[bag])], bag)]
-        if len(joined) > 1:
+        in_both = np.bincount(by_element.take(by_bag.row(bag)).values, minlength=len(sizes))
+        differing = departures[bag] + departures[others] - 2 * in_both[others]
+        total = sizes[bag] + sizes[others]
+        linked = others[(total - differing) / (total + differing) >= threshold]
+        if len(linked):
+            joined = classes[np.append(linked, bag)]
             classes[np.isin(classes, joined)] = joined.min()
     return classes
+
+
+def _departures(
+    owner: np.ndarray, elements: np.ndarray, is_usual: np.ndarray
+) -> tuple[Ragged, Ragged]:
+    """The unusual elements that each set has and the usual ones that it lacks, and the reverse.
+
+    Two sets differ in just the elements in which their departures do, and near copies have few.
+    """
+    usual, holds_usual = np.flatnonzero(is_usual), is_usual[elements]
+    lacks = np.ones((owner[-1] + 1, len(usual)), bool)
+    lacks[owner[holds_usual], np.cumsum(is_usual)[elements[holds_usual]] - 1] = False
+    lacking, column = np.nonzero(lacks)
+    owner = np.concatenate([owner[~holds_usual], lacking])
+    elements = np.concatenate([elements[~holds_usual], usual[column]])
+
+    def grouped(values: np.ndarray, keys: np.ndarray, count: int) -> Ragged:
+        return Ragged(values[np.argsort(keys)], offsets_of(np.bincount(keys, minlength=count)))
+
+    return grouped(elements, owner, len(lacks)), grouped(owner, elements, len(is_usual))
