@@ -5,6 +5,7 @@ stored once however many tables there are, and a crowded bucket is spread over a
 How many buckets a query must probe depends on the data, so that is measured against brute force.
 """
 
+import logging
 from collections.abc import Iterable
 from itertools import repeat
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from tallyhouse.llm.cross_polytope import CrossPolytopeHash
 from tallyhouse.llm.tasks import with_computed
 from tallyhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MATCH = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -82,7 +85,10 @@ def probes_for_recall(
     asked = materialize(rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample))
     matches = vectors.search_blocks(index.table.drop("buckets"), index.blocks, asked, scan, schema)
     truth = vectors.best_matches(matches, F.asc("score"), k).select("probes").collect()
-    return int(np.quantile([row.probes for row in truth] or [1], recall, method="higher"))
+    needed = np.array([row.probes for row in truth] or [1])
+    probes = int(np.quantile(needed, recall, method="higher"))
+    log.info("%d probes per table reach a recall of %.3f", probes, np.mean(needed <= probes))
+    return probes
 
 
 def nearest_neighbours(
