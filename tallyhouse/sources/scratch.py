@@ -1,5 +1,7 @@
 """Intermediate results, kept where they outlive any executor: ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
@@ -20,8 +22,8 @@ _SETUP_LOCK = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every machine of the cluster can reach.
 
-    A local session that names none gets a temporary one. On a cluster that would lose data, so
-    there the setting is required.
+    A local session that names none gets a temporary one until it exits. On a cluster that would
+    lose data, so there the setting is required.
     """
     context = spark.sparkContext
     with _SETUP_LOCK:
@@ -31,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tallyhouse-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if in_use is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
