@@ -1,12 +1,14 @@
-"""Figures for planners: why revenue moved, and at what stock level to order again."""
+"""Figures for planners: why revenue moved, when to order again, and how much."""
 
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.purchasing import lead_days
 from tallyhouse.functions.money import TOTAL_AMOUNT, line_total, or_zero, total
 from tallyhouse.operators.star import Star
+from tallyhouse.sources.scratch import materialize
 
 _DAYS_PER_WEEK = 7
 
@@ -75,20 +77,84 @@ def reorder_points(
     It covers the mean demand of the ``lead_weeks`` that a delivery takes, plus the safety stock
     that avoids running out with probability ``service_level`` if weeks vary independently.
     """
+    lead = F.lit(lead_weeks * _DAYS_PER_WEEK)
+    safety_stock, reorder_point = _stock_levels(lead, service_level, history_weeks)
+    return _weekly_demand(star, history_weeks).select(
+        "stock_code",
+        (F.col("sold") / history_weeks).alias("weekly_qty"),
+        "weekly_deviation",
+        safety_stock.alias("safety_stock"),
+        reorder_point.alias("reorder_point"),
+    )
+
+
+def replenishment_plan(
+    star: Star,
+    lots: DataFrame,
+    orders: DataFrame,
+    review_days: int = 28,
+    service_level: float = 0.95,
+    history_weeks: int = 26,
+) -> DataFrame:
+    """What to order now: the products whose stock and open orders are down to their reorder point.
+
+    A product's lead time is the mean of its past deliveries', rounded up, so one that was never
+    delivered, such as a service, has no row. Lots that expire before a new delivery could arrive
+    do not count as stock. ``order_qty`` lasts until a delivery ordered ``review_days`` later, and
+    goes to the supplier of the latest delivery.
+    """
+    is_open = F.isnull("received_on") & (F.col("ordered_qty") > 0)
+    delivery = F.struct("received_on", "order_id", "supplier_id")
+    latest = F.max(F.when(lead_days().isNotNull(), delivery))
+    supply = orders.groupBy("stock_code").agg(
+        latest["supplier_id"].alias("supplier_id"),
+        F.ceil(F.avg(lead_days())).cast("int").alias("lead_days"),
+        F.sum(F.when(is_open, F.col("ordered_qty")).otherwise(0)).alias("on_order"),
+    )
+    supply = materialize(supply.dropna(subset=["stock_code", "lead_days"]))
+
+    lead, today = F.col("lead_days"), star.dates().agg(F.max("date_key")).scalar()
+    usable = (
+        lots.where("on_hand > 0")
+        .groupBy("stock_code", "best_before")
+        .agg(F.sum("on_hand").alias("on_hand"))
+        .join(supply, "stock_code")
+        .where(F.isnull("best_before") | (F.datediff("best_before", today) >= lead))
+        .groupBy("stock_code")
+        .agg(F.sum("on_hand").alias("usable_stock"))
+    )
+    position = F.col("usable_stock") + F.col("on_order")
+    _, reorder_point = _stock_levels(lead, service_level, history_weeks)
+    _, target = _stock_levels(lead + review_days, service_level, history_weeks)
+    return (
+        _weekly_demand(star, history_weeks)
+        .join(supply, "stock_code")
+        .join(usable, "stock_code", "left")
+        .fillna(0, "usable_stock")
+        .where(position <= reorder_point)
+        .withColumns({"reorder_point": reorder_point, "order_qty": target - position})
+        .where("order_qty > 0")
+        .select(*supply.columns, "usable_stock", "reorder_point", "order_qty")
+    )
+
+
+def _weekly_demand(star: Star, weeks: int) -> DataFrame:
+    """The units ``sold`` of each product in the last ``weeks``, and their ``weekly_deviation``."""
     units = F.col("units").cast("decimal(19,0)")
     products = (
-        _by_period(star, _DAYS_PER_WEEK, history_weeks)
+        _by_period(star, _DAYS_PER_WEEK, weeks)
         .groupBy("product_key")
         .agg(F.sum(units).alias("units"), F.sum(units * units).alias("squares"))
     )
     # Weeks without a sale add nothing to the sums, so they count without being generated.
-    spread = F.sqrt(F.col("squares") * history_weeks - F.col("units") * F.col("units"))
-    deviation, sold = spread / history_weeks, F.col("units").cast("double")
-    safety_stock = F.ceil(deviation * (NormalDist().inv_cdf(service_level) * lead_weeks**0.5))
-    return star.describe(products, "stock_code").select(
-        "stock_code",
-        (sold / history_weeks).alias("weekly_qty"),
-        deviation.alias("weekly_deviation"),
-        safety_stock.alias("safety_stock"),
-        (F.ceil(sold * lead_weeks / history_weeks) + safety_stock).alias("reorder_point"),
-    )
+    spread = F.sqrt(F.col("squares") * weeks - F.col("units") * F.col("units"))
+    figures = {"sold": F.col("units").cast("double"), "weekly_deviation": spread / weeks}
+    return star.describe(products, "stock_code").withColumns(figures)
+
+
+def _stock_levels(days: Column, service_level: float, history_weeks: int) -> tuple[Column, Column]:
+    """The safety stock for so many days of ``_weekly_demand``, and that plus their mean demand."""
+    factor = NormalDist().inv_cdf(service_level) * F.sqrt(days / _DAYS_PER_WEEK)
+    safety_stock = F.ceil(F.col("weekly_deviation") * factor)
+    mean_demand = F.ceil(F.col("sold") * days / (_DAYS_PER_WEEK * history_weeks))
+    return safety_stock, mean_demand + safety_stock

@@ -73,8 +73,8 @@ def _load(warehouse: Warehouse, options: Options) -> None:
 
 
 def _attach(warehouse: Warehouse, options: Options) -> None:
-    """Use a Parquet table of raw lines as staging, without copying it."""
-    layers.attach(warehouse, options.path)
+    """Use a Parquet table of raw lines, purchase orders or stock lots, without copying it."""
+    layers.attach(warehouse, options.path, options.table)
 
 
 def _clean(warehouse: Warehouse, options: Options) -> None:
@@ -197,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, exports=exports)
     for run in (_clean, _resume, _analyse, _tables, _unused):
         command(run)
-    command(_attach, path="Parquet files of raw lines")
+    attach = command(_attach, path="the table's Parquet files")
+    attach.add_argument("--table", choices=schemas.ATTACHABLE, default=schemas.STAGING)
     command(_append, path="Parquet files of feed lines")
     command(_restate, path="Parquet files of restatements")
     command(_compact, table="name of the table")

@@ -17,7 +17,9 @@ from tallyhouse.analytics import (
     pareto,
     planning,
     pricing,
+    purchasing,
     sketches,
+    stock,
     supply_chain,
 )
 from tallyhouse.ml import (
@@ -90,19 +92,34 @@ _OVER_STAR = (
     themes.discover_product_themes,
 )
 
+# What each dataset takes as its arguments: stored tables, or the star.
+_STAR = "star"
+_SOURCES = {
+    **dict.fromkeys(_OVER_STAGING, [schemas.STAGING]),
+    **dict.fromkeys(_OVER_SALES, [schemas.SALES]),
+    **dict.fromkeys(_OVER_STAR, [_STAR]),
+    planning.replenishment_plan: [_STAR, schemas.LOTS, schemas.ORDERS],
+    purchasing.product_margin: [schemas.SALES, schemas.ORDERS],
+    purchasing.supplier_scorecard: [schemas.ORDERS],
+    stock.expiring_stock: [_STAR, schemas.LOTS],
+    stock.stock_cover: [_STAR, schemas.LOTS],
+    supply_chain.discontinue_candidates: [_STAR, schemas.STAGING],
+}
+_COLUMNS = {schemas.STAGING: schemas.LINE_COLUMNS, schemas.SALES: schemas.SALES_COLUMNS}
+
 DATASETS: dict[str, Callable[..., DataFrame | Evaluated]] = {
-    dataset.__name__: dataset for dataset in (*_OVER_STAGING, *_OVER_SALES, *_OVER_STAR)
+    dataset.__name__: dataset for dataset in _SOURCES
 }
 
 
 def compute_dataset(tables: Snapshot, name: str, **options: Any) -> DataFrame:
-    """Run one of ``DATASETS`` on the layer that it reads. ``options`` are its own parameters."""
+    """Run one of ``DATASETS`` on the tables that it reads. ``options`` are its own parameters."""
+
+    def read(source: str) -> DataFrame | StoredStar:
+        if source == _STAR:
+            return StoredStar.read(tables)
+        return tables.table(source).select(*_COLUMNS.get(source, ["*"]))
+
     dataset = DATASETS[name]
-    if dataset in _OVER_STAGING:
-        source = tables.table(schemas.STAGING).select(*schemas.LINE_COLUMNS)
-    elif dataset in _OVER_SALES:
-        source = tables.table(schemas.SALES).select(*schemas.SALES_COLUMNS)
-    else:
-        source = StoredStar.read(tables)
-    result = dataset(source, **options)
+    result = dataset(*map(read, _SOURCES[dataset]), **options)
     return result.rows if isinstance(result, Evaluated) else result

@@ -162,11 +162,12 @@ def load(warehouse: Warehouse, path: str, encoding: str = ENCODING) -> Exports:
     return exports
 
 
-def attach(warehouse: Warehouse, path: str) -> None:
-    """Use a Parquet table of raw lines as staging, where it is."""
+def attach(warehouse: Warehouse, path: str, name: str = schemas.STAGING) -> None:
+    """Use a Parquet table, where it is, as staging or as the purchase orders or the stock lots."""
     with warehouse.change() as change:
-        change.attach(schemas.STAGING, path, schemas.INVOICE_LINES)
-        change.drop(schemas.DELIVERED_LINES)
+        change.attach(name, path, schemas.ATTACHABLE[name])
+        if name == schemas.STAGING:
+            change.drop(schemas.DELIVERED_LINES)
 
 
 def clean(warehouse: Warehouse) -> dict[str, int]:

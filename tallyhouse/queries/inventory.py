@@ -1,10 +1,13 @@
 """Sales set against purchase orders and stock on hand."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import purchasing, stock
+from tallyhouse.analytics import planning, purchasing, stock
 from tallyhouse.queries.shared_sql import CUTOFF_SQL, TOTAL_SQL, percent_sql, sql
 from tallyhouse.queries.starting_points import sales_in, star_in
+from tallyhouse.queries.supply_chain import REORDER_POINTS_SQL
 from tallyhouse.sources import inputs
 
 _RECENT_SQL = f"""
@@ -117,3 +120,35 @@ SUPPLIER_SCORECARD_SQL = f"""
               lead >= 0 AND received_on <= promised_on AND received_qty >= ordered_qty AS was_kept
           FROM purchase_orders)
     GROUP BY supplier_id"""
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order now and from whom, given real lead times, usable stock and open orders."""
+    lots, orders = inputs.stock_lots(spark, data_dir), inputs.purchase_orders(spark, data_dir)
+    return planning.replenishment_plan(star_in(spark, data_dir), lots, orders)
+
+
+def _level_sql(days: str) -> str:
+    safety_stock = f"ceil(weekly_deviation * {NormalDist().inv_cdf(0.95)} * sqrt({days} / 7))"
+    return f"(ceil(round(weekly_qty * 26) * {days} / 182) + {safety_stock})::BIGINT"
+
+
+REPLENISHMENT_PLAN_SQL = sql(
+    f"""
+    SELECT * EXCLUDE (wanted), wanted - usable_stock AS order_qty FROM (
+        SELECT supply.*, (
+                SELECT coalesce(sum(on_hand), 0)::BIGINT FROM stock_lots lot
+                WHERE lot.stock_code = supply.stock_code AND on_hand > 0
+                    AND coalesce(best_before - {_TODAY_SQL} >= lead_days, true)) AS usable_stock,
+            {_level_sql("lead_days")} AS reorder_point,
+            {_level_sql("(lead_days + 28)")} - on_order AS wanted
+        FROM supply JOIN ({REORDER_POINTS_SQL}) USING (stock_code))
+    WHERE usable_stock + on_order <= reorder_point AND wanted > usable_stock""",
+    supply="""
+    SELECT stock_code,
+        last(supplier_id ORDER BY received_on, order_id) FILTER (received_on >= ordered_on)
+            AS supplier_id,
+        ceil(avg(received_on - ordered_on) FILTER (received_on >= ordered_on))::INT AS lead_days,
+        sum(if(received_on IS NULL AND ordered_qty > 0, ordered_qty, 0))::BIGINT AS on_order
+    FROM purchase_orders GROUP BY stock_code""",
+)

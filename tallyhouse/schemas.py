@@ -113,3 +113,8 @@ PRODUCT_TALLIES = "product_tallies"
 CUSTOMER_TALLIES = "customer_tallies"
 DELIVERED_LINES = "delivered_lines"
 RESTATEMENT_LOG = "restatement_log"
+
+# Tables that other systems keep, and that a warehouse can read where they are.
+ORDERS = "purchase_orders"
+LOTS = "stock_lots"
+ATTACHABLE = {STAGING: INVOICE_LINES, ORDERS: PURCHASE_ORDERS, LOTS: STOCK_LOTS}

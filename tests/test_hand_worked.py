@@ -237,6 +237,17 @@ def test_supplier_scorecard(run):
     )
 
 
+def test_replenishment_plan(run):
+    # Demand is as for the reorder points. Over 56 days the mean is 8 and the safety stock 24.
+    slow = delivery(1, 30, 9, "1", ordered_on=date(2024, 1, 1), supplier_id=5)
+    quick = delivery(2, 27, 9, "1", ordered_on=date(2024, 1, 1), supplier_id=6)
+    orders = [slow, quick, {"order_id": 3, "stock_code": "A", "ordered_qty": 4}]
+    lots = [lot(1, "A", 17, "1", date(2025, 9, 28)), lot(2, "A", 99, "1", date(2025, 9, 27))]
+    lines = [sale("A", "2025-08-31", 26), sale("SERVICE", "2025-08-31", 5)]
+    result = run("replenishment_plan", lines, purchase_orders=orders, stock_lots=lots)
+    assert rows_of(result) == [("A", 5, 28, 4, 17, 21, 11)]
+
+
 def test_a_line_too_large_to_count_fails_the_report(run):
     with pytest.raises(Exception, match="too large to be counted"):
         run("kpi_totals", [line(quantity=10**17), line()]).collect()
