@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.anchors import MESSAGE, AnchorSearch
@@ -64,6 +65,9 @@ def remove_repeats(
     shards = docs.select(shard, order, tie, content, row).toDF("shard", "doc", "tie", "text", "row")
     shards = shards.repartitionById(search.shards, "shard")
 
+    # Timestamps arrive labelled with the session's time zone, but must go back labelled UTC.
+    row_type = to_arrow_type(shards.schema["row"].dataType)
+
     def deliver(messages: DataFrame):
         return messages.repartitionById(search.shards, "recipient").groupBy("recipient")
 
@@ -81,7 +85,7 @@ def remove_repeats(
     def cut_repeats(rows: pa.Table, inbox: pa.Table) -> pa.Table:
         rows = _in_order(rows)
         cuts = [_cut(*repeats) for repeats in search.maximal_repeats(rows["text"], inbox)]
-        return pa.concat_tables(cuts).append_column("row", rows["row"]).combine_chunks()
+        return pa.concat_tables(cuts).append_column("row", rows["row"].cast(row_type))
 
     probes = shards.groupBy("shard").applyInArrow(send_probes, MESSAGE)
     hits = deliver(probes).applyInArrow(lambda inbox: search.match_probes(inbox), MESSAGE)

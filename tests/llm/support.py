@@ -55,8 +55,9 @@ def odd_rows() -> list[tuple]:
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    """The frame with a column of the value ``"mine"`` under each clashing name."""
-    return frame.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
+    """The frame with the value ``"mine"`` under each clashing name, and a column of many types."""
+    typed = F.expr("struct(TIMESTAMP'2020-01-01' AS t, map(1.5, X'FF') AS m, parse_json('1') AS v)")
+    return frame.withColumns({**dict.fromkeys(CLASHING_NAMES, F.lit("mine")), "typed": typed})
 
 
 def assert_passed_through(rows: list, *replaced: str) -> None:
