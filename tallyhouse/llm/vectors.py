@@ -17,6 +17,10 @@ from tallyhouse.session import shuffle_partitions
 BLOCK_COMPONENTS = 1 << 20
 QUERY_COMPONENTS = 1 << 19
 
+# Each group of queries gets its own copy of the index, so none is made smaller than this merely to
+# occupy idle tasks.
+_WORTH_A_COPY = 1 << 14
+
 TileSearch = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -51,8 +55,9 @@ def search_blocks(
     """Run ``search`` on every ``block`` of an index with every group of queries of its ``dims``."""
     spark = index.sparkSession
     ship_library(spark)
-    for_every_task = math.ceil(shuffle_partitions(spark) / blocks)
-    groups = max(blocks_needed(queries, QUERY_COMPONENTS), for_every_task)
+    most = blocks_needed(queries, _WORTH_A_COPY)
+    fewest = math.ceil(most * _WORTH_A_COPY / QUERY_COMPONENTS)
+    groups = max(fewest, min(most, math.ceil(shuffle_partitions(spark) / blocks)))
 
     def tiles(rows: DataFrame, first: Column, count: int, step: int):
         numbers = F.sequence(first, first + (count - 1) * step, F.lit(step))
