@@ -6,11 +6,11 @@ the whole corpus is packed as one, while the plan's size depends on the capacity
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,18 +19,30 @@ from tallyhouse.llm.arrays import Ragged, offsets_of, ranges
 from tallyhouse.llm.bin_slack import minimum_slack_patterns
 from tallyhouse.llm.tasks import quoted, whole_text, with_computed
 from tallyhouse.llm.vocabulary import TOKEN_ID, TOKENIZER_SLICE_BYTES, WordCache, read_vocabulary
+from tallyhouse.llm.words import WHITE_SPACE, cut_before, translate
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.files import unique_name
 from tallyhouse.sources.scratch import materialize
 
 CAPACITY = 4096
 
+_OTHER, _SPACE, _LETTER, _MARK = range(4)
+_BYTES_OF = {_SPACE: WHITE_SPACE, _LETTER: ascii_letters.encode(), _MARK: b'!"#$%&()*,./:;?'}
+_BYTE_KINDS = bytes(
+    next((kind for kind, own in _BYTES_OF.items() if byte in own), _OTHER) for byte in range(256)
+)
+
+# A word that hardly any text has. Where one does, its batch is encoded word by word instead.
+_DIVIDER = " \x7f "
+_WORDS_PER_CALL = 128
+
 
 class DocumentEncoder:
     """Gives texts their ids under a ``tokenizers`` file, without special tokens.
 
-    Set ``word_by_word`` only for a tokenizer that drops white space and never looks across it.
-    Each distinct word is then encoded once, which is several times faster.
+    Set ``word_by_word`` only for a tokenizer that drops white space, and always splits there and
+    between a letter and a punctuation mark. Each distinct word is then encoded once, which is
+    several times faster.
     """
 
     def __init__(self, definition: bytes, word_by_word: bool) -> None:
@@ -47,22 +59,31 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if self._cache is None:
-            return self._encode_apart(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        by_word = Ragged.from_arrow(self._cache.results(words.flatten()), TOKEN_ID)
-        return Ragged(by_word.values, by_word.offsets[words.offsets.to_numpy()])
+            return self._encode_whole(texts.to_pylist())
+        text = Ragged.from_arrow(texts)
+        kinds = translate(text.values, _BYTE_KINDS)
+        ends_letters = (kinds[1:] == _MARK) & (kinds[:-1] == _LETTER)
+        words, offsets = cut_before(text, (kinds[1:] == _SPACE) | ends_letters)
+        by_word = Ragged.from_arrow(self._cache.results(words), TOKEN_ID)
+        return Ragged(by_word.values, by_word.offsets[offsets])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        return self._encode_apart(words.to_pylist()).to_binary()
-
-    def _encode_apart(self, texts: list[str], per_call: int = 64) -> Ragged:
-        ids, lengths = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
-        for start in range(0, len(texts), per_call):
-            some = texts[start : start + per_call]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN_ID))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+        """Encode many words per call, each followed by a divider, and part the ids at those."""
+        listed = words.to_numpy(zero_copy_only=False)
+        runs = (listed[at : at + _WORDS_PER_CALL] for at in range(0, len(listed), _WORDS_PER_CALL))
+        ids = self._encode_whole([_DIVIDER.join([*run, ""]) for run in runs]).values
+        divider = self._encode_whole([_DIVIDER]).values
+        is_divider = np.isin(ids, divider)
+        if len(divider) != 1 or is_divider.sum() != len(listed):
+            return self._encode_whole(listed).to_binary()
+        divided = Ragged(ids, np.append(0, np.flatnonzero(is_divider) + 1))
+        return divided.where(~is_divider).to_binary()
+
+    def _encode_whole(self, texts: Sequence[str]) -> Ragged:
+        """One text per call keeps the library on the task's own core."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        rows = [np.array(encode([text])[0].ids, TOKEN_ID) for text in texts]
+        return Ragged(np.concatenate([np.empty(0, TOKEN_ID), *rows]), offsets_of([*map(len, rows)]))
 
 
 def cut_documents(

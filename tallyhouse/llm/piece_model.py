@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.arrays import Ragged, offsets_of
 from tallyhouse.llm.merging import PairTable, merge_words
+from tallyhouse.llm.words import cut_before
 
 SPACE_MARK = "▁"
 
@@ -84,11 +85,7 @@ class PieceModel:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         text = Ragged.from_arrow(texts)
         is_space = text.values == ord(" ")
-        is_cut = np.zeros(len(is_space) + 1, bool)
-        np.greater(is_space[1:], is_space[:-1], out=is_cut[1:-1])
-        is_cut[text.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return Ragged(text.values, cuts).to_strings(), np.searchsorted(cuts, text.offsets)
+        return cut_before(text, is_space[1:] > is_space[:-1])
 
     def merge(self, words: pa.Array) -> Ragged:
         """The symbols that are left of each word when no pair can be merged."""

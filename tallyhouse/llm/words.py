@@ -58,6 +58,18 @@ def translate(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), np.uint8)
 
 
+def cut_before(text: Ragged, opens_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into strings without losing a byte. Returns them with their offsets by text.
+
+    ``opens_word`` has a mark for every byte but the very first.
+    """
+    is_cut = np.zeros(len(text.values) + 1, bool)
+    is_cut[1:-1] = opens_word
+    is_cut[text.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return Ragged(text.values, cuts).to_strings(), np.searchsorted(cuts, text.offsets)
+
+
 def window_starts(offsets: np.ndarray, width: int) -> Ragged:
     """By text, the number of the first word of every run of ``width`` words."""
     counts = np.maximum(np.diff(offsets) - width + 1, 0)

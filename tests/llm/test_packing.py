@@ -4,8 +4,10 @@ import itertools
 import math
 import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +42,28 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert sum(pattern.windows for pattern in patterns) * 512 < 1.0001 * tokens
 
 
+@pytest.fixture(scope="module")
+def definition() -> bytes:
+    return Path(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER).read_bytes()
+
+
+@pytest.fixture(scope="module")
+def encoders(definition):
+    return packing.DocumentEncoder(definition, word_by_word=True), Tokenizer.from_buffer(definition)
+
+
+FRAGMENTS = [*" \n\v\x7f\x85.,!#'aZ1\u0301Σ", "'s", "'ll", "<|endoftext|>", "word"]
+TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+def test_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
+    ours, library = encoders
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ours.encode(pa.array(texts)).to_lists().to_pylist() == expected
+
+
 @pytest.mark.parametrize(
     "tokenizer, word_by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)]
 )
