@@ -6,6 +6,7 @@ lines then select a region of the page, which is kept whole, so that headings an
 between long ones are not lost.
 """
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from itertools import takewhile
@@ -23,6 +24,9 @@ SMOOTHING = 1.0
 # A line that is more links than this is a menu entry, unless it stands in running text.
 _LINK_SHARE = 0.7
 
+# The signs that stand between the entries of a menu that is written on one line.
+_MENU_DIVIDER = re.compile(r"[|·•»›]| [/>] ")
+
 # Content counts this many times if it has a headline, in it or at most so many lines above it.
 _HEADLINE_WEIGHT = 4
 _HEADLINE_REACH = 3
@@ -74,7 +78,8 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 def _is_running_text(line: Line) -> bool:
     """Whether a line is neither in a marked menu, advert or the like, nor in a list of links."""
-    may_be_a_link = line.element.tag == "p" or line.element.tag in HEADINGS
+    is_menu = line.links > 1 and _MENU_DIVIDER.search(line.text)
+    may_be_a_link = (line.element.tag == "p" and not is_menu) or line.element.tag in HEADINGS
     is_link = line.link_chars > _LINK_SHARE * (len(line.text) - line.text.count(" "))
     return not line.element.is_furniture and (may_be_a_link or not is_link)
 
@@ -137,10 +142,19 @@ def _region(lines: list[Line], is_content: np.ndarray) -> list[Line]:
     first = min(takewhile(goes_on, range(core[0], -1, -1)))
     end = max(takewhile(goes_on, range(core[-1], len(lines)))) + 1
     headline = headline_of(first, end)
-    above = [lines[headline]] if headline is not None and headline < first else []
+    above = _headline_and_lead(lines[headline:first]) if headline is not None else []
     return above + lines[first:end]
 
 
+def _headline_and_lead(lines: list[Line]) -> list[Line]:
+    """Of the lines from a headline down to its text, that and the paragraphs of its own element."""
+    return lines[:1] + [
+        line
+        for line in lines[1:]
+        if line.element.tag == "p" and line.element.parent is lines[0].element.parent
+    ]
+
+
 def _kind(line: Line) -> tuple[str, str]:
     return line.element.tag, line.element.css_class
 

@@ -41,15 +41,24 @@ _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 _FURNITURE_WORDS = _names(
-    "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget"
+    "ad ads adsbygoogle adsense advert adverts advertisement advertising banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer "
+    "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo related replies reply respond share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget"
 )
 # A class name with one of these words, like "has-sidebar", describes a layout or a topic.
 _DESCRIBING_WORDS = _names("and category has no tag with without")
 
+# Whole headings that open a box of reader comments, adverts or suggestions.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |readers?'? |user )?comments?( \(\d+\))?:?|\d+ (replies|responses)"
+    r"|leave a (comment|reply)|advertisement|sponsored( content| links)?"
+    r"|related (articles|posts|stories)|you (may|might) also like",
+    re.IGNORECASE,
+)
+
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -76,10 +85,11 @@ class Element:
 
 
 class Line(NamedTuple):
-    """The text of one block, the ``tags`` since the line before, and how much of it is links."""
+    """The text of one block, the ``tags`` since the line before, and the links in it."""
 
     text: str
     tags: int
+    links: int
     link_chars: int
     element: Element
 
@@ -92,12 +102,23 @@ class Line(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The visible lines of a page in order, however broken its markup is."""
     reader = _LineReader()
-    # Some versions of the parser give up at a marked section, which browsers take for a comment.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_without_open_ends(html))
     reader.close()
     return reader.lines
 
 
+def _without_open_ends(html: str) -> str:
+    """Mend markup that never ends, for each piece of which the parser would search the whole page.
+
+    A tag that the page breaks off in is dropped, as in a browser. A comment that is never closed
+    ends at the next ``>``, and so does a marked section, at which some parser versions give up.
+    """
+    if broken_off := _MARKUP_START.search(html, html.rfind(">") + 1):
+        html = html[: broken_off.start()]
+    closed, end, rest = html.rpartition("-->")
+    return (closed + end + rest.replace("<!--", "<! ")).replace("<![", "<! ")
+
+
 class _LineReader(HTMLParser):
     """Keeps a stack of the open blocks, and of the inline elements whose text does not count."""
 
@@ -108,7 +129,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._open, self._elements, self._open_tags = [page], [], Counter()
         self._parts: list[str] = []
-        self._tags = self._link_chars = 0
+        self._tags = self._links = self._link_chars = 0
         self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -116,6 +137,11 @@ class _LineReader(HTMLParser):
         if tag in HEADINGS:
             # A heading's id spells out its text, as in "related-work".
             attributes.pop("id", None)
+        if self._open_tags["pre"]:
+            # Highlighted source code has class names such as "comment".
+            attributes.pop("class", None)
+        if tag == "body":
+            self._close("title")
         if tag in _BLOCKS or tag == "br":
             self._end_line()
         if tag in _BLOCKS:
@@ -124,6 +150,7 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag == "a":
             self._in_link = "href" in attributes
+            self._links += self._in_link
         if tag in _VOID or tag in _PAGE_FRAME:
             return
         is_furniture = tag in _FURNITURE or _is_marked_furniture(attributes)
@@ -139,9 +166,7 @@ class _LineReader(HTMLParser):
             self._end_line()
         if tag == "a":
             self._in_link = False
-        if self._open_tags[tag]:
-            while self._close_innermost() != tag:
-                pass
+        self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_muted:
@@ -153,17 +178,31 @@ class _LineReader(HTMLParser):
         self._end_line()
         while self._open:
             self._close_innermost()
+        self._mark_by_headings()
         self._pass_marks_down()
 
+    def _mark_by_headings(self) -> None:
+        """A box whose first line is a heading like "3 comments" is what that says."""
+        for number, line in enumerate(self.lines):
+            if line.element.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(line.text):
+                box = line.element.parent
+                while box.parent is not None and box.first_line == number and not line.is_headline:
+                    box.is_furniture, box = True, box.parent
+
     def _pass_marks_down(self) -> None:
-        """An element with the main part, or with the headline and most text, is only a frame."""
+        """An element with the main part, or with the headline and most text, is only a frame.
+
+        So is a form around a whole page that has a heading.
+        """
         chars = [0, *accumulate(len(line.text) for line in self.lines)]
         headlines = [0, *accumulate(line.is_headline for line in self.lines)]
+        has_heading = any(line.element.tag in HEADINGS for line in self.lines)
         for element in self._elements:
             first, end, around = element.first_line, element.end_line, element.parent
             has_headlines = headlines[end] - headlines[first] == headlines[-1] > 0
             has_most = 2 * (chars[end] - chars[first]) > chars[-1] and element.tag != "header"
-            if element.holds_main or (has_headlines and has_most):
+            is_page_form = element.tag == "form" and has_heading and end - first == len(self.lines)
+            if element.holds_main or (has_headlines and has_most) or is_page_form:
                 element.is_furniture = element.is_header = False
             element.is_furniture |= around.is_furniture
             element.is_header |= around.is_header
@@ -194,6 +233,12 @@ class _LineReader(HTMLParser):
         self._open_tags[tag] += 1
         return element
 
+    def _close(self, tag: str) -> None:
+        """Close the innermost element of this name, if there is one, and all inside it."""
+        if self._open_tags[tag]:
+            while self._close_innermost() != tag:
+                pass
+
     def _close_innermost(self) -> str:
         element = self._open.pop()
         element.end_line = len(self.lines)
@@ -204,9 +249,9 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._tags, self._link_chars, self._open[-1]))
+            self.lines.append(Line(text, self._tags, self._links, self._link_chars, self._open[-1]))
             self._tags = 0
-        self._parts, self._link_chars = [], 0
+        self._parts, self._links, self._link_chars = [], 0, 0
 
 
 def _mark_main(element: Element | None) -> None:
@@ -215,7 +260,7 @@ def _mark_main(element: Element | None) -> None:
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")).split()
     by_name = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
     return set().union(*(words for words in by_name if not words & _DESCRIBING_WORDS))
 
@@ -224,7 +269,8 @@ def _is_marked_furniture(attributes: dict[str, str]) -> bool:
     if not attributes:
         return False
     is_named_so = not _FURNITURE_WORDS.isdisjoint(_name_words(attributes))
-    return is_named_so or attributes.get("role") in _FURNITURE_ROLES
+    is_labelled_so = attributes.get("aria-label", "").lower() in _FURNITURE_WORDS
+    return is_named_so or is_labelled_so or attributes.get("role") in _FURNITURE_ROLES
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

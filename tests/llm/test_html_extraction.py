@@ -1,5 +1,7 @@
 """Main-text extraction from pages that are made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ LONG, OTHER, BLURB = prose(1, 120), prose(2, 90), prose(3, 14)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 BODY = f"<h1>Title</h1><p>{LONG}</p><h2>Part</h2><p>Short.</p><p>{OTHER}</p><p>End.</p>"
 ARTICLE = f"Title\n{LONG}\nPart\nShort.\n{OTHER}\nEnd."
+LINK_ROW = '<p><a href="/">Home</a> | <a href="/terms">Terms</a></p>'
 REMARKS = "".join(f'<div><a href="/u">user</a><div>{prose(n, 30)}</div></div>' for n in range(9))
 
 PAGES = {
@@ -39,6 +42,13 @@ PAGES = {
     "in a misleading frame": f"""<div class="page sidebar-left"><div class="text"><header>
         {BODY.replace("</h1>", "</h1>By a writer</header>").replace("<h2", '<h2 id="related"')}""",
     "below a site header": f"<header><h1>Site</h1>{MENU}</header>{BODY}<footer>{BLURB}</footer>",
+    "with comments under a heading": f"""<article>{BODY}<section><div><h2>2 Comments</h2></div>
+        <p>{prose(7, 600)}</p></section></article>""",
+    "marked by other attributes": f"""<article>{BODY}<div aria-label="Advertisement">{BLURB}</div>
+        <div itemprop="comment"><p>{prose(8, 300)}</p></div></article>""",
+    "between menus on one line": f"<div>{LINK_ROW}{BODY}{LINK_ROW}</div>",
+    "broken off in a tag": f'<article>{BODY}<a href="/next',
+    "after a comment that never ends": f"<nav>{MENU}</nav><article><!-- note >{BODY}</article>",
     "never closed": f"{MENU}<article>{BODY.replace('</p>', '').replace('<p>', '<p><b>')}",
 }
 
@@ -58,6 +68,28 @@ def test_a_tiny_article_beats_a_longer_unmarked_notice():
     assert main_text(f"<div>{LONG}</div><article><h1>Hi</h1><p>Yes.</p></article>") == "Hi\nYes."
 
 
+def test_a_lead_between_the_headline_and_the_text_stays():
+    page = f"{MENU}<main><h1>Title</h1><p>{BLURB}</p><div><p>{LONG}</p><p>{OTHER}</p></div></main>"
+    assert main_text(page) == f"Title\n{BLURB}\n{LONG}\n{OTHER}"
+
+
+def test_a_form_around_the_whole_page_is_only_a_frame():
+    assert main_text(f"<form>{MENU}<div><h2>Part</h2><p>{LONG}</p></div></form>") == f"Part\n{LONG}"
+    assert main_text(f"{MENU}<form><h2>Sign in</h2><p>{BLURB}</p></form>") == ""
+
+
+def test_comments_in_source_code_stay():
+    code = '<pre>x = 1 <span class="comment"># one</span></pre>'
+    assert main_text(f"<article>{BODY}{code}</article>") == f"{ARTICLE}\nx = 1 # one"
+
+
+@pytest.mark.parametrize("opening", ["<a ", "</a", "<!--", "<!-- >", "<?", "<!["])
+def test_markup_that_never_ends_does_not_stall_a_task(opening):
+    start = time.process_time()
+    assert main_text(f"<article>{BODY}{opening * 100_000}") == ARTICLE
+    assert time.process_time() - start < 5
+
+
 FRAGMENTS = "<p> </p> <div> </div> <article> <h1> <nav> <main> <a href> <svg/> <![x <!-- &# text"
 
 
