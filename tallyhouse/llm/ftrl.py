@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import HashSet, offsets_of, owners, run_heads, tally
+from tallyhouse.llm.arrays import HashSet, Ragged, offsets_of, owners, run_heads, tally
 from tallyhouse.llm.tasks import part_of, ship_library, slices, whole_text, with_computed
 from tallyhouse.sources.scratch import scratch_tables
 
@@ -23,6 +23,10 @@ _WEIGHTS = "feature long, weight double"
 # A log-count ratio is taken as if the feature were also in this many average texts.
 _PRIOR_TEXTS = 10
 
+# A feature must be this many times as common in positive texts to tell anything. Lower ratios
+# arise by chance, from what a few long or mislabelled texts happen to share.
+_CHANCE_RATIO = 2.5
+
 
 class Examples(NamedTuple):
     """A sparse matrix: text ``i`` has the ``columns`` and ``values`` from ``offsets[i]`` on."""
@@ -66,7 +70,8 @@ class Training(NamedTuple):
 
     ``one_sided`` suits a rare class that a few features give away. Features are then looked for
     in positive texts only, and scaled by their log-count ratio (Wang and Manning, 2012), so that
-    the telling ones learn fastest.
+    the telling ones learn fastest. Each step hides the share ``dropout`` of a text's features
+    (Wager et al., 2013), so that those which mostly come together also learn to count alone.
     """
 
     alpha: float
@@ -74,6 +79,7 @@ class Training(NamedTuple):
     l1: float
     l2: float = 0.0
     one_sided: bool = False
+    dropout: float = 0.0
     epochs: int = 4
     min_steps: int = 10_000
     min_support: int = 2
@@ -173,7 +179,7 @@ def ftrl_proximal(
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias after going through the examples one by one, in a fixed shuffle."""
     alpha, beta, l1, l2 = training.alpha, training.beta, training.l1, training.l2
-    # Every example gets one more column, for the bias, which L1 leaves alone.
+    # Every example gets one more column, for the bias, which L1 and dropout leave alone.
     offsets = examples.offsets + np.arange(len(labels) + 1)
     columns = np.insert(examples.columns, examples.offsets[1:], width)
     values = np.insert(examples.values, examples.offsets[1:], 1)
@@ -189,6 +195,10 @@ def ftrl_proximal(
         for example in random.permutation(len(labels)).tolist():
             span = slice(offsets[example], offsets[example + 1])
             active, x = columns[span].astype(np.intp), values[span].astype(float)
+            if training.dropout:
+                is_shown = random.random(len(active)) >= training.dropout
+                is_shown[-1] = True
+                active, x = active[is_shown], x[is_shown]
             sums, roots = gradient_sums[active], root_squares[active]
             weights = weights_from(sums, roots)
             gradient = ((1 + math.tanh(weights @ x / 2)) / 2 - labels[example]) * x
@@ -212,9 +222,11 @@ def _fit_texts(
         positive = np.bincount(columns, np.repeat(labels, lengths), len(scales))
         negative = np.bincount(columns, minlength=len(scales)) - positive
         ratios = (positive / rate + _PRIOR_TEXTS) / (negative / (1 - rate) + _PRIOR_TEXTS)
-        scales = np.log(ratios, dtype=np.float32).clip(min=0)
+        scales = np.log(ratios / _CHANCE_RATIO, dtype=np.float32).clip(min=0)
 
-    examples = Examples(columns, values * scales[columns], offsets_of(lengths))
+    tells = (scales > 0)[columns]
+    columns, offsets = Ragged(columns, offsets_of(lengths)).where(tells)
+    examples = Examples(columns, values[tells] * scales[columns], offsets)
     weights, bias = ftrl_proximal(examples, labels, len(scales), training)
     return LinearModel(known.hashes[weights != 0], (weights * scales)[weights != 0], bias)
 

@@ -16,7 +16,7 @@ from tallyhouse.sources.files import unique_name
 from tallyhouse.sources.scratch import materialize
 
 THRESHOLD = 0.7
-TRAINING = ftrl.Training(alpha=1.0, beta=1.0, l1=3.0, one_sided=True)
+TRAINING = ftrl.Training(alpha=1.0, beta=1.0, l1=1.0, one_sided=True, dropout=0.4)
 
 # Pairs of words are features if they are adjacent, or have up to this many words between them.
 MAX_SKIP = 2

@@ -63,6 +63,19 @@ def test_toxicity_learns_words_bigrams_and_skip_grams(spark, shard_bytes):
     assert [row.doc_id for row in toxicity.drop_toxic(padded, model).collect()] == [0]
 
 
+def test_insults_that_were_only_seen_together_count_in_twos(spark):
+    insults = ["grubwit", "mudbrain", "clodpole", "dampsock", "lackwit"]
+    truth = [int(seed % 8 == 0) for seed in range(800)]
+    texts = [
+        " ".join(f"{prose(9 * seed + n, 8)} {word * label}" for n, word in enumerate(insults))
+        for seed, label in enumerate(truth)
+    ]
+    model = toxicity.train(documents(spark, texts), labels_of(spark, truth))
+    clean = prose(-1, 200)
+    unseen = documents(spark, [clean, *(f"{word} {clean} {insults[0]}" for word in insults[1:])])
+    assert [row.doc_id for row in toxicity.drop_toxic(unseen, model).collect()] == [0]
+
+
 @pytest.mark.parametrize("labels", [[], [None, 7], [0] * 9, [1] * 9, [0, 1] * 6])
 def test_toxicity_scores_odd_rows_whatever_the_labels(spark, labels):
     docs = with_clashing_columns(documents(spark, odd_rows()))
