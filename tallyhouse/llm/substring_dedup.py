@@ -20,9 +20,13 @@ from tallyhouse.llm.arrays import Ragged, ranges
 from tallyhouse.llm.tasks import ROW_BYTES, parts_for, quoted, ship_library
 from tallyhouse.llm.words import Words
 
-# A task holds one shard, and at most some tens of times its size in hashes.
+# A task holds one shard at a time, and at most some tens of times its size in hashes.
 SHARD_BYTES = 8 << 20
 
+# Spark tracks a shuffle block for each pair of tasks, so beyond this many a task takes several
+# shards in turn.
+MAX_TASKS = 1 << 15
+
 _RESULT = (
     "n_words long, n_removed long, repeats array<struct<start: long, length: long>>, kept binary"
 )
@@ -35,6 +39,7 @@ def remove_repeats(
     text: str = "text",
     report: bool = True,
     shard_bytes: int = SHARD_BYTES,
+    max_tasks: int = MAX_TASKS,
 ) -> DataFrame:
     """Cut from each text every word in a run of ``window`` words that also starts earlier.
 
@@ -54,6 +59,7 @@ def remove_repeats(
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     (size,) = docs.agg(F.sum(F.length(content) + ROW_BYTES)).first()
     search = AnchorSearch(window, parts_for(spark, size, shard_bytes))
+    tasks = min(search.shards, max_tasks)
 
     order = F.coalesce(F.col(key).cast("long"), F.lit(np.iinfo(np.int64).max))
     # The text is sent as its bytes, so in the row it only has to tell whether it was null.
@@ -63,13 +69,13 @@ def remove_repeats(
     tie = F.shiftrightunsigned(F.xxhash64(order, content), 32)
     shard = F.shiftright(tie * search.shards, 32).cast("int")
     shards = docs.select(shard, order, tie, content, row).toDF("shard", "doc", "tie", "text", "row")
-    shards = shards.repartitionById(search.shards, "shard")
+    shards = shards.repartitionById(tasks, "shard")
 
     # Timestamps arrive labelled with the session's time zone, but must go back labelled UTC.
     row_type = to_arrow_type(shards.schema["row"].dataType)
 
     def deliver(messages: DataFrame):
-        return messages.repartitionById(search.shards, "recipient").groupBy("recipient")
+        return messages.repartitionById(tasks, "recipient").groupBy("recipient")
 
     def in_shards(messages: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         return shards.groupBy("shard").cogroup(deliver(messages)).applyInArrow(step, schema)

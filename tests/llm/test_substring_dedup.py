@@ -99,3 +99,12 @@ def test_texts_are_shuffled_once(spark):
 def test_nothing_to_read_is_no_error(spark, texts):
     rows = remove_repeats(documents(spark, texts)).collect()
     assert [row.n_words for row in rows] == [0] * len(texts)
+
+
+def test_few_tasks_get_through_many_shards(spark):
+    texts = [f"{prose(seed, 30)} {prose(100 + seed % 7, 25)}" for seed in range(60)]
+    cleaned = remove_repeats(documents(spark, texts), shard_bytes=1000, max_tasks=2)
+    rows = cleaned.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.task for row in rows} == {0, 1}
+    assert sum(row.n_removed >= 25 for row in rows) == 53
+    assert_equals_brute_force(rows, list(enumerate(texts)), 20)
