@@ -7,23 +7,33 @@ matrix factorisation would grow with customers times products.
 Inside this module a product is an ``item``: its rank by number of buyers, from 1.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.baskets import products_bought_together
 from tallyhouse.ml.fitting import Evaluated, evaluated
 from tallyhouse.operators.cleaning import only_coded, only_dated
-from tallyhouse.operators.joins import lookup, lookup_each
+from tallyhouse.operators.cooccurrence import item_type
+from tallyhouse.operators.joins import broadcast_limit, lookup, lookup_each
 from tallyhouse.operators.ranking import number_rows, top_per_group
-from tallyhouse.session import concurrently, shuffle_partitions
+from tallyhouse.session import concurrently, shuffle_partitions, tasks_for
 from tallyhouse.sources.scratch import materialize, scratch_tables
 
 # Orders added to a product's own when judging its companions, so that rare ones claim less.
 _DOUBT = 10
 # Votes are whole numbers of this many parts, so their sums do not depend on the order of adding.
 _VOTE_PARTS = 10**9
+# What a purchase gives its own product in place of a vote, which is never negative.
+_VETO = -1
+# This many votes take about as much of a task's memory as a row that is grouped several times.
+_VOTES_PER_ROW = 4
+_PURCHASES_PER_PART = 10_000
+_RULES_PER_LIST = 256
+_BYTES_PER_LIST = 96
+_BYTES_PER_RULE = 16
 _ITEMS_PER_ROW = 10_000
 _PURCHASE = ["customer_id", "item"]
+_RULE = ["companion", "strength"]
 
 
 def recommend_products(
@@ -59,17 +69,19 @@ def recommend_products(
 
         products, catalogue = _rank_products(history)
         known = lookup(history, products.select("stock_code", "item"), ["stock_code"], "inner")
-        # With a customer's purchases side by side, their votes combine before they are shuffled.
-        known = store(known.drop("stock_code").orderBy(*_PURCHASE))
+        known = store(known.drop("stock_code"))
         owned = known.where(F.col("recency").isNotNull()).select(*_PURCHASE, "recency")
         bought_later = known.where(F.col("recency").isNull()).select(*_PURCHASE, "is_hit")
+        sizes = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
+        lists = _rule_lists(_rules(pairs, products, min_confidence), products, catalogue)
         rules, popular = concurrently(
             spark,
-            lambda: materialize(_rules(pairs, products, min_confidence)),
-            lambda: materialize(_most_popular_unbought(owned, catalogue, count)),
+            lambda: materialize(lists),
+            lambda: materialize(_most_popular_unbought(owned, sizes, catalogue, count)),
         )
 
-        best = _best_unbought(owned, rules, popular, count).join(bought_later, _PURCHASE, "left")
+        votes = _votes(owned, sizes, rules, popular)
+        best = _best_unbought(votes, count).join(bought_later, _PURCHASE, "left")
         graded = materialize(best.fillna(False, ["is_hit"]))
         popular_hits = popular.join(bought_later, _PURCHASE, "left_semi")
         hits = concurrently(spark, graded.where("is_hit").count, popular_hits.count)
@@ -110,14 +122,30 @@ def _rules(pairs: DataFrame, products: DataFrame, min_confidence: float) -> Data
     )
 
 
-def _most_popular_unbought(owned: DataFrame, catalogue: int, count: int) -> DataFrame:
+def _rule_lists(rules: DataFrame, products: DataFrame, catalogue: int) -> DataFrame:
+    """Each ``item``'s ``rules`` in lists of bounded length. One, of no strength, names itself."""
+    own = products.select("item", F.col("item").alias("companion"), "buyers")
+    of_item = Window.partitionBy("item")
+    row = F.ceil(F.row_number().over(of_item.orderBy("companion")) / _RULES_PER_LIST)
+    return (
+        rules.unionByName(own, allowMissingColumns=True)
+        .withColumn("companion", F.col("companion").cast(item_type(catalogue)))
+        .withColumns({"row": row, "buyers": F.max("buyers").over(of_item)})
+        .groupBy("item", "buyers", "row")
+        .agg(F.collect_list(F.struct(*_RULE)).alias("rules"))
+        .drop("row")
+    )
+
+
+def _most_popular_unbought(
+    owned: DataFrame, sizes: DataFrame, catalogue: int, count: int
+) -> DataFrame:
     """Each customer's ``count`` most widely bought products among those they do not have.
 
     For a customer with n products these are within the first n + ``count`` items. If only m of
     their products are that popular, they are even within the first m + ``count``.
     """
     first, last = F.col("first"), F.col("last")
-    sizes = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
     sized = lookup(owned.select(*_PURCHASE), sizes, ["customer_id"], "inner")
     in_the_way = materialize(sized.where(F.col("item") <= F.col("products") + count))
     # A customer who has most of the catalogue is spread over many rows and tasks.
@@ -133,18 +161,82 @@ def _most_popular_unbought(owned: DataFrame, catalogue: int, count: int) -> Data
     return top_per_group(unbought, ["customer_id"], ["item"], count).select(*_PURCHASE)
 
 
-def _best_unbought(owned: DataFrame, rules: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Rank the companions of a customer's purchases, recent ones weighing more, then fillers."""
-    vote = F.ceil(F.col("strength") * F.sqrt("recency") * _VOTE_PARTS)
-    votes = lookup(owned, rules, ["item"], "inner").select(
-        "customer_id", F.col("companion").alias("item"), vote.alias("vote")
+def _measure_rules(rules: DataFrame) -> tuple[int, int]:
+    """The number of votes, and the last item up to which all rule lists fit one broadcast."""
+    length = F.size("rules").cast("bigint")
+    bands = rules.groupBy(F.floor(F.log(1.05, "item"))).agg(
+        F.max("item").alias("last"),
+        F.sum(_BYTES_PER_LIST + _BYTES_PER_RULE * length).alias("bytes"),
+        F.sum(F.col("buyers") * length).alias("votes"),
+    )
+    votes, last, room = 0, 0, broadcast_limit(rules.sparkSession)
+    for band in sorted(bands.collect(), key=lambda band: band.last):
+        votes, room = votes + band.votes, room - band.bytes
+        if room >= 0:
+            last = band.last
+    return votes, last
+
+
+def _votes(owned: DataFrame, sizes: DataFrame, rules: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each purchase's ``vote`` for each companion, recent ones weighing more. Fillers get null.
+
+    Votes far outnumber purchases, so they are only cast in the task of their customer and ``part``.
+    The rules of the most widely bought products, which cast most votes, are broadcast to it, and
+    other purchases bring theirs along. A customer with very many purchases has several parts.
+    """
+    vote_count, last_shared = _measure_rules(rules)
+    tasks = tasks_for(owned.sparkSession, (vote_count + popular.count()) / _VOTES_PER_ROW)
+    is_shared = F.col("item") <= last_shared
+    shared = rules.where(is_shared).select("item", _as_arrays(F.col("rules")).alias("shared"))
+
+    parts = F.ceil(F.col("products") / _PURCHASES_PER_PART).alias("parts")
+    large = materialize(sizes.select("customer_id", parts).where(F.col("parts") > 1))
+    purchases = lookup(owned, large, ["customer_id"])
+    goes_alone = is_shared & F.col("parts").isNull()
+    filler = F.array(F.struct("item", F.lit(None))).cast(rules.schema["rules"].dataType)
+    fillers = lookup(popular, large, ["customer_id"]).withColumn("rules", filler)
+    others = lookup(purchases.where(~goes_alone), rules.drop("buyers"), ["item"], "inner")
+    ballots = (
+        _in_parts(others.unionByName(fillers, allowMissingColumns=True))
+        .unionByName(purchases.where(goes_alone).drop("parts"), allowMissingColumns=True)
+        .repartition(tasks, "customer_id", "part")
+        .join(F.broadcast(shared), "item", "left")
+        .select("customer_id", "part", "recency", F.coalesce("brought", "shared").alias("rules"))
+        .select("customer_id", "part", "recency", "rules.*")
+    )
+    vote = F.coalesce(F.ceil(F.col("strength") * F.sqrt("recency") * _VOTE_PARTS), F.lit(_VETO))
+    return (
+        ballots.select("customer_id", "part", "recency", F.inline(F.arrays_zip(*_RULE)))
+        .withColumn("vote", F.when(F.col("recency").isNotNull(), vote))
+        .select("customer_id", "part", F.col("companion").cast("bigint").alias("item"), "vote")
+    )
+
+
+def _in_parts(purchases: DataFrame) -> DataFrame:
+    """Deal ``rules`` by companion to a customer's ``parts``. Without any, ``part`` is null."""
+    parts, is_whole = F.col("parts"), F.col("parts").isNull()
+    reached = F.array_distinct(F.transform("rules", lambda rule: rule["companion"] % parts))
+    in_part = F.filter("rules", lambda rule: rule["companion"] % parts == F.col("part"))
+    return (
+        purchases.withColumn("part", F.explode_outer(F.when(~is_whole, reached)))
+        .withColumn("rules", F.when(is_whole, F.col("rules")).otherwise(in_part))
+        .select("customer_id", "part", "recency", _as_arrays(F.col("rules")).alias("brought"))
     )
+
+
+def _as_arrays(rules: Column) -> Column:
+    """A list of rules as an array per field, which takes far fewer bytes."""
+    return F.struct(*(rules[field].alias(field) for field in _RULE))
+
+
+def _best_unbought(votes: DataFrame, count: int) -> DataFrame:
+    """Rank the items without a veto by their votes, then fillers: first per part, then overall."""
+    order = [F.desc_nulls_last("score"), "item"]
     candidates = (
-        votes.unionByName(popular, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy(*_PURCHASE)
-        .agg(F.sum("vote").alias("score"), F.count("recency").alias("times_owned"))
-        .where(F.col("times_owned") == 0)
+        votes.groupBy("customer_id", "part", "item")
+        .agg(F.sum("vote").alias("score"), F.min("vote").alias("lowest"))
+        .where(~F.col("lowest").eqNullSafe(_VETO))
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc_nulls_last("score"), "item"], count)
+    leaders = top_per_group(candidates, ["customer_id", "part"], order, count)
+    best = top_per_group(leaders.select(*_PURCHASE, "score"), ["customer_id"], order, count)
     return best.select(*_PURCHASE, "position")

@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import PORTIONS_PER_TASK, lookup
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.session import concurrently, shuffle_partitions
+from tallyhouse.session import concurrently, shuffle_partitions, tasks_for
 from tallyhouse.sources.scratch import materialize
 
 # A basket with more rows than this is oversized. The value affects speed, never results.
 BLOCK_SIZE = 2048
 
+# This many partners in stripes take about as much of a task's memory as a row that is grouped.
+_PARTNERS_PER_ROW = 64
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -62,6 +65,11 @@ class FrequentPairs:
     stripes: DataFrame
 
 
+def item_type(highest: int) -> str:
+    """The type in which to pack items up to ``highest`` into arrays that are shuffled."""
+    return "int" if highest < 2**31 else "bigint"
+
+
 def find_oversized(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame | None:
     """Each ``basket`` of over ``block_size`` rows with its ``size``, or ``None`` if none is."""
     sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
@@ -95,18 +103,23 @@ def pack_baskets(members: DataFrame, large: DataFrame | None) -> Baskets:
 def frequent_pairs(baskets: Baskets, min_count: int, block_size: int = BLOCK_SIZE) -> FrequentPairs:
     """Find the pairs of items that are together in at least ``min_count`` baskets."""
     is_frequent = F.col("together") >= min_count
-    stripes = _whole_stripes(baskets.whole)
+    size = F.size("items").cast("bigint")
+    partners, highest = baskets.whole.agg(
+        F.sum(size * (size - 1) / 2), F.max(F.array_max("items"))
+    ).first()
+    tasks = tasks_for(baskets.whole.sparkSession, (partners or 0) / _PARTNERS_PER_ROW)
+    packed = F.col("items").cast(f"array<{item_type(highest or 0)}>")
+    stripes = _whole_stripes(baskets.whole.withColumn("items", packed))
     if baskets.oversized is None:
-        counts = _count_partners(stripes.withColumn("unseen", F.lit(0)), min_count)
+        counts = _count_partners(stripes.withColumn("unseen", F.lit(0)), min_count, tasks)
         return FrequentPairs(materialize(counts.where(is_frequent)), stripes)
 
     largest = top_per_group(baskets.oversized, ["item"], [F.desc("size"), "basket"], min_count - 1)
     sat_out = materialize(largest.select("basket", F.col("item").alias("a")))
     stripes = stripes.unionByName(_block_stripes(baskets.oversized, sat_out, block_size))
     placeholders = sat_out.withColumns({"partners": F.array(), "unseen": F.lit(1)})
-    candidates = materialize(
-        _count_partners(stripes.withColumn("unseen", F.lit(0)).unionByName(placeholders), min_count)
-    )
+    with_unseen = stripes.withColumn("unseen", F.lit(0)).unionByName(placeholders)
+    candidates = materialize(_count_partners(with_unseen, min_count, tasks))
 
     probes = lookup(candidates.select("a", "b"), sat_out, ["a"], "inner")
     contents = baskets.oversized.select("basket", F.col("item").alias("b"))
@@ -122,6 +135,7 @@ def _whole_stripes(whole: DataFrame) -> DataFrame:
     return (
         whole.select("basket", "items", F.posexplode("items").alias("before", "a"))
         .where(F.col("before") > 0)
+        .withColumn("a", F.col("a").cast("bigint"))
         .select("basket", "a", F.slice("items", 1, F.col("before")).alias("partners"))
     )
 
@@ -141,9 +155,8 @@ def _block_stripes(oversized: DataFrame, sat_out: DataFrame, block_size: int) ->
     )
 
 
-def _count_partners(stripes: DataFrame, min_count: int) -> DataFrame:
+def _count_partners(stripes: DataFrame, min_count: int, tasks: int) -> DataFrame:
     """Count at least the pairs that can reach ``min_count`` with ``a``'s ``unseen`` baskets."""
-    tasks = shuffle_partitions(stripes.sparkSession)
     portions = PORTIONS_PER_TASK * tasks
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# So many narrow rows can be sorted, or grouped several times over, in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+_MAX_TASKS = 32_768
 _SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 _ADAPTIVE_SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -55,6 +60,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_ADAPTIVE_SHUFFLE_TASKS, None) or spark.conf.get(_SHUFFLE_TASKS))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The session's ``shuffle_partitions``, or more if each would get over ``ROWS_PER_TASK``."""
+    return max(shuffle_partitions(spark), min(math.ceil(rows / ROWS_PER_TASK), _MAX_TASKS))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
