@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -55,6 +56,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def heap_per_task(spark: SparkSession) -> int:
+    """A running task's share of the heap in bytes, at four cores an executor unless that is set."""
+    context = spark.sparkContext
+    settings = context.getConf()
+    if context.master.partition("[")[0] == "local":
+        heap, cores = settings.get("spark.driver.memory", "1g"), context.defaultParallelism
+    else:
+        heap = settings.get("spark.executor.memory", "1g")
+        cores = int(settings.get("spark.executor.cores", "4"))
+    number, unit = re.match(r"\s*(\d+)([bkmgtp]?)", heap.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "m") // cores
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session uses after a shuffle."""
     return int(spark.conf.get(_ADAPTIVE_SHUFFLE_TASKS, None) or spark.conf.get(_SHUFFLE_TASKS))

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import opening_files
 from tallyhouse.sources.files import Folder, OwnFolders
+from tallyhouse.sources.writers import write_splits
 
 # A value of the integer column by which a table is split into folders.
 Split = int | None
@@ -172,8 +173,11 @@ class Change(Snapshot):
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"Not a valid table name: {name!r}")
         folder = self._writes.new(f"tables/{name}/write=v{self.version + 1}")
-        rows.write.parquet(self.root.path_of(folder), partitionBy=split_by)
-        return self.root.subfolders(folder) if split_by else [folder]
+        if split_by:
+            write_splits(rows, self.root.path_of(folder), split_by)
+            return self.root.subfolders(folder)
+        rows.write.parquet(self.root.path_of(folder))
+        return [folder]
 
 
 def in_few_files(rows: DataFrame, split_by: str | None) -> DataFrame:
