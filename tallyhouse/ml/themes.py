@@ -14,9 +14,11 @@ from tallyhouse.functions.money import percent, total
 from tallyhouse.functions.text import words
 from tallyhouse.ml.fitting import Evaluated, evaluated, fit_kmeans
 from tallyhouse.operators.categories import DEFAULT_RULE_SET, OTHER, categorize_products, load_rules
+from tallyhouse.operators.cooccurrence import find_oversized
 from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.operators.ranking import assign_surrogate_keys
 from tallyhouse.operators.star import Star
+from tallyhouse.session import concurrently, tasks_for
 from tallyhouse.sources.scratch import materialize
 
 # How much a keyword's descriptions count beside its orders, which count 1.
@@ -126,23 +128,18 @@ def _order_contexts(star: Star, products: DataFrame, placed: DataFrame) -> DataF
     kinds = products.join(placed.select("product_key", "keyword"), "product_key", "left").select(
         "product_key", F.col("category_bucket").alias("context"), "keyword"
     )
-    ordered = star.facts().select("invoice", "product_key").distinct()
-    contents = materialize(
-        lookup(ordered, materialize(kinds), ["product_key"], "inner")
-        .groupBy("invoice", "context", "keyword")
-        .count()
-    )
+    contents = _order_contents(star, materialize(kinds))
     mixes = (
-        contents.groupBy("invoice", "context")
+        contents.groupBy("basket", "context")
         .agg(F.sum("count").alias("beside"))
-        .withColumn("size", F.sum("beside").over(Window.partitionBy("invoice")))
+        .withColumn("size", F.sum("beside").over(Window.partitionBy("basket")))
     )
     own = F.col("count")
     beside = F.col("beside") - F.when(F.col("context") == OTHER, own).otherwise(0)
     shares = materialize(
         contents.dropna(subset="keyword")
         .drop("context")
-        .join(mixes, "invoice")
+        .join(mixes.hint("merge"), "basket")
         .groupBy("keyword", "context")
         .agg(F.sum(own * beside / (F.col("size") - own + _PRIOR_PRODUCTS)).alias("share"))
     )
@@ -152,6 +149,30 @@ def _order_contexts(star: Star, products: DataFrame, placed: DataFrame) -> DataF
     return shares.withColumn("weight", F.sqrt("share") - F.sqrt(expected))
 
 
+def _order_contents(star: Star, kinds: DataFrame) -> DataFrame:
+    """The ``count`` of different products of each kind in each order, dealt out by ``basket``.
+
+    An order seldom repeats a product, so combining lines before the shuffle would only fill the
+    memory of the tasks that read them. That is kept for oversized orders, which are never gathered.
+    """
+    spark = kinds.sparkSession
+    lines = star.facts().select(F.col("invoice").alias("basket"), "product_key")
+    line_count, large = concurrently(spark, lines.count, lambda: find_oversized(lines))
+    tasks = tasks_for(spark, line_count)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy("basket", "context", "keyword").count()
+
+    lines = lookup(lines, kinds, ["product_key"], "inner", tasks)
+    if large is None:
+        contents = counted(lines.repartition(tasks, "basket"))
+    else:
+        ordinary = lookup(lines, large, ["basket"], "left_anti", tasks)
+        oversized = lookup(lines, large, ["basket"], "left_semi", tasks)
+        contents = counted(ordinary.repartition(tasks, "basket")).unionByName(counted(oversized))
+    return materialize(contents).repartition(tasks, "basket")
+
+
 def _word_contexts(placed: DataFrame, vocabulary: DataFrame, catalogue: int) -> DataFrame:
     """How far each other word's use beside a keyword exceeds chance."""
     sizes = materialize(placed.groupBy("keyword").agg(F.count("*").alias("size")))

@@ -47,19 +47,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= limit
 
 
-def join_method(table: DataFrame) -> Join:
+def join_method(table: DataFrame, tasks: int | None = None) -> Join:
     """The join to use with this table, or with any table that is known to be no larger."""
-    return _broadcast_join if fits_broadcast(table) else salted_join
+    return _broadcast_join if fits_broadcast(table) else partial(salted_join, tasks=tasks)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    tasks: int | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a table with few rows per key.
 
     The table is broadcast if it is measured to be small, and joined with salt otherwise. Measuring
     reads it, so pass a stored or materialized one. ``how`` is ``left``, ``inner``, ``left_semi``
-    or ``left_anti``.
+    or ``left_anti``. ``tasks`` is for the ``salted_join``.
     """
-    return join_method(table)(rows, table, on, how)
+    return join_method(table, tasks)(rows, table, on, how)
 
 
 def lookup_each(
@@ -111,26 +117,39 @@ class HotKeys(NamedTuple):
 
 
 def hot_keys(
-    table: DataFrame, on: Sequence[str], rows: DataFrame, weight: str | None = None
+    table: DataFrame,
+    on: Sequence[str],
+    rows: DataFrame,
+    weight: str | None = None,
+    tasks: int | None = None,
 ) -> HotKeys:
     """The keys on which too many ``rows`` would meet ``table``, each counting ``weight`` times."""
     key_hash = _key_hash(rows, table, on)
     load = F.sum(weight) if weight else F.count("*")
-    return _fair_shares(key_hash, rows.groupBy(key_hash.alias("_key_hash")).agg(load.alias("load")))
+    loads = rows.groupBy(key_hash.alias("_key_hash")).agg(load.alias("load"))
+    return _fair_shares(key_hash, loads, tasks)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over its fair share of the tasks.
 
     Only the rows of ``table`` that have a hot key are copied, once for each of those tasks. Pass
-    ``hot`` if the keys are known from an earlier join or from a cheaper source than ``rows``.
+    ``hot`` if the keys are known from an earlier join or from a cheaper source than ``rows``, and
+    ``tasks`` to fix their number, and so the rows that each of them sorts.
     """
-    hot = hot or hot_keys(table, on, rows)
+    hot = hot or hot_keys(table, on, rows, tasks=tasks)
     # The partition number reads no column and, unlike rand(), is the same on a retry.
-    salted = hot.salted(rows, F.spark_partition_id())
-    return salted.join(hot.copied(table), [*on, "_salt"], how).drop("_salt")
+    salted, copied = hot.salted(rows, F.spark_partition_id()), hot.copied(table)
+    if tasks:
+        salted, copied = (side.repartition(tasks, *on, "_salt") for side in (salted, copied))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(
@@ -157,12 +176,12 @@ def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(data_type) for key, data_type in key_types))
 
 
-def _fair_shares(key_hash: Column, loads: DataFrame) -> HotKeys:
+def _fair_shares(key_hash: Column, loads: DataFrame, tasks: int | None = None) -> HotKeys:
     """One salt for every portion that a key's ``load`` fills.
 
     There are fewer hot keys than portions, whatever the size of the data.
     """
-    portions = PORTIONS_PER_TASK * shuffle_partitions(loads.sparkSession)
+    portions = PORTIONS_PER_TASK * (tasks or shuffle_partitions(loads.sparkSession))
     # All small keys are merged under null, so one pass gives both the large keys and the total.
     if_large = F.when(F.col("load") >= _MIN_HOT_ROWS, F.col("_key_hash")).alias("_key_hash")
     large = materialize(loads.groupBy(if_large).agg(F.sum("load").alias("load")))
