@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyhouse import schemas
+from tallyhouse import schemas, session
 from tallyhouse.analytics.supply_chain import slow_movers
 from tallyhouse.operators.categories import Rule
 from tallyhouse.operators.cleaning import clean_sales
@@ -83,6 +83,15 @@ def test_the_stored_fact_takes_its_hot_keys_from_the_tallies(built, at_scale):
     assert sum(len(columns_read(plan, schemas.SALES)) for _, plan in plans) == 1
 
 
+def test_the_stored_fact_is_joined_in_as_many_tasks_as_it_needs(built, at_scale, monkeypatch):
+    before = sorted(rows_of(built.table(schemas.FACT_SALES)))
+    monkeypatch.setitem(vars(session), "ROWS_PER_TASK", 1)
+    with recorded_plans() as plans, built.change() as change:
+        layers.store_fact(change, change.table(schemas.SALES))
+    assert re.findall(r"hashpartitioning\(.*_salt#\w+, (\d+)\)", plans[-1][1]) == ["4"] * 4
+    assert sorted(rows_of(built.table(schemas.FACT_SALES))) == before
+
+
 def test_slow_movers_skips_the_folders_of_earlier_years(built):
     with recorded_plans() as plans:
         slow_movers(StoredStar.read(built.snapshot()))

@@ -6,8 +6,11 @@ from threading import Event
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse import schemas
+from tallyhouse.plans.refresh import resume_refresh, start_refresh
 from tallyhouse.session import temporary_settings
-from tests.support import assert_same_rows, frame
+from tallyhouse.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, frame, line
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -64,3 +67,12 @@ def test_a_write_that_fails_leaves_another_its_open_files(spark, warehouse, monk
         assert first_began.wait(60)
         assert_same_rows(warehouse.replace_table("second", rows, "year"), rows)
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_resumed_refresh_sorts_neither_sales_nor_facts(spark, warehouse, open_files):
+    lines = [line(invoice_date=f"{2022 + n % 3}-01-15") for n in range(30)]
+    start_refresh(warehouse, frame(spark, lines))
+    resume_refresh(warehouse, stop_after="dimensions")
+    resume_refresh(Warehouse(spark, warehouse.root.path))
+    assert warehouse.table(schemas.FACT_SALES).count() == 30
+    assert min(open_files[schemas.SALE_MONTH], open_files[schemas.SALE_YEAR]) > 3
